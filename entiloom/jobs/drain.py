@@ -110,7 +110,7 @@ def merge_rows(
         "merge",
         tasks=F.max("task") + 1,
         rows_per_task=F.max("row_no") + 1,
-        last_segment=F.max("segment"),
+        last_segment=F.max("segment_no"),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in _OUTCOMES},
     )
 
@@ -167,7 +167,7 @@ def _log_entries(journal: Written, first_id: int, now: datetime) -> DataFrame:
     """
     tasks, rows_per_task = journal.measures["tasks"], journal.measures["rows_per_task"]
     entries = journal.rows.where(F.col("outcome").isin(CREATED, UPDATED)).selectExpr(
-        f"{first_id} + (bigint(segment) * {tasks} + task) * {rows_per_task} + row_no AS log_id",
+        f"{first_id} + (bigint(segment_no) * {tasks} + task) * {rows_per_task} + row_no AS log_id",
         "outcome AS change_type",
         "object_id AS subject_id",
         f"""if(outcome = '{CREATED}',

@@ -26,7 +26,7 @@ from entiloom.operators.skew import split_hot_groups
 from entiloom.store.scratch import materialize
 from entiloom.store.tables import CREATED, IDENTITY, REJECTED, REQUIRED_FIELDS, UNCHANGED, UPDATED
 
-_SEGMENT = [*IDENTITY, "segment"]
+_SEGMENT = [*IDENTITY, "segment_no"]
 _CHANGE = ["is_change", "is_refused", "object_id", "created_at", "source", "source_ref", "context"]
 _SUBJECT = "object_id bigint, created_at bigint"
 _NO_SUBJECT = (None, None)
@@ -55,12 +55,12 @@ def merge_in_order(
     - ``object_id`` and ``created_at`` of the row's entity;
     - ``context``: a rejected row's own or, with ``keep_versions``, the entity's after the row;
     - ``final_context``, ``final_source`` and ``final_source_ref``: the entity at the end of a
-      ``segment`` that wrote to it, on that segment's last row. See :func:`final_entities`.
+      segment that wrote to it, on that segment's last row. See :func:`final_entities`.
     """
     created_micros = F.unix_micros("created_at")
     changes = changes.withColumns({"created_at": created_micros, "is_change": F.lit(True)})
     stored = entities.select(*IDENTITY, "object_id", created_micros.alias("created_at"), "context")
-    starts = stored.withColumn("segment", F.lit(0))
+    starts = stored.withColumn("segment_no", F.lit(0))
     rows, segments = split_hot_groups(changes, IDENTITY, order, change_count)
     if segments is not None:
         rows = rows.unionByName(segments)
@@ -89,10 +89,10 @@ def final_entities(merged: DataFrame, has_segments: bool = True) -> DataFrame:
         "created_at",
     )
     if has_segments:
-        last = F.max_by(F.struct(*states.columns), "segment").alias("state")
-        ends = states.where("segment > 0").groupBy(*IDENTITY).agg(last).select("state.*")
-        states = states.where("segment = 0").unionByName(ends)
-    return states.drop("segment")
+        last = F.max_by(F.struct(*states.columns), "segment_no").alias("state")
+        ends = states.where("segment_no > 0").groupBy(*IDENTITY).agg(last).select("state.*")
+        states = states.where("segment_no = 0").unionByName(ends)
+    return states.drop("segment_no")
 
 
 def merge_objects(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def merge_objects(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Other values are skipped, and a group without any object has no row.
     """
     ordinary, segments = split_hot_groups(rows, keys, order)
-    keyed = [*keys, "segment"]
+    keyed = [*keys, "segment_no"]
     adds = "mask string, context string"
 
     def condensed(part: DataFrame, with_mask: bool) -> DataFrame:
@@ -115,7 +115,7 @@ def merge_objects(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         *keyed, F.posexplode(F.array("mask", "context")).alias("step_no", "context")
     )
     step = partial(_condense_objects, with_mask=False)
-    joined = scan_groups(steps, keys, ["segment", "step_no"], ["context"], step, adds)
+    joined = scan_groups(steps, keys, ["segment_no", "step_no"], ["context"], step, adds)
     return merged.union(joined.where("context IS NOT NULL").select(*keys, "context"))
 
 
@@ -136,7 +136,7 @@ def _segment_starts(segments: DataFrame, stored: DataFrame, order: Sequence[str]
     starts = scan_groups(
         steps.unionByName(hot_stored.withColumn("mask", F.lit("null"))),
         IDENTITY,
-        ["segment"],
+        ["segment_no"],
         ["object_id", "created_at", "mask", "context"],
         _states_before,
         f"{_SUBJECT}, context string",

@@ -80,20 +80,22 @@ def lookup_join(
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_count: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary groups from those of hot groups, adding a column ``segment``.
+    """Part the rows of ordinary groups from those of hot groups, adding a column ``segment_no``.
 
     Ordinary groups are segment 0. Hot groups, if there are any, are cut into consecutive stretches
     of ``order``, with segment numbers that start above 0 and rise with it. A known ``row_count``
     spares small inputs the search.
     """
+    if "segment_no" in rows.columns:
+        raise ValueError("the rows already have a column segment_no")
     hot = None if row_count is not None and row_count <= HOT_ROWS else find_hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn("segment", F.lit(0)), None
-    ordinary = rows.join(hot.keys, list(keys), "left_anti").withColumn("segment", F.lit(0))
+        return rows.withColumn("segment_no", F.lit(0)), None
+    ordinary = rows.join(hot.keys, list(keys), "left_anti").withColumn("segment_no", F.lit(0))
     segments = (
         rows.join(hot.keys, list(keys), "left_semi")
         .repartitionByRange(_pieces(hot), *keys, *order)
-        .withColumn("segment", F.spark_partition_id() + 1)
+        .withColumn("segment_no", F.spark_partition_id() + 1)
     )
     # Range bounds differ from one evaluation to the next, so the cut is written down once.
     return ordinary, materialize(segments, "segments").rows
@@ -104,15 +106,15 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, without sorting a hot group in one task."""
     ordinary, segments = split_hot_groups(rows, keys, order)
-    position = F.row_number().over(Window.partitionBy(*keys, "segment").orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys, "segment_no").orderBy(*order))
     numbered = ordinary.withColumn(name, position.cast("bigint"))
     if segments is not None:
-        earlier = Window.partitionBy(*keys).orderBy("segment")
+        earlier = Window.partitionBy(*keys).orderBy("segment_no")
         # One row per hot key and segment, so at most MAX_HOT_KEYS + MAX_PIECES.
-        offsets = segments.groupBy(*keys, "segment").count().select(
-            *keys, "segment", (F.sum("count").over(earlier) - F.col("count")).alias("rows_before")
+        offsets = segments.groupBy(*keys, "segment_no").count().select(
+            *keys, "segment_no", (F.sum("count").over(earlier) - F.col("count")).alias("rows_before")
         )
-        continued = segments.join(F.broadcast(offsets), [*keys, "segment"])
+        continued = segments.join(F.broadcast(offsets), [*keys, "segment_no"])
         continued = continued.withColumn(name, position + F.col("rows_before"))
         numbered = numbered.unionByName(continued.drop("rows_before"))
     return numbered.select(*rows.columns, name)

@@ -13,7 +13,7 @@ def identity_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every name with the cluster that renames and shared source keys tie it into."""
-    return identities.clusters(_records(spark, folder))
+    return identities.clusters(_records(spark, folder), ENTITIES.load(spark, folder))
 
 
 def similar_name_lookup(spark: SparkSession, folder: str, text: str = "walkin acount") -> DataFrame:

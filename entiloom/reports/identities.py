@@ -46,7 +46,7 @@ def name_links(records: DataFrame) -> DataFrame:
     return links.where("canonical_name != anchor").select("subtype", "anchor", "canonical_name")
 
 
-def clusters(records: DataFrame) -> DataFrame:
+def clusters(records: DataFrame, entities: DataFrame) -> DataFrame:
     """Group the names that chains of shared source keys tie together; one row per name."""
 
     def node(name: str) -> str:
@@ -54,7 +54,8 @@ def clusters(records: DataFrame) -> DataFrame:
         return f"concat(length(subtype), ':', subtype, {name})"
 
     edges = name_links(records).selectExpr(f"{node('anchor')} AS a", f"{node('canonical_name')} AS b")
-    names = records.groupBy(*IDENTITY).agg(F.max("is_stored").alias("is_stored"))
+    stored = entities.select(*IDENTITY, F.lit(True).alias("is_stored"))
+    names = records.select(*IDENTITY).distinct().join(stored, IDENTITY, "left").fillna(False)
     names = names.withColumn("node", F.expr(node("canonical_name")))
     placed = materialize(names.join(connected_components(edges), "node", "left").drop("node"), "placed")
 
