@@ -1,5 +1,6 @@
 """The customer feed: customers with their nation, their region and a rollup of their orders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from entiloom.feeds import tables
 from entiloom.feeds.customer_mapping import map_customers
 from entiloom.feeds.feed import Feed
 from entiloom.operators.sizing import prefilter
-from entiloom.plans.partitioning import ByRange, ByValue
+from entiloom.plans.partitioning import ByRange, ByValue, Partitioning
 from entiloom.sources.table import TableSource, file_source
 from entiloom.sources.watermarks import WatermarkColumn
 
@@ -18,6 +19,14 @@ FEED_NAME = "tpch_customer"
 FILE_FEED_NAME = "customer_files"
 WAREHOUSE_FEED_NAME = "warehouse_customer"
 
+# What messages from other planners may ask the customer source for, besides a nation.
+QUEUED_PARTITIONINGS = (
+    ByValue("c_mktsegment"),
+    ByValue("c_custkey"),
+    ByRange("c_custkey", 16),
+    ByRange("c_nationkey", 5),
+)
+
 
 @dataclass(frozen=True)
 class CustomerTables:
@@ -118,23 +127,29 @@ def order_measures(orders: DataFrame) -> list[Column]:
     ]
 
 
-def customer_feed(source_tables: CustomerTables) -> Feed:
-    """The feed over the operational tables, with one partition per nation.
-
-    Queued messages may also ask for a segment, a single customer or a range of either key.
-    """
+def customer_feed(source_tables: CustomerTables, also_serves: Sequence[Partitioning] = ()) -> Feed:
+    """The feed over the operational tables, with one partition per nation."""
     source = TableSource(
         source_tables.customers,
         ByValue("c_nationkey"),
         watermark_column="updated_at",
         enrich=source_tables.denormalise,
-        also_serves=(
-            ByValue("c_mktsegment"),
-            ByValue("c_custkey"),
-            ByRange("c_custkey", 16),
-            ByRange("c_nationkey", 5),
-        ),
+        also_serves=also_serves,
+    )
+    return Feed(FEED_NAME, source, map_customers, position="c_custkey")
+
+
+def order_aware_feed(source_tables: CustomerTables) -> Feed:
+    """The customer feed with a watermark that covers orders too, so order measures never go stale.
+
+    The price is a pass over the orders' keys and change times for each step of a run.
+    """
+    last_changes = source_tables.orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
+        F.max("updated_at").alias("active_at")
     )
+    customers = source_tables.customers.join(last_changes, "c_custkey", "left")
+    customers = customers.withColumn("active_at", F.greatest("updated_at", "active_at"))
+    source = TableSource(customers, ByValue("c_nationkey"), "active_at", source_tables.denormalise)
     return Feed(FEED_NAME, source, map_customers, position="c_custkey")
 
 

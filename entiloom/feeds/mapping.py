@@ -64,11 +64,13 @@ def with_mapped(
     checks = [*checks, *(Check(name, text.isNull(), "is missing") for name, text in texts.items())]
     mapped = F.struct(
         *(text.cast("string").alias(name) for name, text in texts.items()),
-        json_document(rows, {name: context.get(name, {}) for name in DIMENSIONS}).alias("context"),
+        F.col("mapped_context").alias("context"),
         first_failure(checks, lambda check: check.field).alias("failed_field"),
         first_failure(checks, lambda check: f"{check.field} {check.complaint}").alias("reason"),
     )
-    return rows.withColumn("mapped", mapped)
+    # In a step of its own, the document is not built for callers that only want the failures.
+    document = json_document(rows, {name: context.get(name, {}) for name in DIMENSIONS})
+    return rows.withColumn("mapped_context", document).withColumn("mapped", mapped).drop("mapped_context")
 
 
 def python_mapping(

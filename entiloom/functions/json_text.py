@@ -1,15 +1,34 @@
 """Writing typed columns as JSON text in the JVM."""
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    VariantType,
+)
 
 from entiloom.functions import trees
 
 Layout = Mapping[str, "Column | Layout"]
 
+# The types that Spark's own JSON writer already spells as the canonical form does.
+_WRITTEN_EXACTLY = (StringType, IntegralType, BooleanType)
+_EXACT_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def json_document(rows: DataFrame, layout: Layout) -> Column:
     """The JSON object that ``layout``, a nested dict of columns of ``rows``, describes.
@@ -17,28 +36,22 @@ def json_document(rows: DataFrame, layout: Layout) -> Column:
     Null values stay as JSON nulls. The keys are sorted once, here, so a document of strings,
     booleans, integers and decimals comes out in canonical form without being parsed again.
     """
-    pieces = list(_pieces(layout))
-    values = [piece for piece in pieces if isinstance(piece, Column)]
-    types = (field.dataType for field in rows.select(*values).schema)
-    texts, fixed = [], ""
-    for piece in pieces:
-        if isinstance(piece, Column):
-            texts += [F.lit(fixed), json_value(piece, next(types))]
-            fixed = ""
-        else:
-            fixed += piece
-    return F.concat(*texts, F.lit(fixed))
+    pieces = _pieces(layout, rows.select(_as_struct(layout)).schema[0].dataType)
+    texts = []
+    for is_fixed, run in groupby(pieces, lambda piece: isinstance(piece, str)):
+        texts += [F.lit("".join(run))] if is_fixed else run
+    return F.concat(*texts)
 
 
 def json_value(value: Column, data_type: DataType) -> Column:
     """One value as JSON text, which is ``null`` for a null."""
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
-        digits = "9" * max(data_type.precision - data_type.scale - 1, 0)
-        plain = F.to_char(value, F.lit(f"MI{digits}0.{'0' * data_type.scale}"))
-        text = F.trim(plain) if data_type.scale > 6 else value.cast("string")
-        return F.coalesce(F.rtrim(F.rtrim(text, F.lit("0")), F.lit(".")), F.lit("null"))
+        trimmed = F.rtrim(F.rtrim(value.cast("string"), F.lit("0")), F.lit("."))
+        # Beyond six places the cast may use an exponent. VARIANT never does, but is slower.
+        text = trimmed if data_type.scale <= 6 else F.to_json(value.cast("variant"))
+        return F.coalesce(text, F.lit("null"))
     # Spark writes only containers as JSON, so the value is cut out of a one-element array.
-    listed = F.to_json(F.array(value), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    listed = F.to_json(F.array(value), _EXACT_OPTIONS)
     if isinstance(data_type, (ArrayType, VariantType)):
         return F.regexp_extract(listed, r"(?s)\[(.*)\]", 1)
     text = F.btrim(listed, F.lit("[]"))
@@ -47,13 +60,7 @@ def json_value(value: Column, data_type: DataType) -> Column:
 
 def json_record(*columns: Column | str) -> Column:
     """The columns as one JSON object, nulls included and times to the microsecond."""
-    options = {
-        "ignoreNullFields": "false",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    return F.to_json(F.struct(*columns), options)
+    return F.to_json(F.struct(*columns), _EXACT_OPTIONS)
 
 
 def with_member(record: Column, name: str, json: Column) -> Column:
@@ -62,25 +69,37 @@ def with_member(record: Column, name: str, json: Column) -> Column:
     return F.concat(opened, F.lit(f",{trees.render(name)}:"), json, F.lit("}"))
 
 
-def _pieces(layout: Layout) -> Iterator[str | Column]:
-    """The object from left to right, as fixed text and the columns in between."""
-    yield "{"
-    for number, (key, value) in enumerate(sorted(layout.items())):
-        yield f"{',' if number else ''}{trees.render(key)}:"
-        yield from [value] if isinstance(value, Column) else _pieces(value)
-    yield "}"
+def _as_struct(layout: "Layout | Column") -> Column:
+    if isinstance(layout, Column):
+        return layout
+    return F.struct(*(_as_struct(layout[key]).alias(key) for key in sorted(layout)))
+
+
+def _pieces(layout: "Layout | Column", data_type: DataType) -> Iterator[str | Column]:
+    """The text from left to right, as fixed parts and the columns in between."""
+    if isinstance(layout, Column):
+        yield json_value(layout, data_type)
+    elif layout and all(isinstance(field.dataType, _WRITTEN_EXACTLY) for field in data_type):
+        yield json_record(*(layout[key].alias(key) for key in sorted(layout)))
+    else:
+        yield "{"
+        for number, field in enumerate(data_type):
+            yield f"{',' if number else ''}{trees.render(field.name)}:"
+            yield from _pieces(layout[field.name], field.dataType)
+        yield "}"
 
 
 def _shortest(double: Column) -> Column:
     """The fewest digits that identify a very large or small double, null for ordinary ones.
 
-    Before version 19, Java prints some of these too long: 2e23 as 1.9999999999999998E23.
+    Before version 19, Java prints some of these too long: 2e23 as 1.9999999999999998E23. Jackson,
+    which ships with Spark, prints them right, except that it never stops at a single digit.
     """
-    attempts = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda places: F.printf(F.concat(F.lit("%."), places, F.lit("e")), double),
+    magnitude, one_digit = F.abs(double), F.format_string("%.0e", double)
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    return (
+        F.when((magnitude == 0) | magnitude.between(1e-3, 1e15), None)
+        .when(magnitude.isNull() | (magnitude >= float("inf")), None)
+        .when(one_digit.try_cast("double") == double, one_digit)
+        .otherwise(F.java_method(printer, F.lit("toString"), double, F.lit(True)))
     )
-    exact = F.filter(attempts, lambda text: text.try_cast("double") == double)
-    magnitude = F.abs(double)
-    is_extreme = (magnitude > 0) & (magnitude < float("inf")) & ~magnitude.between(1e-3, 1e15)
-    return F.when(is_extreme, F.get(exact, 0))

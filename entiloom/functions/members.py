@@ -46,6 +46,14 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def as_strings(value: Column) -> Column:
+    """A JSON array with :func:`as_string` applied to its elements, null for any other value."""
+    has_only_strings = F.schema_of_variant(value) == "ARRAY<STRING>"
+    return F.when(has_only_strings, value.cast("array<string>")).otherwise(
+        F.transform(value.try_cast(ARRAY), as_string)
+    )
+
+
 def as_number(value: Column, as_type: str = "double") -> Column:
     """A JSON number as ``as_type``, null for any other value or if it does not fit."""
     return F.when(json_type(value) == "number", value.try_cast(as_type))

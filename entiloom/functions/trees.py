@@ -100,7 +100,8 @@ def _equal(left: Tree, right: Tree) -> bool:
     try:
         return left == right
     except RecursionError:
-        return _render(left) == _render(right)
+        # Too deep for ``==``. Objects count as different, which makes the caller descend into them.
+        return type(left) is list and _render(left) == _render(right)
 
 
 def _render(tree: Tree) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from entiloom.feeds.mapping import MAPPING_ERROR, RowMapping, apply_mapping
 from entiloom.functions.members import read_json
 from entiloom.jobs.parallel import in_parallel
+from entiloom.operators.sizing import spread
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written, materialize
 from entiloom.store.tables import DEAD_LETTERS, INCREMENTAL, STAGING
@@ -55,7 +56,7 @@ def reprocess(
     with workspace.transaction() as transaction:
         now = F.lit(transaction.now)
         letters = transaction.before.read(DEAD_LETTERS, feed_name=feed_name, reason_code=MAPPING_ERROR)
-        letters = letters.where("reprocessed_at IS NULL")
+        letters = spread(letters.where("reprocessed_at IS NULL"))
         mapped = apply_mapping(_source_rows(letters, fields), mapping, "letter.rejection_id", ["letter"])
         attempts = materialize(mapped.drop("source_payload"), "reprocessed").rows
 

@@ -15,7 +15,7 @@ from entiloom.operators import sizing
 from entiloom.operators.ordered_merge import final_entities, merge_in_order
 from entiloom.operators.schema_check import with_violations
 from entiloom.store.ids import row_in_task
-from entiloom.store.scratch import Written, materialize
+from entiloom.store.scratch import Written, discarding_scratch, materialize
 from entiloom.store.tables import (
     CHANGE_LOG,
     CREATED,
@@ -74,6 +74,7 @@ def drain(
         )
 
 
+@discarding_scratch()
 def merge_rows(
     transaction: Transaction, rows: DataFrame, rules: MergeRules, stamp_labels: dict | None = None
 ) -> Tally:
@@ -89,11 +90,10 @@ def merge_rows(
     )
     if not count:
         return Tally()
-    changes = _with_schema_finding(rows, rules.context_fields).select(
+    changes = rows.select(
         *MERGE_ORDER,
         *REQUIRED_FIELDS,
-        *("context", "feed_name", "batch_id", "partition_key", "finding"),
-        F.col("finding").isNotNull().alias("is_refused"),
+        *("context", "feed_name", "batch_id", "partition_key"),
         (F.col("staging_id") - least_id + first_object_id).alias("object_id"),
         F.lit(now).alias("created_at"),
     )
@@ -104,6 +104,7 @@ def merge_rows(
         effective_only=rules.effective_only,
         keep_versions=rules.keep_versions,
         change_count=count,
+        screen=lambda part: _screened(part, rules.context_fields),
     )
     journal = materialize(
         merged.withColumns({"task": F.spark_partition_id(), "row_no": row_in_task()}),
@@ -130,11 +131,13 @@ def merge_rows(
     return Tally(*(journal.measures[outcome] for outcome in _OUTCOMES))
 
 
-def _with_schema_finding(rows: DataFrame, context_fields: DataFrame | None) -> DataFrame:
-    """Add ``finding``, the row's schema violation with the lowest path, if it has any."""
+def _screened(rows: DataFrame, context_fields: DataFrame | None) -> DataFrame:
+    """Refuse the rows that have a ``finding``: their schema violation with the lowest path."""
     if context_fields is None:
-        return rows.withColumn("finding", F.lit(None).cast("struct<path: string, violation: string>"))
-    return with_violations(rows, context_fields).withColumn("finding", F.array_min("violations"))
+        rows = rows.withColumn("finding", F.lit(None).cast("struct<path: string, violation: string>"))
+    else:
+        rows = with_violations(rows, context_fields).withColumn("finding", F.array_min("violations"))
+    return rows.drop("violations").withColumn("is_refused", F.col("finding").isNotNull())
 
 
 def _stored_entities(snapshot: Snapshot, rows: DataFrame, row_count: int) -> DataFrame:

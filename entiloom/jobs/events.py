@@ -15,6 +15,7 @@ from entiloom.jobs.drain import Tally, merge_rows
 from entiloom.jobs.parallel import in_parallel
 from entiloom.operators.ordered_merge import merge_objects
 from entiloom.store.ids import fresh_ids
+from entiloom.store.scratch import discarding_scratch, materialize
 from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, STAGING
 from entiloom.store.workspace import Workspace
 
@@ -45,7 +46,7 @@ def sync_events(workspace: Workspace, events: DataFrame) -> Tally:
             "reason": F.expr("failed_field || ' is missing'"),
         }
     )
-    with workspace.transaction() as transaction:
+    with discarding_scratch(), workspace.transaction() as transaction:
         folded = fold_events(checked.where("failed_field IS NULL")).withColumns(
             {
                 **origin,
@@ -70,15 +71,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     of events and the last one's value, and ``temporals`` the last one's time.
     """
     # Of equal props only the last occurrence affects the merge, so repeats are summed up first.
-    distinct_props = events.groupBy(
-        F.col("event_type").alias("subtype"),
-        F.col("user_id").cast("string").alias("canonical_name"),
-        F.col("props").alias("context"),
+    repeats = events.groupBy(
+        F.col("event_type").alias("subtype"), "user_id", F.col("props").alias("context")
     ).agg(F.count("*").alias("events"), F.max(F.struct("ts", "event_id", "value")).alias("last"))
-    totals = distinct_props.groupBy(*IDENTITY).agg(
-        F.sum("events").alias("events"), F.max("last").alias("last")
-    )
-    merged = totals.join(merge_objects(distinct_props, IDENTITY, ["last", "context"]), IDENTITY, "left")
+    props, keys = materialize(repeats, "props"), ["subtype", "user_id"]
+    totals = props.rows.groupBy(*keys).agg(F.sum("events").alias("events"), F.max("last").alias("last"))
+    merged = totals.join(merge_objects(props.rows, keys, ["last", "context"], props.count), keys, "left")
+    merged = merged.withColumn("canonical_name", F.col("user_id").cast("string"))
 
     layout = {name: {} for name in DIMENSIONS if name != "attributes"} | {
         "measures": {"merged_rows": F.col("events"), "latest_value": F.col("last.value")},

@@ -43,13 +43,17 @@ def receive_messages(workspace: Workspace, deliveries: DataFrame) -> DataFrame:
 
 
 def serve_messages(
-    workspace: Workspace, feed: Feed, messages: DataFrame, batch_id: str | None = None
+    workspace: Workspace,
+    feed: Feed,
+    messages: DataFrame,
+    batch_id: str | None = None,
+    since: str | None = None,
 ) -> Extraction:
     """Extract, map and stage the partitions of the messages that have no receipt yet.
 
     Rows and receipts are published together, so a partition is staged wholly or not at all, and
     never twice. A message that the source cannot make sense of gets a 'failed' receipt and holds up
-    no other. Give ``batch_id`` if all messages belong to that batch.
+    no other. Give ``batch_id`` and ``since`` if all messages share them.
     """
     labels = {"feed_name": feed.name, "batch_id": batch_id}
     with workspace.transaction() as transaction:
@@ -58,7 +62,7 @@ def serve_messages(
         waiting = waiting.withColumn("feed_name", F.lit(feed.name))
         servable = feed.source.servable(waiting)
 
-        rows = feed.source.extract(servable)
+        rows = feed.source.extract(servable, since)
         mapped = apply_mapping(rows, feed.mapping, feed.position, carry=["message_id"])
         tags = waiting.selectExpr(
             "message_id", "feed_name", "batch_id", "partition_key", "mode", "sent_at AS planned_at"

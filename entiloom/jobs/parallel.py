@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in started]

@@ -14,8 +14,6 @@ from entiloom.jobs.drain import Tally, drain
 from entiloom.jobs.extract import Extraction, batch_extraction, serve_messages
 from entiloom.jobs.promote import Promotion, promote
 from entiloom.jobs.retention import Cleanup, clean_up
-from entiloom.jobs.staging import staging_rows
-from entiloom.reports.staging import batch_checks
 from entiloom.store.tables import FAILED, INCREMENTAL, INITIAL, MESSAGES, RUNNING, STAGING, SUCCEEDED
 from entiloom.store.workspace import Workspace
 
@@ -142,7 +140,7 @@ class Run:
         """Stage the partitions that are not staged yet; ``only`` is a condition on messages."""
         messages = self.workspace.read(MESSAGES, **self._labels)
         messages = messages if only is None else messages.where(only)
-        served = serve_messages(self.workspace, self.feed, messages, self.batch_id)
+        served = serve_messages(self.workspace, self.feed, messages, self.batch_id, self.since)
         is_first = not self.is_resumed and self.extraction == Extraction()
         self.extraction = served if is_first else batch_extraction(self.workspace, self.batch_id)
         if self.extraction.failed_partitions:
@@ -150,11 +148,12 @@ class Run:
 
     def validate(self) -> None:
         """Fail unless the batch has the feed's minimum of staged rows. Rejects alone never fail."""
-        rows = staging_rows(self.workspace.snapshot(), **self._labels)
-        check = batch_checks(rows, self.feed.min_rows).first()
-        logger.info("batch %s before promotion: %s", self.batch_id, check)
-        if (staged := check.staged_count if check else 0) < self.feed.min_rows:
-            raise RunFailed(f"{staged} rows were staged, but at least {self.feed.min_rows} are needed")
+        counts, needed = self.extraction, self.feed.min_rows
+        if counts.staged < needed:
+            raise RunFailed(
+                f"{counts.staged} rows were staged and {counts.transform_failed} could not be mapped; "
+                f"at least {needed} are needed"
+            )
 
     def promote(self) -> None:
         """Insert the batch's absent identities into the store."""

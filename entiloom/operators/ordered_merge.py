@@ -14,7 +14,7 @@ segment replaced a value whole, and the *patch* is the merge of the segment's do
 first the mask and then the patch equals merging the documents one by one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,11 +40,13 @@ def merge_in_order(
     effective_only: bool = False,
     keep_versions: bool = False,
     change_count: int | None = None,
+    screen: Callable[[DataFrame], DataFrame] = lambda rows: rows.withColumn("is_refused", F.lit(False)),
 ) -> DataFrame:
     """Apply ``changes`` to ``entities`` in ``order`` and say what each one did.
 
     A change has the columns of an entity, where ``object_id`` and ``created_at`` are what the
-    entity gets if this row creates it, and ``is_refused`` for rows that an earlier check failed.
+    entity gets if this row creates it. ``screen`` adds ``is_refused`` to changes, and any other
+    columns; a change is rejected if that is true or if it lacks a required field.
 
     The result has one row per change, with its columns and:
 
@@ -61,7 +63,7 @@ def merge_in_order(
     changes = changes.withColumns({"created_at": created_micros, "is_change": F.lit(True)})
     stored = entities.select(*IDENTITY, "object_id", created_micros.alias("created_at"), "context")
     starts = stored.withColumn("segment_no", F.lit(0))
-    rows, segments = split_hot_groups(changes, IDENTITY, order, change_count)
+    rows, segments = split_hot_groups(changes, IDENTITY, order, change_count, screen)
     if segments is not None:
         rows = rows.unionByName(segments)
         starts = starts.unionByName(_segment_starts(segments, starts, order))
@@ -95,12 +97,14 @@ def final_entities(merged: DataFrame, has_segments: bool = True) -> DataFrame:
     return states.drop("segment_no")
 
 
-def merge_objects(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def merge_objects(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Per group, the deep merge in ``order`` of the JSON objects in the column ``context``.
 
     Other values are skipped, and a group without any object has no row.
     """
-    ordinary, segments = split_hot_groups(rows, keys, order)
+    ordinary, segments = split_hot_groups(rows, keys, order, row_count)
     keyed = [*keys, "segment_no"]
     adds = "mask string, context string"
 

@@ -18,16 +18,12 @@ def with_violations(rows: DataFrame, context_fields: DataFrame) -> DataFrame:
     null for a subtype without a declared schema. Each row is checked where it lies: the schema
     comes to it as one nested map per subtype, and no document is shuffled.
     """
-    checked = rows.join(_rules(context_fields), "subtype", "left").withColumn(
-        "dimensions", F.when(F.col("rules").isNotNull(), read_json("context", OBJECT))
+    per_dimension = F.map_zip_with(read_json("context", OBJECT), "rules", _check_dimension)
+    found = F.array_distinct(F.array_compact(F.flatten(F.map_values(per_dimension))))
+    violations = F.coalesce(found, F.array(_finding(F.lit(ROOT_PATH), "not_object")))
+    return rows.join(_rules(context_fields), "subtype", "left").select(
+        *rows.columns, F.when(F.col("rules").isNotNull(), violations).alias("violations")
     )
-    per_dimension = F.map_zip_with("dimensions", "rules", _check_dimension)
-    violations = (
-        F.when(F.col("rules").isNull(), None)
-        .when(F.col("dimensions").isNull(), F.array(_finding(F.lit(ROOT_PATH), "not_object")))
-        .otherwise(F.array_distinct(F.array_compact(F.flatten(F.map_values(per_dimension)))))
-    )
-    return checked.select(*rows.columns, violations.alias("violations"))
 
 
 def _rules(context_fields: DataFrame) -> DataFrame:

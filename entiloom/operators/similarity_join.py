@@ -10,6 +10,8 @@ rest are scored on their whole trigram sets.
 Names with the same words are compared once, and a signature that is crowded all the same is salted.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,11 @@ from entiloom.functions.trigrams import jaccard, trigrams
 from entiloom.operators import skew
 from entiloom.store.scratch import materialize
 
-# Only the most common trigrams are ranked; any fixed order of the others keeps the join exact.
-RANKED_TRIGRAMS = 262_144
 # From this many names on, signatures are triples, not pairs: more of them, but far fewer meetings.
 TRIPLES_FROM = 20_000_000
 # Names with more trigrams than this would have too many subsets and go by single trigrams.
 MAX_SUBSET_SIZE = 64
+_COUNT_CELLS = 2**18
 _SLACK = 1e-9
 
 
@@ -38,33 +39,50 @@ def similar_words(left: DataFrame, right: DataFrame | None, threshold: float) ->
     names = left.selectExpr("subtype", "words", "true AS is_left")
     if right is not None:
         names = names.union(right.selectExpr("subtype", "words", "false AS is_left"))
-    ranked = materialize(_rank_trigrams(names.where("words != ''").distinct()), "names")
+    hashes = F.transform(trigrams("words"), lambda gram: F.xxhash64("subtype", gram))
+    hashed = materialize(names.where("words != ''").distinct().withColumn("grams", hashes), "trigrams")
+    ranked = materialize(_rare_first(hashed.rows), "names")
     meetings = _meetings(ranked.rows, ranked.count, threshold, is_self_join=right is None)
 
     shorter = ranked.rows.selectExpr("name_id AS short_id", "subtype", "words AS short", "is_left")
     longer = ranked.rows.selectExpr("name_id AS long_id", "words AS long")
-    scored = meetings.join(shorter, "short_id").join(longer, "long_id").select(
-        "subtype",
-        F.expr("if(is_left, short, long) AS left_words"),
-        F.expr("if(is_left, long, short) AS right_words"),
-        jaccard(trigrams("short"), trigrams("long")).alias("similarity"),
+    scored = (
+        meetings.join(shorter, "short_id")
+        .join(longer, "long_id")
+        .withColumns({"short_grams": trigrams("short"), "long_grams": trigrams("long")})
+        .select(
+            "subtype",
+            F.expr("if(is_left, short, long) AS left_words"),
+            F.expr("if(is_left, long, short) AS right_words"),
+            jaccard(F.col("short_grams"), F.col("long_grams")).alias("similarity"),
+        )
     )
-    return scored.where(F.col("similarity") >= threshold)
+    return materialize(scored, "similar").rows.where(F.col("similarity") >= threshold)
 
 
-def _rank_trigrams(names: DataFrame) -> DataFrame:
-    """Give each name an id, a bitmap of its trigrams, and their hashes from rare to common."""
-    grams = names.withColumn("gram", F.explode(trigrams("words")))
-    grams = grams.withColumn("gram", F.xxhash64("subtype", "gram"))
-    common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_TRIGRAMS)
-    return (
-        grams.join(F.broadcast(common), "gram", "left")
-        .groupBy(*names.columns)
-        .agg(
-            F.expr("sort_array(collect_list(struct(coalesce(count, 0), gram))).gram AS grams"),
-            F.expr("bit_xor(shiftleft(1L, int(gram & 63))) AS bitmap"),
-        )
-        .withColumns({"size": F.size("grams"), "name_id": F.monotonically_increasing_id()})
+def _rare_first(names: DataFrame) -> DataFrame:
+    """Give each name an id, a bitmap of its trigrams, and their hashes from rare to common.
+
+    Trigrams are counted in a table of fixed size, by hash. Two that share a cell look more common
+    than they are, which costs a little time; any one order of trigrams keeps the join exact.
+    """
+    cells = names.select(F.explode("grams")).groupBy(F.col("col").bitwiseAND(_COUNT_CELLS - 1)).count()
+    used, counts = (column.to_numpy() for column in cells.toArrow().columns)
+    commonness = np.zeros(_COUNT_CELLS, np.int16)
+    commonness[used] = 32 * np.log2(counts)
+
+    @F.arrow_udf("grams array<bigint>, bitmap bigint")
+    def ranked(lists: pa.Array) -> pa.Array:
+        hashes, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        keys = commonness[hashes & (_COUNT_CELLS - 1)].astype(np.int64) << 52 | hashes & (2**52 - 1)
+        bitmaps = np.bitwise_xor.reduceat(np.int64(1) << (hashes & 63), offsets[:-1])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, keys), bitmaps], ["grams", "bitmap"])
+
+    return names.withColumn("ranked", ranked("grams")).selectExpr(
+        *("subtype", "words", "is_left", "ranked.bitmap"),
+        "sort_array(ranked.grams) AS grams",
+        "size(grams) AS size",
+        "monotonically_increasing_id() AS name_id",
     )
 
 
@@ -114,7 +132,7 @@ def _signatures(names: DataFrame, subset: int, overlap: Column, side: Column) ->
     ``reach`` is the most trigrams that the name can share if it is.
     """
     places = [f"place_{n}" for n in range(subset, 0, -1)]
-    last_place = F.col("size") - overlap + subset
+    last_place = F.least("size", F.col("size") - overlap + subset)
     for first_place, place in zip(range(subset, 0, -1), places):
         names = names.withColumn(place, F.explode(F.sequence(F.lit(first_place), last_place)))
         last_place = F.col(place) - 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SMALL_BYTES = 10 * 2**20
 # The most 8-byte keys that are ever broadcast.
 MAX_BROADCAST_KEYS = 4_000_000
+_TASK_BYTES = 4 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -40,7 +41,8 @@ def prefilter(
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores ahead of costly work on each row.
 
-    Spark reads a few megabytes in a single task, however long their rows take afterwards.
+    Spark gives a task at least a few megabytes of files, however long their rows take afterwards.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    files = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return rows.repartition(cores) if files.stats().sizeInBytes() < cores * _TASK_BYTES else rows

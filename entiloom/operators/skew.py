@@ -5,7 +5,7 @@ hot are dealt out over many tasks. All others take the plain route, and the resu
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -43,7 +43,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def salted(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a column ``salt``, to be joined on along with ``keys``.
 
@@ -64,12 +64,13 @@ def salted(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Column | str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a table that has each key once.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A small lookup is left to Spark, which
-    broadcasts it; against a larger one the hot keys are salted by ``spread_by``.
+    broadcasts it. Against a larger one the hot keys are salted by ``spread_by``, a column that
+    differs between a key's rows.
     """
     if sizing.is_small(lookup):
         return rows.join(lookup, list(keys), how)
@@ -78,19 +79,24 @@ def lookup_join(
 
 
 def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    row_count: int | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of ordinary groups from those of hot groups, adding a column ``segment_no``.
 
     Ordinary groups are segment 0. Hot groups, if there are any, are cut into consecutive stretches
     of ``order``, with segment numbers that start above 0 and rise with it. A known ``row_count``
-    spares small inputs the search.
+    spares small inputs the search. Cutting reads the rows repeatedly, so costly work on each row
+    belongs in ``then``, which is applied to both parts once.
     """
     if "segment_no" in rows.columns:
         raise ValueError("the rows already have a column segment_no")
     hot = None if row_count is not None and row_count <= HOT_ROWS else find_hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn("segment_no", F.lit(0)), None
+        return then(rows.withColumn("segment_no", F.lit(0))), None
     ordinary = rows.join(hot.keys, list(keys), "left_anti").withColumn("segment_no", F.lit(0))
     segments = (
         rows.join(hot.keys, list(keys), "left_semi")
@@ -98,7 +104,7 @@ def split_hot_groups(
         .withColumn("segment_no", F.spark_partition_id() + 1)
     )
     # Range bounds differ from one evaluation to the next, so the cut is written down once.
-    return ordinary, materialize(segments, "segments").rows
+    return then(ordinary), materialize(then(segments), "segments").rows
 
 
 def number_rows(

@@ -35,7 +35,7 @@ def decode_filters(messages: DataFrame) -> DataFrame:
         {
             "filter_kind": as_string(kind),
             "filter_column": as_string(member("filter", "column")),
-            "filter_value": value.cast("string"),
+            "filter_value": F.when(as_string(kind) == NATURAL, value.cast("string")),
             "filter_is_number": json_type(value) == "number",
         }
     ).withColumns({"range_low": _first_point(start), "range_high": _first_point(end) - 1})

@@ -5,8 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entiloom.feeds.customers import CustomerTables, customer_feed, warehouse_feed
-from entiloom.feeds.feed import MergeRules
+from entiloom.feeds.customers import (
+    QUEUED_PARTITIONINGS,
+    CustomerTables,
+    customer_feed,
+    order_aware_feed,
+    warehouse_feed,
+)
+from entiloom.feeds.feed import Feed, MergeRules
 from entiloom.feeds.orders import order_feed
 from entiloom.feeds.tables import EVENTS, ORDERS
 from entiloom.functions.documents import canonical
@@ -14,9 +20,11 @@ from entiloom.functions.times import parse_time
 from entiloom.jobs.events import event_summaries, sync_events
 from entiloom.jobs.extract import receive_messages, serve_messages
 from entiloom.jobs.run import run_feed, trigger
+from entiloom.plans.partitioning import ByDate
 from entiloom.queries.exports import MONTH_START, trial_workspace
 from entiloom.queries.extraction import CONTEXT_SCHEMA
 from entiloom.reports.changes import change_history
+from entiloom.reports.staging import partition_totals
 from entiloom.store.tables import (
     CHANGE_LOG,
     ENTITIES,
@@ -45,16 +53,12 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customers that changed since the last succeeded run; returns what each one did."""
-    workspace = trial_workspace(spark, folder, ENTITIES, RUNS)
-    feed = customer_feed(CustomerTables.load(spark, folder))
-    run_feed(workspace, replace(feed, rules=MergeRules(keep_versions=True)), INCREMENTAL)
-    return workspace.read(OUTCOMES).selectExpr(
-        "source_ref",
-        "canonical_name",
-        "outcome",
-        "array_join(changed_paths, ',') AS changed_paths",
-        "context_after AS context",
-    )
+    return _synced(spark, folder, customer_feed(CustomerTables.load(spark, folder)))
+
+
+def sync_with_order_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`incremental_sync`, but a changed order selects its customer too."""
+    return _synced(spark, folder, order_aware_feed(CustomerTables.load(spark, folder)))
 
 
 def replay_window(spark: SparkSession, folder: str, since: str = MONTH_START) -> DataFrame:
@@ -90,7 +94,8 @@ def extract_and_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the queued partition messages from the customer source; returns their receipts."""
     workspace = trial_workspace(spark, folder)
     messages = receive_messages(workspace, MESSAGES.load(spark, folder))
-    serve_messages(workspace, customer_feed(CustomerTables.load(spark, folder)), messages)
+    feed = customer_feed(CustomerTables.load(spark, folder), also_serves=QUEUED_PARTITIONINGS)
+    serve_messages(workspace, feed, messages)
     return workspace.read(RECEIPTS).drop("feed_name")
 
 
@@ -103,6 +108,15 @@ def order_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_sync_by_day(spark: SparkSession, folder: str, since: str = MONTH_START) -> DataFrame:
+    """Sync the orders that changed after ``since`` in one partition per day; returns their totals."""
+    workspace = trial_workspace(spark, folder)
+    feed = order_feed(ORDERS.load(spark, folder), ByDate("updated_at", "day"))
+    run_feed(workspace, replace(feed, closed_window=True), INCREMENTAL, since=since)
+    totals = partition_totals(workspace.read(RECEIPTS), workspace.read(OUTCOMES))
+    return totals.select("partition_key", "extracted", "staged", "created")
+
+
 def warehouse_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a warehouse's customers into an empty store; returns their contexts as columns."""
     workspace = trial_workspace(spark, folder)
@@ -123,3 +137,15 @@ def event_feed_sync(spark: SparkSession, folder: str) -> DataFrame:
     workspace = trial_workspace(spark, folder)
     sync_events(workspace, EVENTS.load(spark, folder))
     return event_summaries(workspace.read(ENTITIES))
+
+
+def _synced(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    workspace = trial_workspace(spark, folder, ENTITIES, RUNS)
+    run_feed(workspace, replace(feed, rules=MergeRules(keep_versions=True)), INCREMENTAL)
+    return workspace.read(OUTCOMES).selectExpr(
+        "source_ref",
+        "canonical_name",
+        "outcome",
+        "array_join(changed_paths, ',') AS changed_paths",
+        "context_after AS context",
+    )

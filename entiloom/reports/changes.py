@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.functions.members import ARRAY, as_long, as_string, member, read_json
+from entiloom.functions.members import as_long, as_string, as_strings, member, read_json
+from entiloom.operators.sizing import spread
 from entiloom.operators.skew import top_per_group
 from entiloom.store.tables import CREATED, INITIAL_LOAD, UPDATED
 
@@ -32,12 +33,12 @@ def load_markers(log: DataFrame, count: int = 5) -> DataFrame:
 
 def changed_path_counts(log: DataFrame) -> DataFrame:
     """Per subtype and context path: how many updates named it, of how many entities, and when last."""
-    metadata = read_json("metadata", f"struct<subtype: variant, changed_paths: {ARRAY}>")
-    updates = log.where(F.col("change_type") == UPDATED).withColumn("parsed", metadata)
+    metadata = read_json("metadata", "struct<subtype: variant, changed_paths: variant>")
+    updates = spread(log.where(F.col("change_type") == UPDATED)).withColumn("parsed", metadata)
     subtype = as_string(F.col("parsed.subtype"))
-    paths = F.array_distinct(F.transform("parsed.changed_paths", as_string))
     # Entries without a subtype are left out here, as a filter would parse the metadata again.
-    named = updates.select("*", subtype.alias("subtype"), F.explode(F.when(subtype.isNotNull(), paths)).alias("path"))
+    paths = F.when(subtype.isNotNull(), F.array_distinct(as_strings(F.col("parsed.changed_paths"))))
+    named = updates.withColumn("subtype", subtype).withColumn("path", F.explode(paths))
     return (
         named.where("path IS NOT NULL")
         .groupBy("subtype", "path")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.functions.trigrams import name_similarity, name_words
+from entiloom.functions.trigrams import jaccard, name_words, trigrams
 from entiloom.operators.components import connected_components
 from entiloom.operators.similarity_join import similar_words
+from entiloom.operators.sizing import prefilter
 from entiloom.operators.skew import lookup_join, salted, top_per_group
 from entiloom.store.scratch import materialize
 from entiloom.store.tables import IDENTITY, REQUIRED_FIELDS
@@ -38,11 +39,13 @@ def name_links(records: DataFrame) -> DataFrame:
 
     This connects the same names as pairing up all of a key's names would, with far fewer links.
     """
-    names = records.select(*REQUIRED_FIELDS).distinct()
-    anchors = names.groupBy(*SOURCE_KEY).agg(
-        F.min("canonical_name").alias("anchor"), F.count("*").alias("names")
+    names = records.select(*REQUIRED_FIELDS)
+    keys = names.groupBy(*SOURCE_KEY).agg(
+        F.min("canonical_name").alias("anchor"), F.max("canonical_name").alias("highest")
     )
-    links = lookup_join(names, anchors.where("names > 1"), SOURCE_KEY, "inner", "canonical_name")
+    anchors = materialize(keys.where("anchor != highest").drop("highest"), "anchors")
+    renamed = prefilter(names, anchors.rows, SOURCE_KEY, anchors.count).distinct()
+    links = lookup_join(renamed, anchors.rows, SOURCE_KEY, "inner", spread_by="canonical_name")
     return links.where("canonical_name != anchor").select("subtype", "anchor", "canonical_name")
 
 
@@ -75,10 +78,11 @@ def clusters(records: DataFrame, entities: DataFrame) -> DataFrame:
 def search_names(rows: DataFrame, text: str, threshold: float = 0.3, count: int = 20) -> DataFrame:
     """The identities whose name most resembles ``text``, each with its number of rows."""
     names = rows.groupBy(*IDENTITY).agg(F.count("*").alias("pending_rows"))
-    scored = names.withColumn("similarity", name_similarity("canonical_name", F.lit(text)))
-    best_first = [F.desc("similarity"), *IDENTITY]
-    best = top_per_group(scored.where(F.col("similarity") >= threshold), [], best_first, count, "match_no")
-    return best.select("match_no", *IDENTITY, "similarity", "pending_rows")
+    scored = names.withColumn("grams", trigrams(name_words("canonical_name"))).withColumn(
+        "similarity", jaccard(F.col("grams"), trigrams(name_words(F.lit(text))))
+    )
+    best = top_per_group(scored, [], [F.desc("similarity"), *IDENTITY], count, "match_no")
+    return best.where(F.col("similarity") >= threshold).select("match_no", *IDENTITY, "similarity", "pending_rows")
 
 
 def probable_misspellings(rows: DataFrame, entities: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from entiloom.functions.documents import facts
 from entiloom.functions.trigrams import jaccard, name_similarity, name_words
 from entiloom.operators.similarity_join import similar_words
+from entiloom.operators.sizing import prefilter
 from entiloom.operators.skew import lookup_join, number_rows
 from entiloom.reports.identities import name_links
 from entiloom.store.scratch import Written, materialize
@@ -72,17 +73,21 @@ def merge_suggestions(records: DataFrame) -> DataFrame:
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """The pairs worth judging or learning from, with ``FEATURES`` and, where known, a ``label``."""
-    names = materialize(_profiles(records), "profiles")
+    names = records.groupBy(*IDENTITY).agg(F.min("source").alias("source"))
+    names = materialize(names.withColumn("words", name_words("canonical_name")), "spellings")
     linked = name_links(records).selectExpr("subtype", "anchor", "canonical_name", "'key'")
     found = _look_alikes(names.rows).union(linked).union(_chance_pairs(names))
-    pairs = found.groupBy("subtype", F.least("x", "y").alias("name_a"), F.greatest("x", "y").alias("name_b")).agg(
+    ordered = found.withColumns({"name_a": F.least("x", "y"), "name_b": F.greatest("x", "y")})
+    pairs = ordered.groupBy(*_PAIR).agg(
         F.expr("bool_or(found_by = 'name') AS looks_alike"),
         F.expr("bool_or(found_by = 'key') AS is_linked"),
     )
-    pairs = materialize(pairs, "pairs").rows
+    written = materialize(pairs, "pairs")
+    pairs = written.rows
 
-    paired_names = pairs.selectExpr("subtype", "explode(array(name_a, name_b)) AS canonical_name")
-    described = materialize(_described(names.rows.join(paired_names.distinct(), IDENTITY)), "described").rows
+    paired = pairs.selectExpr("subtype", "explode(array(name_a, name_b)) AS canonical_name").distinct()
+    relevant = prefilter(records, paired, IDENTITY, 2 * written.count)
+    described = materialize(_described(_profiles(relevant).join(paired, IDENTITY)), "described").rows
     for side, other in (("a", "b"), ("b", "a")):
         profiles = described.toDF("subtype", f"name_{side}", side)
         pairs = lookup_join(pairs, profiles, ["subtype", f"name_{side}"], "inner", f"name_{other}")
@@ -104,17 +109,17 @@ def _profiles(records: DataFrame) -> DataFrame:
     """One record per name: the stored one, or else the longest that was staged."""
     record = F.struct("is_stored", F.length("context"), "source", "source_ref", "context")
     names = records.groupBy(*IDENTITY).agg(F.max(record).alias("record"))
-    words = name_words("canonical_name").alias("words")
-    return names.select(*IDENTITY, words, "record.source", "record.source_ref", "record.context")
+    return names.select(*IDENTITY, "record.source", "record.source_ref", "record.context")
 
 
 def _look_alikes(names: DataFrame) -> DataFrame:
     """Similar names. Spellings with the same words are paired only with their lowest spelling."""
     worded = names.where("words != ''").select(*IDENTITY, "words")
     lowest = worded.groupBy("subtype", "words").agg(F.min("canonical_name").alias("x"))
+    lowest = materialize(lowest, "lowest-spellings").rows
     respelt = lookup_join(worded, lowest, ["subtype", "words"], "inner", "canonical_name")
     similar = (
-        similar_words(worded, None, LOOK_ALIKE_THRESHOLD)
+        similar_words(lowest, None, LOOK_ALIKE_THRESHOLD)
         .join(lowest.toDF("subtype", "left_words", "x"), ["subtype", "left_words"])
         .join(lowest.toDF("subtype", "right_words", "y"), ["subtype", "right_words"])
     )

@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # One run of a feed generates more classes than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

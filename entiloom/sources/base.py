@@ -27,8 +27,11 @@ class Source(ABC):
         """The messages whose filter and watermarks make sense to this source."""
 
     @abstractmethod
-    def extract(self, servable: DataFrame) -> DataFrame:
-        """The rows that a result of :meth:`servable` asks for, each with its ``message_id``."""
+    def extract(self, servable: DataFrame, since: str | None = None) -> DataFrame:
+        """The rows that a result of :meth:`servable` asks for, each with its ``message_id``.
+
+        ``since`` may repeat a bound that all the messages share, which lets the source skip more.
+        """
 
     def scan(self, since: str | None = None, until: str | None = None) -> DataFrame:
         """Plan and extract in one go, outside a run; each row has its ``partition_key``."""
@@ -38,4 +41,5 @@ class Source(ABC):
             F.lit(since).cast("string").alias("since"),
             F.lit(until).cast("string").alias("until"),
         )
-        return self.extract(self.servable(messages)).withColumnRenamed("message_id", "partition_key")
+        rows = self.extract(self.servable(messages), since)
+        return rows.withColumnRenamed("message_id", "partition_key")

@@ -94,7 +94,7 @@ class ConnectorSource(Source):
     def servable(self, messages: DataFrame) -> DataFrame:
         return messages.where("try_parse_json(source_filter) IS NOT NULL AND coalesce(until, '') = ''")
 
-    def extract(self, servable: DataFrame) -> DataFrame:
+    def extract(self, servable: DataFrame, since: str | None = None) -> DataFrame:
         connector = self.connector
         declared = to_arrow_schema(StructType.fromDDL(connector.schema))
 

@@ -60,23 +60,21 @@ class TableSource(Source):
             )
         return decoded
 
-    def extract(self, servable: DataFrame) -> DataFrame:
-        # A missing natural value matches nothing, which leaves null to stand for the null filter.
-        messages = servable.where(f"filter_kind != '{NATURAL}' OR filter_value IS NOT NULL").replace(
-            NULL, NATURAL, "filter_kind"
-        )
-        # One row per way of partitioning that is in use, with the earliest of its lower bounds.
-        earliest = F.min(F.struct("since_value", "since"))["since"]
-        in_use = messages.groupBy("filter_kind", "filter_column").agg(earliest).collect()
-        slices = [self._slice(messages, kind, column, since) for kind, column, since in in_use]
-        nothing = self.rows.where("false").withColumn("message_id", F.lit(""))
-        selected = reduce(DataFrame.union, slices) if slices else nothing
-        is_window = all(since for _, _, since in in_use)
-        return self.enrich(selected, is_window) if self.enrich else selected
+    def extract(self, servable: DataFrame, since: str | None = None) -> DataFrame:
+        in_use = [(self.partitioning.kinds[0], self.partitioning.column)]
+        if self.also_serves:
+            asked = set(servable.select("filter_kind", "filter_column").distinct().collect())
+            in_use = {(NATURAL if kind == NULL else kind, column) for kind, column in asked} or in_use
+        slices = [self._slice(servable, kind, column, since) for kind, column in sorted(in_use)]
+        selected = reduce(DataFrame.union, slices)
+        return self.enrich(selected, bool(since)) if self.enrich else selected
 
     def _slice(self, messages: DataFrame, kind: str, column: str, since: str | None) -> DataFrame:
-        """The rows for the messages of one kind and column, none of which reaches before since."""
-        wanted = messages.where((F.col("filter_kind") == kind) & (F.col("filter_column") == column))
+        """The rows for the messages of one kind and column. A null filter is served as a value."""
+        is_of_kind = f"filter_kind = '{kind}'"
+        if kind == NATURAL:
+            is_of_kind = f"if(filter_value IS NULL, filter_kind = '{NULL}', {is_of_kind})"
+        wanted = messages.where(is_of_kind).where(F.col("filter_column") == column)
         wanted = wanted.select(
             "message_id", "filter_value", "range_low", "range_high", "since_value", "until_value"
         )

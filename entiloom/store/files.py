@@ -11,25 +11,26 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._hadoop_path(self.path)
+        self.system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
-        return self._system.exists(self._entry(name))
+        return self.system.exists(self._entry(name))
 
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
-        self._system.mkdirs(self._entry(name))
+        self.system.mkdirs(self._entry(name))
 
     def find(self, pattern: str) -> list[str]:
         """The names, relative to the folder, that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._entry(pattern)) or []
+        matches = self.system.globStatus(self._entry(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._entry(name))
+        stream = self.system.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -38,12 +39,12 @@ class Folder:
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear with its whole content; false if the name is taken."""
         draft = self._entry(f"{name}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._system.rename(draft, self._entry(name))
+        return not self.has(name) and self.system.rename(draft, self._entry(name))
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

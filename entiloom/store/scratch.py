@@ -1,7 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -9,13 +11,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from entiloom.store.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 @dataclass(frozen=True)
 class Written:
     """Rows as they were written, with their number and the aggregates taken on the way."""
 
+    path: str
     rows: DataFrame
     count: int
     measures: Mapping[str, Any]
@@ -46,9 +53,30 @@ def write_rows(
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aggregates)
     observed.write.parquet(path, partitionBy=partition_by)
     taken = observation.get
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), taken["row_count"], taken)
+    read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Written(path, read_back, taken["row_count"], taken)
 
 
 def materialize(rows: DataFrame, label: str, **measures: Column) -> Written:
     """Compute rows once and read them back, which cuts their lineage and fixes their values."""
-    return write_rows(rows, scratch_path(rows.sparkSession, label), measures)
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
+    written = write_rows(rows, folder.path, measures)
+    _made_in_block.get([]).append(folder)
+    return written
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the folders that :func:`materialize` made within it.
+
+    For jobs that publish all they compute. Elsewhere the folders stay, since a DataFrame that was
+    handed out may still be read.
+    """
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.system.delete(folder.location, True)

@@ -213,3 +213,8 @@ CONTEXT_FIELDS = Table(
         "allowed_values": "array<string>",
     },
 )
+
+WORKSPACE_TABLES = {
+    table.name: table
+    for table in (ENTITIES, STAGING, OUTCOMES, CHANGE_LOG, DEAD_LETTERS, RUNS, MESSAGES, RECEIPTS)
+}

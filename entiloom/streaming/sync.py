@@ -14,7 +14,7 @@ from entiloom.operators.sizing import prefilter
 from entiloom.store.scratch import materialize
 from entiloom.store.tables import IDENTITY, INCREMENTAL, STAGING, Table
 from entiloom.store.workspace import Transaction, Workspace
-from entiloom.streaming.sink import start_stream
+from entiloom.streaming.sink import settle, start_stream
 
 # Per stream and identity, the highest offset that has taken effect.
 APPLIED_OFFSETS = Table(
@@ -43,7 +43,7 @@ def drain_continuously(
     )
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        merge_rows(transaction, rows, rules, stamp_labels={})
+        merge_rows(transaction, settle(workspace, rows).rows, rules, stamp_labels={})
 
     return start_stream(workspace, "drain", pending, apply, interval)
 
@@ -72,7 +72,7 @@ def sync_continuously(
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
         origin = {"feed_name": feed_name, "batch_id": batch_id, "partition_key": "stream"}
-        mapped = materialize(rows.withColumns({k: F.lit(v) for k, v in origin.items()}), "slice")
+        mapped = settle(workspace, rows.withColumns({name: F.lit(text) for name, text in origin.items()}))
         refused, accepted = (mapped.rows.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
         applied = transaction.before.read(
             APPLIED_OFFSETS,
