@@ -6,9 +6,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entiloom.feeds import customers, sample_data
+from entiloom.feeds import sample_data
 from entiloom.feeds.customer_mapping import map_customers
-from entiloom.feeds.customers import CustomerTables
+from entiloom.feeds.customers import (
+    FEED_NAME,
+    CustomerTables,
+    customer_feed,
+    file_feed,
+    order_aware_feed,
+    warehouse_feed,
+)
 from entiloom.feeds.feed import Feed
 from entiloom.feeds.orders import order_feed
 from entiloom.feeds.tables import CONNECTOR_FIELDS, ORDERS
@@ -20,14 +27,22 @@ from entiloom.jobs.run import run_feed
 from entiloom.jobs.staging import staging_rows
 from entiloom.reports import changes, entities, identities, runs, staging
 from entiloom.session import build_session
-from entiloom.store.tables import CHANGE_LOG, DEAD_LETTERS, ENTITIES, INCREMENTAL, INITIAL, RUNS, WORKSPACE_TABLES
+from entiloom.store.tables import (
+    CHANGE_LOG,
+    DEAD_LETTERS,
+    ENTITIES,
+    INCREMENTAL,
+    INITIAL,
+    RUNS,
+    WORKSPACE_TABLES,
+)
 from entiloom.store.workspace import Snapshot, Workspace
 
 FEEDS: dict[str, Callable[[SparkSession, str], Feed]] = {
-    "customers": lambda spark, folder: customers.customer_feed(CustomerTables.load(spark, folder)),
-    "customers-and-orders": lambda spark, folder: customers.order_aware_feed(CustomerTables.load(spark, folder)),
-    "warehouse": lambda spark, folder: customers.warehouse_feed(CustomerTables.load_warehouse(spark, folder)),
-    "files": customers.file_feed,
+    "customers": lambda spark, folder: customer_feed(CustomerTables.load(spark, folder)),
+    "customers-and-orders": lambda spark, folder: order_aware_feed(CustomerTables.load(spark, folder)),
+    "warehouse": lambda spark, folder: warehouse_feed(CustomerTables.load_warehouse(spark, folder)),
+    "files": file_feed,
     "orders": lambda spark, folder: order_feed(ORDERS.load(spark, folder)),
 }
 
@@ -111,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     command("promote", "insert the pending initial rows").add_argument("--batch-id")
     command("drain", "merge the pending incremental rows").add_argument("--batch-id")
     retry = command("reprocess", "map a customer feed's open dead letters again")
-    retry.add_argument("--feed-name", default=customers.FEED_NAME)
+    retry.add_argument("--feed-name", default=FEED_NAME)
 
     cleanup = command("cleanup", "count the expired staging rows")
     cleanup.add_argument("--apply", action="store_true", help="delete them too")

@@ -60,7 +60,9 @@ def generate_tables(spark: SparkSession, scale: float, now: datetime, seed: int
     nations = spark.range(NATION_COUNT, numPartitions=1).selectExpr(
         "id AS n_nationkey", "'NATION ' || id AS n_name", f"id % {REGION_COUNT} AS n_regionkey"
     )
-    regions = spark.range(REGION_COUNT, numPartitions=1).selectExpr("id AS r_regionkey", "'REGION ' || id AS r_name")
+    regions = spark.range(REGION_COUNT, numPartitions=1).selectExpr(
+        "id AS r_regionkey", "'REGION ' || id AS r_name"
+    )
     return CustomerTables(customers, orders, nations, regions)
 
 

@@ -54,9 +54,15 @@ def as_strings(value: Column) -> Column:
     )
 
 
+def is_number(value: Column) -> Column:
+    """Whether the value is a JSON number."""
+    prefixes = [prefix for prefix, name in _JSON_TYPES.items() if name == "number"]
+    return F.schema_of_variant(value).substr(1, 3).isin(prefixes)
+
+
 def as_number(value: Column, as_type: str = "double") -> Column:
     """A JSON number as ``as_type``, null for any other value or if it does not fit."""
-    return F.when(json_type(value) == "number", value.try_cast(as_type))
+    return F.when(is_number(value), value.try_cast(as_type))
 
 
 def is_whole_number(value: Column) -> Column:

@@ -93,7 +93,7 @@ def merge_rows(
     changes = rows.select(
         *MERGE_ORDER,
         *REQUIRED_FIELDS,
-        *("context", "feed_name", "batch_id", "partition_key"),
+        "context", "feed_name", "batch_id", "partition_key",
         (F.col("staging_id") - least_id + first_object_id).alias("object_id"),
         F.lit(now).alias("created_at"),
     )
@@ -141,11 +141,11 @@ def _screened(rows: DataFrame, context_fields: DataFrame | None) -> DataFrame:
 
 
 def _stored_entities(snapshot: Snapshot, rows: DataFrame, row_count: int) -> DataFrame:
-    """At least the entities that the rows name. A modest batch never shuffles the whole store."""
-    if row_count > sizing.MAX_BROADCAST_KEYS:
+    """At least the entities that the rows name. The store is shuffled only for a huge batch."""
+    if row_count > sizing.FILTER_CAPACITY:
         named = rows.select(*IDENTITY).distinct()
         return snapshot.read(ENTITIES, lambda stored: stored.join(named, IDENTITY, "left_semi"))
-    return snapshot.read(ENTITIES, lambda stored: sizing.prefilter(stored, rows, IDENTITY, row_count))
+    return snapshot.read(ENTITIES, lambda stored: sizing.prefilter(stored, rows, IDENTITY))
 
 
 def _with_errors(journal: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Only the folders that may hold such rows are rewritten; the other batches stay as they are.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -17,6 +18,8 @@ from entiloom.store.scratch import materialize
 from entiloom.store.tables import OUTCOMES, REQUIRED_FIELDS, RUNNING, RUNS, STAGING, Table
 from entiloom.store.workspace import Snapshot, Workspace
 
+logger = logging.getLogger(__name__)
+
 RETENTION_DAYS = 7
 _COPY_KEY = ["feed_name", "batch_id", "partition_key", "mode", *REQUIRED_FIELDS]
 
@@ -49,6 +52,7 @@ def clean_up(
         # A row's stamp lies either in the row itself or among the outcomes, never in both.
         own, stamps = (before.read(table).where(expired) for table in (STAGING, OUTCOMES))
         count, affected = _affected(before, own.select("batch_id").union(stamps.select("batch_id")))
+        logger.info("%d staging rows have expired; deleting %d", count, count if apply else 0)
         if not (apply and count):
             return Cleanup(count)
         remaining = affected.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
@@ -92,7 +96,8 @@ def purge_abandoned(workspace: Workspace, retention_days: int = RETENTION_DAYS)
         def judged(snapshot: Snapshot) -> DataFrame:
             stamps = snapshot.read(OUTCOMES).select("staging_id", "outcome")
             rows = snapshot.read(STAGING).join(stamps, "staging_id", "left")
-            return rows.join(attempts, "batch_id", "left").withColumn("is_abandoned", is_old & is_unowned)
+            owned = lookup_join(rows, attempts, ["batch_id"], "left", spread_by="staging_id")
+            return owned.withColumn("is_abandoned", is_old & is_unowned)
 
         batches = judged(transaction.before).groupBy("feed_name", "batch_id").agg(
             F.expr("count_if(is_abandoned) AS purged_count"),

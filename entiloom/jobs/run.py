@@ -41,8 +41,8 @@ def run_feed(
     """
     with trigger(workspace, feed, mode, since=since, batch_id=batch_id) as run:
         run.stage()
+        run.validate()
         if mode == INITIAL:
-            run.validate()
             run.promote()
         else:
             run.drain()
@@ -147,12 +147,18 @@ class Run:
             raise RunFailed(f"the source refused {self.extraction.failed_partitions} partitions")
 
     def validate(self) -> None:
-        """Fail unless the batch has the feed's minimum of staged rows. Rejects alone never fail."""
-        counts, needed = self.extraction, self.feed.min_rows
-        if counts.staged < needed:
+        """Fail unless staging holds all the rows that the receipts count, and a backfill's minimum.
+
+        Rows can be missing if a failed batch was purged and is then taken up again; going on would
+        move the watermark past them. Rejects alone never fail a batch.
+        """
+        staged, counts = self.workspace.read(STAGING, **self._labels).count(), self.extraction
+        if staged != counts.staged:
+            raise RunFailed(f"staging holds {staged} of the batch's {counts.staged} rows; start a new batch")
+        if self.mode == INITIAL and staged < self.feed.min_rows:
             raise RunFailed(
-                f"{counts.staged} rows were staged and {counts.transform_failed} could not be mapped; "
-                f"at least {needed} are needed"
+                f"{staged} rows were staged and {counts.transform_failed} could not be mapped; "
+                f"at least {self.feed.min_rows} are needed"
             )
 
     def promote(self) -> None:

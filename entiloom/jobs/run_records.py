@@ -38,7 +38,8 @@ def open_run(
         record = workspace.spark.range(1, numPartitions=1).withColumns(
             {name: F.lit(value) for name, value in values.items()}
         )
-        return transaction.append(RUNS, record, {"feed_name": feed_name}).rows
+        # Unlike appends, upserts are folded together, so this table never has a folder per run.
+        return transaction.upsert(RUNS, record).rows
 
 
 def close_run(workspace: Workspace, record: DataFrame, status: str, **results) -> None:

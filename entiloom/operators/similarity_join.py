@@ -76,10 +76,11 @@ def _rare_first(names: DataFrame) -> DataFrame:
         hashes, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         keys = commonness[hashes & (_COUNT_CELLS - 1)].astype(np.int64) << 52 | hashes & (2**52 - 1)
         bitmaps = np.bitwise_xor.reduceat(np.int64(1) << (hashes & 63), offsets[:-1])
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, keys), bitmaps], ["grams", "bitmap"])
+        grams = pa.ListArray.from_arrays(offsets, keys)
+        return pa.StructArray.from_arrays([grams, bitmaps], ["grams", "bitmap"])
 
     return names.withColumn("ranked", ranked("grams")).selectExpr(
-        *("subtype", "words", "is_left", "ranked.bitmap"),
+        "subtype", "words", "is_left", "ranked.bitmap",
         "sort_array(ranked.grams) AS grams",
         "size(grams) AS size",
         "monotonically_increasing_id() AS name_id",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SMALL_BYTES = 10 * 2**20
 # The most 8-byte keys that are ever broadcast.
 MAX_BROADCAST_KEYS = 4_000_000
+FILTER_WORDS = 2**22
+FILTER_CAPACITY = 8 * FILTER_WORDS
 _TASK_BYTES = 4 * 2**20
 
 
@@ -22,20 +24,21 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def prefilter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None
-) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin out a large table, without shuffling it, ahead of a join with ``wanted`` on ``keys``.
 
-    Every row that has a partner is kept. If ``wanted`` counts few enough rows, the hashes of its
-    keys are broadcast and nearly all other rows go; otherwise the join has to sort them out.
+    The wanted keys are condensed into a Bloom filter, a table of at most ``FILTER_WORDS`` 64-bit
+    words however many keys there are, and that is broadcast. Every row that has a partner is kept.
+    Of the others about 4% pass at ``FILTER_CAPACITY`` keys, and next to none at a tenth of that.
     """
     if is_small(rows):
         return rows
-    if (wanted.count() if wanted_count is None else wanted_count) > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word_no = F.expr(f"shiftrightunsigned({key_hash}, 18) % {FILTER_WORDS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bits).alias("filter_word"))
+    may_be_wanted = (word_no == F.col("filter_word_no")) & (bits.bitwiseAND(F.col("filter_word")) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@
 - ``{"kind": "date", "column": C, "start": A, "end": B}``: the same for times given as text.
 """
 
+from collections.abc import Collection
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.functions.members import as_number, as_string, json_type, member, read_json
+from entiloom.functions.members import as_number, is_number, read_json
 from entiloom.functions.numbers import LONG_MAX, LONG_MIN
 from entiloom.functions.times import parse_time
 
@@ -22,36 +25,39 @@ def encode_filter(kind: str | Column, column: str, **members: Column) -> Column:
     return F.to_json(F.struct(F.lit(kind).alias("kind"), F.lit(column).alias("column"), *named))
 
 
-def decode_filters(messages: DataFrame) -> DataFrame:
-    """Keep the messages whose ``source_filter`` is well formed, and add its parts.
+def decode_filters(messages: DataFrame, served: Collection[tuple[str, str]]) -> DataFrame:
+    """Keep the messages whose ``source_filter`` is well formed and of a ``served`` kind and column.
 
-    These are ``filter_kind``, ``filter_column``, ``filter_value`` as text, ``filter_is_number``,
-    and the inclusive ``range_low`` and ``range_high``, which for times are microseconds. A null
-    value or bound matches no row.
+    Adds ``filter_kind``, ``filter_column``, ``filter_value`` as text, ``filter_is_number``, and the
+    inclusive ``range_low`` and ``range_high``, which for times are microseconds. A null value or
+    bound matches no row.
     """
-    parsed = messages.withColumn("filter", read_json("source_filter"))
-    kind, value, start, end = (member("filter", name) for name in ("kind", "value", "start", "end"))
-    parts = parsed.withColumns(
-        {
-            "filter_kind": as_string(kind),
-            "filter_column": as_string(member("filter", "column")),
-            "filter_value": F.when(as_string(kind) == NATURAL, value.cast("string")),
-            "filter_is_number": json_type(value) == "number",
-        }
-    ).withColumns({"range_low": _first_point(start), "range_high": _first_point(end) - 1})
-    is_well_formed = F.col("filter_kind").isin(NATURAL, NULL) | F.expr(
-        "range_low IS NOT NULL AND range_high IS NOT NULL"
+    members = "struct<kind: string, column: string, value: variant, start: variant, end: variant>"
+    is_served = F.expr("filter.kind || ' ' || filter.column").isin(*map(" ".join, served))
+    parsed = messages.withColumn("filter", read_json("source_filter", members)).where(is_served)
+    bounds = ["bigint(NULL) AS range_low", "bigint(NULL) AS range_high"]
+    if any(kind in (RANGE, DATE) for kind, _ in served):
+        points = {"first": _first_point("filter.start"), "beyond": _first_point("filter.end")}
+        is_well_formed = f"filter.kind IN ('{NATURAL}', '{NULL}') OR beyond - first IS NOT NULL"
+        parsed = parsed.withColumns(points).where(is_well_formed)
+        bounds = [
+            f"try_cast(greatest(first, {LONG_MIN}) AS bigint) AS range_low",
+            f"try_cast(least(beyond - 1, {LONG_MAX}) AS bigint) AS range_high",
+        ]
+    return parsed.select(
+        *messages.columns,
+        F.expr("filter.kind AS filter_kind"),
+        F.expr("filter.column AS filter_column"),
+        F.expr(f"if(filter.kind = '{NATURAL}', string(filter.value), NULL) AS filter_value"),
+        is_number(F.col("filter.value")).alias("filter_is_number"),
+        *map(F.expr, bounds),
     )
-    within_64_bits = {
-        "range_low": F.greatest("range_low", F.lit(LONG_MIN)).try_cast("bigint"),
-        "range_high": F.least("range_high", F.lit(LONG_MAX)).try_cast("bigint"),
-    }
-    return parts.where(is_well_formed).withColumns(within_64_bits).drop("filter")
 
 
-def _first_point(bound: Column) -> Column:
+def _first_point(name: str) -> Column:
     """The least whole number or microsecond at or above a bound; null if it is of another type."""
-    far_out = F.signum(as_number(bound)).cast("decimal(1)") * F.expr("10000000000000000000")
-    number = F.coalesce(F.ceil(as_number(bound, "decimal(38, 18)")), far_out)
+    bound, kind = F.col(name), F.col("filter.kind")
+    beyond_64_bits = F.signum(as_number(bound)).cast("decimal(1)") * F.lit(Decimal(2**64))
+    number = F.coalesce(F.ceil(as_number(bound, "decimal(38, 18)")), beyond_64_bits)
     micros = F.unix_micros(parse_time(bound.cast("string")))
-    return F.when(F.col("filter_kind") == RANGE, number).when(F.col("filter_kind") == DATE, micros)
+    return F.when(kind == RANGE, number).when(kind == DATE, micros)

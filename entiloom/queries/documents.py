@@ -48,7 +48,7 @@ def entities_by_source_refs(spark: SparkSession, folder: str) -> DataFrame:
     wanted = letters.where("reprocessed_at IS NULL")
     found = entities.by_source_refs(ENTITIES.load(spark, folder), SUBTYPE, wanted)
     return found.withColumn("parsed", read_json("context")).select(
-        *("object_id", "source_ref", "canonical_name"),
+        "object_id", "source_ref", "canonical_name",
         as_number(member("parsed", "measures.account_balance_usd")).alias("account_balance_usd"),
         as_string(member("parsed", "processes.activity_state")).alias("activity_state"),
         as_string(member("parsed", "temporals.source_updated_at")).alias("source_updated_at"),

@@ -52,7 +52,7 @@ def extract_by_custom_connector(spark: SparkSession, folder: str, since: str = M
     orders = ConnectorSource(spark, ParquetConnector(ORDERS, ORDERS.path_in(folder), "o_orderpriority"))
     watermark = parse_time(F.lit(orders.watermark()).cast("string"))
     return orders.scan(since).select(
-        *("o_orderkey", "partition_key", "o_custkey", "o_totalprice", "o_orderdate", "updated_at"),
+        "o_orderkey", "partition_key", "o_custkey", "o_totalprice", "o_orderdate", "updated_at",
         watermark.alias("source_watermark"),
     )
 
@@ -79,7 +79,7 @@ def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     letters = quarantine(workspace, FEED_NAME, changes, map_customers, "feed_offset", [*DELIVERY_FIELDS])
     return letters.selectExpr(
         "source_position AS feed_offset",
-        *("source_ref", "failed_field", "reason_code", "reason", "source_payload"),
+        "source_ref", "failed_field", "reason_code", "reason", "source_payload",
     )
 
 

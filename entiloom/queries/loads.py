@@ -66,8 +66,8 @@ def replay_window(spark: SparkSession, folder: str, since: str = MONTH_START) ->
     workspace = trial_workspace(spark, folder, ENTITIES, RUNS)
     feed = customer_feed(CustomerTables.load(spark, folder))
     return run_feed(workspace, feed, INCREMENTAL, since=since).summary().select(
-        *("status", "watermark_used", "watermark_set", "partition_count"),
-        *("extracted", "transform_failed", "staged", "created", "updated", "unchanged"),
+        "status", "watermark_used", "watermark_set", "partition_count",
+        "extracted", "transform_failed", "staged", "created", "updated", "unchanged",
     )
 
 

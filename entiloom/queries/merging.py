@@ -48,8 +48,8 @@ def promote_batch_markers(spark: SparkSession, folder: str) -> DataFrame:
     members = "feed_name string, batch_id string, inserted_count bigint, rejected_count bigint"
     log = _promoted(spark, folder).read(CHANGE_LOG)
     return log.withColumn("marker", F.from_json("metadata", members)).select(
-        *("marker.feed_name", "marker.batch_id", "change_type"),
-        *("marker.inserted_count", "marker.rejected_count", "created_at"),
+        "marker.feed_name", "marker.batch_id", "change_type",
+        "marker.inserted_count", "marker.rejected_count", "created_at",
     )
 
 
@@ -72,7 +72,7 @@ def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(log, ["subject_id"], ["log_id"], "entry_no").select(
         "staging_id",
         F.json_tuple("metadata", *IDENTITY).alias(*IDENTITY),
-        *("entry_no", "change_type", "metadata"),
+        "entry_no", "change_type", "metadata",
     )
 
 

@@ -100,6 +100,6 @@ def entity_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's logged history, flagging changes that the log missed."""
     history = changes.change_history(ENTITIES.load(spark, folder), CHANGE_LOG.load(spark, folder))
     return history.select(
-        *("object_id", "subtype", "created_entries", "updated_entries"),
-        *("last_log_id", "last_logged_at", "unlogged_change"),
+        "object_id", "subtype", "created_entries", "updated_entries",
+        "last_log_id", "last_logged_at", "unlogged_change",
     )

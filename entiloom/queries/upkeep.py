@@ -62,8 +62,8 @@ def finish_runs(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -
     workspace = trial_workspace(spark, folder, RUNS, STAGING, now=now)
     closed = run_records.finish_drained_runs(workspace)
     return _flagged(workspace.read(RUNS), closed, "run_id", "closed").select(
-        *("run_id", "status", "finished_at", "watermark_set", "error"),
-        *("rows_inserted", "rows_rejected", "closed"),
+        "run_id", "status", "finished_at", "watermark_set", "error",
+        "rows_inserted", "rows_rejected", "closed",
     )
 
 
@@ -81,7 +81,8 @@ def seed_watermarks(spark: SparkSession, folder: str, watermark: str = MONTH_STA
     workspace = trial_workspace(spark, folder, RUNS)
     seeds = run_records.seed_watermarks(workspace, watermark)
     feeds = latest_watermarks(workspace.read(RUNS), F.count("*").alias("run_count"))
-    return _flagged(feeds, seeds, "feed_name", "seeded").select("feed_name", "seeded", "watermark", "run_count")
+    flagged = _flagged(feeds, seeds, "feed_name", "seeded")
+    return flagged.select("feed_name", "seeded", "watermark", "run_count")
 
 
 def _flagged(rows: DataFrame, chosen: DataFrame, key: str, flag: str) -> DataFrame:

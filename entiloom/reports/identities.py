@@ -1,13 +1,13 @@
 """Reports on where exact identities fail: one thing under several names, or several under one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entiloom.functions.trigrams import jaccard, name_words, trigrams
 from entiloom.operators.components import connected_components
 from entiloom.operators.similarity_join import similar_words
 from entiloom.operators.sizing import prefilter
-from entiloom.operators.skew import lookup_join, salted, top_per_group
+from entiloom.operators.skew import lookup_join, salted
 from entiloom.store.scratch import materialize
 from entiloom.store.tables import IDENTITY, REQUIRED_FIELDS
 
@@ -43,9 +43,9 @@ def name_links(records: DataFrame) -> DataFrame:
     keys = names.groupBy(*SOURCE_KEY).agg(
         F.min("canonical_name").alias("anchor"), F.max("canonical_name").alias("highest")
     )
-    anchors = materialize(keys.where("anchor != highest").drop("highest"), "anchors")
-    renamed = prefilter(names, anchors.rows, SOURCE_KEY, anchors.count).distinct()
-    links = lookup_join(renamed, anchors.rows, SOURCE_KEY, "inner", spread_by="canonical_name")
+    anchors = materialize(keys.where("anchor != highest").drop("highest"), "anchors").rows
+    renamed = prefilter(names, anchors, SOURCE_KEY).distinct()
+    links = lookup_join(renamed, anchors, SOURCE_KEY, "inner", spread_by="canonical_name")
     return links.where("canonical_name != anchor").select("subtype", "anchor", "canonical_name")
 
 
@@ -81,8 +81,10 @@ def search_names(rows: DataFrame, text: str, threshold: float = 0.3, count: int
     scored = names.withColumn("grams", trigrams(name_words("canonical_name"))).withColumn(
         "similarity", jaccard(F.col("grams"), trigrams(name_words(F.lit(text))))
     )
-    best = top_per_group(scored, [], [F.desc("similarity"), *IDENTITY], count, "match_no")
-    return best.where(F.col("similarity") >= threshold).select("match_no", *IDENTITY, "similarity", "pending_rows")
+    best_first = [F.desc("similarity"), *IDENTITY]
+    best = scored.orderBy(*best_first).limit(count).where(F.col("similarity") >= threshold)
+    match_no = F.row_number().over(Window.orderBy(*best_first)).alias("match_no")
+    return best.select(match_no, *IDENTITY, "similarity", "pending_rows")
 
 
 def probable_misspellings(rows: DataFrame, entities: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -107,7 +109,7 @@ def probable_misspellings(rows: DataFrame, entities: DataFrame, threshold: float
             F.sum("entities").alias("match_count"),
         )
     )
-    return unknown.join(matches, ["subtype", "words"]).selectExpr(
+    return lookup_join(unknown, matches, ["subtype", "words"], "inner", "canonical_name").selectExpr(
         *IDENTITY,
         "best.object_id AS best_object_id",
         "best.canonical_name AS best_name",

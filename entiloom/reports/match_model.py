@@ -65,7 +65,7 @@ def merge_suggestions(records: DataFrame) -> DataFrame:
     scored = pairs.where("looks_alike OR shares_key").select(
         *_PAIR,
         MatchModel.fit(pairs).probability().alias("match_probability"),
-        *("shares_key", "is_held_out", *FEATURES),
+        "shares_key", "is_held_out", *FEATURES,
     )
     likeliest_first = [F.desc("match_probability"), "name_a", "name_b"]
     return number_rows(scored, ["subtype"], likeliest_first, "suggestion_no")
@@ -82,11 +82,10 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         F.expr("bool_or(found_by = 'name') AS looks_alike"),
         F.expr("bool_or(found_by = 'key') AS is_linked"),
     )
-    written = materialize(pairs, "pairs")
-    pairs = written.rows
+    pairs = materialize(pairs, "pairs").rows
 
     paired = pairs.selectExpr("subtype", "explode(array(name_a, name_b)) AS canonical_name").distinct()
-    relevant = prefilter(records, paired, IDENTITY, 2 * written.count)
+    relevant = prefilter(records, paired, IDENTITY)
     described = materialize(_described(_profiles(relevant).join(paired, IDENTITY)), "described").rows
     for side, other in (("a", "b"), ("b", "a")):
         profiles = described.toDF("subtype", f"name_{side}", side)

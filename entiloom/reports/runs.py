@@ -32,8 +32,8 @@ def recent_runs(runs: DataFrame, count: int = 5) -> DataFrame:
     """Each feed's latest runs of any status, with their duration."""
     newest_first = [F.desc("started_at"), F.desc("run_id")]
     return top_per_group(runs, ["feed_name"], newest_first, count, "recency").select(
-        *("feed_name", "recency", "run_id", "mode", "status", "started_at"),
-        *("rows_inserted", "rows_rejected"),
+        "feed_name", "recency", "run_id", "mode", "status", "started_at",
+        "rows_inserted", "rows_rejected",
         _duration().alias("duration_seconds"),
     )
 
@@ -97,7 +97,7 @@ def duration_forecast(runs: DataFrame, trained_before: datetime, slow_factor: fl
     )
     predicted = F.expr("mean_seconds + slope * (size - mean_size)")
     return usable.where(~is_training).join(lines, "mode", "left").select(
-        *("run_id", "mode", "size", "actual_seconds"),
+        "run_id", "mode", "size", "actual_seconds",
         predicted.alias("predicted_seconds"),
         (F.col("actual_seconds") > predicted * slow_factor).alias("is_slow"),
     )

@@ -12,7 +12,7 @@ from entiloom.operators.range_join import range_join
 from entiloom.plans.filters import DATE, NATURAL, NULL, decode_filters
 from entiloom.plans.partitioning import Partitioning
 from entiloom.sources.base import Source
-from entiloom.sources.watermarks import WatermarkColumn
+from entiloom.sources.watermarks import WatermarkColumn, with_bounds
 
 # A source row with text in this column could not be parsed, and becomes a dead letter.
 UNREADABLE_LINE = "unreadable_line"
@@ -50,15 +50,8 @@ class TableSource(Source):
         return self.partitioning.plan(self.rows, self._mark.changed(since) if since else None)
 
     def servable(self, messages: DataFrame) -> DataFrame:
-        served = [f"{kind} {way.column}" for way in self._ways for kind in way.kinds]
-        decoded = decode_filters(messages)
-        decoded = decoded.where(F.expr("filter_kind || ' ' || filter_column").isin(served))
-        for bound in ("since", "until"):
-            value = self._mark.from_text(F.col(bound)) if self._mark else F.lit(None)
-            decoded = decoded.withColumn(f"{bound}_value", value).where(
-                f"{bound}_value IS NOT NULL OR coalesce({bound}, '') = ''"
-            )
-        return decoded
+        served = [(kind, way.column) for way in self._ways for kind in way.kinds]
+        return with_bounds(decode_filters(messages, served), self._mark)
 
     def extract(self, servable: DataFrame, since: str | None = None) -> DataFrame:
         in_use = [(self.partitioning.kinds[0], self.partitioning.column)]

@@ -49,6 +49,17 @@ class WatermarkColumn:
         return after & (self.value <= F.lit(read(until))) if until else after
 
 
+def with_bounds(messages: DataFrame, mark: WatermarkColumn | None) -> DataFrame:
+    """Add ``since_value`` and ``until_value``, leaving out messages with a bound that is unreadable.
+
+    Without a watermark column, every bound is.
+    """
+    read = mark.from_text if mark else lambda text: F.lit(None)
+    bounds = ("since", "until")
+    is_readable = " AND ".join(f"({name}_value IS NOT NULL OR coalesce({name}, '') = '')" for name in bounds)
+    return messages.withColumns({f"{name}_value": read(F.col(name)) for name in bounds}).where(is_readable)
+
+
 def high_water_mark(rows: DataFrame, column: str) -> DataFrame:
     """One row: the greatest value, its text (empty for no rows) and how many rows have it.
 

@@ -1,12 +1,11 @@
 """Applying a stream to a workspace exactly once."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from entiloom.store.scratch import Written, discarding_scratch, materialize
+from entiloom.store.scratch import discarding_scratch, materialize
 from entiloom.store.tables import Table
 from entiloom.store.workspace import Transaction, Workspace
 
@@ -21,13 +20,12 @@ def table_stream(spark: SparkSession, table: Table, path: str, **options: str) -
     return spark.readStream.load(f"{folder or '.'}/{{{name}}}", "parquet", table.schema, **options)
 
 
-def settle(workspace: Workspace, rows: DataFrame) -> Written:
+def settle(workspace: Workspace, rows: DataFrame) -> DataFrame:
     """Write a slice down and read it in the workspace's own session, for work that reads it often.
 
     Spark would compute the whole slice anew, with all its columns, for every use.
     """
-    written = materialize(rows, "slice")
-    return replace(written, rows=workspace.spark.read.schema(rows.schema).parquet(written.path))
+    return workspace.spark.read.schema(rows.schema).parquet(materialize(rows, "slice").path)
 
 
 def start_stream(

@@ -43,7 +43,7 @@ def drain_continuously(
     )
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        merge_rows(transaction, settle(workspace, rows).rows, rules, stamp_labels={})
+        merge_rows(transaction, settle(workspace, rows), rules, stamp_labels={})
 
     return start_stream(workspace, "drain", pending, apply, interval)
 
@@ -73,10 +73,10 @@ def sync_continuously(
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
         origin = {"feed_name": feed_name, "batch_id": batch_id, "partition_key": "stream"}
         mapped = settle(workspace, rows.withColumns({name: F.lit(text) for name, text in origin.items()}))
-        refused, accepted = (mapped.rows.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
+        refused, accepted = (mapped.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
         applied = transaction.before.read(
             APPLIED_OFFSETS,
-            lambda offsets: prefilter(offsets, accepted, IDENTITY, mapped.count),
+            lambda offsets: prefilter(offsets, accepted, IDENTITY),
             feed_name=feed_name,
         )
         fresh, _ = in_parallel(

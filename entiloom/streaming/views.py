@@ -140,7 +140,7 @@ def keep_latest_versions(
     versions = customer_fields(changes, "feed_offset").where("source_ref != ''")
     version = F.struct(
         F.col("changed_at").alias("updated_at"),
-        *("feed_offset", "canonical_name", "account_balance_usd", "activity_state"),
+        "feed_offset", "canonical_name", "account_balance_usd", "activity_state",
     )
     newest = versions.groupBy("source_ref").agg(F.max(version).alias("version"))
     return _maintain(workspace, LATEST_VERSIONS, newest.select("source_ref", "version.*"), interval)

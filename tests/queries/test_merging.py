@@ -108,4 +108,5 @@ def test_hot_identities_may_be_cut_into_segments(spark, awkward_folder, eager_sp
 @pytest.mark.parametrize("check", [check_promoted_rows, check_store])
 def test_batches_too_large_to_broadcast(spark, awkward_folder, eager_splitting, monkeypatch, check):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sizing, "FILTER_CAPACITY", 0)
     check(spark, awkward_folder)

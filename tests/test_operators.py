@@ -50,12 +50,13 @@ def test_a_salted_join_equals_the_plain_one(spark, lopsided, eager_splitting, ho
     assert_rows(skew.lookup_join(rows, lookup, ["key"], how, "id"), tuples_of(rows.join(lookup, "key", how)))
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark, lopsided, eager_splitting, monkeypatch):
-    wanted = spark.range(1, 3).toDF("key")
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 2)
-    assert sizing.prefilter(lopsided, wanted, ["key"]).count() == 40
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 1)
-    assert sizing.prefilter(lopsided, wanted, ["key"]) is lopsided
+@pytest.mark.parametrize(("keys_per_word", "most_passing"), [(1, 0.003), (8, 0.05), (100, 1)])
+def test_the_prefilter_keeps_every_partner_however_full(spark, eager_splitting, monkeypatch, keys_per_word, most_passing):
+    monkeypatch.setattr(sizing, "FILTER_WORDS", 500)
+    wanted = spark.range(500 * keys_per_word)
+    kept = sizing.prefilter(spark.range(-50_000, 500 * keys_per_word), wanted, ["id"])
+    assert kept.where("id >= 0").count() == wanted.count()
+    assert kept.where("id < 0").count() <= 50_000 * most_passing
 
 
 def test_a_scan_carries_its_state_across_arrow_batches(spark):

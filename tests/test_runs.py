@@ -132,6 +132,17 @@ def test_a_resumed_batch_keeps_its_plan_and_its_watermark(workspace, tables):
     assert run_feed(workspace, feed, INCREMENTAL).tally == Tally(updated=1)
 
 
+def test_a_batch_that_was_purged_cannot_be_resumed(workspace, tables):
+    with pytest.raises(KeyboardInterrupt), trigger(workspace, customer_feed(tables), INCREMENTAL) as run:
+        run.stage()
+        raise KeyboardInterrupt
+    workspace.clock = lambda: NOW + timedelta(days=8)
+    retention.purge_abandoned(workspace)
+    with pytest.raises(RunFailed, match="holds 0 of the batch's 199 rows"):
+        run_feed(workspace, customer_feed(tables), INCREMENTAL, batch_id=run.batch_id)
+    assert run_records.stored_watermark(workspace, "tpch_customer") is None
+
+
 def test_a_drain_that_fails_halfway_keeps_its_merges_and_counts(workspace, tables):
     with pytest.raises(KeyboardInterrupt), trigger(workspace, customer_feed(tables), INCREMENTAL) as run:
         run.stage()

@@ -9,12 +9,10 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from entiloom.feeds.customers import CustomerTables
 from entiloom.feeds.sample_data import generate_tables
 from entiloom.feeds.tables import ORDERS
-from entiloom.functions.times import utc_clock
 from entiloom.plans.partitioning import ByBalancedRange, ByDate, ByRange, ByValue
 from entiloom.sources.connector import Connector, ConnectorSource, Partition
 from entiloom.sources.parquet_connector import ParquetConnector
@@ -45,8 +43,8 @@ def database(spark, accounts) -> SqlSource:
     """A source over an in-process database, which has no server and opens no port."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex}"
-    accounts.withColumn("changed", utc_clock(F.col("changed"))).write.jdbc(f"{url};create=true", "ACCOUNTS")
-    named = accounts.dropna().withColumn("changed", utc_clock(F.col("changed")))
+    accounts.write.jdbc(f"{url};create=true", "ACCOUNTS")
+    named = accounts.dropna()
     named.write.jdbc(url, "NAMED", properties={"createTableColumnTypes": "name VARCHAR(20)"})
     return SqlSource(spark, url, TEMPLATE, "ACCOUNTS", ByValue("branch"), "changed")
 
