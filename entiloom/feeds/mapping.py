@@ -84,16 +84,15 @@ def python_mapping(
     """
     mapped_type = pa.struct([(name, pa.string()) for name in _MAPPED_FIELDS])
 
-    def attempt(row: dict[str, Any]) -> tuple:
-        source_ref = row.get(key)
+    def attempt(row: dict[str, Any]) -> dict[str, str | None]:
+        source_ref = None if row.get(key) is None else str(row[key])
         try:
             result = routine(row)
-            texts = [_required_text(result, name) for name in REQUIRED_FIELDS]
-            context = json.dumps(result["context"], allow_nan=False, default=_plain_value)
+            mapped = {name: _required_text(result, name) for name in REQUIRED_FIELDS}
+            mapped["context"] = json.dumps(result["context"], allow_nan=False, default=_plain_value)
         except Exception as error:
-            reason = trees.storable(f"{type(error).__name__}: {error}")
-            return None, None, source_ref if source_ref is None else str(source_ref), None, None, None, reason
-        return *texts, context, None, None
+            return {"source_ref": source_ref, "reason": trees.storable(f"{type(error).__name__}: {error}")}
+        return mapped
 
     def map_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,7 +46,7 @@ def json_document(rows: DataFrame, layout: Layout) -> Column:
 def json_value(value: Column, data_type: DataType) -> Column:
     """One value as JSON text, which is ``null`` for a null."""
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
-        trimmed = F.rtrim(F.rtrim(value.cast("string"), F.lit("0")), F.lit("."))
+        trimmed = F.regexp_replace(value.cast("string"), r"\.?0+$", "")
         # Beyond six places the cast may use an exponent. VARIANT never does, but is slower.
         text = trimmed if data_type.scale <= 6 else F.to_json(value.cast("variant"))
         return F.coalesce(text, F.lit("null"))

@@ -156,6 +156,7 @@ def _missing_field(row: tuple, document: trees.Tree) -> str | None:
 
 
 def _replay(rows: Iterator, effective_only: bool, keep_versions: bool) -> Iterator[tuple]:
+    """Walk through one segment. ``writer`` is the last row that created or updated the entity."""
     subject, current, writer = _NO_SUBJECT, None, None
     for row, is_last in rows:
         outcome = paths = missing = shown = None
@@ -173,7 +174,9 @@ def _replay(rows: Iterator, effective_only: bool, keep_versions: bool) -> Iterat
             else:
                 merged = trees.merge(current, incoming)
                 paths = trees.changed_paths(current, merged if effective_only else incoming) or None
-                outcome, current, writer = (UPDATED, merged, row) if paths else (UNCHANGED, current, writer)
+                outcome = UPDATED if paths else UNCHANGED
+                if paths:
+                    current, writer = merged, row
             if keep_versions and outcome != REJECTED:
                 shown = trees.render(current)
         final = (None, None, None)
@@ -183,6 +186,7 @@ def _replay(rows: Iterator, effective_only: bool, keep_versions: bool) -> Iterat
 
 
 def _condense_changes(rows: Iterator) -> Iterator[tuple]:
+    """On a segment's last row: the entity that it would create, and its mask and patch."""
     subject, mask, patch = _NO_SUBJECT, {}, None
     for row, is_last in rows:
         incoming = trees.parse(row.context or "")
@@ -197,6 +201,7 @@ def _condense_changes(rows: Iterator) -> Iterator[tuple]:
 
 
 def _states_before(steps: Iterator) -> Iterator[tuple]:
+    """For each condensed step of one identity, the entity that the earlier steps leave."""
     subject, current = _NO_SUBJECT, None
     for step, _ in steps:
         if subject is _NO_SUBJECT:
@@ -208,6 +213,7 @@ def _states_before(steps: Iterator) -> Iterator[tuple]:
 
 
 def _condense_objects(rows: Iterator, with_mask: bool) -> Iterator[tuple]:
+    """On a group's last row: the mask and the patch of those of its documents that are objects."""
     mask, patch = {}, None
     for row, is_last in rows:
         incoming = trees.parse(row.context or "")

@@ -23,12 +23,13 @@ from entiloom.store.scratch import Written, materialize
 from entiloom.store.tables import IDENTITY
 
 FEATURES = ["name_similarity", "edit_similarity", "value_overlap", "field_agreement"]
-LOOK_ALIKE_THRESHOLD = 0.6
+# One wrong letter in a name of ordinary length leaves about this similarity.
+LOOK_ALIKE_THRESHOLD = 0.65
 HELD_OUT_SHARE = 0.2
 
 _PAIR = ["subtype", "name_a", "name_b"]
-# About one name in this many is paired with an arbitrary other, to show the model plain mismatches.
-_NAMES_PER_CHANCE_PAIR = 8
+# Unrelated names show the model plain mismatches: one pair per hash bucket of a subtype and source.
+_NAMES_PER_BUCKET, _MAX_BUCKETS = 8, 4_096
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,9 @@ def _look_alikes(names: DataFrame) -> DataFrame:
 
 
 def _chance_pairs(names: Written) -> DataFrame:
-    """One pair of unrelated names from each of many small hash buckets."""
-    bucket = F.pmod(F.xxhash64(*IDENTITY), F.lit(names.count // _NAMES_PER_CHANCE_PAIR + 1))
+    """Pairs of unrelated names, which serve for training only."""
+    buckets = min(names.count // _NAMES_PER_BUCKET + 1, _MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets))
     ends = names.rows.groupBy("subtype", "source", bucket).agg(
         F.min("canonical_name").alias("x"), F.max("canonical_name").alias("y")
     )

@@ -71,7 +71,10 @@ def connected(connector: Connector) -> Iterator[Connector]:
 
 @dataclass(frozen=True)
 class ConnectorSource(Source):
-    """Reads a connector's partitions in up to ``max_connections`` tasks, by default one per core."""
+    """Reads a connector's partitions in up to ``max_connections`` tasks, by default one per core.
+
+    Connectors know no upper bound, so a feed over one cannot have a ``closed_window``.
+    """
 
     spark: SparkSession
     connector: Connector

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from entiloom.functions.times import to_instant
 from entiloom.operators.range_join import range_join
+from entiloom.operators.sizing import spread
 from entiloom.plans.filters import DATE, NATURAL, NULL, decode_filters
 from entiloom.plans.partitioning import Partitioning
 from entiloom.sources.base import Source
@@ -60,7 +61,7 @@ class TableSource(Source):
             in_use = {(NATURAL if kind == NULL else kind, column) for kind, column in asked} or in_use
         slices = [self._slice(servable, kind, column, since) for kind, column in sorted(in_use)]
         selected = reduce(DataFrame.union, slices)
-        return self.enrich(selected, bool(since)) if self.enrich else selected
+        return self.enrich(selected, bool(since)) if self.enrich else spread(selected)
 
     def _slice(self, messages: DataFrame, kind: str, column: str, since: str | None) -> DataFrame:
         """The rows for the messages of one kind and column. A null filter is served as a value."""

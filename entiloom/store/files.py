@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system."""
+    """A folder on a Hadoop-compatible file system. Its ``path`` is absolute and has a scheme."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self.location = self._hadoop_path(self.path)
-        self.system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self.system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self.system.makeQualified(given)
+        self.path = self.location.toString()
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""

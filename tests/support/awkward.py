@@ -32,7 +32,8 @@ BAD_TIMES = ["", "soon", "2026-02-30", "2026-04-01T24:00:00Z", " 2026-04-01", "2
 KEYS = ["a", "b", "a.b", "A", "", "é", "\uffff", "😀"]
 LEAVES = [
     *("null", "true", "false", "1", "1.0", "1e0", '"1"', "0", "-0.0", "2.50", "1E+2", "9007199254740993"),
-    *('""', '"x"', '"\\u0078"', '"\\u001f\\/\\\\u001f"', "{}", "[]", "[1, {\"b\": 1.0, \"a\": null}]", "[1.0,{\"a\":null,\"b\":1}]"),
+    *('""', '"x"', '"\\u0078"', '"\\u001f\\/\\\\u001f"'),
+    *("{}", "[]", '[1, {"b": 1.0, "a": null}]', '[1.0,{"a":null,"b":1}]'),
 ]
 NO_JSON = ["", "{", '{"a": 1} tail', '{"a": NaN}', "{'a': 1}"]
 FIELD_VALUES = [
@@ -192,8 +193,9 @@ def _staging(random: Random) -> list[tuple]:
     pick = random.choice
     rows = [
         (pick([*["customer"] * 9, "vendor", "vendor", "site", ""]), pick([*["crm", "tpch"] * 9, " ", ""]))
-        + (pick(["", *map(str, range(0, 3_000, 5))]), pick(NAMES), document(random), pick(["b0", "b0", "b1", "b2", "b9"]))
-        + ("p", pick(["initial", "incremental", "incremental"]), pick(MOMENTS), pick([None, None, pick(MOMENTS)]))
+        + (pick(["", *map(str, range(0, 3_000, 5))]), pick(NAMES), document(random))
+        + (pick(["b0", "b0", "b1", "b2", "b9"]), "p", pick(["initial", "incremental", "incremental"]))
+        + (pick(MOMENTS), pick([None, None, pick(MOMENTS)]))
         + (pick([*[None] * 12, "", "Late", "late"]), pick(["tpch_customer", "crm_customer"]))
         for _ in range(500)
     ]
@@ -295,8 +297,8 @@ def _events(random: Random) -> list[tuple]:
         return pick([*[nested(random)] * 9, None, '{"a": 1, "a": {"b": 2}}', pick(NO_JSON)])
 
     rows = [
-        (random.randrange(4), pick(times), pick([None, 1, 1, 1, *range(2, 9)]), pick([None, "", "view", "view", "View"]))
-        + (pick(values), props())
+        (random.randrange(4), pick(times), pick([None, 1, 1, 1, *range(2, 9)]))
+        + (pick([None, "", "view", "view", "View"]), pick(values), props())
         for _ in range(500)
     ]
     return rows + random.choices(rows, k=50)

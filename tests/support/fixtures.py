@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[4]", settings)
+    # A task that fails runs a second time, as it would on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

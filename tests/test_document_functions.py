@@ -13,7 +13,8 @@ from entiloom.functions.documents import canonical, changed_paths, deep_merge, e
 from tests.support import model
 from tests.support.compare import tuples_of
 
-SCALARS = st.none() | st.booleans() | st.integers(-1, 1) | st.text(max_size=3) | st.floats(allow_nan=False, allow_infinity=False)
+NUMBERS = st.integers(-1, 1) | st.floats(allow_nan=False, allow_infinity=False)
+SCALARS = st.none() | st.booleans() | st.text(max_size=3) | NUMBERS
 VALUES = st.recursive(
     SCALARS, lambda inner: st.dictionaries(st.sampled_from("abc"), inner) | st.lists(inner, max_size=2), max_leaves=8
 )
@@ -105,7 +106,8 @@ def test_mask_and_patch_stand_for_a_whole_run_of_documents(start, run):
 
 @given(TREES, TREES, st.lists(TREES, max_size=3))
 def test_only_the_last_of_equal_documents_matters(start, repeated, between):
-    assert reduce(trees.merge, [repeated, *between, repeated], start) == reduce(trees.merge, [*between, repeated], start)
+    later = [*between, repeated]
+    assert reduce(trees.merge, [repeated, *later], start) == reduce(trees.merge, later, start)
 
 
 def test_members_are_read_strictly_by_type(spark):

@@ -64,7 +64,7 @@ def test_documents_of_exact_types_come_out_canonical(spark, ansi):
     amounts = [None, *map(Decimal, ["0", "100", "-0.5", "0.000000001", "-1234.56"])]
     values = [(text, amount, [text]) for text, amount in zip(awkward.TEXTS, amounts * 2)]
     rows = session.createDataFrame(values, "text string, amount decimal(20,10), list array<string>")
-    layout = {"z": {"amount": F.col("amount"), 'q"': F.col("text")}, "a": {}, "l": F.col("list"), "t": {"t": F.col("text")}}
+    layout = {"z": {"amount": rows.amount, 'q"': rows.text}, "a": {}, "l": rows.list, "t": {"t": rows.text}}
     expected = [{"z": {"amount": a, 'q"': t}, "a": {}, "l": listed, "t": {"t": t}} for t, a, listed in values]
     assert tuples_of(rows.select(json_document(rows, layout))) == [(model.canonical(one),) for one in expected]
 

@@ -19,7 +19,8 @@ from tests.support.compare import assert_rows, tuples_of
 @pytest.fixture
 def lopsided(spark):
     """Key 0 holds half of the rows, keys 1 to 5 twenty each, and the other keys one row each."""
-    return spark.range(1_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 200 THEN id % 5 + 1 ELSE id END AS key")
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 200 THEN id % 5 + 1 ELSE id END AS key"
+    return spark.range(1_000).selectExpr("id", key)
 
 
 def test_a_hot_group_is_cut_into_small_ordered_segments(lopsided, eager_splitting):
@@ -51,7 +52,7 @@ def test_a_salted_join_equals_the_plain_one(spark, lopsided, eager_splitting, ho
 
 
 @pytest.mark.parametrize(("keys_per_word", "most_passing"), [(1, 0.003), (8, 0.05), (100, 1)])
-def test_the_prefilter_keeps_every_partner_however_full(spark, eager_splitting, monkeypatch, keys_per_word, most_passing):
+def test_the_prefilter_keeps_every_partner(spark, eager_splitting, monkeypatch, keys_per_word, most_passing):
     monkeypatch.setattr(sizing, "FILTER_WORDS", 500)
     wanted = spark.range(500 * keys_per_word)
     kept = sizing.prefilter(spark.range(-50_000, 500 * keys_per_word), wanted, ["id"])

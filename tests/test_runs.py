@@ -3,8 +3,10 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from entiloom import cli
@@ -61,7 +63,8 @@ def test_a_backfill_writes_every_table_once(workspace, tables):
     staged = staging_rows(workspace.snapshot())
     tags = staged.groupBy("feed_name", "batch_id", "mode").agg(F.count("promoted_at"), F.count_distinct("staging_id"))
     assert_rows(tags, [("tpch_customer", "first", "initial", 199, 199)])
-    assert staged.where("partition_key != 'c_nationkey=' || get_json_object(context, '$.locations.nation_key')").isEmpty()
+    own_nation = "'c_nationkey=' || get_json_object(context, '$.locations.nation_key')"
+    assert staged.where(f"partition_key = {own_nation}").count() == 199
     assert_rows(workspace.read(ENTITIES, canonical_name="Shared").select("source_ref"), [("8",)])
     assert workspace.read(ENTITIES).select("object_id").distinct().count() == 198
 
@@ -113,6 +116,20 @@ def test_a_source_that_breaks_during_extraction_stages_nothing(workspace, tables
     assert workspace.read(STAGING).isEmpty() and records(workspace, "status") == [("failed",)]
 
 
+def test_tasks_that_are_lost_halfway_double_no_row_and_no_id(workspace, tables):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def mapping(rows):
+        return map_customers(rows.repartition(3).mapInArrow(lost_on_first_attempt, rows.schema))
+
+    run = run_feed(workspace, replace(customer_feed(tables), mapping=mapping), INCREMENTAL)
+    assert (run.extraction.extracted, run.tally) == (200, Tally(created=198, updated=1))
+    assert tuples_of(workspace.read(STAGING).agg(F.count("*"), F.count_distinct("staging_id"))) == [(199, 199)]
+
+
 def test_a_resumed_batch_keeps_its_plan_and_its_watermark(workspace, tables):
     def by_range(source_tables):
         feed = customer_feed(source_tables)
@@ -196,7 +213,7 @@ def test_lines_that_do_not_fit_become_dead_letters(spark, workspace, tmp_path):
 
 def test_unsound_feeds_and_modes_are_refused(workspace, tables):
     feed = customer_feed(tables)
-    for change in ({"name": "../escape"}, {"name": "Upper"}, {"source": "a table"}, {"mapping": None}, {"min_rows": -1}):
+    for change in ({"name": "../escape"}, {"name": "Upper"}, {"source": "text"}, {"mapping": None}, {"min_rows": -1}):
         with pytest.raises((ValueError, TypeError)):
             replace(feed, **change)
     with pytest.raises(ValueError, match="mode"):
@@ -217,3 +234,12 @@ def test_the_command_line_loads_a_generated_source(spark, tmp_path, capsys):
         cli.main(["report", root, name], spark)
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|customer|100|" in shown and "|2026-04-01|false|" in shown
+
+
+def test_the_feed_in_the_readme_runs(spark, tmp_path):
+    vendors = [(1, "Paid Up", 0.0, NOW), (2, "Overdrawn", -1.0, NOW)]
+    spark.createDataFrame(vendors, ["id", "name", "balance", "updated_at"]).createOrReplaceTempView("vendors")
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    names = {"spark": spark, "store_folder": str(tmp_path)}
+    exec(readme.split("```python")[1].split("```")[0], names)
+    assert (names["run"].promotion.inserted, names["run"].extraction.transform_failed) == (1, 1)

@@ -35,7 +35,8 @@ TEMPLATE = 'SELECT * FROM "ACCOUNTS" WHERE {{partition_filter}} {{since}}'
 
 @pytest.fixture(scope="module")
 def accounts(spark):
-    return spark.createDataFrame(ACCOUNTS, "id bigint, branch int, name string, balance decimal(12,2), changed timestamp")
+    columns = "id bigint, branch int, name string, balance decimal(12,2), changed timestamp"
+    return spark.createDataFrame(ACCOUNTS, columns)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,13 @@ def test_a_counter_serves_as_watermark(accounts):
 
 @pytest.mark.parametrize(
     "keys",
-    [[5], [*range(24)], [n**7 for n in range(26)], [-(2**62), *range(2**62, 2**62 + 900)], [n**3 for n in range(60_000)]],
+    [
+        [5],
+        [*range(24)],
+        [n**7 for n in range(26)],
+        [-(2**62), *range(2**62, 2**62 + 900)],
+        [n**3 for n in range(60_000)],
+    ],
     ids=len,
 )
 def test_balanced_ranges_of_uneven_keys(spark, keys):
@@ -116,9 +123,8 @@ def test_senseless_definitions_are_refused(accounts):
 
 def test_csv_files_are_read_with_the_declared_schema(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,branch\n1,5\nnot a number,5\n3,\n")
-    source = file_source(
-        spark, str(tmp_path), "id bigint, branch int", ByValue("branch", keep_null=True), file_format="csv", header="true"
-    )
+    by_branch = ByValue("branch", keep_null=True)
+    source = file_source(spark, str(tmp_path), "id bigint, branch int", by_branch, file_format="csv", header="true")
     expected = [(1, 5, None, "branch=5"), (None, 5, "not a number,5", "branch=5"), (3, None, None, "branch=null")]
     assert_rows(source.scan(), expected)
 
@@ -184,7 +190,7 @@ def test_a_connector_is_released_also_after_failures(spark, tmp_path):
         failing.scan().collect()
     with pytest.raises(OSError):
         failing.watermark()
-    assert len(list(tmp_path.glob("connected-*"))) == len(list(tmp_path.glob("released-*"))) == 5
+    assert len(list(tmp_path.glob("connected-*"))) == len(list(tmp_path.glob("released-*"))) == 6
 
 
 def test_pieces_of_a_partition_may_straddle_row_groups(spark, awkward_folder):

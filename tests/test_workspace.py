@@ -1,5 +1,6 @@
 """Commits, upserts, ids and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -51,6 +52,15 @@ def test_a_reader_keeps_the_version_that_it_started_from(spark, workspace):
     assert_rows(workspace.read(NOTES), [(5, "new")])
 
 
+def test_a_copied_workspace_uses_its_own_files(spark, workspace, tmp_path):
+    with workspace.transaction() as transaction:
+        transaction.append(NOTES, notes(spark, 0, 1, "kept"))
+    copy = Workspace(spark, f"file://{shutil.copytree(tmp_path / 'workspace', tmp_path / 'the copy')}/")
+    assert_rows(copy.read(NOTES), [(0, "kept")])
+    assert not set(copy.read(NOTES).inputFiles()) & set(workspace.read(NOTES).inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_of_two_overlapping_jobs_the_later_commit_is_refused(spark, workspace):
     with pytest.raises(ConcurrentWrite), workspace.transaction() as slow:
         slow.append(NOTES, notes(spark, 0, 1, "slow"))
