@@ -11,6 +11,7 @@ from entiloom.feeds.mapping import Check, first_failure, with_mapped
 from entiloom.functions.numbers import to_count, to_number
 from entiloom.functions.times import iso_millis, to_instant
 
+# The subtype of customer entities, and the name of the system that sends them.
 SUBTYPE = "customer"
 SOURCE = "tpch"
 
@@ -54,24 +55,24 @@ def _with_readings(rows: DataFrame) -> DataFrame:
     def read(convert, name: str) -> Column:
         return convert(F.col(name), rows.schema[name].dataType)
 
-    tracks_changes = "updated_at" in rows.columns
-    return rows.withColumns(
-        {
-            "balance": read(to_number, "c_acctbal"),
-            "orders_placed": read(to_number, "order_count"),
-            "spend": read(to_number, "total_orderprice"),
-            "changed_at": read(to_instant, "updated_at") if tracks_changes else F.expr("timestamp(NULL)"),
-            "last_ordered_at": read(to_instant, "last_order_date"),
-        }
-    ).withColumn("orders_placed", to_count(F.col("orders_placed")))
+    no_time = F.lit(None).cast("timestamp")
+    readings = {
+        "balance": read(to_number, "c_acctbal"),
+        "orders_reported": read(to_number, "order_count"),
+        "spend": read(to_number, "total_orderprice"),
+        "changed_at": read(to_instant, "updated_at") if "updated_at" in rows.columns else no_time,
+        "last_ordered_at": read(to_instant, "last_order_date"),
+    }
+    return rows.withColumns(readings).withColumn("orders_placed", to_count(F.col("orders_reported")))
 
 
 def _checks(rows: DataFrame) -> list[Check]:
+    """What makes a row fail, in the order in which it is reported."""
     conditions = [
         ("c_custkey", "c_custkey IS NULL", "is missing"),
         ("c_name", "coalesce(c_name, '') = ''", "is missing"),
         ("c_acctbal", "balance IS NULL", "is not a finite number"),
-        ("order_count", "orders_placed IS NULL", "is not a finite number"),
+        ("order_count", "orders_reported IS NULL", "is not a finite number"),
         ("total_orderprice", "spend IS NULL", "is not a finite number"),
         ("updated_at", "changed_at IS NULL", "is not a time"),
         ("last_order_date", "last_order_date IS NOT NULL AND last_ordered_at IS NULL", "is not a time"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 from entiloom.feeds import tables
 from entiloom.feeds.customer_mapping import map_customers
 from entiloom.feeds.feed import Feed
-from entiloom.operators.sizing import prefilter
+from entiloom.operators.sizing import broadcast_if_small, prefilter
 from entiloom.plans.partitioning import ByRange, ByValue, Partitioning
 from entiloom.sources.table import TableSource, file_source
 from entiloom.sources.watermarks import WatermarkColumn
@@ -60,9 +60,11 @@ class CustomerTables:
         joined, so a customer with a large share of them is no burden. For a window of changed
         customers, other customers' orders are dropped as they are read.
         """
-        orders = self._orders_of(customers) if is_window else self.orders
+        orders = self.orders
+        if is_window:
+            orders = prefilter(orders, customers.selectExpr("c_custkey AS o_custkey"), ["o_custkey"])
         rollup = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(*order_measures(orders))
-        return self._located(customers.join(rollup, "c_custkey", "left")).selectExpr(
+        return self.located(customers.join(rollup, "c_custkey", "left")).selectExpr(
             *customers.columns, "n_nationkey", "n_name", "n_regionkey", "r_name", *_ROLLUP_OR_ZERO
         )
 
@@ -86,7 +88,7 @@ class CustomerTables:
         changed_orders = F.coalesce("changed_orders", F.lit(0))
         cause = F.when(~changed, "orders").when(changed_orders > 0, "both").otherwise("customer")
         return (
-            self._located(self.customers.join(rollup, "c_custkey", "left"))
+            self.located(self.customers.join(rollup, "c_custkey", "left"))
             .where(changed | (changed_orders > 0))
             .select(
                 "c_custkey",
@@ -97,12 +99,10 @@ class CustomerTables:
             )
         )
 
-    def _orders_of(self, customers: DataFrame) -> DataFrame:
-        return prefilter(self.orders, customers.selectExpr("c_custkey AS o_custkey"), ["o_custkey"])
-
-    def _located(self, customers: DataFrame) -> DataFrame:
-        with_nation = customers.join(self.nations, F.expr("c_nationkey = n_nationkey"))
-        return with_nation.join(self.regions, F.expr("n_regionkey = r_regionkey"))
+    def located(self, customers: DataFrame, how: str = "inner") -> DataFrame:
+        """Customers joined to their nation and its region."""
+        with_nation = customers.join(broadcast_if_small(self.nations), F.expr("c_nationkey = n_nationkey"), how)
+        return with_nation.join(broadcast_if_small(self.regions), F.expr("n_regionkey = r_regionkey"), how)
 
 
 _ROLLUP_OR_ZERO = (

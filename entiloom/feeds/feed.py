@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from entiloom.feeds.mapping import RowMapping
 from entiloom.sources.base import Source
 
+# A feed's name also names its staging folder, so it has to be a plain identifier.
 _FEED_NAME = re.compile(r"[a-z][a-z0-9_]{0,62}")
 
 

@@ -1,8 +1,8 @@
 """Mapping source rows to staging rows. A row that cannot be mapped is data, never an exception.
 
-A mapping is a function that adds the struct column ``mapped`` to a DataFrame of source rows. Write
-it with column expressions through :func:`with_mapped`, or as plain Python through
-:func:`python_mapping`.
+A mapping is a function that takes a DataFrame of source rows and adds a column ``mapped_<name>`` for
+each of ``MAPPED_FIELDS``. Write it with column expressions through :func:`with_mapped`, or as plain
+Python through :func:`python_mapping`.
 """
 
 import json
@@ -26,7 +26,7 @@ RowMapping = Callable[[DataFrame], DataFrame]
 
 # The reason code of dead letters that a mapping refused.
 MAPPING_ERROR = "TRANSFORM_ERROR"
-_MAPPED_FIELDS = (*REQUIRED_FIELDS, "context", "failed_field", "reason")
+MAPPED_FIELDS = (*REQUIRED_FIELDS, "context", "failed_field", "reason")
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def with_mapped(
     context: Mapping[str, Layout],
     checks: Sequence[Check] = (),
 ) -> DataFrame:
-    """Add ``mapped`` from column expressions, which all run in the JVM.
+    """Add the mapped columns from expressions, which all run in the JVM.
 
     ``context`` gives the fields of each dimension; dimensions that it leaves out are empty. A row
     fails at the first of ``checks`` that it breaks, or if one of the four texts is null.
@@ -62,15 +62,13 @@ def with_mapped(
         raise ValueError(f"unknown dimensions: {', '.join(sorted(unknown))}")
     texts = dict(zip(REQUIRED_FIELDS, (subtype, source, source_ref, canonical_name)))
     checks = [*checks, *(Check(name, text.isNull(), "is missing") for name, text in texts.items())]
-    mapped = F.struct(
-        *(text.cast("string").alias(name) for name, text in texts.items()),
-        F.col("mapped_context").alias("context"),
-        first_failure(checks, lambda check: check.field).alias("failed_field"),
-        first_failure(checks, lambda check: f"{check.field} {check.complaint}").alias("reason"),
-    )
-    # In a step of its own, the document is not built for callers that only want the failures.
-    document = json_document(rows, {name: context.get(name, {}) for name in DIMENSIONS})
-    return rows.withColumn("mapped_context", document).withColumn("mapped", mapped).drop("mapped_context")
+    mapped = {
+        **{name: text.cast("string") for name, text in texts.items()},
+        "context": json_document(rows, {name: context.get(name, {}) for name in DIMENSIONS}),
+        "failed_field": first_failure(checks, lambda check: check.field),
+        "reason": first_failure(checks, lambda check: f"{check.field} {check.complaint}"),
+    }
+    return rows.withColumns({f"mapped_{name}": value for name, value in mapped.items()})
 
 
 def python_mapping(
@@ -82,7 +80,8 @@ def python_mapping(
     ``context``, or raises, which fails that row alone. A failed row takes its ``source_ref`` from
     the column ``key``. Rows reach Python in Arrow batches.
     """
-    mapped_type = pa.struct([(name, pa.string()) for name in _MAPPED_FIELDS])
+    mapped_type = pa.struct([(name, pa.string()) for name in MAPPED_FIELDS])
+    added = [f"mapped_{name}" for name in MAPPED_FIELDS]
 
     def attempt(row: dict[str, Any]) -> dict[str, str | None]:
         source_ref = None if row.get(key) is None else str(row[key])
@@ -98,11 +97,10 @@ def python_mapping(
         for batch in batches:
             names, columns = batch.column_names, map(values_of, batch.columns)
             results = [attempt(dict(zip(names, values))) for values in zip(*columns)]
-            yield batch.append_column("mapped", pa.array(results, mapped_type))
+            yield pa.record_batch([*batch.columns, *pa.array(results, mapped_type).flatten()], names + added)
 
     def mapping(rows: DataFrame) -> DataFrame:
-        fields = ", ".join(f"{name}: string" for name in _MAPPED_FIELDS)
-        schema = rows.withColumn("mapped", F.lit(None).cast(f"struct<{fields}>")).schema
+        schema = rows.withColumns(dict.fromkeys(added, F.lit(None).cast("string"))).schema
         return rows.mapInArrow(map_batches, schema)
 
     return mapping
@@ -117,7 +115,7 @@ def apply_mapping(
     its source columns in JSON; otherwise it has a ``context``. The columns in ``carry`` are not
     part of the source row and pass through.
     """
-    reason, field = F.col("mapped.reason"), F.col("mapped.failed_field")
+    reason, field = F.col("mapped_reason"), F.col("mapped_failed_field")
     if UNREADABLE_LINE in rows.columns:
         is_unreadable = F.col(UNREADABLE_LINE).isNotNull()
         reason = F.when(is_unreadable, "the line does not fit the declared schema").otherwise(reason)
@@ -126,8 +124,8 @@ def apply_mapping(
     payload = json_record(*(name for name in rows.columns if name not in carry))
     return mapping(rows).select(
         *carry,
-        *(f"mapped.{name}" for name in REQUIRED_FIELDS),
-        F.when(~failed, F.col("mapped.context")).alias("context"),
+        *(F.col(f"mapped_{name}").alias(name) for name in REQUIRED_FIELDS),
+        F.when(~failed, F.col("mapped_context")).alias("context"),
         (F.col(position) if position else F.lit(None)).cast("bigint").alias("source_position"),
         field.alias("failed_field"),
         reason.alias("reason"),

@@ -18,9 +18,8 @@ def to_number(value: Column, data_type: DataType) -> Column:
     Text becomes a double. Integers and decimals keep their type, and so stay exact.
     """
     if isinstance(data_type, StringType):
-        return F.when(value.isNull() | ~value.rlike(r"\S"), 0.0).when(
-            value.rlike(rf"\A{NUMBER_TEXT}\z"), _finite(value.try_cast("double"))
-        )
+        is_number, is_blank = value.rlike(rf"\A{NUMBER_TEXT}\z"), value.isNull() | ~value.rlike(r"\S")
+        return F.when(is_number, _finite(value.try_cast("double"))).when(is_blank, 0.0)
     if isinstance(data_type, (DoubleType, FloatType)):
         return _finite(F.coalesce(value, F.lit(0.0)))
     return F.coalesce(value, F.lit(0).cast(data_type))

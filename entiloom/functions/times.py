@@ -24,12 +24,12 @@ def parse_time(text: Column) -> Column:
 
     No zone means UTC, a bare date means midnight, and the fraction is cut to microseconds.
     """
-    completion = (
-        F.when(F.length(text) == 10, "T00:00:00Z")
-        .when(F.substr(text, F.lit(20)).rlike("[Z+-]"), "")
-        .otherwise("Z")
+    zoned = (
+        F.when(text.rlike(rf"\A{_DATE}[T ]{_CLOCK}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(rf"\A{_DATE}[T ]{_CLOCK}\z"), F.concat(text, F.lit("Z")))
     )
-    return F.when(text.rlike(rf"\A{_TIME_TEXT}\z"), F.concat(text, completion).try_cast("timestamp"))
+    return zoned.try_cast("timestamp")
 
 
 def read_time(text: str) -> datetime:

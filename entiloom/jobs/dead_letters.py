@@ -36,7 +36,7 @@ def quarantine(
     Nothing is staged, so this also serves as a trial of a mapping. Columns in ``carry`` are left
     out of the payload.
     """
-    refused = apply_mapping(rows, mapping, position, carry).where("reason IS NOT NULL")
+    refused = apply_mapping(spread(rows), mapping, position, carry).where("reason IS NOT NULL")
     origin = {"feed_name": F.lit(feed_name), "batch_id": F.lit(str(uuid4()))}
     with workspace.transaction() as transaction:
         return write_letters(transaction, refused.withColumns(origin)).rows

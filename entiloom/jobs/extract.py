@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from entiloom.feeds.feed import Feed
 from entiloom.feeds.mapping import apply_mapping
 from entiloom.jobs.staging import stage
+from entiloom.operators.sizing import broadcast_if_small
 from entiloom.store.tables import FAILED, MESSAGES, RECEIPTS, STAGING
 from entiloom.store.workspace import Workspace
 
@@ -67,7 +68,7 @@ def serve_messages(
         tags = waiting.selectExpr(
             "message_id", "feed_name", "batch_id", "partition_key", "mode", "sent_at AS planned_at"
         )
-        written = stage(transaction, mapped.join(tags, "message_id"), labels)
+        written = stage(transaction, mapped.join(broadcast_if_small(tags), "message_id"), labels)
 
         totals = {name: F.expr(total) for name, total in _TOTALS.items()}
         issued = transaction.append(RECEIPTS, _receipts(tags, servable, written.rows), labels, **totals)

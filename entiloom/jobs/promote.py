@@ -24,6 +24,7 @@ from entiloom.store.tables import (
 )
 from entiloom.store.workspace import Transaction, Workspace
 
+# The error that a row with an empty required text is stamped with.
 MISSING_FIELD_ERROR = "missing_required_field"
 
 

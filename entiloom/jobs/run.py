@@ -139,6 +139,8 @@ class Run:
     def stage(self, only: Column | None = None) -> None:
         """Stage the partitions that are not staged yet; ``only`` is a condition on messages."""
         messages = self.workspace.read(MESSAGES, **self._labels)
+        if not messages.inputFiles():
+            return
         messages = messages if only is None else messages.where(only)
         served = serve_messages(self.workspace, self.feed, messages, self.batch_id, self.since)
         is_first = not self.is_resumed and self.extraction == Extraction()

@@ -11,6 +11,7 @@ from entiloom.reports.runs import latest_watermarks
 from entiloom.store.tables import FAILED, INITIAL, RUNNING, RUNS, SUCCEEDED
 from entiloom.store.workspace import Workspace
 
+# When a running run counts as stuck, and the error that it is then closed with.
 STUCK_AFTER = timedelta(hours=1)
 STUCK_ERROR = "manual: orphaned by handler crash"
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from entiloom.functions import trees
 from entiloom.operators.scan import scan_groups
 from entiloom.operators.skew import split_hot_groups
-from entiloom.store.scratch import materialize
 from entiloom.store.tables import CREATED, IDENTITY, REJECTED, REQUIRED_FIELDS, UNCHANGED, UPDATED
 
 _SEGMENT = [*IDENTITY, "segment_no"]
@@ -63,10 +62,11 @@ def merge_in_order(
     changes = changes.withColumns({"created_at": created_micros, "is_change": F.lit(True)})
     stored = entities.select(*IDENTITY, "object_id", created_micros.alias("created_at"), "context")
     starts = stored.withColumn("segment_no", F.lit(0))
-    rows, segments = split_hot_groups(changes, IDENTITY, order, change_count, screen)
+    rows, segments, hot_keys = split_hot_groups(changes, IDENTITY, order, change_count, screen)
     if segments is not None:
         rows = rows.unionByName(segments)
-        starts = starts.unionByName(_segment_starts(segments, starts, order))
+        hot_stored = starts.join(hot_keys, IDENTITY, "left_semi")
+        starts = starts.unionByName(_segment_starts(segments, hot_stored, order))
     starts = starts.withColumns({"is_change": F.lit(False), "is_refused": F.lit(False)})
     replayed = scan_groups(
         rows.unionByName(starts, allowMissingColumns=True),
@@ -104,7 +104,7 @@ def merge_objects(
 
     Other values are skipped, and a group without any object has no row.
     """
-    ordinary, segments = split_hot_groups(rows, keys, order, row_count)
+    ordinary, segments, _ = split_hot_groups(rows, keys, order, row_count)
     keyed = [*keys, "segment_no"]
     adds = "mask string, context string"
 
@@ -134,11 +134,8 @@ def _segment_starts(segments: DataFrame, stored: DataFrame, order: Sequence[str]
         f"{_SUBJECT}, mask string, context string",
     )
     steps = condensed.where("context IS NOT NULL").select(*stored.columns, "mask")
-    steps = materialize(steps, "steps").rows
-    # There are no more hot identities than split_hot_groups allows.
-    hot_stored = stored.join(F.broadcast(steps.select(*IDENTITY).distinct()), IDENTITY, "left_semi")
     starts = scan_groups(
-        steps.unionByName(hot_stored.withColumn("mask", F.lit("null"))),
+        steps.unionByName(stored.withColumn("mask", F.lit("null"))),
         IDENTITY,
         ["segment_no"],
         ["object_id", "created_at", "mask", "context"],

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entiloom.operators.sizing import broadcast_if_small
+
 
 def range_join(
     points: DataFrame, point: Column, intervals: DataFrame, keys: Sequence[str] = ()
@@ -30,7 +32,7 @@ def range_join(
     return (
         points.withColumn("range_bits", F.explode(F.lit(grids).cast("array<int>")))
         .withColumn("range_cell", cell(point))
-        .join(filed, [*keys, "range_bits", "range_cell"])
+        .join(broadcast_if_small(filed), [*keys, "range_bits", "range_cell"])
         .where(point.between(F.col("range_low"), F.col("range_high")))
         .drop("range_bits", "range_cell", "range_low", "range_high")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from entiloom.functions.members import OBJECT, is_whole_number, json_type, read_json
 from entiloom.functions.times import is_zoned_datetime
 from entiloom.functions.trees import ROOT_PATH
+from entiloom.operators.sizing import broadcast_if_small
 
 _PLAIN_TYPES = ("string", "number", "boolean", "object", "array")
 
@@ -21,7 +22,7 @@ def with_violations(rows: DataFrame, context_fields: DataFrame) -> DataFrame:
     per_dimension = F.map_zip_with(read_json("context", OBJECT), "rules", _check_dimension)
     found = F.array_distinct(F.array_compact(F.flatten(F.map_values(per_dimension))))
     violations = F.coalesce(found, F.array(_finding(F.lit(ROOT_PATH), "not_object")))
-    return rows.join(_rules(context_fields), "subtype", "left").select(
+    return rows.join(broadcast_if_small(_rules(context_fields)), "subtype", "left").select(
         *rows.columns, F.when(F.col("rules").isNotNull(), violations).alias("violations")
     )
 

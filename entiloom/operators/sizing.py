@@ -19,6 +19,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if :func:`is_small`; otherwise their join is left to shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` rows of a few fixed-width columns for broadcast, unless they are too many."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

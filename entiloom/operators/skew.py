@@ -7,6 +7,7 @@ hot are dealt out over many tasks. All others take the plain route, and the resu
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,14 @@ class HotKeys:
     rows: int
 
 
+class Split(NamedTuple):
+    """The rows of ordinary groups; and, if any group is hot, the rows and the keys of those."""
+
+    ordinary: DataFrame
+    segments: DataFrame | None = None
+    hot_keys: DataFrame | None = None
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that hold more than ``HOT_ROWS`` rows, ready to be broadcast; none if none does."""
     counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("key_rows"))
@@ -68,12 +77,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a table that has each key once.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A small lookup is left to Spark, which
-    broadcasts it. Against a larger one the hot keys are salted by ``spread_by``, a column that
-    differs between a key's rows.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A small lookup is broadcast. Against a
+    larger one the hot keys are salted by ``spread_by``, a column that differs between a key's rows.
     """
     if sizing.is_small(lookup):
-        return rows.join(lookup, list(keys), how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup = salted(rows, lookup, keys, spread_by)
     return rows.join(lookup, [*keys, "salt"], how).drop("salt")
 
@@ -84,7 +92,7 @@ def split_hot_groups(
     order: Sequence[Column | str],
     row_count: int | None = None,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> tuple[DataFrame, DataFrame | None]:
+) -> Split:
     """Part the rows of ordinary groups from those of hot groups, adding a column ``segment_no``.
 
     Ordinary groups are segment 0. Hot groups, if there are any, are cut into consecutive stretches
@@ -96,7 +104,7 @@ def split_hot_groups(
         raise ValueError("the rows already have a column segment_no")
     hot = None if row_count is not None and row_count <= HOT_ROWS else find_hot_keys(rows, keys)
     if hot is None:
-        return then(rows.withColumn("segment_no", F.lit(0))), None
+        return Split(then(rows.withColumn("segment_no", F.lit(0))))
     ordinary = rows.join(hot.keys, list(keys), "left_anti").withColumn("segment_no", F.lit(0))
     segments = (
         rows.join(hot.keys, list(keys), "left_semi")
@@ -104,14 +112,14 @@ def split_hot_groups(
         .withColumn("segment_no", F.spark_partition_id() + 1)
     )
     # Range bounds differ from one evaluation to the next, so the cut is written down once.
-    return then(ordinary), materialize(then(segments), "segments").rows
+    return Split(then(ordinary), materialize(then(segments), "segments").rows, hot.keys)
 
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, without sorting a hot group in one task."""
-    ordinary, segments = split_hot_groups(rows, keys, order)
+    ordinary, segments, _ = split_hot_groups(rows, keys, order)
     position = F.row_number().over(Window.partitionBy(*keys, "segment_no").orderBy(*order))
     numbered = ordinary.withColumn(name, position.cast("bigint"))
     if segments is not None:

@@ -70,7 +70,7 @@ def map_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The connector rows that can be mapped, with their context fields as typed columns."""
-    return customer_fields(CUSTOMER_CHANGES.load(spark, folder), "feed_offset").drop("changed_at")
+    return customer_fields(spread(CUSTOMER_CHANGES.load(spark, folder)), "feed_offset").drop("changed_at")
 
 
 def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,7 @@ from entiloom.store.tables import IDENTITY, SUCCEEDED
 
 def source_problems(tables: CustomerTables) -> DataFrame:
     """One row per source row and problem that would make a load lose or refuse it."""
-    located = tables.customers.join(tables.nations, F.expr("c_nationkey = n_nationkey"), "left").join(
-        tables.regions, F.expr("n_regionkey = r_regionkey"), "left"
-    )
-    of_customers = located.selectExpr(
+    of_customers = tables.located(tables.customers, "left").selectExpr(
         f"'{CUSTOMERS.name}' AS source_table",
         "c_custkey AS row_key",
         """explode(array(
@@ -59,7 +56,7 @@ def behind_watermark(changes: DataFrame, runs: DataFrame, feed_name: str) -> Dat
     """The changes that arrived when the feed's watermark had already passed their ``updated_at``.
 
     A strict since filter skips those for good. Each succeeded run governs the time up to the start
-    of the next, so the changes find their run by a range join and are never sorted.
+    of the next, so the changes find their run by a range join. Only the few runs are sorted.
     """
     start = F.unix_micros("started_at")
     by_start = Window.partitionBy("feed_name").orderBy("started_at", "run_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entiloom.functions.times import to_instant
 from entiloom.operators.range_join import range_join
-from entiloom.operators.sizing import spread
+from entiloom.operators.sizing import broadcast_if_small, spread
 from entiloom.plans.filters import DATE, NATURAL, NULL, decode_filters
 from entiloom.plans.partitioning import Partitioning
 from entiloom.sources.base import Source
@@ -75,7 +75,8 @@ class TableSource(Source):
         rows = self.rows.where(self._mark.changed(since)) if since else self.rows
         value = F.col(column)
         if kind == NATURAL:
-            matched = rows.join(wanted, value.cast("string").eqNullSafe(F.col("filter_value")))
+            has_value = value.cast("string").eqNullSafe(F.col("filter_value"))
+            matched = rows.join(broadcast_if_small(wanted), has_value)
         elif kind == DATE:
             instant = to_instant(value, rows.schema[column].dataType)
             matched = range_join(rows, F.unix_micros(instant), wanted)

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 IDENTITY = ["subtype", "canonical_name"]
+# The top-level members of a context, and the texts that a row needs, in the order they are checked.
 DIMENSIONS = ("attributes", "measures", "actors", "temporals", "locations", "intents", "processes")
 REQUIRED_FIELDS = ("subtype", "source", "source_ref", "canonical_name")
 
+# A run's mode and status.
 INITIAL, INCREMENTAL = "initial", "incremental"
 RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
+# The outcomes of a drained row, the further ones of a promoted row, and the type of a batch's marker.
 CREATED, UPDATED, UNCHANGED, REJECTED = "created", "updated", "unchanged", "rejected"
 INSERTED, SKIPPED, HELD = "inserted", "skipped", "held"
 INITIAL_LOAD = "initial_load"

@@ -65,10 +65,9 @@ def sync_continuously(
     """
 
     def strict_mapping(rows: DataFrame) -> DataFrame:
-        field = F.coalesce("mapped.failed_field", first_empty_field("mapped."))
-        reason = F.coalesce("mapped.reason", F.concat(field, F.lit(" is empty")))
-        judged = F.col("mapped").withField("failed_field", field).withField("reason", reason)
-        return mapping(rows).withColumn("mapped", judged)
+        field = F.coalesce("mapped_failed_field", first_empty_field("mapped_"))
+        reason = F.coalesce("mapped_reason", F.concat(field, F.lit(" is empty")))
+        return mapping(rows).withColumns({"mapped_failed_field": field, "mapped_reason": reason})
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
         origin = {"feed_name": feed_name, "batch_id": batch_id, "partition_key": "stream"}

@@ -24,7 +24,7 @@ def lopsided(spark):
 
 
 def test_a_hot_group_is_cut_into_small_ordered_segments(lopsided, eager_splitting):
-    ordinary, segments = skew.split_hot_groups(lopsided, ["key"], ["id"])
+    ordinary, segments, _ = skew.split_hot_groups(lopsided, ["key"], ["id"])
     hottest = [number for _, number in sorted(tuples_of(segments.where("key = 0").drop("key")))]
     assert hottest == sorted(hottest) and hottest[0] > 0
     assert len(hottest) == 500 and max(Counter(hottest).values()) < 25

@@ -67,6 +67,19 @@ def test_a_view_equals_the_batch_result(spark, workspace, awkward_folder, delive
     assert_matches_sql(workspace.read(view), STATEMENTS[name], awkward_folder)
 
 
+def test_views_run_side_by_side_on_an_interval(spark, workspace, awkward_folder):
+    log, runs = (table_stream(spark, table, table.path_in(awkward_folder)) for table in (CHANGE_LOG, RUNS))
+    running = [
+        views.count_changes(workspace, log, interval="1 second"),
+        views.raise_failure_alarms(workspace, runs, interval="1 second"),
+    ]
+    for query in running:
+        query.processAllAvailable()
+        query.stop()
+    assert_matches_sql(workspace.read(views.CHANGE_COUNTS), STATEMENTS["stream_change_counts"], awkward_folder)
+    assert_matches_sql(workspace.read(views.FAILURE_ALARMS), STATEMENTS["stream_failure_alarms"], awkward_folder)
+
+
 def test_a_continuous_drain_equals_one_batch_drain(spark, awkward_folder, deliver):
     streamed = trial_workspace(spark, awkward_folder, ENTITIES)
     rows = STAGING.load(spark, awkward_folder)

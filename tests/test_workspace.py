@@ -61,7 +61,18 @@ def test_a_copied_workspace_uses_its_own_files(spark, workspace, tmp_path):
     assert copy.unused_folders() == []
 
 
-def test_of_two_overlapping_jobs_the_later_commit_is_refused(spark, workspace):
+def test_jobs_on_different_tables_may_overlap(spark, workspace):
+    with workspace.transaction() as slow:
+        slow.append(NOTES, notes(spark, 0, 1, "slow"))
+        slow.marks["slow"] = 1
+        with Workspace(spark, workspace.folder.path).transaction() as fast:
+            fast.append(COPIES, notes(spark, 0, 1, "fast"))
+            fast.marks["fast"] = 2
+    assert_rows(workspace.read(NOTES).union(workspace.read(COPIES)), [(0, "slow"), (0, "fast")])
+    assert workspace.snapshot().marks == {"slow": 1, "fast": 2}
+
+
+def test_of_two_jobs_on_one_table_the_later_commit_is_refused(spark, workspace):
     with pytest.raises(ConcurrentWrite), workspace.transaction() as slow:
         slow.append(NOTES, notes(spark, 0, 1, "slow"))
         with Workspace(spark, workspace.folder.path).transaction() as fast:
