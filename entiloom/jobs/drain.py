@@ -3,7 +3,7 @@
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from entiloom.feeds.feed import MergeRules
@@ -83,27 +83,23 @@ def merge_rows(
     They are stamped in the workspace's own staging table only if ``stamp_labels`` is given.
     """
     spark, now = transaction.before.spark, transaction.now
-    (count, least_id), first_object_id = in_parallel(
-        spark,
-        lambda: rows.agg(F.count("*"), F.min("staging_id")).first(),
-        lambda: transaction.next_id(ENTITIES),
-    )
-    if not count:
+    census, first_object_id = in_parallel(spark, lambda: _census(rows), lambda: transaction.next_id(ENTITIES))
+    if not census.rows:
         return Tally()
     changes = rows.select(
         *MERGE_ORDER,
         *REQUIRED_FIELDS,
         "context", "feed_name", "batch_id", "partition_key",
-        (F.col("staging_id") - least_id + first_object_id).alias("object_id"),
+        (F.col("staging_id") - census.least_id + first_object_id).alias("object_id"),
         F.lit(now).alias("created_at"),
     )
     merged = merge_in_order(
         changes,
-        _stored_entities(transaction.before, rows, count),
+        _stored_entities(transaction.before, rows, census),
         MERGE_ORDER,
         effective_only=rules.effective_only,
         keep_versions=rules.keep_versions,
-        change_count=count,
+        change_count=census.rows,
         screen=lambda part: _screened(part, rules.context_fields),
     )
     journal = materialize(
@@ -140,12 +136,29 @@ def _screened(rows: DataFrame, context_fields: DataFrame | None) -> DataFrame:
     return rows.drop("violations").withColumn("is_refused", F.col("finding").isNotNull())
 
 
-def _stored_entities(snapshot: Snapshot, rows: DataFrame, row_count: int) -> DataFrame:
-    """At least the entities that the rows name. The store is shuffled only for a huge batch."""
-    if row_count > sizing.FILTER_CAPACITY:
-        named = rows.select(*IDENTITY).distinct()
-        return snapshot.read(ENTITIES, lambda stored: stored.join(named, IDENTITY, "left_semi"))
-    return snapshot.read(ENTITIES, lambda stored: sizing.prefilter(stored, rows, IDENTITY))
+def _census(rows: DataFrame) -> Row:
+    return rows.selectExpr(
+        "count(1) AS rows",
+        "min(staging_id) AS least_id",
+        "min(nullif(subtype, '')) AS first_subtype",
+        "max(subtype) AS last_subtype",
+    ).first()
+
+
+def _stored_entities(snapshot: Snapshot, rows: DataFrame, census: Row) -> DataFrame:
+    """At least the entities that the rows name.
+
+    Files that hold only other feeds' subtypes are skipped by their statistics, and the rest of the
+    store is shuffled only for a batch that is too large for a Bloom filter.
+    """
+
+    def named_by_rows(stored: DataFrame) -> DataFrame:
+        stored = stored.where(F.col("subtype").between(census.first_subtype, census.last_subtype))
+        if census.rows > sizing.FILTER_CAPACITY:
+            return stored.join(rows.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+        return sizing.prefilter(stored, rows, IDENTITY)
+
+    return snapshot.read(ENTITIES, named_by_rows)
 
 
 def _with_errors(journal: DataFrame) -> DataFrame:

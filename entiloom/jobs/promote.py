@@ -69,11 +69,13 @@ def promote(
 
 
 def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
-    firsts = rows.where("is_complete").groupBy(*IDENTITY).agg(F.min(F.struct(*MERGE_ORDER)).alias("row"))
-    winners = firsts.join(transaction.before.versions(ENTITIES), IDENTITY, "left_anti")
+    """Decide and write each row's outcome. First rows are found before the shuffle, so no key is hot."""
     is_complete = F.col("is_complete")
+    firsts = rows.where(is_complete).groupBy(*IDENTITY).agg(F.min(F.struct(*MERGE_ORDER)).alias("first"))
+    absent = firsts.join(transaction.before.versions(ENTITIES), IDENTITY, "left_anti")
+    winners = absent.selectExpr("first.staging_id", "true AS wins")
     outcome = F.when(~is_complete, REJECTED).when(F.col("wins"), INSERTED).otherwise(SKIPPED)
-    stamped = rows.join(winners.selectExpr("row.staging_id", "true AS wins"), "staging_id", "left")
+    stamped = rows.select("staging_id", *labels, "partition_key", is_complete).join(winners, "staging_id", "left")
     stamped = stamped.withColumns(
         {
             "outcome": outcome,
@@ -86,6 +88,7 @@ def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
 
 
 def _insert(transaction: Transaction, rows: DataFrame, outcomes: Written, first_id: int) -> None:
+    """Add the inserted rows to the store, picking them by the ids of whichever kind are fewer."""
     inserted = outcomes.measures[INSERTED]
     if not inserted:
         return

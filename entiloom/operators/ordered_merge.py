@@ -66,7 +66,7 @@ def merge_in_order(
     if segments is not None:
         rows = rows.unionByName(segments)
         hot_stored = starts.join(hot_keys, IDENTITY, "left_semi")
-        starts = starts.unionByName(_segment_starts(segments, hot_stored, order))
+        starts = starts.unionByName(_segment_starts(segments, hot_stored, order, change_count))
     starts = starts.withColumns({"is_change": F.lit(False), "is_refused": F.lit(False)})
     replayed = scan_groups(
         rows.unionByName(starts, allowMissingColumns=True),
@@ -76,6 +76,7 @@ def merge_in_order(
         partial(_replay, effective_only=effective_only, keep_versions=keep_versions),
         f"""outcome string, changed_paths array<string>, missing_field string, context string,
         {_SUBJECT}, final_context string, final_source string, final_source_ref string""",
+        change_count,
     )
     return replayed.where("is_change").withColumn("created_at", F.timestamp_micros("created_at"))
 
@@ -105,25 +106,24 @@ def merge_objects(
     Other values are skipped, and a group without any object has no row.
     """
     ordinary, segments, _ = split_hot_groups(rows, keys, order, row_count)
-    keyed = [*keys, "segment_no"]
-    adds = "mask string, context string"
 
-    def condensed(part: DataFrame, with_mask: bool) -> DataFrame:
-        step = partial(_condense_objects, with_mask=with_mask)
-        return scan_groups(part, keyed, order, ["context"], step, adds).where("context IS NOT NULL")
+    def condensed(part: DataFrame, by: Sequence[str], within: Sequence[str], count: int | None) -> DataFrame:
+        step = partial(_condense_objects, with_mask="segment_no" in by)
+        ends = scan_groups(part, by, within, ["context"], step, "mask string, context string", count)
+        return ends.where("context IS NOT NULL")
 
-    merged = condensed(ordinary, with_mask=False).select(*keys, "context")
+    merged = condensed(ordinary, keys, order, row_count).select(*keys, "context")
     if segments is None:
         return merged
-    steps = condensed(segments, with_mask=True).select(
-        *keyed, F.posexplode(F.array("mask", "context")).alias("step_no", "context")
+    steps = condensed(segments, [*keys, "segment_no"], order, row_count).select(
+        *keys, "segment_no", F.posexplode(F.array("mask", "context")).alias("step_no", "context")
     )
-    step = partial(_condense_objects, with_mask=False)
-    joined = scan_groups(steps, keys, ["segment_no", "step_no"], ["context"], step, adds)
-    return merged.union(joined.where("context IS NOT NULL").select(*keys, "context"))
+    return merged.union(condensed(steps, keys, ["segment_no", "step_no"], None).select(*keys, "context"))
 
 
-def _segment_starts(segments: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+def _segment_starts(
+    segments: DataFrame, stored: DataFrame, order: Sequence[str], row_count: int | None
+) -> DataFrame:
     """The entity as each segment finds it; no row if it does not exist by then."""
     condensed = scan_groups(
         segments.select(*_SEGMENT, *order, *_CHANGE),
@@ -132,6 +132,7 @@ def _segment_starts(segments: DataFrame, stored: DataFrame, order: Sequence[str]
         _CHANGE,
         _condense_changes,
         f"{_SUBJECT}, mask string, context string",
+        row_count,
     )
     steps = condensed.where("context IS NOT NULL").select(*stored.columns, "mask")
     starts = scan_groups(

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from entiloom.functions.arrow import values_of
+from entiloom.operators.sizing import task_count
 
 Step = Callable[[Iterator[tuple[tuple, bool]]], Iterator[tuple]]
 
@@ -22,13 +23,15 @@ def scan_groups(
     reads: Sequence[str],
     step: Step,
     adds: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Walk through each group in ``order`` and add the columns that ``step`` yields.
 
     ``step`` gets one group as pairs of a row, with the fields ``keys`` and ``reads``, and whether
     that row is the last. It yields one tuple per row, of the columns that the DDL string ``adds``
     declares; these replace columns of the same name. Unlike with ``applyInPandas``, Spark does the
-    sorting, a group is never held in memory, and columns that are not read stay in Arrow.
+    sorting, a group is never held in memory, and columns that are not read stay in Arrow. A rough
+    ``row_count`` sets the number of tasks.
     """
     added = StructType.fromDDL(adds)
     added_types = [to_arrow_type(field.dataType) for field in added]
@@ -52,7 +55,8 @@ def scan_groups(
             yield pa.record_batch([*batch.columns, *columns], names=[*kept, *added.names])
 
     schema = StructType([*(rows.schema[name] for name in kept), *added])
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(scan, schema)
+    tasks = [] if row_count is None else [task_count(rows.sparkSession, row_count)]
+    return rows.repartition(*tasks, *keys).sortWithinPartitions(*keys, *order).mapInArrow(scan, schema)
 
 
 def _mark_last(group: Iterator[tuple]) -> Iterator[tuple[tuple, bool]]:

@@ -74,6 +74,7 @@ def _rare_first(names: DataFrame) -> DataFrame:
     @F.arrow_udf("grams array<bigint>, bitmap bigint")
     def ranked(lists: pa.Array) -> pa.Array:
         hashes, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        # Commonness takes the place of a hash's high bits, so sorting puts rare trigrams first.
         keys = commonness[hashes & (_COUNT_CELLS - 1)].astype(np.int64) << 52 | hashes & (2**52 - 1)
         bitmaps = np.bitwise_xor.reduceat(np.int64(1) << (hashes & 63), offsets[:-1])
         grams = pa.ListArray.from_arrays(offsets, keys)

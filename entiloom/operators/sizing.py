@@ -1,8 +1,9 @@
-"""Size checks that choose between a broadcast and a shuffle. They never affect a result."""
+"""Choosing broadcasts and numbers of tasks by the size of the data. None of it affects a result."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this many bytes of files, shuffling a table costs less than finding out how to avoid it.
@@ -46,6 +47,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to run for costly work on each of that many rows.
+
+    Spark sizes tasks by bytes, which for such work leaves cores idle. Here a task gets between
+    2,000 and two million rows, and the tasks come in whole waves, up to four unless more are needed.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(min(math.ceil(row_count / (cores * 50_000)), 4), math.ceil(row_count / (cores * 2_000_000)))
+    return max(min(math.ceil(row_count / 2_000), waves * cores), 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores ahead of costly work on each row.
 

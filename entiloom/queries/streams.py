@@ -11,6 +11,9 @@ from entiloom.streaming import views
 from entiloom.streaming.polling import TablePoller
 from entiloom.streaming.sink import table_stream
 
+# A long backlog is worked off in slices of this size, so that a crash costs at most one of them.
+SLICE_BYTES = 256 * 2**30
+
 
 def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The store's changes per five minutes and type."""
@@ -64,4 +67,4 @@ def stream_watermark_source(spark: SparkSession, folder: str, pause_at: str = MO
 
 
 def _stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return table_stream(spark, table, table.path_in(folder))
+    return table_stream(spark, table, table.path_in(folder), maxBytesPerTrigger=str(SLICE_BYTES))

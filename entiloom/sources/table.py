@@ -23,7 +23,8 @@ UNREADABLE_LINE = "unreadable_line"
 class TableSource(Source):
     """Serves all partitions of ``rows`` in one scan, by joining the rows to their messages.
 
-    A partition is thus a unit of bookkeeping, not of work: a huge one is read by many tasks.
+    A partition is thus a unit of bookkeeping, not of work: a huge one is read by many tasks. A
+    DataFrame keeps the list of files that it first saw, so build the source anew for each run.
 
     ``enrich(selected, is_window)`` may join further tables to the selected rows, keeping their
     columns; ``is_window`` says that only changed rows were selected, and so probably few.

@@ -106,6 +106,7 @@ STAGING = Table(
 )
 
 # The stamp on each resolved staging row. It is kept apart so that stamping rewrites no document.
+# Only a drain fills in the row's identity and what the merge found.
 OUTCOMES = Table(
     "staging_outcomes",
     {
