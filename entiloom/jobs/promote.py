@@ -75,8 +75,8 @@ def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
     absent = firsts.join(transaction.before.versions(ENTITIES), IDENTITY, "left_anti")
     winners = absent.selectExpr("first.staging_id", "true AS wins")
     outcome = F.when(~is_complete, REJECTED).when(F.col("wins"), INSERTED).otherwise(SKIPPED)
-    stamped = rows.select("staging_id", *labels, "partition_key", is_complete).join(winners, "staging_id", "left")
-    stamped = stamped.withColumns(
+    origins = rows.select("staging_id", *labels, "partition_key", is_complete)
+    stamped = origins.join(winners, "staging_id", "left").withColumns(
         {
             "outcome": outcome,
             "promoted_at": F.lit(transaction.now),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions.trigrams import jaccard, trigrams
-from entiloom.operators import skew
+from entiloom.operators.skew import salted
 from entiloom.store.scratch import materialize
 
 # From this many names on, signatures are triples, not pairs: more of them, but far fewer meetings.
@@ -110,16 +110,13 @@ def _meetings(names: DataFrame, name_count: int, threshold: float, is_self_join:
         names.where(partner_may_have_subsets), subset, overlap_as_long, partner_side
     ).union(_signatures(names.where(partner_may_lack_subsets), 1, overlap_as_long, partner_side))
 
-    keys = ["signature"]
-    if name_count > skew.HOT_ROWS:
-        shorts, longs = skew.salted(shorts, longs, keys, spread_by="name_id")
-        keys.append("salt")
+    shorts, longs = salted(shorts, longs, ["signature"], "name_id", name_count)
     both_sizes = F.expr("s.size + l.size")
     needed = _at_least(both_sizes * share)
     # Spark's size estimate ignores how signatures multiply the rows, so a broadcast is ruled out.
     return (
         shorts.alias("s")
-        .join(longs.alias("l").hint("merge"), keys)
+        .join(longs.alias("l").hint("merge"), ["signature", "salt"])
         .where("s.size < l.size OR (s.size = l.size AND s.name_id < l.name_id)")
         .where(both_sizes - F.expr("bit_count(s.bitmap ^ l.bitmap)") >= needed * 2)
         .where(F.least("s.reach", "l.reach") >= needed)

@@ -40,8 +40,13 @@ class Split(NamedTuple):
     hot_keys: DataFrame | None = None
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that hold more than ``HOT_ROWS`` rows, ready to be broadcast; none if none does."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys | None:
+    """The keys that hold more than ``HOT_ROWS`` rows, ready to be broadcast; none if none does.
+
+    A known ``row_count`` spares small inputs the search.
+    """
+    if row_count is not None and row_count <= HOT_ROWS:
+        return None
     counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("key_rows"))
     crowded = counts.where(F.col("key_rows") > HOT_ROWS)
     largest = crowded.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).toArrow()
@@ -52,13 +57,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 
 def salted(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str, row_count: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a column ``salt``, to be joined on along with ``keys``.
 
     The rows of a hot key get one of many salts by ``spread_by``, and its partners get all of them.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, row_count)
     if hot is None:
         return rows.withColumn("salt", F.lit(0)), partners.withColumn("salt", F.lit(0))
     salts = F.coalesce(F.ceil(F.col("key_rows") / hot.rows * _pieces(hot)), F.lit(1))
@@ -96,13 +101,12 @@ def split_hot_groups(
     """Part the rows of ordinary groups from those of hot groups, adding a column ``segment_no``.
 
     Ordinary groups are segment 0. Hot groups, if there are any, are cut into consecutive stretches
-    of ``order``, with segment numbers that start above 0 and rise with it. A known ``row_count``
-    spares small inputs the search. Cutting reads the rows repeatedly, so costly work on each row
-    belongs in ``then``, which is applied to both parts once.
+    of ``order``, with segment numbers that start above 0 and rise with it. Cutting reads the rows
+    repeatedly, so costly work on each row belongs in ``then``, which is applied to both parts once.
     """
     if "segment_no" in rows.columns:
         raise ValueError("the rows already have a column segment_no")
-    hot = None if row_count is not None and row_count <= HOT_ROWS else find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, row_count)
     if hot is None:
         return Split(then(rows.withColumn("segment_no", F.lit(0))))
     ordinary = rows.join(hot.keys, list(keys), "left_anti").withColumn("segment_no", F.lit(0))

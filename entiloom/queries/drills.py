@@ -1,20 +1,20 @@
-"""Runs that are repeated, interrupted or fed an altered source. The library does all the work."""
+"""Recovery drills: runs that are repeated or stopped on purpose, to show that this does no harm.
+
+After each stop the workspace is opened anew, so the next attempt knows only what was written.
+"""
 
 from contextlib import suppress
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.feeds.customers import CustomerTables, customer_feed
-from entiloom.functions.times import read_time
 from entiloom.jobs.drain import drain
 from entiloom.jobs.run import run_feed, trigger
 from entiloom.jobs.staging import pending_rows
-from entiloom.queries.exports import EXPORTED_AT, trial_workspace
+from entiloom.queries.exports import EXPORTED_AT, drill_workspace, reopened, trial_workspace
 from entiloom.store.tables import (
     CHANGE_LOG,
     ENTITIES,
@@ -29,6 +29,7 @@ from entiloom.store.tables import (
 )
 from entiloom.store.workspace import Workspace
 
+# The partitions that a stopped run has got through: about half of them.
 _EVEN_NATION = "partition_key RLIKE '[02468]$'"
 
 
@@ -36,13 +37,13 @@ class Interrupted(Exception):
     """Stands in for a crash."""
 
 
-def initial_load_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+def initial_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill twice; one row per run with the written state after it."""
-    workspace = _ticking(trial_workspace(spark, sf_dir, ENTITIES))
-    feed = customer_feed(CustomerTables.load(spark, sf_dir))
+    workspace = drill_workspace(spark, folder, ENTITIES)
+    feed = customer_feed(CustomerTables.load(spark, folder))
     summaries, sizes = [], []
     for run_no in (1, 2):
-        run = run_feed(_reopened(workspace), feed, INITIAL)
+        run = run_feed(reopened(workspace), feed, INITIAL)
         after = workspace.snapshot()
         summaries.append(run.summary().withColumn("run_no", F.lit(run_no)))
         written = _tagged(
@@ -58,15 +59,15 @@ def initial_load_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def initial_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def initial_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a backfill after the even nations, then start it again under the same batch id."""
-    workspace = _ticking(trial_workspace(spark, sf_dir, ENTITIES))
-    feed = customer_feed(CustomerTables.load(spark, sf_dir))
+    workspace = drill_workspace(spark, folder, ENTITIES)
+    feed = customer_feed(CustomerTables.load(spark, folder))
     with suppress(Interrupted), trigger(workspace, feed, INITIAL) as first:
         first.stage(only=F.expr(_EVEN_NATION))
         raise Interrupted("stopped during extraction")
     at_stop = workspace.snapshot()
-    run_feed(_reopened(workspace), feed, INITIAL, batch_id=first.batch_id)
+    run_feed(reopened(workspace), feed, INITIAL, batch_id=first.batch_id)
     rows = _tagged(
         "partition_key",
         planned=workspace.read(MESSAGES),
@@ -77,15 +78,15 @@ def initial_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _count_tags(rows, "partition_key", "staged_before_stop", "staged", "inserted")
 
 
-def sync_after_failed_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sync_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
     """Let a sync fail after merging the even nations, then run the next one."""
-    workspace = _ticking(trial_workspace(spark, sf_dir, ENTITIES, RUNS))
-    feed = customer_feed(CustomerTables.load(spark, sf_dir))
+    workspace = drill_workspace(spark, folder, ENTITIES, RUNS)
+    feed = customer_feed(CustomerTables.load(spark, folder))
     with suppress(Interrupted), trigger(workspace, feed, INCREMENTAL) as first:
         first.stage()
         first.drain(only=F.expr(_EVEN_NATION))
         raise Interrupted("stopped during the drain")
-    second = run_feed(_reopened(workspace), feed, INCREMENTAL)
+    second = run_feed(reopened(workspace), feed, INCREMENTAL)
     earlier = workspace.read(OUTCOMES, batch_id=first.batch_id)
     return (
         workspace.read(OUTCOMES, batch_id=second.batch_id)
@@ -94,9 +95,9 @@ def sync_after_failed_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def drain_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def drain_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the lower half of the staging ids, then whatever the written state says is pending."""
-    workspace = trial_workspace(spark, sf_dir, STAGING, ENTITIES)
+    workspace = trial_workspace(spark, folder, STAGING, ENTITIES)
     pending = pending_rows(workspace.snapshot(), INCREMENTAL)
     least, greatest = pending.agg(F.min("staging_id"), F.max("staging_id")).first()
     drain(workspace, only=F.col("staging_id") <= ((least or 0) + (greatest or 0)) // 2)
@@ -111,48 +112,8 @@ def drain_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def load_then_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Backfill, change five customers, sync them, and sync once more; one row per run."""
-    workspace = _ticking(trial_workspace(spark, sf_dir))
-    tables = CustomerTables.load(spark, sf_dir)
-    runs = [run_feed(workspace, customer_feed(tables), INITIAL)]
-    changed = replace(tables, customers=_with_five_changed(tables.customers, runs[0].watermark))
-    runs += [run_feed(_reopened(workspace), customer_feed(changed), INCREMENTAL) for _ in range(2)]
-    summaries = [run.summary().withColumn("run_no", F.lit(n)) for n, run in enumerate(runs, 1)]
-    logged = workspace.read(CHANGE_LOG).groupBy("batch_id").count()
-    return reduce(DataFrame.union, summaries).join(logged, "batch_id", "left").selectExpr(
-        "run_no", "mode", "watermark_used", "watermark_set", "staged",
-        "inserted + created AS created", "updated", "unchanged",
-        "coalesce(count, 0) AS log_entries",
-    )
-
-
-def _with_five_changed(customers: DataFrame, watermark: str | None) -> DataFrame:
-    if watermark is None:
-        return customers
-    lowest = [row.c_custkey for row in customers.select("c_custkey").orderBy("c_custkey").take(5)]
-    is_changed, later = F.col("c_custkey").isin(lowest), read_time(watermark) + timedelta(seconds=1)
-    return customers.withColumns(
-        {
-            "c_acctbal": F.col("c_acctbal") + is_changed.cast("decimal(1)"),
-            "updated_at": F.when(is_changed, later).otherwise(F.col("updated_at")),
-        }
-    )
-
-
-def _ticking(workspace: Workspace) -> Workspace:
-    """Let the clock advance by a second per reading, so that later runs start later."""
-    seconds = count()
-    workspace.clock = lambda: EXPORTED_AT + timedelta(seconds=next(seconds))
-    return workspace
-
-
-def _reopened(workspace: Workspace) -> Workspace:
-    """The workspace as a new process finds it."""
-    return Workspace(workspace.spark, workspace.folder.path, workspace.clock)
-
-
 def _tagged(*columns: str, **tables: DataFrame) -> DataFrame:
+    """The tables' rows one below the other, each with its table's name as ``tag``."""
     parts = [rows.select(*columns, F.lit(tag).alias("tag")) for tag, rows in tables.items()]
     return reduce(DataFrame.union, parts)
 

@@ -1,6 +1,7 @@
 """The moments that the ready-made jobs go by, and the workspace that they run in."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,15 @@ def trial_workspace(
         for table in tables:
             transaction.adopt(table, table.path_in(folder))
     return workspace
+
+
+def drill_workspace(spark: SparkSession, folder: str, *tables: Table) -> Workspace:
+    """A trial workspace whose clock advances by a second per reading, so that runs follow in time."""
+    workspace, seconds = trial_workspace(spark, folder, *tables), count()
+    workspace.clock = lambda: EXPORTED_AT + timedelta(seconds=next(seconds))
+    return workspace
+
+
+def reopened(workspace: Workspace) -> Workspace:
+    """The workspace as a new process would find it."""
+    return Workspace(workspace.spark, workspace.folder.path, workspace.clock)

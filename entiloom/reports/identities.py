@@ -121,22 +121,19 @@ def probable_misspellings(rows: DataFrame, entities: DataFrame, threshold: float
 def near_duplicates(entities: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Every pair of entities of one subtype whose names are similar, the lower id first."""
     named = entities.select("subtype", name_words("canonical_name").alias("words"), "object_id")
-    named = materialize(named.where("words != ''"), "entity-names").rows
-    shared = named.groupBy("subtype", "words").count().where("count > 1")
-    pairs = similar_words(named, None, threshold).union(
+    named = materialize(named.where("words != ''"), "entity-names")
+    shared = named.rows.groupBy("subtype", "words").count().where("count > 1")
+    pairs = similar_words(named.rows, None, threshold).union(
         shared.selectExpr("subtype", "words", "words", "1.0D")
     )
-    lefts, pairs = salted(
-        named.toDF("subtype", "left_words", "left_id"), pairs, ["subtype", "left_words"], "left_id"
-    )
-    return (
-        lefts.join(pairs, ["subtype", "left_words", "salt"])
-        .join(named.toDF("subtype", "right_words", "right_id"), ["subtype", "right_words"])
-        .where("left_words != right_words OR left_id < right_id")
-        .selectExpr(
-            "least(left_id, right_id) AS object_id_a",
-            "greatest(left_id, right_id) AS object_id_b",
-            "subtype",
-            "similarity",
-        )
+    # Only now do pairs of word sets become pairs of entities, so nothing but the result multiplies.
+    for side in ("left", "right"):
+        keys = ["subtype", f"{side}_words"]
+        members, pairs = salted(named.rows.toDF(*keys, f"{side}_id"), pairs, keys, f"{side}_id", named.count)
+        pairs = members.join(pairs, [*keys, "salt"]).drop("salt")
+    return pairs.where("left_words != right_words OR left_id < right_id").selectExpr(
+        "least(left_id, right_id) AS object_id_a",
+        "greatest(left_id, right_id) AS object_id_b",
+        "subtype",
+        "similarity",
     )

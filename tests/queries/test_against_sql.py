@@ -4,6 +4,7 @@ import pytest
 
 from entiloom.queries import (
     documents,
+    drills,
     extraction,
     identities,
     loads,
@@ -17,7 +18,7 @@ from entiloom.queries.statements import read_statements
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = read_statements()
-MODULES = (documents, extraction, identities, loads, merging, monitoring, planning, streams, upkeep)
+MODULES = (documents, drills, extraction, identities, loads, merging, monitoring, planning, streams, upkeep)
 JOBS = {
     name: job
     for module in MODULES
