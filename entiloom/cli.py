@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from entiloom.feeds.customers import (
     order_aware_feed,
     warehouse_feed,
 )
-from entiloom.feeds.feed import Feed
+from entiloom.feeds.feed import Feed, MergeRules
 from entiloom.feeds.orders import order_feed
 from entiloom.feeds.tables import CONNECTOR_FIELDS, ORDERS
 from entiloom.jobs import retention, run_records
-from entiloom.jobs.dead_letters import reprocess
+from entiloom.jobs.dead_letters import reprocess, restage_refused
 from entiloom.jobs.drain import drain
 from entiloom.jobs.promote import promote
 from entiloom.jobs.run import run_feed
@@ -29,6 +30,7 @@ from entiloom.reports import changes, entities, identities, runs, staging
 from entiloom.session import build_session
 from entiloom.store.tables import (
     CHANGE_LOG,
+    CONTEXT_FIELDS,
     DEAD_LETTERS,
     ENTITIES,
     INCREMENTAL,
@@ -77,15 +79,17 @@ def _carry_out(spark: SparkSession, options: argparse.Namespace) -> object:
     workspace = Workspace(spark, options.workspace)
     match options.command:
         case "run":
-            feed = FEEDS[options.feed](spark, options.source)
+            feed = replace(FEEDS[options.feed](spark, options.source), rules=_rules(spark, options))
             return run_feed(workspace, feed, options.mode, since=options.since, batch_id=options.batch_id)
         case "promote":
             return promote(workspace, batch_id=options.batch_id)
         case "drain":
-            return drain(workspace, batch_id=options.batch_id)
+            return drain(workspace, batch_id=options.batch_id, rules=_rules(spark, options))
         case "reprocess":
             attempts = reprocess(workspace, options.feed_name, map_customers, CONNECTOR_FIELDS)
             return attempts.groupBy("reason").count()
+        case "restage":
+            return restage_refused(workspace, context_fields=_schema(spark, options)).groupBy("reason").count()
         case "cleanup":
             return retention.clean_up(workspace, options.days, apply=options.apply)
         case "purge":
@@ -102,6 +106,14 @@ def _carry_out(spark: SparkSession, options: argparse.Namespace) -> object:
             return REPORTS[options.name](workspace.snapshot())
 
 
+def _schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return CONTEXT_FIELDS.scan(spark, [options.schema]) if options.schema else None
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> MergeRules:
+    return MergeRules(options.effective_only, _schema(spark, options))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="entiloom", description=__doc__)
     parser.add_argument("--show", type=int, default=50, help="how many rows of a result to print")
@@ -124,7 +136,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-id", help="take up this batch where it stopped")
 
     command("promote", "insert the pending initial rows").add_argument("--batch-id")
-    command("drain", "merge the pending incremental rows").add_argument("--batch-id")
+    draining = command("drain", "merge the pending incremental rows")
+    draining.add_argument("--batch-id")
+    for merging in (run, draining):
+        merging.add_argument("--effective-only", action="store_true", help="log only rows that alter something")
+    for checking in (run, draining, command("restage", "stage again the refused rows that would pass now")):
+        checking.add_argument("--schema", help="a Parquet table of context fields that rows must fit")
     retry = command("reprocess", "map a customer feed's open dead letters again")
     retry.add_argument("--feed-name", default=FEED_NAME)
 

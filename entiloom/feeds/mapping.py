@@ -20,12 +20,10 @@ from entiloom.functions import trees
 from entiloom.functions.arrow import values_of
 from entiloom.functions.json_text import Layout, json_document, json_record
 from entiloom.sources.table import UNREADABLE_LINE
-from entiloom.store.tables import DIMENSIONS, REQUIRED_FIELDS
+from entiloom.store.tables import DIMENSIONS, MAPPING_ERROR, REQUIRED_FIELDS
 
 RowMapping = Callable[[DataFrame], DataFrame]
 
-# The reason code of dead letters that a mapping refused.
-MAPPING_ERROR = "TRANSFORM_ERROR"
 MAPPED_FIELDS = (*REQUIRED_FIELDS, "context", "failed_field", "reason")
 
 

@@ -1,18 +1,28 @@
 """Dead letters: keeping the rows that were refused, and giving them another chance."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.feeds.mapping import MAPPING_ERROR, RowMapping, apply_mapping
-from entiloom.functions.members import read_json
+from entiloom.feeds.mapping import MAPPED_FIELDS, RowMapping, apply_mapping
+from entiloom.functions.documents import canonical
+from entiloom.functions.members import as_string, member, read_json
 from entiloom.jobs.parallel import in_parallel
+from entiloom.jobs.staging import first_empty_field
+from entiloom.operators.schema_check import with_violations
 from entiloom.operators.sizing import spread
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written, materialize
-from entiloom.store.tables import DEAD_LETTERS, INCREMENTAL, STAGING
+from entiloom.store.tables import (
+    DEAD_LETTERS,
+    INCREMENTAL,
+    MAPPING_ERROR,
+    MERGE_ERROR,
+    REQUIRED_FIELDS,
+    STAGING,
+)
 from entiloom.store.workspace import Transaction, Workspace
 
 
@@ -49,41 +59,73 @@ def reprocess(
 
     Rows that pass now are staged under one new incremental batch, and their letters are marked as
     reprocessed in the same commit. The others stay open. ``fields`` gives the names and types of
-    the source columns in a payload. Returns each letter's ``rejection_id`` with the columns of
-    ``apply_mapping`` and ``reprocessed_at``.
+    the source columns in a payload. Returns each letter's ``rejection_id`` with the mapped row or its
+    ``failed_field`` and ``reason``, and ``reprocessed_at``.
     """
-    labels = {"feed_name": feed_name, "batch_id": str(uuid4())}
+
+    def attempt(letters: DataFrame) -> DataFrame:
+        # A member that is no string stands for its JSON text.
+        members = letters.withColumn("members", read_json("letter.source_payload", "map<string, string>"))
+        columns = (F.col("members")[name].try_cast(kind).alias(name) for name, kind in fields.items())
+        return apply_mapping(members.select("letter", *columns), mapping, carry=["letter"])
+
+    return _retry(workspace, feed_name, MAPPING_ERROR, attempt)
+
+
+def restage_refused(
+    workspace: Workspace, feed_name: str | None = None, context_fields: DataFrame | None = None
+) -> DataFrame:
+    """Stage again the rows that the store refused and would now take, as after a change of schema.
+
+    Works and answers like :func:`reprocess`, for all feeds unless one is named.
+    """
+
+    def attempt(letters: DataFrame) -> DataFrame:
+        rows = letters.withColumn("payload", read_json("letter.source_payload")).select(
+            "letter",
+            *(as_string(member("payload", name)).alias(name) for name in REQUIRED_FIELDS),
+            canonical("letter.source_payload", member="context").alias("context"),
+        )
+        faults = [first_empty_field(), F.expr("if(left(context, 1) IN ('{', '['), NULL, 'context')")]
+        if context_fields is not None:
+            rows = with_violations(rows, context_fields)
+            faults.append(F.array_min("violations")["path"])
+        return rows.withColumn("failed_field", F.coalesce(*faults)).withColumn(
+            "reason", F.expr("failed_field || ' is still refused'")
+        )
+
+    return _retry(workspace, feed_name, MERGE_ERROR, attempt)
+
+
+def _retry(
+    workspace: Workspace, feed_name: str | None, reason_code: str, attempt: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stage the open letters for which ``attempt``, given them as ``letter``, finds no ``reason``."""
+    batch_id = str(uuid4())
     with workspace.transaction() as transaction:
         now = F.lit(transaction.now)
-        letters = transaction.before.read(DEAD_LETTERS, feed_name=feed_name, reason_code=MAPPING_ERROR)
-        letters = spread(letters.where("reprocessed_at IS NULL"))
-        mapped = apply_mapping(_source_rows(letters, fields), mapping, "letter.rejection_id", ["letter"])
-        attempts = materialize(mapped.drop("source_payload"), "reprocessed").rows
+        letters = transaction.before.read(DEAD_LETTERS, feed_name=feed_name, reason_code=reason_code)
+        letters = spread(letters.where("reprocessed_at IS NULL")).select(F.struct("*").alias("letter"))
+        attempts = materialize(attempt(letters).select("letter", *MAPPED_FIELDS), "reprocessed").rows
 
         recovered = attempts.where("reason IS NULL")
-        tags = labels | {"partition_key": "dead_letters", "mode": INCREMENTAL}
         staged = recovered.withColumns(
-            {name: F.lit(value) for name, value in tags.items()}
-            | {"planned_at": now, "ingested_at": now}
-            | {"staging_id": fresh_ids(transaction.next_id(STAGING))}
+            {
+                "staging_id": fresh_ids(transaction.next_id(STAGING)),
+                "feed_name": F.col("letter.feed_name"),
+                "batch_id": F.lit(batch_id),
+                "partition_key": F.lit(DEAD_LETTERS.name),
+                "mode": F.lit(INCREMENTAL),
+                "planned_at": now,
+                "source_position": F.col("letter.rejection_id"),
+                "ingested_at": now,
+            }
         )
         closed = recovered.select("letter.*").withColumn("reprocessed_at", now)
         in_parallel(
             workspace.spark,
-            lambda: transaction.append(STAGING, staged, labels),
+            lambda: transaction.append(STAGING, staged, {"feed_name": feed_name, "batch_id": batch_id}),
             lambda: transaction.upsert(DEAD_LETTERS, closed),
         )
-    return attempts.select(
-        "letter.rejection_id", "*", F.when(F.col("reason").isNull(), now).alias("reprocessed_at")
-    ).drop("letter")
-
-
-def _source_rows(letters: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """The payloads as source rows. A member that is no string stands for its JSON text."""
-    members = letters.select(
-        F.struct(*letters.columns).alias("letter"),
-        read_json("source_payload", "map<string, string>").alias("members"),
-    )
-    return members.select(
-        "letter", *(F.col("members")[name].try_cast(kind).alias(name) for name, kind in fields.items())
-    )
+    reprocessed_at = F.when(F.col("reason").isNull(), now).alias("reprocessed_at")
+    return attempts.select("letter.rejection_id", *MAPPED_FIELDS, reprocessed_at)

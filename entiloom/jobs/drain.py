@@ -22,6 +22,7 @@ from entiloom.store.tables import (
     ENTITIES,
     IDENTITY,
     INCREMENTAL,
+    MERGE_ERROR,
     MERGE_ORDER,
     OUTCOMES,
     REJECTED,
@@ -31,8 +32,6 @@ from entiloom.store.tables import (
 )
 from entiloom.store.workspace import Snapshot, Transaction, Workspace
 
-# The reason code of dead letters that the store refused.
-MERGE_ERROR = "BULK_API_ERROR"
 _OUTCOMES = (CREATED, UPDATED, UNCHANGED, REJECTED)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.feeds.feed import MergeRules
-from entiloom.feeds.mapping import MAPPING_ERROR
 from entiloom.functions.documents import canonical
 from entiloom.functions.json_text import json_document, json_record, with_member
 from entiloom.functions.times import exact_text, parse_time
@@ -16,7 +15,7 @@ from entiloom.jobs.parallel import in_parallel
 from entiloom.operators.ordered_merge import merge_objects
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import discarding_scratch, materialize
-from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, STAGING
+from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, STAGING
 from entiloom.store.workspace import Workspace
 
 FEED_NAME = "events"

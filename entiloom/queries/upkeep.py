@@ -9,12 +9,14 @@ from entiloom.feeds.customer_mapping import map_customers
 from entiloom.feeds.customers import FEED_NAME
 from entiloom.feeds.tables import CONNECTOR_FIELDS
 from entiloom.jobs import retention, run_records
-from entiloom.jobs.dead_letters import reprocess
+from entiloom.jobs.dead_letters import reprocess, restage_refused
 from entiloom.jobs.staging import staging_rows
 from entiloom.queries.exports import EXPORTED_AT, MONTH_START, trial_workspace
 from entiloom.queries.extraction import CONTEXT_SCHEMA
 from entiloom.reports.runs import latest_watermarks
-from entiloom.store.tables import DEAD_LETTERS, RUNS, STAGING
+from entiloom.store.tables import CONTEXT_FIELDS, DEAD_LETTERS, RUNS, STAGING
+
+_RETRY_STATUS = "if(reason IS NULL, 'restaged', 'still_rejected') AS status"
 
 
 def cleanup_staging(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
@@ -47,7 +49,7 @@ def reprocess_dead_letters(spark: SparkSession, folder: str, now: datetime = EXP
     attempts = reprocess(workspace, FEED_NAME, map_customers, CONNECTOR_FIELDS)
     return attempts.withColumn("parsed", F.from_json("context", CONTEXT_SCHEMA)).selectExpr(
         "rejection_id",
-        "if(reason IS NULL, 'restaged', 'still_rejected') AS status",
+        _RETRY_STATUS,
         "failed_field",
         "if(reason IS NULL, source_ref, NULL) AS source_ref",
         "if(reason IS NULL, canonical_name, NULL) AS canonical_name",
@@ -57,6 +59,13 @@ def reprocess_dead_letters(spark: SparkSession, folder: str, now: datetime = EXP
     )
 
 
+def restage_refused_rows(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """Stage again the refused rows that fit the declared schema now; returns what became of each."""
+    workspace = trial_workspace(spark, folder, DEAD_LETTERS, now=now)
+    attempts = restage_refused(workspace, context_fields=CONTEXT_FIELDS.load(spark, folder))
+    return attempts.selectExpr("rejection_id", _RETRY_STATUS, "failed_field", "reprocessed_at")
+
+
 def finish_runs(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Close the running runs that have nothing pending; returns all runs, marking those."""
     workspace = trial_workspace(spark, folder, RUNS, STAGING, now=now)

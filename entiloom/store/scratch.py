@@ -5,11 +5,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entiloom.store.files import Folder
 
@@ -20,13 +22,19 @@ _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
 @dataclass(frozen=True)
 class Written:
-    """Rows as they were written, with their number and the aggregates taken on the way."""
+    """A folder of rows that was just written, with their number and the aggregates taken on the way."""
 
+    spark: SparkSession
     path: str
-    rows: DataFrame
+    schema: StructType
     count: int
     measures: Mapping[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read back from the folder."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -53,8 +61,7 @@ def write_rows(
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aggregates)
     observed.write.parquet(path, partitionBy=partition_by)
     taken = observation.get
-    read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Written(path, read_back, taken["row_count"], taken)
+    return Written(rows.sparkSession, path, rows.schema, taken["row_count"], taken)
 
 
 def materialize(rows: DataFrame, label: str, **measures: Column) -> Written:

@@ -17,6 +17,8 @@ RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
 CREATED, UPDATED, UNCHANGED, REJECTED = "created", "updated", "unchanged", "rejected"
 INSERTED, SKIPPED, HELD = "inserted", "skipped", "held"
 INITIAL_LOAD = "initial_load"
+# The reason codes of dead letters that a mapping refused and that the store refused.
+MAPPING_ERROR, MERGE_ERROR = "TRANSFORM_ERROR", "BULK_API_ERROR"
 
 # Staged rows take effect batch by batch, and within a batch in the order of their source. Keeping
 # that position in a column spares extraction a sort. Rows staged by other writers have neither

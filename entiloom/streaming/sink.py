@@ -1,6 +1,7 @@
 """Applying a stream to a workspace exactly once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +26,7 @@ def settle(workspace: Workspace, rows: DataFrame) -> DataFrame:
 
     Spark would compute the whole slice anew, with all its columns, for every use.
     """
-    return workspace.spark.read.schema(rows.schema).parquet(materialize(rows, "slice").path)
+    return replace(materialize(rows, "slice"), spark=workspace.spark).rows
 
 
 def start_stream(

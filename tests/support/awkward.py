@@ -73,7 +73,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "staging_rows": _staging(random),
         "entities": _entities(random),
         "change_log": _change_log(random),
-        "dead_letters": _dead_letters(random, changes),
+        "dead_letters": _dead_letters(random, changes) + _refused_rows(Random(seed)),
         "sync_runs": _runs(random),
         "context_fields": list(CONTEXT_FIELDS),
         "events": _events(random),
@@ -263,6 +263,19 @@ def _dead_letters(random: Random, changes: list[tuple]) -> list[tuple]:
     ]
 
 
+def _refused_rows(random: Random) -> list[tuple]:
+    def payload() -> str:
+        subtype = random.choice(["customer", "site"])
+        texts = {"subtype": subtype, "source": "crm", "source_ref": "5", "canonical_name": "A"}
+        members = {name: random.choice([f'"{text}"'] * 20 + ['""', "5", "null"]) for name, text in texts.items()}
+        return _object(random, members | random.choice([{"context": document(random)}] * 9 + [{}, {"context": '"{}"'}]))
+
+    return [
+        (number * 2 + 1, "crm_customer", "b2", "p", "5", payload(), "BULK_API_ERROR", "old", MOMENTS[0], None)
+        for number in range(80)
+    ]
+
+
 def _runs(random: Random) -> list[tuple]:
     pick = random.choice
 

@@ -225,7 +225,7 @@ def test_the_command_line_loads_a_generated_source(spark, tmp_path, capsys):
     cli.main(["generate", source, "--scale", "0.001"], spark)
     cli.main(["run", root, "customers", source, "--mode", "initial"], spark)
     assert "inserted=100" in capsys.readouterr().out
-    for command in ("promote", "drain", "reprocess", "cleanup", "purge", "reap", "unused"):
+    for command in ("promote", "drain", "reprocess", "restage", "cleanup", "purge", "reap", "unused"):
         cli.main([command, root], spark)
     cli.main(["seed", root, "2026-04-01", "tpch_order"], spark)
     cli.main(["compact", root, "entities"], spark)

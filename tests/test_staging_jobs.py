@@ -10,6 +10,7 @@ from entiloom.feeds.feed import MergeRules
 from entiloom.feeds.tables import EVENTS
 from entiloom.jobs import drain as draining
 from entiloom.jobs import retention, run_records
+from entiloom.jobs.dead_letters import restage_refused
 from entiloom.jobs.drain import Tally, drain
 from entiloom.jobs.events import sync_events
 from entiloom.jobs.export import export_requests
@@ -18,7 +19,7 @@ from entiloom.jobs.promote import Promotion, promote
 from entiloom.jobs.staging import pending_rows, staging_rows
 from entiloom.queries.exports import trial_workspace
 from entiloom.reports.runs import latest_watermarks
-from entiloom.store.tables import CHANGE_LOG, CONTEXT_FIELDS, DEAD_LETTERS, ENTITIES, MESSAGES, RUNS, STAGING
+from entiloom.store.tables import CHANGE_LOG, CONTEXT_FIELDS, DEAD_LETTERS, ENTITIES, MESSAGES, OUTCOMES, RUNS, STAGING
 from tests.support import model
 from tests.support.compare import assert_rows, rows_of, tuples_of
 
@@ -74,6 +75,20 @@ def test_a_drain_stamps_logs_and_keeps_what_it_refused(spark, stocked, awkward_f
     assert drain(stocked) == Tally()
 
 
+def test_rows_that_broke_a_schema_reach_the_store_once_it_is_lifted(spark, awkward_folder):
+    workspace = trial_workspace(spark, awkward_folder, STAGING, ENTITIES)
+    schema = CONTEXT_FIELDS.load(spark, awkward_folder)
+    drain(workspace, rules=MergeRules(context_fields=schema))
+    assert restage_refused(workspace, context_fields=schema).where("reason IS NULL").isEmpty()
+
+    restaged = restage_refused(workspace).where("reason IS NULL").count()
+    assert restaged == workspace.read(OUTCOMES, rejected_by="schema").count() > 0
+    tally = drain(workspace)
+    assert (tally.created + tally.updated + tally.unchanged, tally.rejected) == (restaged, 0)
+    assert restage_refused(workspace).where("reason IS NULL").isEmpty()
+    assert_ids_are_unique(workspace)
+
+
 def test_a_drain_that_cannot_write_one_table_publishes_none(stocked, monkeypatch):
     def refuse(*_):
         raise OSError("disk full")
