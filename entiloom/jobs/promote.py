@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.staging import first_empty_field, pending_rows
-from entiloom.operators.sizing import broadcast_if_few
+from entiloom.operators.sizing import broadcast_if_few, prefilter
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written
 from entiloom.store.tables import (
@@ -72,8 +72,8 @@ def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
     """Decide and write each row's outcome. First rows are found before the shuffle, so no key is hot."""
     is_complete = F.col("is_complete")
     firsts = rows.where(is_complete).groupBy(*IDENTITY).agg(F.min(F.struct(*MERGE_ORDER)).alias("first"))
-    absent = firsts.join(transaction.before.versions(ENTITIES), IDENTITY, "left_anti")
-    winners = absent.selectExpr("first.staging_id", "true AS wins")
+    stored = prefilter(transaction.before.versions(ENTITIES), rows, IDENTITY)
+    winners = firsts.join(stored, IDENTITY, "left_anti").selectExpr("first.staging_id", "true AS wins")
     outcome = F.when(~is_complete, REJECTED).when(F.col("wins"), INSERTED).otherwise(SKIPPED)
     origins = rows.select("staging_id", *labels, "partition_key", is_complete)
     stamped = origins.join(winners, "staging_id", "left").withColumns(

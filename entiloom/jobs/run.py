@@ -131,7 +131,7 @@ class Run:
             }
             messages = self.feed.source.plan(self.since).withColumns(
                 {name: F.lit(value) for name, value in shared.items()}
-                | {"message_id": F.md5(F.concat(F.lit(self.batch_id), "source_filter"))}
+                | {"message_id": F.md5(F.concat(F.lit(self.batch_id), "partition_key", "source_filter"))}
             )
             transaction.create(STAGING, self.feed.name)
             transaction.append(MESSAGES, messages, self._labels)

@@ -39,6 +39,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if is_small(rows):
         return rows
+    # Equal values of different types have different hashes.
+    wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word_no = F.expr(f"shiftrightunsigned({key_hash}, 18) % {FILTER_WORDS}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in (0, 6, 12)))

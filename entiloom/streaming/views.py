@@ -15,9 +15,10 @@ from entiloom.feeds.customer_mapping import customer_fields
 from entiloom.feeds.customers import order_measures
 from entiloom.functions.members import ARRAY, read_json
 from entiloom.functions.times import MICROS_PER_SECOND, floor_time, shift_time
-from entiloom.store.tables import CREATED, FAILED, INCREMENTAL, INITIAL, UPDATED, Table
+from entiloom.operators.sizing import is_small, prefilter
+from entiloom.store.tables import CREATED, FAILED, IDENTITY, INCREMENTAL, INITIAL, UPDATED, Table
 from entiloom.store.workspace import Transaction, Workspace
-from entiloom.streaming.sink import start_stream
+from entiloom.streaming.sink import settle, start_stream
 
 _MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
@@ -109,9 +110,7 @@ def follow_changed_entities(
     subjects = subjects.withColumn(
         "last_change_type", F.when(F.col("was_created"), CREATED).otherwise(UPDATED)
     )
-    return _maintain(
-        workspace, CHANGED_ENTITIES, subjects, interval, lambda rows: rows.join(entities, "object_id")
-    )
+    return _maintain(workspace, CHANGED_ENTITIES, subjects, interval, entities.select("object_id", *IDENTITY))
 
 
 def raise_failure_alarms(
@@ -153,7 +152,7 @@ def roll_up_orders(
     rollup = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(*order_measures(orders))
     rollup = rollup.withColumnRenamed("total_orderprice", "lifetime_spend_usd")
     names = customers.selectExpr("c_custkey", "c_name AS canonical_name")
-    return _maintain(workspace, ORDER_ROLLUP, rollup, interval, lambda rows: rows.join(names, "c_custkey"))
+    return _maintain(workspace, ORDER_ROLLUP, rollup, interval, names)
 
 
 def _maintain(
@@ -161,9 +160,16 @@ def _maintain(
     table: Table,
     aggregated: DataFrame,
     interval: str | None,
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    static: DataFrame | None = None,
 ) -> StreamingQuery:
+    """Upsert each slice's changed keys; given a ``static`` table, those in it, with its columns."""
+    key = list(table.key)
+
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        transaction.upsert(table, complete(rows))
+        if static is not None:
+            # A slice names few keys, so a large table is thinned out to those and never shuffled whole.
+            rows = rows if is_small(static) else settle(workspace, rows)
+            rows = rows.join(prefilter(static, rows, key), key)
+        transaction.upsert(table, rows)
 
     return start_stream(workspace, table.name, aggregated, apply, interval)

@@ -42,8 +42,11 @@ def test_job_matches_its_statement(spark, folder, name):
         "extract_changed_window",
         "plan_natural_partitions",
         "promote_row_status",
+        "purge_abandoned_rows",
         "reject_reasons",
         "source_quality_report",
+        "stream_changed_entities",
+        "stream_order_rollup",
     ],
 )
 def test_splitting_hot_keys_changes_nothing(spark, awkward_folder, eager_splitting, name):

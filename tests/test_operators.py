@@ -54,7 +54,7 @@ def test_a_salted_join_equals_the_plain_one(spark, lopsided, eager_splitting, ho
 @pytest.mark.parametrize(("keys_per_word", "most_passing"), [(1, 0.003), (8, 0.05), (100, 1)])
 def test_the_prefilter_keeps_every_partner(spark, eager_splitting, monkeypatch, keys_per_word, most_passing):
     monkeypatch.setattr(sizing, "FILTER_WORDS", 500)
-    wanted = spark.range(500 * keys_per_word)
+    wanted = spark.range(500 * keys_per_word).selectExpr("int(id) AS id")
     kept = sizing.prefilter(spark.range(-50_000, 500 * keys_per_word), wanted, ["id"])
     assert kept.where("id >= 0").count() == wanted.count()
     assert kept.where("id < 0").count() <= 50_000 * most_passing
