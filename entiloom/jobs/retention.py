@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from entiloom.functions.documents import canonical
@@ -45,20 +45,24 @@ def clean_up(
 ) -> Cleanup:
     """Count the expired staging rows, loaded and rejected alike, and delete them if told to.
 
-    Pending rows stay however old they are; see :func:`purge_abandoned` for those.
+    Pending rows stay however old they are; see :func:`purge_abandoned` for those. A batch that has
+    expired as a whole, which is the usual case, is dropped without reading its documents.
     """
     with workspace.transaction() as transaction:
         before, expired = transaction.before, is_expired(transaction.now, retention_days)
-        # A row's stamp lies either in the row itself or among the outcomes, never in both.
-        own, stamps = (before.read(table).where(expired) for table in (STAGING, OUTCOMES))
-        count, affected = _affected(before, own.select("batch_id").union(stamps.select("batch_id")))
+        batches = _expiry_by_batch(before, expired)
+        count = sum(batch.expired for batch in batches)
         logger.info("%d staging rows have expired; deleting %d", count, count if apply else 0)
         if not (apply and count):
             return Cleanup(count)
-        remaining = affected.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
+
+        affected = before.covering("batch_id", [batch.label for batch in batches if batch.expired])
+        mixed = affected.covering("batch_id", [batch.label for batch in batches if batch.expired < batch.staged])
+        stamps = affected.read(OUTCOMES).where(expired)
+        remaining = mixed.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
         transaction.rewrite(STAGING, remaining, within=affected)
         if affected.parts.get(OUTCOMES.name):
-            transaction.rewrite(OUTCOMES, affected.read(OUTCOMES).where(~expired), within=affected)
+            transaction.rewrite(OUTCOMES, mixed.read(OUTCOMES).where(~expired), within=affected)
     return Cleanup(count, count)
 
 
@@ -105,7 +109,7 @@ def purge_abandoned(workspace: Workspace, retention_days: int = RETENTION_DAYS)
             F.expr("coalesce(max(failed_attempts), 0) AS failed_attempts"),
         )
         purged = materialize(
-            batches.where("purged_count > 0"), "purged", labels=_labels_among(transaction.before)
+            batches.where("purged_count > 0"), "purged", labels=F.collect_set(_label(transaction.before))
         )
         if purged.count:
             affected = transaction.before.covering("batch_id", purged.measures["labels"])
@@ -134,7 +138,7 @@ def remove_retried_copies(workspace: Workspace) -> DataFrame:
         removed = materialize(
             copies.where("staging_id != kept_staging_id").drop("digest", "copies"),
             "copies",
-            labels=_labels_among(transaction.before),
+            labels=F.collect_set(_label(transaction.before)),
         )
         if removed.count:
             affected = transaction.before.covering("batch_id", removed.measures["labels"])
@@ -149,13 +153,16 @@ def compact(workspace: Workspace, table: Table) -> int:
         return transaction.rewrite(table, transaction.before.read(table).hint("rebalance")).count
 
 
-def _labels_among(snapshot: Snapshot) -> Column:
-    """Aggregates the batches that have folders of their own, so at most as many as folders."""
+def _label(snapshot: Snapshot) -> Column:
+    """A row's batch if that has folders of its own, else null: no more values than folders."""
     labelled = snapshot.labels(STAGING, "batch_id") | snapshot.labels(OUTCOMES, "batch_id")
-    return F.collect_set(F.when(F.col("batch_id").isin(sorted(labelled)), F.col("batch_id")))
+    return F.when(F.col("batch_id").isin(sorted(labelled)), F.col("batch_id"))
 
 
-def _affected(snapshot: Snapshot, doomed: DataFrame) -> tuple[int, Snapshot]:
-    """The number of doomed rows, and the folders that may hold any of them."""
-    count, labels = doomed.agg(F.count("*"), _labels_among(snapshot)).first()
-    return count, snapshot.covering("batch_id", labels)
+def _expiry_by_batch(snapshot: Snapshot, expired: Column) -> list[Row]:
+    """Per ``label``, the number of ``staged`` rows and of ``expired`` ones."""
+    # A row's stamp lies either in the row itself or among the outcomes, never in both.
+    rows = snapshot.read(STAGING).selectExpr("batch_id", "promoted_at", "true AS is_row")
+    stamps = snapshot.read(OUTCOMES).where(expired).selectExpr("batch_id", "promoted_at", "false")
+    batches = rows.union(stamps).groupBy(_label(snapshot).alias("label"))
+    return batches.agg(F.count_if("is_row").alias("staged"), F.count_if(expired).alias("expired")).collect()

@@ -5,8 +5,6 @@ must count however late it is; the state is as large as the table, so run large
 RocksDB state store. Static tables are joined after the aggregation, where no key is hot any more.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

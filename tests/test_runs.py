@@ -200,6 +200,16 @@ def test_feeds_share_the_store_and_expire_on_their_own(workspace, tables):
     assert pending_rows(workspace.snapshot()).isEmpty()
 
 
+def test_a_batch_that_expired_in_part_keeps_its_other_rows_and_their_stamps(workspace, tables):
+    with trigger(workspace, customer_feed(tables), INCREMENTAL) as run:
+        run.stage()
+        run.drain(only=F.col("source_position") <= 5)
+        workspace.clock = lambda: NOW + timedelta(days=8)
+        run.drain(only=F.col("source_position") > 190)
+    assert retention.clean_up(workspace, apply=True) == retention.Cleanup(5, 5)
+    assert tuples_of(staging_rows(workspace.snapshot()).agg(F.count("*"), F.count("promoted_at"))) == [(194, 10)]
+
+
 def test_lines_that_do_not_fit_become_dead_letters(spark, workspace, tmp_path):
     # Made-up export lines, two of them broken on purpose.
     good = '{"feed_offset": 1, "c_custkey": "1", "c_name": "One", "c_nationkey": 3, "updated_at": "2026-04-01"}'

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -111,6 +112,15 @@ def test_cleanup_deletes_only_when_told_and_keeps_whole_rows(stocked):
     assert retention.clean_up(stocked, apply=True) == retention.Cleanup(0, 0)
 
 
+def test_cleanup_takes_adopted_rows_that_were_stamped_later(stocked):
+    drain(stocked, batch_id="b0")
+    promote(stocked, batch_id="b0")
+    pending = {staging_id: stamp for staging_id, stamp in stamps(stocked).items() if stamp[0] is None}
+    stocked.clock = lambda: model.NOW + timedelta(days=30)
+    retention.clean_up(stocked, apply=True)
+    assert stamps(stocked) == pending and stocked.read(OUTCOMES).isEmpty()
+
+
 def test_purging_and_removing_copies_spare_resolved_rows(stocked):
     drain(stocked, batch_id="b0")
     resolved = {staging_id: stamp for staging_id, stamp in stamps(stocked).items() if stamp[0]}
