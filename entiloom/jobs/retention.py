@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions.documents import canonical
@@ -50,19 +50,22 @@ def clean_up(
     """
     with workspace.transaction() as transaction:
         before, expired = transaction.before, is_expired(transaction.now, retention_days)
-        batches = _expiry_by_batch(before, expired)
-        count = sum(batch.expired for batch in batches)
+        own, stamps = (before.read(table).where(expired) for table in (STAGING, OUTCOMES))
+        labels = F.collect_set(_label(before))
+        candidates = own.select("batch_id").union(stamps.select("batch_id"))
+        count, touched = candidates.agg(F.count("*"), labels).first()
         logger.info("%d staging rows have expired; deleting %d", count, count if apply else 0)
         if not (apply and count):
             return Cleanup(count)
 
-        affected = before.covering("batch_id", [batch.label for batch in batches if batch.expired])
-        mixed = affected.covering("batch_id", [batch.label for batch in batches if batch.expired < batch.staged])
-        stamps = affected.read(OUTCOMES).where(expired)
-        remaining = mixed.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
-        transaction.rewrite(STAGING, remaining, within=affected)
+        def remaining(snapshot: Snapshot) -> DataFrame:
+            return snapshot.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
+
+        affected = before.covering("batch_id", touched)
+        keeping_rows = remaining(affected).agg(labels).first()[0] if touched else []
+        transaction.rewrite(STAGING, remaining(affected.covering("batch_id", keeping_rows)), within=affected)
         if affected.parts.get(OUTCOMES.name):
-            transaction.rewrite(OUTCOMES, mixed.read(OUTCOMES).where(~expired), within=affected)
+            transaction.rewrite(OUTCOMES, affected.read(OUTCOMES).where(~expired), within=affected)
     return Cleanup(count, count)
 
 
@@ -157,12 +160,3 @@ def _label(snapshot: Snapshot) -> Column:
     """A row's batch if that has folders of its own, else null: no more values than folders."""
     labelled = snapshot.labels(STAGING, "batch_id") | snapshot.labels(OUTCOMES, "batch_id")
     return F.when(F.col("batch_id").isin(sorted(labelled)), F.col("batch_id"))
-
-
-def _expiry_by_batch(snapshot: Snapshot, expired: Column) -> list[Row]:
-    """Per ``label``, the number of ``staged`` rows and of ``expired`` ones."""
-    # A row's stamp lies either in the row itself or among the outcomes, never in both.
-    rows = snapshot.read(STAGING).selectExpr("batch_id", "promoted_at", "true AS is_row")
-    stamps = snapshot.read(OUTCOMES).where(expired).selectExpr("batch_id", "promoted_at", "false")
-    batches = rows.union(stamps).groupBy(_label(snapshot).alias("label"))
-    return batches.agg(F.count_if("is_row").alias("staged"), F.count_if(expired).alias("expired")).collect()

@@ -17,7 +17,7 @@ from entiloom.operators import sizing
 from entiloom.store.scratch import materialize
 
 # A key is hot from this many rows on: fewer keep a task busy for a second or two at most.
-HOT_ROWS = 50_000
+HOT_ROWS = 25_000
 # Only the largest keys are split. Any other key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_024
 # The most pieces that hot keys are cut into.

@@ -35,15 +35,18 @@ def drain_continuously(
 ) -> StreamingQuery:
     """Merge the pending incremental rows of a stream of staging rows into the store.
 
-    If the slices arrive in order of ``staging_id``, the result equals that of one batch drain. The
-    stream takes the place of the workspace's own staging table: its rows are stamped by their ids.
+    If the slices arrive in order of ``staging_id``, the result equals that of one batch drain. Rows
+    are stamped by their ids, like those of the workspace's own staging table, and a row that has a
+    stamp already is not merged again.
     """
     pending = staging.selectExpr(*STAGING.projection(staging.columns)).where(
         (F.col("mode") == INCREMENTAL) & F.col("promoted_at").isNull()
     )
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        merge_rows(transaction, settle(workspace, rows), rules, stamp_labels={})
+        rows = settle(workspace, rows.dropDuplicates(["staging_id"]))
+        stamps = prefilter(transaction.before.read(OUTCOMES).select("staging_id"), rows, ["staging_id"])
+        merge_rows(transaction, rows.join(stamps, "staging_id", "left_anti"), rules, stamp_labels={})
 
     return start_stream(workspace, "drain", pending, apply, interval)
 

@@ -210,6 +210,17 @@ def test_a_batch_that_expired_in_part_keeps_its_other_rows_and_their_stamps(work
     assert tuples_of(staging_rows(workspace.snapshot()).agg(F.count("*"), F.count("promoted_at"))) == [(194, 10)]
 
 
+def test_no_number_of_expired_stamps_deletes_a_pending_row(workspace, tables):
+    with trigger(workspace, customer_feed(tables), INCREMENTAL) as run:
+        run.stage()
+        run.drain(only=F.col("source_position") > 80)
+    with workspace.transaction() as transaction:
+        transaction.append(OUTCOMES, transaction.before.read(OUTCOMES))
+    workspace.clock = lambda: NOW + timedelta(days=8)
+    retention.clean_up(workspace, apply=True)
+    assert workspace.read(STAGING).count() == pending_rows(workspace.snapshot()).count() == 79
+
+
 def test_lines_that_do_not_fit_become_dead_letters(spark, workspace, tmp_path):
     # Made-up export lines, two of them broken on purpose.
     good = '{"feed_offset": 1, "c_custkey": "1", "c_name": "One", "c_nationkey": 3, "updated_at": "2026-04-01"}'

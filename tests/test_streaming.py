@@ -84,7 +84,8 @@ def test_a_continuous_drain_equals_one_batch_drain(spark, awkward_folder, delive
     streamed = trial_workspace(spark, awkward_folder, ENTITIES)
     rows = STAGING.load(spark, awkward_folder)
     slices = [rows.where(F.col("staging_id").between(low, low + 3_499)) for low in (-500, 3_000, 6_500)]
-    deliver(STAGING, slices, lambda stream: drain_continuously(streamed, stream))
+    redelivered = [slices[0], slices[1].union(slices[1]), slices[2].union(slices[0])]
+    deliver(STAGING, redelivered, lambda stream: drain_continuously(streamed, stream))
 
     at_once = trial_workspace(spark, awkward_folder, ENTITIES, STAGING)
     drain(at_once, rules=STREAM_RULES)
