@@ -13,6 +13,7 @@ from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.staging import first_empty_field
 from entiloom.operators.schema_check import with_violations
 from entiloom.operators.sizing import spread
+from entiloom.sources.table import UNREADABLE_LINE
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written, materialize
 from entiloom.store.tables import (
@@ -61,7 +62,12 @@ def reprocess(
     reprocessed in the same commit. The others stay open. ``fields`` gives the names and types of
     the source columns in a payload. Returns each letter's ``rejection_id`` with the mapped row or its
     ``failed_field`` and ``reason``, and ``reprocessed_at``.
+
+    A payload is as old as its letter. Where a later version has been loaded meanwhile, which
+    ``dead_letter_backlog`` tells, replay the feed from before the letter once the batch is drained.
     """
+    # A line that could not be parsed has only some of its fields, and must stay refused.
+    fields = {**fields, UNREADABLE_LINE: "string"}
 
     def attempt(letters: DataFrame) -> DataFrame:
         # A member that is no string stands for its JSON text.
@@ -116,8 +122,8 @@ def _retry(
                 "batch_id": F.lit(batch_id),
                 "partition_key": F.lit(DEAD_LETTERS.name),
                 "mode": F.lit(INCREMENTAL),
-                "planned_at": now,
-                "source_position": F.col("letter.rejection_id"),
+                "planned_at": F.col("letter.rejected_at"),
+                "source_position": F.coalesce("letter.source_position", "letter.rejection_id"),
                 "ingested_at": now,
             }
         )

@@ -29,6 +29,7 @@ from entiloom.store.tables import (
     REQUIRED_FIELDS,
     UNCHANGED,
     UPDATED,
+    Table,
 )
 from entiloom.store.workspace import Snapshot, Transaction, Workspace
 
@@ -65,21 +66,21 @@ def drain(
     """
     with workspace.transaction() as transaction:
         rows = pending_rows(transaction.before, INCREMENTAL, feed_name, batch_id)
-        return merge_rows(
-            transaction,
-            rows if only is None else rows.where(only),
-            rules,
-            stamp_labels={"feed_name": feed_name, "batch_id": batch_id},
-        )
+        rows = rows if only is None else rows.where(only)
+        return merge_rows(transaction, rows, rules, OUTCOMES, {"feed_name": feed_name, "batch_id": batch_id})
 
 
 @discarding_scratch()
 def merge_rows(
-    transaction: Transaction, rows: DataFrame, rules: MergeRules, stamp_labels: dict | None = None
+    transaction: Transaction,
+    rows: DataFrame,
+    rules: MergeRules,
+    outcomes: Table | None = None,
+    labels: dict[str, str | None] | None = None,
 ) -> Tally:
     """Merge rows that have the columns of staging, as part of a transaction.
 
-    They are stamped in the workspace's own staging table only if ``stamp_labels`` is given.
+    If a table of ``outcomes`` is given, each row's stamp is appended to it under ``labels``.
     """
     spark, now = transaction.before.spark, transaction.now
     census, first_object_id = in_parallel(spark, lambda: _census(rows), lambda: transaction.next_id(ENTITIES))
@@ -120,8 +121,8 @@ def merge_rows(
     ]
     if journal.measures[REJECTED]:
         writes.append(lambda: write_letters(transaction, _refused_rows(results)))
-    if stamp_labels is not None:
-        writes.append(lambda: transaction.append(OUTCOMES, results, stamp_labels))
+    if outcomes is not None:
+        writes.append(lambda: transaction.append(outcomes, results, labels))
     in_parallel(spark, *writes)
     return Tally(*(journal.measures[outcome] for outcome in _OUTCOMES))
 

@@ -15,7 +15,7 @@ from entiloom.jobs.parallel import in_parallel
 from entiloom.operators.ordered_merge import merge_objects
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import discarding_scratch, materialize
-from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, STAGING
+from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, OUTCOMES, STAGING
 from entiloom.store.workspace import Workspace
 
 FEED_NAME = "events"
@@ -60,7 +60,7 @@ def sync_events(workspace: Workspace, events: DataFrame) -> Tally:
             lambda: transaction.append(STAGING, folded, labels),
             lambda: write_letters(transaction, refused),
         )
-        return merge_rows(transaction, staged.rows, MergeRules(effective_only=True), labels)
+        return merge_rows(transaction, staged.rows, MergeRules(effective_only=True), OUTCOMES, labels)
 
 
 def fold_events(events: DataFrame) -> DataFrame:

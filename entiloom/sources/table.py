@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.functions.times import to_instant
@@ -17,6 +17,11 @@ from entiloom.sources.watermarks import WatermarkColumn, with_bounds
 
 # A source row with text in this column could not be parsed, and becomes a dead letter.
 UNREADABLE_LINE = "unreadable_line"
+# The columns that source rows get while they are matched to their messages.
+_RESERVED = {
+    "message_id", "filter_value", "since_value", "until_value",
+    "range_low", "range_high", "range_bits", "range_cell",
+}
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,8 @@ class TableSource(Source):
         needed = {way.column for way in self._ways} | {self.watermark_column}
         if missing := needed - {None, *self.rows.columns}:
             raise ValueError(f"the source has no column {', '.join(sorted(missing))}")
+        if clashing := _RESERVED.intersection(self.rows.columns):
+            raise ValueError(f"rename the source's column {', '.join(sorted(clashing))}, which extraction uses")
 
     def watermark(self) -> str | None:
         mark = self._mark
@@ -49,7 +56,7 @@ class TableSource(Source):
     def plan(self, since: str | None = None) -> DataFrame:
         if since and not self._mark:
             raise ValueError("a source without a watermark column cannot be read since a watermark")
-        return self.partitioning.plan(self.rows, self._mark.changed(since) if since else None)
+        return self.partitioning.plan(self.rows, self._changed(since) if since else None)
 
     def servable(self, messages: DataFrame) -> DataFrame:
         served = [(kind, way.column) for way in self._ways for kind in way.kinds]
@@ -73,7 +80,7 @@ class TableSource(Source):
         wanted = wanted.select(
             "message_id", "filter_value", "range_low", "range_high", "since_value", "until_value"
         )
-        rows = self.rows.where(self._mark.changed(since)) if since else self.rows
+        rows = self.rows.where(self._changed(since)) if since else self.rows
         value = F.col(column)
         if kind == NATURAL:
             has_value = value.cast("string").eqNullSafe(F.col("filter_value"))
@@ -85,9 +92,18 @@ class TableSource(Source):
             matched = range_join(rows, value.cast("bigint"), wanted)
         if self._mark:
             mark, low, high = self._mark.value, F.col("since_value"), F.col("until_value")
-            matched = matched.where((low.isNull() | (mark > low)) & (high.isNull() | (mark <= high)))
+            in_window = (low.isNull() | (mark > low)) & (high.isNull() | (mark <= high))
+            matched = matched.where(in_window | self._is_undated_line)
         return matched.select(*self.rows.columns, "message_id")
 
+    def _changed(self, since: str) -> Column:
+        return self._mark.changed(since) | self._is_undated_line
+
+    @property
+    def _is_undated_line(self) -> Column:
+        """A line of a file whose change time cannot be read lies in every window, so it is never lost."""
+        return self._mark.value.isNull() if UNREADABLE_LINE in self.rows.columns else F.lit(False)
+
     @property
     def _ways(self) -> tuple[Partitioning, ...]:
         return (self.partitioning, *self.also_serves)

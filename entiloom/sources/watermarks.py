@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from entiloom.functions import times
 
@@ -24,7 +24,8 @@ class WatermarkColumn:
     @property
     def is_number(self) -> bool:
         """Whether the column is a counter rather than a time."""
-        return isinstance(self.data_type, IntegralType)
+        kind = self.data_type
+        return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
 
     @property
     def value(self) -> Column:
@@ -37,16 +38,18 @@ class WatermarkColumn:
 
     def from_text(self, text: Column) -> Column:
         """Text as a value, null if it is unreadable."""
-        return text.try_cast("bigint") if self.is_number else times.parse_time(text)
+        return text.try_cast("decimal(38)") if self.is_number else times.parse_time(text)
 
     def changed(self, since: str | None, until: str | None = None) -> Column:
         """Whether a row is strictly after ``since`` and at most ``until``.
 
         The bounds become literals, which reach the file scan. Unreadable ones raise ``ValueError``.
         """
-        read = int if self.is_number else times.read_time
-        after = self.value > F.lit(read(since)) if since else F.lit(True)
-        return after & (self.value <= F.lit(read(until))) if until else after
+        after = self.value > self._literal(since) if since else F.lit(True)
+        return after & (self.value <= self._literal(until)) if until else after
+
+    def _literal(self, text: str) -> Column:
+        return F.expr(str(int(text))) if self.is_number else F.lit(times.read_time(text))
 
 
 def with_bounds(messages: DataFrame, mark: WatermarkColumn | None) -> DataFrame:

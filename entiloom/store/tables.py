@@ -30,7 +30,8 @@ MERGE_ORDER = ["planned_at", "source_position", "staging_id"]
 class Table:
     """A table's name and declared columns.
 
-    ``key`` identifies a row for upserts. ``id_column`` is a number that no two rows may share.
+    ``key`` identifies a row for upserts and is never null.
+    ``id_column`` is a number that no two rows may share.
     """
 
     name: str

@@ -1,5 +1,6 @@
 """Applying a stream to a workspace exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -42,21 +43,24 @@ def start_stream(
     progress is kept in the workspace under ``name``. Each slice's number is committed together with
     its writes, so a slice that Spark replays after a crash writes nothing a second time.
     """
-    mark = f"last_slice:{name}"
+    progress = f"streams/{name}"
 
     def apply_once(rows: DataFrame, slice_no: int) -> None:
+        # If its progress is discarded, the stream gets a new id and counts its slices from 0 again.
+        stream_id = json.loads(workspace.folder.read_text(f"{progress}/metadata"))["id"]
+        mark = f"last_slice:{name}:{stream_id}"
         with discarding_scratch(), workspace.transaction() as transaction:
             if slice_no <= transaction.marks.get(mark, -1):
                 # Spark rebuilds the state of an aggregation only as its rows are consumed.
                 rows.write.format("noop").mode("append").save()
                 return
-            apply(transaction, rows, f"{name}-{slice_no}")
+            apply(transaction, rows, f"{stream_id}-{slice_no}")
             transaction.marks[mark] = slice_no
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace.folder.path}/streams/{name}")
+        .option("checkpointLocation", f"{workspace.folder.path}/{progress}")
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()

@@ -12,7 +12,7 @@ from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.staging import first_empty_field
 from entiloom.operators.sizing import prefilter
 from entiloom.store.scratch import materialize
-from entiloom.store.tables import IDENTITY, INCREMENTAL, STAGING, Table
+from entiloom.store.tables import IDENTITY, INCREMENTAL, OUTCOMES, STAGING, Table
 from entiloom.store.workspace import Transaction, Workspace
 from entiloom.streaming.sink import settle, start_stream
 
@@ -23,6 +23,9 @@ APPLIED_OFFSETS = Table(
     key=("feed_name", *IDENTITY),
 )
 
+# The stamps on streamed staging rows. Their ids are another writer's and may equal the workspace's own.
+STREAMED_OUTCOMES = Table("streamed_outcomes", OUTCOMES.columns)
+
 # Streams deliver rows again, and a repeat must not count as a change.
 STREAM_RULES = MergeRules(effective_only=True)
 
@@ -35,9 +38,8 @@ def drain_continuously(
 ) -> StreamingQuery:
     """Merge the pending incremental rows of a stream of staging rows into the store.
 
-    If the slices arrive in order of ``staging_id``, the result equals that of one batch drain. Rows
-    are stamped by their ids, like those of the workspace's own staging table, and a row that has a
-    stamp already is not merged again.
+    If the slices arrive in order of ``staging_id``, the result equals that of one batch drain. Each
+    row's outcome is kept in ``STREAMED_OUTCOMES``, and an id that arrives again is not merged again.
     """
     pending = staging.selectExpr(*STAGING.projection(staging.columns)).where(
         (F.col("mode") == INCREMENTAL) & F.col("promoted_at").isNull()
@@ -45,8 +47,8 @@ def drain_continuously(
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
         rows = settle(workspace, rows.dropDuplicates(["staging_id"]))
-        stamps = prefilter(transaction.before.read(OUTCOMES).select("staging_id"), rows, ["staging_id"])
-        merge_rows(transaction, rows.join(stamps, "staging_id", "left_anti"), rules, stamp_labels={})
+        stamps = prefilter(transaction.before.read(STREAMED_OUTCOMES), rows, ["staging_id"])
+        merge_rows(transaction, rows.join(stamps, "staging_id", "left_anti"), rules, STREAMED_OUTCOMES)
 
     return start_stream(workspace, "drain", pending, apply, interval)
 
@@ -64,7 +66,8 @@ def sync_continuously(
     ``offset`` names the column with a change's position in its feed; rows with equal offsets are
     redeliveries. Per slice only each identity's highest offset is merged, and only if it is above
     the one applied before, so the order of arrival does not matter and a hot identity costs one
-    merge. Rows that cannot be mapped or have an empty required text become dead letters.
+    merge. Rows that cannot be mapped or have an empty required text become dead letters, once per
+    delivery.
     """
 
     def strict_mapping(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each slice upserts only the keys that it changed. No event-time watermark is set, because a row
 must count however late it is; the state is as large as the table, so run large ones with Spark's
-RocksDB state store. Static tables are joined after the aggregation, where no key is hot any more.
+RocksDB state store. Other tables are joined after the aggregation, where no key is hot any more.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,9 @@ from entiloom.store.tables import CREATED, FAILED, IDENTITY, INCREMENTAL, INITIA
 from entiloom.store.workspace import Transaction, Workspace
 from entiloom.streaming.sink import settle, start_stream
 
+# A table that is joined to a view. One that keeps growing is given as a function that reads it anew.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 _MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 # Per mode: the length of a window in minutes, and the failures within it that raise an alarm.
@@ -95,7 +100,7 @@ def count_changes(
 
 
 def follow_changed_entities(
-    workspace: Workspace, log: DataFrame, entities: DataFrame, interval: str | None = None
+    workspace: Workspace, log: DataFrame, entities: Lookup, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``CHANGED_ENTITIES``: the entities that a consumer of the log has to refresh."""
     entries = log.where(F.col("change_type").isin(CREATED, UPDATED) & F.col("subject_id").isNotNull())
@@ -108,7 +113,7 @@ def follow_changed_entities(
     subjects = subjects.withColumn(
         "last_change_type", F.when(F.col("was_created"), CREATED).otherwise(UPDATED)
     )
-    return _maintain(workspace, CHANGED_ENTITIES, subjects, interval, entities.select("object_id", *IDENTITY))
+    return _maintain(workspace, CHANGED_ENTITIES, subjects, interval, entities, *IDENTITY)
 
 
 def raise_failure_alarms(
@@ -144,13 +149,12 @@ def keep_latest_versions(
 
 
 def roll_up_orders(
-    workspace: Workspace, orders: DataFrame, customers: DataFrame, interval: str | None = None
+    workspace: Workspace, orders: DataFrame, customers: Lookup, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``ORDER_ROLLUP``: each known customer's order measures, from a stream of new orders."""
     rollup = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(*order_measures(orders))
     rollup = rollup.withColumnRenamed("total_orderprice", "lifetime_spend_usd")
-    names = customers.selectExpr("c_custkey", "c_name AS canonical_name")
-    return _maintain(workspace, ORDER_ROLLUP, rollup, interval, names)
+    return _maintain(workspace, ORDER_ROLLUP, rollup, interval, customers, "c_name AS canonical_name")
 
 
 def _maintain(
@@ -158,13 +162,15 @@ def _maintain(
     table: Table,
     aggregated: DataFrame,
     interval: str | None,
-    static: DataFrame | None = None,
+    lookup: Lookup | None = None,
+    *looked_up: str,
 ) -> StreamingQuery:
-    """Upsert each slice's changed keys; given a ``static`` table, those in it, with its columns."""
+    """Upsert each slice's changed keys; given a ``lookup``, those in it, with ``looked_up`` columns."""
     key = list(table.key)
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        if static is not None:
+        if lookup is not None:
+            static = (lookup() if callable(lookup) else lookup).selectExpr(*key, *looked_up)
             # A slice names few keys, so a large table is thinned out to those and never shuffled whole.
             rows = rows if is_small(static) else settle(workspace, rows)
             rows = rows.join(prefilter(static, rows, key), key)

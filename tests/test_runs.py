@@ -197,6 +197,8 @@ def test_feeds_share_the_store_and_expire_on_their_own(workspace, tables):
     assert retention.clean_up(workspace, apply=True) == retention.Cleanup(199, 199)
     assert sorted(workspace.read(STAGING).inputFiles()) == order_files
     assert workspace.read(OUTCOMES).count() == tables.orders.count()
+    freed = [path.rpartition("/")[2] for path in workspace.unused_folders() if "/staging_rows/tpch_" in path]
+    assert freed == ["target=staging_rows"]
     assert pending_rows(workspace.snapshot()).isEmpty()
 
 
@@ -230,6 +232,20 @@ def test_lines_that_do_not_fit_become_dead_letters(spark, workspace, tmp_path):
     assert (run.extraction.extracted, run.promotion.inserted) == (3, 1)
     lines = workspace.read(DEAD_LETTERS).select(F.get_json_object("source_payload", "$.unreadable_line"))
     assert_rows(lines, [(line,) for line in broken])
+    retried = reprocess(workspace, run.feed.name, map_customers, CONNECTOR_FIELDS)
+    assert_rows(retried.select("failed_field"), [("unreadable_line",)] * 2)
+
+
+def test_recovered_versions_of_one_entity_keep_their_order(workspace, tables):
+    def named_alike(rows):
+        return map_customers(rows.withColumn("c_name", F.lit("Recovered")))
+
+    nameless = customer_feed(replace(tables, customers=tables.customers.withColumn("c_name", F.lit(""))))
+    run_feed(workspace, replace(nameless, mapping=lambda rows: map_customers(rows.repartition(4))), INCREMENTAL)
+    reprocess(workspace, "tpch_customer", named_alike, CONNECTOR_FIELDS)
+    drain(workspace)
+    merged = workspace.read(CHANGE_LOG).join(workspace.read(OUTCOMES), "staging_id").orderBy("log_id")
+    assert tuples_of(merged.select("source_ref")) == [(str(key),) for key in range(1, 201)]
 
 
 def test_unsound_feeds_and_modes_are_refused(workspace, tables):

@@ -87,10 +87,11 @@ def test_only_values_that_pass_the_filter_and_have_changes_are_planned(accounts)
     assert keys(ByDate("changed", look_back=1)) == ["changed=2026-04-04 00:00:00+00"]
 
 
-def test_a_counter_serves_as_watermark(accounts):
-    source = TableSource(accounts, ByValue("branch"), "id")
+@pytest.mark.parametrize(("kind", "number"), [("bigint", int), ("decimal(20)", Decimal)])
+def test_a_counter_serves_as_watermark(accounts, kind, number):
+    source = TableSource(accounts.withColumn("id", accounts.id.cast(kind)), ByValue("branch"), "id")
     assert source.watermark() == str(2**53 + 1)
-    assert_rows(source.scan(str(2**53)).select("id"), [(2**53 + 1,)])
+    assert_rows(source.scan(str(2**53)).select("id"), [(number(2**53 + 1),)])
 
 
 @pytest.mark.parametrize(
@@ -114,6 +115,7 @@ def test_senseless_definitions_are_refused(accounts):
         lambda: ByRange("id", 0),
         lambda: ByDate("changed", "week"),
         lambda: TableSource(accounts, ByValue("absent")),
+        lambda: TableSource(accounts.withColumnRenamed("id", "message_id"), ByValue("branch")),
         lambda: TableSource(accounts, ByValue("branch")).plan(APRIL),
         lambda: TableSource(accounts, ByRange("id", 2), "changed").plan("yesterday"),
     ):
@@ -127,6 +129,7 @@ def test_csv_files_are_read_with_the_declared_schema(spark, tmp_path):
     source = file_source(spark, str(tmp_path), "id bigint, branch int", by_branch, file_format="csv", header="true")
     expected = [(1, 5, None, "branch=5"), (None, 5, "not a number,5", "branch=5"), (3, None, None, "branch=null")]
     assert_rows(source.scan(), expected)
+    assert_rows(replace(source, watermark_column="id").scan(since="1"), expected[1:])
 
 
 @pytest.mark.parametrize("partitioning", [ByValue("branch", keep_null=True), ByRange("id", 4)], ids=repr)

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, and wherever they crash and restart."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -13,7 +14,8 @@ from entiloom.jobs.drain import drain
 from entiloom.queries.exports import trial_workspace
 from entiloom.queries.statements import read_statements
 from entiloom.store.files import Folder
-from entiloom.store.tables import CHANGE_LOG, DEAD_LETTERS, ENTITIES, RUNS, STAGING
+from entiloom.store.tables import CHANGE_LOG, DEAD_LETTERS, ENTITIES, OUTCOMES, RUNS, STAGING
+from entiloom.store.workspace import Workspace
 from entiloom.streaming import views
 from entiloom.streaming.polling import TablePoller
 from entiloom.streaming.sink import table_stream
@@ -80,12 +82,37 @@ def test_views_run_side_by_side_on_an_interval(spark, workspace, awkward_folder)
     assert_matches_sql(workspace.read(views.FAILURE_ALARMS), STATEMENTS["stream_failure_alarms"], awkward_folder)
 
 
+def test_a_view_sees_rows_that_its_lookup_gains_while_it_runs(spark, workspace, awkward_folder, tmp_path):
+    orders, customers = (table.load(spark, awkward_folder) for table in (ORDERS, CUSTOMERS))
+    inbox, known = str(tmp_path / "inbox"), customers.where("c_custkey != 5")
+    orders.where("o_custkey != 5").write.parquet(inbox)
+    query = views.roll_up_orders(workspace, table_stream(spark, ORDERS, inbox), lambda: known, "1 second")
+    query.processAllAvailable()
+    known = customers
+    orders.where("o_custkey = 5").write.parquet(inbox, "append")
+    query.processAllAvailable()
+    query.stop()
+    assert_matches_sql(workspace.read(views.ORDER_ROLLUP), STATEMENTS["stream_order_rollup"], awkward_folder)
+
+
+def test_a_stream_that_lost_its_progress_skips_no_new_slice(spark, workspace, awkward_folder, tmp_path):
+    inbox, log = str(tmp_path / "inbox"), CHANGE_LOG.load(spark, awkward_folder)
+    log.where("log_id < 100").write.parquet(inbox)
+    views.count_changes(workspace, table_stream(spark, CHANGE_LOG, inbox)).awaitTermination()
+    log.where("log_id >= 100").write.parquet(inbox, "append")
+    shutil.copytree(tmp_path / "workspace", tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    restored = Workspace(spark, str(tmp_path / "restored"))
+    views.count_changes(restored, table_stream(spark, CHANGE_LOG, inbox)).awaitTermination()
+    assert_matches_sql(restored.read(views.CHANGE_COUNTS), STATEMENTS["stream_change_counts"], awkward_folder)
+
+
 def test_a_continuous_drain_equals_one_batch_drain(spark, awkward_folder, deliver):
     streamed = trial_workspace(spark, awkward_folder, ENTITIES)
     rows = STAGING.load(spark, awkward_folder)
     slices = [rows.where(F.col("staging_id").between(low, low + 3_499)) for low in (-500, 3_000, 6_500)]
     redelivered = [slices[0], slices[1].union(slices[1]), slices[2].union(slices[0])]
     deliver(STAGING, redelivered, lambda stream: drain_continuously(streamed, stream))
+    assert streamed.read(OUTCOMES).isEmpty()
 
     at_once = trial_workspace(spark, awkward_folder, ENTITIES, STAGING)
     drain(at_once, rules=STREAM_RULES)
