@@ -1,7 +1,8 @@
 """Reading members of JSON text in the JVM, through Spark's VARIANT type.
 
 The readers are strict about types: the string "5" is no number and the number 5 is no string.
-Spark's parser stops at 1,000 levels of nesting; a deeper document reads as having no members.
+Numbers are exact up to 38 digits, unless they have an exponent. Spark's parser stops at 1,000 levels
+of nesting or 1,000 digits in a number; such a document reads as having no members.
 """
 
 from pyspark.sql import Column
@@ -25,8 +26,10 @@ _JSON_TYPES = {
 
 def read_json(text: Column | str, as_type: str = "variant") -> Column:
     """Parse JSON text as ``as_type``; null if it is not JSON or not of that type."""
-    # Spark ignores whatever follows a complete value. Inside brackets, such a tail is an error.
-    bracketed = F.concat(F.lit('[[{"root":'), text, F.lit("}]]"))
+    # Spark ignores whatever follows a complete value. No such tail is valid both inside an array and
+    # inside an object, and the first of the two checks only skims the text.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    bracketed = F.when(is_one_value, F.concat(F.lit('[[{"root":'), text, F.lit("}]]")))
     return F.try_variant_get(F.try_parse_json(bracketed), "$[0][0].root", as_type)
 
 

@@ -70,7 +70,7 @@ def iso_millis(instant: Column) -> Column:
     """The instant cut to milliseconds, like ``2026-04-01T09:30:00.000Z``."""
     # An odd microsecond makes the cast print all six digits and never alters the millisecond.
     text = _clock_at(F.unix_micros(instant).bitwiseOR(1)).cast("string")
-    return F.concat(F.overlay(text.substr(1, 23), F.lit("T"), 11), F.lit("Z"))
+    return F.regexp_replace(text, r" (.{12})\d{3}", "T$1Z")
 
 
 def exact_text(instant: Column) -> Column:

@@ -114,7 +114,7 @@ class ByRange(_ByKeyRange):
         ranges = spark.range(0, (greatest - least) // stride + 1, numPartitions=1).selectExpr(
             "int(id) AS partition_no",
             f"bigint({start}) AS range_start",
-            f"bigint(least({start} + {stride}, {greatest + 1})) AS range_end",
+            f"CAST(least({start} + {stride}, {greatest + 1}) AS decimal(20)) AS range_end",
             f"bigint({-(-row_count // self.count)}) AS estimated_rows",
         )
         return self._described(ranges)

@@ -38,8 +38,9 @@ def plan_range_partitions(spark: SparkSession, folder: str) -> DataFrame:
         "plan_name",
         orders=ORDER_RANGES.plan_with_row_counts(ORDERS.load(spark, folder)),
         customers=customer_ranges.plan_with_row_counts(CUSTOMERS.load(spark, folder)),
-    ).select(
-        "plan_name", "partition_no", "partition_key", "range_start", "range_end",
+    ).selectExpr(
+        "plan_name", "partition_no", "partition_key", "range_start",
+        "bigint(range_end) AS range_end",
         "estimated_rows", "row_count",
     )
 

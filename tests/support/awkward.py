@@ -35,7 +35,7 @@ LEAVES = [
     *('""', '"x"', '"\\u0078"', '"\\u001f\\/\\\\u001f"'),
     *("{}", "[]", '[1, {"b": 1.0, "a": null}]', '[1.0,{"a":null,"b":1}]'),
 ]
-NO_JSON = ["", "{", '{"a": 1} tail', '{"a": NaN}', "{'a': 1}"]
+NO_JSON = ["", "{", '{"a": 1} tail', '{"attributes": {"a": 1}}, "b": 2', "{}, {}", '{"a": NaN}', "{'a': 1}"]
 FIELD_VALUES = [
     *LEAVES,
     *('"active"', '"2026-04-01T00:00:00.5+05:30"', '"2026-02-30T00:00:00Z"', '"2026-04-01 00:00:00Z"', '{"k": 1}'),

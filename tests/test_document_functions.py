@@ -124,6 +124,10 @@ def test_members_are_read_strictly_by_type(spark):
         ('["5"]', "array", None, None, None),
         ("{}", "object", None, None, None),
         ("5 5", None, None, None, None),
+        ("5, 5", None, None, None, None),
+        ('5, "a": 5', None, None, None, None),
+        ("5] 5", None, None, None, None),
+        ("5}]]", None, None, None, None),
     ]
     value = members.read_json("text")
     readers = (members.json_type, members.as_string, members.as_number, members.as_long)

@@ -46,6 +46,11 @@ def test_instants_are_written_in_utc_even_where_the_session_zone_repeats_an_hour
     assert tuples_of(instants.select(value, times.iso_millis(value), times.exact_text(value))) == cases
 
 
+def test_a_zone_may_carry_a_time_into_a_five_digit_year(spark):
+    end_of_time = times.parse_time(F.lit("9999-12-31T23:59:59-05:00"))
+    assert tuples_of(spark.range(1).select(times.iso_millis(end_of_time))) == [("+10000-01-01T04:59:59.000Z",)]
+
+
 def test_number_text(spark):
     texts = [*awkward.NUMBER_TEXTS, *awkward.BAD_NUMBERS]
     found = column_of(spark, texts).select(to_number(F.col("value"), StringType()))

@@ -69,6 +69,11 @@ def test_every_partitioning_reads_the_same_rows(spark, awkward_folder, partition
         assert_rows(source.scan(since).drop("partition_key"), tuples_of(tables.changed_between(since)))
 
 
+def test_ranges_reach_both_ends_of_the_64_bit_keys(spark):
+    keys = [(-(2**63),), (0,), (2**63 - 1,)]
+    assert_rows(TableSource(spark.createDataFrame(keys, ["id"]), ByRange("id", 3)).scan().select("id"), keys)
+
+
 def test_adjacent_windows_share_no_row_and_miss_none(accounts):
     source = TableSource(accounts, ByRange("id", 3), "changed")
     assert_rows(source.scan("", APRIL).select("id"), [(1,), (4,)])
