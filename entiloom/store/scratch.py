@@ -54,20 +54,21 @@ def write_rows(
     path: str,
     measures: Mapping[str, Column] | None = None,
     partition_by: str | None = None,
+    compression: str | None = None,
 ) -> Written:
     """Write rows to a new Parquet folder, taking their count and ``measures`` in the same pass."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in (measures or {}).items()]
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aggregates)
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.parquet(path, partitionBy=partition_by, compression=compression)
     taken = observation.get
     return Written(rows.sparkSession, path, rows.schema, taken["row_count"], taken)
 
 
-def materialize(rows: DataFrame, label: str, **measures: Column) -> Written:
+def materialize(rows: DataFrame, label: str, compression: str | None = None, **measures: Column) -> Written:
     """Compute rows once and read them back, which cuts their lineage and fixes their values."""
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
-    written = write_rows(rows, folder.path, measures)
+    written = write_rows(rows, folder.path, measures, compression=compression)
     _made_in_block.get([]).append(folder)
     return written
 
