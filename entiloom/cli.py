@@ -28,6 +28,7 @@ from entiloom.jobs.run import run_feed
 from entiloom.jobs.staging import staging_rows
 from entiloom.reports import changes, entities, identities, runs, staging
 from entiloom.session import build_session
+from entiloom.store.snapshot import Snapshot
 from entiloom.store.tables import (
     CHANGE_LOG,
     CONTEXT_FIELDS,
@@ -38,7 +39,8 @@ from entiloom.store.tables import (
     RUNS,
     WORKSPACE_TABLES,
 )
-from entiloom.store.workspace import Snapshot, Workspace
+from entiloom.store.workspace import Workspace
+from entiloom.streaming import sync, views
 
 FEEDS: dict[str, Callable[[SparkSession, str], Feed]] = {
     "customers": lambda spark, folder: customer_feed(CustomerTables.load(spark, folder)),
@@ -48,6 +50,8 @@ FEEDS: dict[str, Callable[[SparkSession, str], Feed]] = {
     "orders": lambda spark, folder: order_feed(ORDERS.load(spark, folder)),
 }
 
+TABLES = WORKSPACE_TABLES | {table.name: table for table in (sync.APPLIED_OFFSETS, sync.STREAMED_OUTCOMES, *views.VIEWS)}
+
 REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "watermarks": lambda state: runs.latest_watermarks(state.read(RUNS)),
     "runs": lambda state: runs.recent_runs(state.read(RUNS)),
@@ -99,7 +103,7 @@ def _carry_out(spark: SparkSession, options: argparse.Namespace) -> object:
         case "seed":
             return run_records.seed_watermarks(workspace, options.watermark, *options.new_feeds)
         case "compact":
-            return retention.compact(workspace, WORKSPACE_TABLES[options.table])
+            return retention.compact(workspace, TABLES[options.table])
         case "unused":
             return "\n".join(workspace.unused_folders())
         case "report":
@@ -154,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = command("seed", "give a watermark to the feeds that lack one")
     seed.add_argument("watermark")
     seed.add_argument("new_feeds", nargs="*", help="feeds that have no runs yet")
-    command("compact", "rewrite a table as one folder").add_argument("table", choices=WORKSPACE_TABLES)
+    command("compact", "rewrite a table as one folder").add_argument("table", choices=TABLES)
     command("unused", "list the data folders that no table uses any more")
     command("report", "show a report").add_argument("name", choices=REPORTS)
     return parser

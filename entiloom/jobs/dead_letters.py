@@ -14,7 +14,6 @@ from entiloom.jobs.staging import first_empty_field
 from entiloom.operators.schema_check import with_violations
 from entiloom.operators.sizing import spread
 from entiloom.sources.table import UNREADABLE_LINE
-from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written, materialize
 from entiloom.store.tables import (
     DEAD_LETTERS,
@@ -27,9 +26,9 @@ from entiloom.store.tables import (
 from entiloom.store.workspace import Transaction, Workspace
 
 
-def write_letters(transaction: Transaction, refused: DataFrame) -> Written:
+def write_letters(transaction: Transaction, refused: DataFrame, feed_name: str | None = None) -> Written:
     """Append refused rows, which have their origin, payload and reason, as open letters."""
-    rejection_id = fresh_ids(transaction.next_id(DEAD_LETTERS))
+    rejection_id = transaction.fresh_ids(DEAD_LETTERS, feed_name)
     stamps = {"rejection_id": rejection_id, "rejected_at": F.lit(transaction.now)}
     return transaction.append(DEAD_LETTERS, refused.withColumns(stamps))
 
@@ -50,7 +49,7 @@ def quarantine(
     refused = apply_mapping(spread(rows), mapping, position, carry).where("reason IS NOT NULL")
     origin = {"feed_name": F.lit(feed_name), "batch_id": F.lit(str(uuid4()))}
     with workspace.transaction() as transaction:
-        return write_letters(transaction, refused.withColumns(origin)).rows
+        return write_letters(transaction, refused.withColumns(origin), feed_name).rows
 
 
 def reprocess(
@@ -117,7 +116,7 @@ def _retry(
         recovered = attempts.where("reason IS NULL")
         staged = recovered.withColumns(
             {
-                "staging_id": fresh_ids(transaction.next_id(STAGING)),
+                "staging_id": transaction.fresh_ids(STAGING, feed_name),
                 "feed_name": F.col("letter.feed_name"),
                 "batch_id": F.lit(batch_id),
                 "partition_key": F.lit(DEAD_LETTERS.name),

@@ -1,13 +1,13 @@
 """Draining: upserting incremental rows into the store by deep merge, with an outcome for each."""
 
 from dataclasses import astuple, dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.feeds.feed import MergeRules
 from entiloom.functions.json_text import json_record, with_member
+from entiloom.jobs.census import Census
 from entiloom.jobs.dead_letters import write_letters
 from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.staging import pending_rows
@@ -31,7 +31,7 @@ from entiloom.store.tables import (
     UPDATED,
     Table,
 )
-from entiloom.store.workspace import Snapshot, Transaction, Workspace
+from entiloom.store.workspace import Transaction, Workspace
 
 _OUTCOMES = (CREATED, UPDATED, UNCHANGED, REJECTED)
 
@@ -83,23 +83,27 @@ def merge_rows(
     If a table of ``outcomes`` is given, each row's stamp is appended to it under ``labels``.
     """
     spark, now = transaction.before.spark, transaction.now
-    census, first_object_id = in_parallel(spark, lambda: _census(rows), lambda: transaction.next_id(ENTITIES))
-    if not census.rows:
+    census = Census.take(transaction, rows)
+    if not census.count:
         return Tally()
     changes = rows.select(
         *MERGE_ORDER,
         *REQUIRED_FIELDS,
         "context", "feed_name", "batch_id", "partition_key",
-        (F.col("staging_id") - census.least_id + first_object_id).alias("object_id"),
+        (F.col("staging_id") + census.id_shift).alias("object_id"),
         F.lit(now).alias("created_at"),
     )
+    stored = census.nearby(transaction.before).read(ENTITIES, census.thinned)
+    if census.count > sizing.FILTER_CAPACITY:
+        # No Bloom filter has thinned the store out, and the merge should not walk through all of it.
+        stored = stored.join(rows.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
     merged = merge_in_order(
         changes,
-        _stored_entities(transaction.before, rows, census),
+        stored,
         MERGE_ORDER,
         effective_only=rules.effective_only,
         keep_versions=rules.keep_versions,
-        change_count=census.rows,
+        change_count=census.count,
         screen=lambda part: _screened(part, rules.context_fields),
     )
     journal = materialize(
@@ -108,19 +112,19 @@ def merge_rows(
         tasks=F.max("task") + 1,
         rows_per_task=F.max("row_no") + 1,
         last_segment=F.max("segment_no"),
+        entities=F.count("final_context"),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in _OUTCOMES},
     )
 
     results = _with_errors(journal.rows).withColumn("promoted_at", F.lit(now))
     entities = final_entities(journal.rows, has_segments=journal.measures["last_segment"] > 0)
+    entities = entities.withColumns({"updated_at": F.lit(now), "is_canonical": F.lit(True)})
     writes = [
-        lambda: transaction.upsert(ENTITIES, entities.withColumn("updated_at", F.lit(now))),
-        lambda: transaction.append(
-            CHANGE_LOG, _log_entries(journal, transaction.next_id(CHANGE_LOG), now)
-        ),
+        lambda: transaction.upsert(ENTITIES, entities, census.labels, journal.measures["entities"]),
+        lambda: transaction.append(CHANGE_LOG, _log_entries(transaction, journal)),
     ]
     if journal.measures[REJECTED]:
-        writes.append(lambda: write_letters(transaction, _refused_rows(results)))
+        writes.append(lambda: write_letters(transaction, _refused_rows(results), (labels or {}).get("feed_name")))
     if outcomes is not None:
         writes.append(lambda: transaction.append(outcomes, results, labels))
     in_parallel(spark, *writes)
@@ -136,31 +140,6 @@ def _screened(rows: DataFrame, context_fields: DataFrame | None) -> DataFrame:
     return rows.drop("violations").withColumn("is_refused", F.col("finding").isNotNull())
 
 
-def _census(rows: DataFrame) -> Row:
-    return rows.selectExpr(
-        "count(1) AS rows",
-        "min(staging_id) AS least_id",
-        "min(nullif(subtype, '')) AS first_subtype",
-        "max(subtype) AS last_subtype",
-    ).first()
-
-
-def _stored_entities(snapshot: Snapshot, rows: DataFrame, census: Row) -> DataFrame:
-    """At least the entities that the rows name.
-
-    Files that hold only other feeds' subtypes are skipped by their statistics, and the rest of the
-    store is shuffled only for a batch that is too large for a Bloom filter.
-    """
-
-    def named_by_rows(stored: DataFrame) -> DataFrame:
-        stored = stored.where(F.col("subtype").between(census.first_subtype, census.last_subtype))
-        if census.rows > sizing.FILTER_CAPACITY:
-            return stored.join(rows.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
-        return sizing.prefilter(stored, rows, IDENTITY)
-
-    return snapshot.read(ENTITIES, named_by_rows)
-
-
 def _with_errors(journal: DataFrame) -> DataFrame:
     """Spell out why rows were rejected. A missing field goes before a schema violation."""
     return journal.selectExpr(
@@ -175,13 +154,14 @@ def _with_errors(journal: DataFrame) -> DataFrame:
     )
 
 
-def _log_entries(journal: Written, first_id: int, now: datetime) -> DataFrame:
+def _log_entries(transaction: Transaction, journal: Written) -> DataFrame:
     """The change log entries, with ids that rise within each entity.
 
     A segment's rows were merged in order by one task, and segments follow one another. Counting
     through segments, tasks and rows therefore orders every entity's entries without a sort.
     """
     tasks, rows_per_task = journal.measures["tasks"], journal.measures["rows_per_task"]
+    first_id = transaction.reserve_ids(CHANGE_LOG, (journal.measures["last_segment"] + 1) * tasks * rows_per_task)
     entries = journal.rows.where(F.col("outcome").isin(CREATED, UPDATED)).selectExpr(
         f"{first_id} + (bigint(segment_no) * {tasks} + task) * {rows_per_task} + row_no AS log_id",
         "outcome AS change_type",
@@ -192,7 +172,7 @@ def _log_entries(journal: Written, first_id: int, now: datetime) -> DataFrame:
         "batch_id",
         "staging_id",
     )
-    return entries.withColumn("created_at", F.lit(now))
+    return entries.withColumn("created_at", F.lit(transaction.now))
 
 
 def _refused_rows(results: DataFrame) -> DataFrame:

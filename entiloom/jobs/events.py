@@ -13,7 +13,6 @@ from entiloom.jobs.dead_letters import write_letters
 from entiloom.jobs.drain import Tally, merge_rows
 from entiloom.jobs.parallel import in_parallel
 from entiloom.operators.ordered_merge import merge_objects
-from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import discarding_scratch, materialize
 from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, OUTCOMES, STAGING
 from entiloom.store.workspace import Workspace
@@ -52,13 +51,13 @@ def sync_events(workspace: Workspace, events: DataFrame) -> Tally:
                 "mode": F.lit(INCREMENTAL),
                 "planned_at": F.lit(transaction.now),
                 "ingested_at": F.lit(transaction.now),
-                "staging_id": fresh_ids(transaction.next_id(STAGING)),
+                "staging_id": transaction.fresh_ids(STAGING, FEED_NAME),
             }
         )
         staged, _ = in_parallel(
             workspace.spark,
             lambda: transaction.append(STAGING, folded, labels),
-            lambda: write_letters(transaction, refused),
+            lambda: write_letters(transaction, refused, FEED_NAME),
         )
         return merge_rows(transaction, staged.rows, MergeRules(effective_only=True), OUTCOMES, labels)
 

@@ -35,12 +35,13 @@ _TOTALS = {
 }
 
 
-def receive_messages(workspace: Workspace, deliveries: DataFrame) -> DataFrame:
-    """Record messages from a queue that may deliver them repeatedly; returns all on record."""
+def receive_messages(workspace: Workspace, deliveries: DataFrame, feed_name: str | None = None) -> DataFrame:
+    """Record messages from a queue that may deliver them repeatedly; returns those on record of a feed, or of all."""
     with workspace.transaction() as transaction:
+        transaction.claim(MESSAGES)
         known = transaction.before.read(MESSAGES)
         transaction.append(MESSAGES, deliveries.distinct().join(known, "message_id", "left_anti"))
-    return workspace.read(MESSAGES)
+    return workspace.read(MESSAGES, feed_name=feed_name)
 
 
 def serve_messages(
@@ -49,17 +50,21 @@ def serve_messages(
     messages: DataFrame,
     batch_id: str | None = None,
     since: str | None = None,
+    *,
+    any_feed: bool = False,
 ) -> Extraction:
-    """Extract, map and stage the partitions of the messages that have no receipt yet.
+    """Extract, map and stage the partitions of the feed's messages that have no receipt yet.
 
     Rows and receipts are published together, so a partition is staged wholly or not at all, and
     never twice. A message that the source cannot make sense of gets a 'failed' receipt and holds up
-    no other. Give ``batch_id`` and ``since`` if all messages share them.
+    no other. Give ``batch_id`` and ``since`` if all messages share them. Messages to other feeds are
+    left alone, unless ``any_feed`` says that this feed answers the whole queue.
     """
     labels = {"feed_name": feed.name, "batch_id": batch_id}
     with workspace.transaction() as transaction:
-        receipts = transaction.before.read(RECEIPTS, **labels)
-        waiting = messages.join(receipts, "message_id", "left_anti")
+        transaction.claim(RECEIPTS, [feed.name])
+        own = messages if any_feed else messages.where(F.col("feed_name") == feed.name)
+        waiting = own.join(transaction.before.read(RECEIPTS, **labels), "message_id", "left_anti")
         waiting = waiting.withColumn("feed_name", F.lit(feed.name))
         servable = feed.source.servable(waiting)
 

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entiloom.jobs.census import Census
 from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.staging import first_empty_field, pending_rows
-from entiloom.operators.sizing import broadcast_if_few, prefilter
-from entiloom.store.ids import fresh_ids
+from entiloom.operators.sizing import broadcast_if_few
+from entiloom.store.ids import row_in_task
 from entiloom.store.scratch import Written
 from entiloom.store.tables import (
     CHANGE_LOG,
@@ -26,6 +27,8 @@ from entiloom.store.workspace import Transaction, Workspace
 
 # The error that a row with an empty required text is stamped with.
 MISSING_FIELD_ERROR = "missing_required_field"
+# The ids that one promotion sets aside for its markers: as many as one task can number.
+_MAX_MARKERS = 2**33
 
 
 @dataclass(frozen=True)
@@ -47,32 +50,29 @@ def promote(
     *inserted*, and the others are *skipped*. The change log gets one marker per batch instead of
     an entry per row. Promoting again inserts nothing.
 
-    The outcomes are decided on the identity columns alone. Documents go from staging to the store
-    without a shuffle whenever nearly all or only a few of the rows are inserted.
+    The outcomes are decided on the identity columns alone. Whenever nearly all or only a few of the
+    rows are inserted, their documents are shuffled just once, into the buckets of the store.
     """
     labels = {"feed_name": feed_name, "batch_id": batch_id}
     with workspace.transaction() as transaction:
         pending = pending_rows(transaction.before, INITIAL, feed_name, batch_id)
         pending = pending.withColumn("is_complete", first_empty_field().isNull())
         is_held = F.expr("is_complete AND last_error IS NOT NULL")
-        outcomes, first_object_id = in_parallel(
-            workspace.spark,
-            lambda: _stamp(transaction, pending.where(~is_held), labels),
-            lambda: transaction.next_id(ENTITIES),
-        )
+        census = Census.take(transaction, pending.where(~is_held))
+        outcomes = _stamp(transaction, census, labels)
         in_parallel(
             workspace.spark,
-            lambda: _insert(transaction, pending.where(~is_held), outcomes, first_object_id),
+            lambda: _insert(transaction, census, outcomes),
             lambda: _mark(transaction, outcomes.rows, pending.where(is_held), labels),
         )
     return Promotion(*(outcomes.measures[outcome] for outcome in (INSERTED, SKIPPED, REJECTED)))
 
 
-def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
+def _stamp(transaction: Transaction, census: Census, labels: dict) -> Written:
     """Decide and write each row's outcome. First rows are found before the shuffle, so no key is hot."""
-    is_complete = F.col("is_complete")
+    rows, is_complete = census.rows, F.col("is_complete")
     firsts = rows.where(is_complete).groupBy(*IDENTITY).agg(F.min(F.struct(*MERGE_ORDER)).alias("first"))
-    stored = prefilter(transaction.before.versions(ENTITIES), rows, IDENTITY)
+    stored = census.thinned(census.nearby(transaction.before).versions(ENTITIES))
     winners = firsts.join(stored, IDENTITY, "left_anti").selectExpr("first.staging_id", "true AS wins")
     outcome = F.when(~is_complete, REJECTED).when(F.col("wins"), INSERTED).otherwise(SKIPPED)
     origins = rows.select("staging_id", *labels, "partition_key", is_complete)
@@ -84,10 +84,10 @@ def _stamp(transaction: Transaction, rows: DataFrame, labels: dict) -> Written:
         }
     )
     counts = {name: F.count_if(F.col("outcome") == name) for name in (INSERTED, SKIPPED, REJECTED)}
-    return transaction.append(OUTCOMES, stamped, labels, least_id=F.min("staging_id"), **counts)
+    return transaction.append(OUTCOMES, stamped, labels, **counts)
 
 
-def _insert(transaction: Transaction, rows: DataFrame, outcomes: Written, first_id: int) -> None:
+def _insert(transaction: Transaction, census: Census, outcomes: Written) -> None:
     """Add the inserted rows to the store, picking them by the ids of whichever kind are fewer."""
     inserted = outcomes.measures[INSERTED]
     if not inserted:
@@ -99,12 +99,10 @@ def _insert(transaction: Transaction, rows: DataFrame, outcomes: Written, first_
         if 2 * inserted <= outcomes.count
         else (losers, outcomes.count - inserted, "left_anti")
     )
-    chosen = rows.join(broadcast_if_few(ids, count), "staging_id", how)
+    chosen = census.rows.join(broadcast_if_few(ids, count), "staging_id", how)
     now = F.lit(transaction.now)
-    object_id = F.col("staging_id") - outcomes.measures["least_id"] + first_id
-    transaction.append(
-        ENTITIES, chosen.withColumns({"object_id": object_id, "created_at": now, "updated_at": now})
-    )
+    stamps = {"object_id": F.col("staging_id") + census.id_shift, "created_at": now, "updated_at": now}
+    transaction.append(ENTITIES, chosen.withColumns(stamps), census.labels, inserted)
 
 
 def _mark(transaction: Transaction, outcomes: DataFrame, held: DataFrame, labels: dict) -> None:
@@ -117,8 +115,9 @@ def _mark(transaction: Transaction, outcomes: DataFrame, held: DataFrame, labels
         F.count_if(F.col("outcome") == INSERTED).alias("inserted_count"),
         F.count_if(F.col("outcome") == REJECTED).alias("rejected_count"),
     )
-    markers = counts.select(
-        fresh_ids(transaction.next_id(CHANGE_LOG)).alias("log_id"),
+    first_id = transaction.reserve_ids(CHANGE_LOG, _MAX_MARKERS)
+    markers = counts.coalesce(1).select(
+        (row_in_task() + first_id).alias("log_id"),
         F.lit(INITIAL_LOAD).alias("change_type"),
         F.to_json(F.struct(*counts.columns)).alias("metadata"),
         F.lit(transaction.now).alias("created_at"),

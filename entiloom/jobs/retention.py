@@ -15,8 +15,9 @@ from entiloom.jobs.staging import pending_rows
 from entiloom.operators.sizing import prefilter, spread
 from entiloom.operators.skew import lookup_join
 from entiloom.store.scratch import materialize
+from entiloom.store.snapshot import Snapshot
 from entiloom.store.tables import OUTCOMES, REQUIRED_FIELDS, RUNNING, RUNS, STAGING, Table
-from entiloom.store.workspace import Snapshot, Workspace
+from entiloom.store.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -62,10 +63,13 @@ def clean_up(
             return snapshot.read(STAGING).where(~expired).join(stamps, "staging_id", "left_anti")
 
         affected = before.covering("batch_id", touched)
-        keeping_rows = remaining(affected).agg(labels).first()[0] if touched else []
-        transaction.rewrite(STAGING, remaining(affected.covering("batch_id", keeping_rows)), within=affected)
-        if affected.parts.get(OUTCOMES.name):
-            transaction.rewrite(OUTCOMES, affected.read(OUTCOMES).where(~expired), within=affected)
+        partly = affected.covering("batch_id", remaining(affected).agg(labels).first()[0] if touched else [])
+        for table in (STAGING, OUTCOMES):
+            transaction.drop(table, affected)
+        for batch in partly.by_labels(STAGING):
+            transaction.rewrite(STAGING, remaining(batch), within=batch)
+        for batch in partly.by_labels(OUTCOMES):
+            transaction.rewrite(OUTCOMES, batch.read(OUTCOMES).where(~expired), within=batch)
     return Cleanup(count, count)
 
 
@@ -100,13 +104,13 @@ def purge_abandoned(workspace: Workspace, retention_days: int = RETENTION_DAYS)
         is_old = F.col("ingested_at") < transaction.now - timedelta(days=retention_days)
         is_unowned = F.expr("promoted_at IS NULL AND outcome IS NULL AND is_running IS NOT TRUE")
 
-        def judged(snapshot: Snapshot) -> DataFrame:
-            stamps = snapshot.read(OUTCOMES).select("staging_id", "outcome")
-            rows = snapshot.read(STAGING).join(stamps, "staging_id", "left")
+        def judged(staged: Snapshot, stamped: Snapshot) -> DataFrame:
+            stamps = stamped.read(OUTCOMES).select("staging_id", "outcome")
+            rows = staged.read(STAGING).join(stamps, "staging_id", "left")
             owned = lookup_join(rows, attempts, ["batch_id"], "left", spread_by="staging_id")
             return owned.withColumn("is_abandoned", is_old & is_unowned)
 
-        batches = judged(transaction.before).groupBy("feed_name", "batch_id").agg(
+        batches = judged(transaction.before, transaction.before).groupBy("feed_name", "batch_id").agg(
             F.expr("count_if(is_abandoned) AS purged_count"),
             F.expr("count_if(NOT is_abandoned) AS remaining_count"),
             F.expr("coalesce(max(failed_attempts), 0) AS failed_attempts"),
@@ -116,7 +120,8 @@ def purge_abandoned(workspace: Workspace, retention_days: int = RETENTION_DAYS)
         )
         if purged.count:
             affected = transaction.before.covering("batch_id", purged.measures["labels"])
-            transaction.rewrite(STAGING, judged(affected).where("NOT is_abandoned"), within=affected)
+            for batch in affected.by_labels(STAGING):
+                transaction.rewrite(STAGING, judged(batch, affected).where("NOT is_abandoned"), within=batch)
     return purged.rows
 
 
@@ -144,16 +149,22 @@ def remove_retried_copies(workspace: Workspace) -> DataFrame:
             labels=F.collect_set(_label(transaction.before)),
         )
         if removed.count:
-            affected = transaction.before.covering("batch_id", removed.measures["labels"])
-            remaining = affected.read(STAGING).join(removed.rows, "staging_id", "left_anti")
-            transaction.rewrite(STAGING, remaining, within=affected)
+            for batch in transaction.before.covering("batch_id", removed.measures["labels"]).by_labels(STAGING):
+                remaining = batch.read(STAGING).join(removed.rows, "staging_id", "left_anti")
+                transaction.rewrite(STAGING, remaining, within=batch)
     return removed.rows
 
 
 def compact(workspace: Workspace, table: Table) -> int:
-    """Rewrite a table as one folder of well-sized files, upserts applied; returns its row count."""
+    """Rewrite a table as one folder of well-sized files, upserts applied; returns its row count.
+
+    This also clusters files that were adopted, after which syncs no longer scan them.
+    """
     with workspace.transaction() as transaction:
-        return transaction.rewrite(table, transaction.before.read(table).hint("rebalance")).count
+        rows = transaction.before.read(table)
+        if table.cluster_by:
+            return transaction.rewrite(table, rows, row_count=transaction.before.versions(table).count()).count
+        return transaction.rewrite(table, rows.hint("rebalance")).count
 
 
 def _label(snapshot: Snapshot) -> Column:

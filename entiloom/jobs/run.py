@@ -1,7 +1,11 @@
 """Running a feed from end to end: plan, extract, map, stage, then promote or drain."""
 
 import logging
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from threading import Barrier, BrokenBarrierError
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +16,7 @@ from entiloom.functions.times import parse_time
 from entiloom.jobs import run_records
 from entiloom.jobs.drain import Tally, drain
 from entiloom.jobs.extract import Extraction, batch_extraction, serve_messages
+from entiloom.jobs.parallel import in_parallel
 from entiloom.jobs.promote import Promotion, promote
 from entiloom.jobs.retention import Cleanup, clean_up
 from entiloom.store.tables import FAILED, INCREMENTAL, INITIAL, MESSAGES, RUNNING, STAGING, SUCCEEDED
@@ -31,15 +36,18 @@ def run_feed(
     *,
     since: str | None = None,
     batch_id: str | None = None,
+    on_planned: Callable[["Run"], object] = lambda run: None,
 ) -> "Run":
     """Run a feed once, and return the finished run with its counts.
 
     Mode 'initial' is a backfill: it reads everything and inserts the identities that the store
     lacks. Mode 'incremental' reads what changed after the last succeeded run, or after ``since`` to
     replay a window, and merges it. A failure is recorded and raised, and moves no watermark. To
-    take up a failed run where it stopped, pass its ``batch_id``.
+    take up a failed run where it stopped, pass its ``batch_id``. ``on_planned`` is called once the
+    run is on record as running, before it stages any row.
     """
     with trigger(workspace, feed, mode, since=since, batch_id=batch_id) as run:
+        on_planned(run)
         run.stage()
         run.validate()
         if mode == INITIAL:
@@ -51,6 +59,27 @@ def run_feed(
     return run
 
 
+def run_feeds(workspace: Workspace, *feeds_and_modes: tuple[Feed, str]) -> list["Run"]:
+    """Run several feeds side by side. They start staging together, and then none waits for another.
+
+    Feeds of different subtypes cannot disturb each other. If one fails, the others still finish,
+    and its error is raised afterwards.
+    """
+    all_planned = Barrier(len(feeds_and_modes))
+
+    def wait_for_others(run: Run) -> None:
+        with suppress(BrokenBarrierError):
+            all_planned.wait()
+
+    def run_one(feed: Feed, mode: str) -> Run:
+        try:
+            return run_feed(workspace, feed, mode, on_planned=wait_for_others)
+        finally:
+            all_planned.abort()
+
+    return in_parallel(workspace.spark, *(partial(run_one, *pair) for pair in feeds_and_modes))
+
+
 def trigger(
     workspace: Workspace,
     feed: Feed,
@@ -176,6 +205,7 @@ class Run:
         self.status = SUCCEEDED if error is None else FAILED
         run_records.close_run(
             self.workspace,
+            self.feed.name,
             self._record,
             self.status,
             error=None if error is None else f"{type(error).__name__}: {error}",

@@ -39,13 +39,14 @@ def open_run(
         record = workspace.spark.range(1, numPartitions=1).withColumns(
             {name: F.lit(value) for name, value in values.items()}
         )
-        # Unlike appends, upserts are folded together, so this table never has a folder per run.
+        transaction.claim(RUNS, [feed_name])
         return transaction.upsert(RUNS, record).rows
 
 
-def close_run(workspace: Workspace, record: DataFrame, status: str, **results) -> None:
+def close_run(workspace: Workspace, feed_name: str, record: DataFrame, status: str, **results) -> None:
     """Finish the run of ``record``; see :func:`finished` for ``results``."""
     with workspace.transaction() as transaction:
+        transaction.claim(RUNS, [feed_name])
         transaction.upsert(RUNS, finished(record, transaction.now, status, **results))
 
 

@@ -9,10 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import Written
+from entiloom.store.snapshot import Snapshot
 from entiloom.store.tables import DEAD_LETTERS, OUTCOMES, REQUIRED_FIELDS, STAGING
-from entiloom.store.workspace import Snapshot, Transaction
+from entiloom.store.workspace import Transaction
 
 
 def stage(transaction: Transaction, mapped: DataFrame, labels: Mapping[str, str | None]) -> Written:
@@ -24,9 +24,9 @@ def stage(transaction: Transaction, mapped: DataFrame, labels: Mapping[str, str
     routed = mapped.withColumns(
         {
             "target": F.when(failed, DEAD_LETTERS.name).otherwise(STAGING.name),
-            "staging_id": F.when(~failed, fresh_ids(transaction.next_id(STAGING))),
+            "staging_id": F.when(~failed, transaction.fresh_ids(STAGING, labels["feed_name"])),
             "ingested_at": now,
-            "rejection_id": F.when(failed, fresh_ids(transaction.next_id(DEAD_LETTERS))),
+            "rejection_id": F.when(failed, transaction.fresh_ids(DEAD_LETTERS, labels["feed_name"])),
             "rejected_at": now,
         }
     )

@@ -30,15 +30,20 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None) -> DataFrame:
     """Thin out a large table, without shuffling it, ahead of a join with ``wanted`` on ``keys``.
 
     The wanted keys are condensed into a Bloom filter, a table of at most ``FILTER_WORDS`` 64-bit
     words however many keys there are, and that is broadcast. Every row that has a partner is kept.
     Of the others about 4% pass at ``FILTER_CAPACITY`` keys, and next to none at a tenth of that.
+    With more wanted rows the filter would not pay, and none is built; they are counted if need be.
     """
     if is_small(rows):
         return rows
+    if wanted_count is None:
+        wanted_count = 0 if is_small(wanted) else wanted.count()
+    if wanted_count > FILTER_CAPACITY:
+        return rows
     # Equal values of different types have different hashes.
     wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -95,7 +95,7 @@ def extract_and_stage(spark: SparkSession, folder: str) -> DataFrame:
     workspace = trial_workspace(spark, folder)
     messages = receive_messages(workspace, MESSAGES.load(spark, folder))
     feed = customer_feed(CustomerTables.load(spark, folder), also_serves=QUEUED_PARTITIONINGS)
-    serve_messages(workspace, feed, messages)
+    serve_messages(workspace, feed, messages, any_feed=True)
     return workspace.read(RECEIPTS).drop("feed_name")
 
 

@@ -1,11 +1,35 @@
-"""Ids for new rows, given out by every task on its own."""
+"""Ids for new rows, given out by every task on its own, and by several jobs at once.
+
+A write that knows how many ids it needs reserves a range. One that does not stays in the *lane*
+of its feed: the ids that leave one remainder when divided by ``LANES``. A table uses one way only.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from entiloom.store.ledger import Ledger
+
+# With more feeds than this, some share a lane and cannot write to a table at the same time.
+LANES = 64
 # monotonically_increasing_id() holds the row's number within its task in this many low bits.
 _ROW_BITS = 33
-_MAX_TASKS = 2**22
+
+
+class IdOffice:
+    """Hands out ranges and lanes. What it hands out is taken for good, even if the job then fails."""
+
+    def __init__(self, ledger: Ledger) -> None:
+        self._ledger = ledger
+
+    def reserve(self, table_name: str, count: int, least: int) -> int:
+        """The first of ``count`` ids, from ``least`` up, that no other job gets."""
+        mark = f"next:{table_name}"
+        return self._ledger.update(lambda given: given | {mark: max(given.get(mark, least), least) + count})[mark] - count
+
+    def lane(self, feed_name: str | None) -> int:
+        """The feed's lane; writes on behalf of several feeds have one too."""
+        listed = self._ledger.update(lambda given: given | {"feeds": [*dict.fromkeys([*given.get("feeds", []), feed_name])]})
+        return listed["feeds"].index(feed_name) % LANES
 
 
 def row_in_task() -> Column:
@@ -13,10 +37,13 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
 
 
-def fresh_ids(first: int) -> Column:
-    """Distinct ids from ``first`` up, with gaps. Use them only in the stage that writes the rows.
+def fresh_ids(first: int, lane: int = 0) -> Column:
+    """Distinct ids of a lane from ``first`` up, with gaps. Use them only in the stage that writes the rows.
 
-    Tasks take turns in the id space, so what a write uses up does not grow with the number of
-    tasks, and a task that runs again can only give out its own ids again.
+    Task and row are paired by Cantor's function, so a small write uses up few ids, neither number
+    has a limit, and a task that runs again can only give out its own ids again.
     """
-    return row_in_task() * _MAX_TASKS + F.spark_partition_id() + first
+    task = F.spark_partition_id()
+    # Each mention of the row's number counts on its own, and all of them count every row.
+    paired = F.shiftright((row_in_task() + task) * (row_in_task() + task + 1), 1) + task
+    return (paired + -(-first // LANES)) * LANES + lane

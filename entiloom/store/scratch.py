@@ -55,12 +55,14 @@ def write_rows(
     measures: Mapping[str, Column] | None = None,
     partition_by: str | None = None,
     compression: str | None = None,
+    page_rows: int | None = None,
 ) -> Written:
     """Write rows to a new Parquet folder, taking their count and ``measures`` in the same pass."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in (measures or {}).items()]
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *aggregates)
-    observed.write.parquet(path, partitionBy=partition_by, compression=compression)
+    options = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+    observed.write.options(**options).parquet(path, partitionBy=partition_by, compression=compression)
     taken = observation.get
     return Written(rows.sparkSession, path, rows.schema, taken["row_count"], taken)
 

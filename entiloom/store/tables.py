@@ -32,12 +32,14 @@ class Table:
 
     ``key`` identifies a row for upserts and is never null.
     ``id_column`` is a number that no two rows may share.
+    ``cluster_by`` are the columns by which rows are looked up; all versions of a row agree in them.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     id_column: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -75,6 +77,7 @@ _MAPPED_ROW = {
 }
 _ORIGIN = {"feed_name": "string", "batch_id": "string", "partition_key": "string"}
 
+# ``is_canonical`` is true if a merge wrote the context, which it does in canonical form.
 # The last three columns trace an entity to the staging row that a backfill inserted it from, since
 # backfills log no single rows. They are null once the change log has an entry for it.
 ENTITIES = Table(
@@ -84,12 +87,14 @@ ENTITIES = Table(
         **_MAPPED_ROW,
         "created_at": "timestamp",
         "updated_at": "timestamp",
+        "is_canonical": "boolean",
         "batch_id": "string",
         "partition_key": "string",
         "staging_id": "bigint",
     },
     key=("object_id",),
     id_column="object_id",
+    cluster_by=tuple(IDENTITY),
 )
 
 STAGING = Table(

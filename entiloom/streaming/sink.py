@@ -4,10 +4,10 @@ import json
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from entiloom.store.scratch import discarding_scratch, materialize
+from entiloom.store.scratch import Written, discarding_scratch, materialize
 from entiloom.store.tables import Table
 from entiloom.store.workspace import Transaction, Workspace
 
@@ -22,12 +22,12 @@ def table_stream(spark: SparkSession, table: Table, path: str, **options: str) -
     return spark.readStream.load(f"{folder or '.'}/{{{name}}}", "parquet", table.schema, **options)
 
 
-def settle(workspace: Workspace, rows: DataFrame) -> DataFrame:
+def settle(workspace: Workspace, rows: DataFrame, **measures: Column) -> Written:
     """Write a slice down and read it in the workspace's own session, for work that reads it often.
 
     Spark would compute the whole slice anew, with all its columns, for every use.
     """
-    return replace(materialize(rows, "slice"), spark=workspace.spark).rows
+    return replace(materialize(rows, "slice", **measures), spark=workspace.spark)
 
 
 def start_stream(

@@ -21,6 +21,7 @@ APPLIED_OFFSETS = Table(
     "applied_offsets",
     {"feed_name": "string", "subtype": "string", "canonical_name": "string", "last_offset": "bigint"},
     key=("feed_name", *IDENTITY),
+    cluster_by=tuple(IDENTITY),
 )
 
 # The stamps on streamed staging rows. Their ids are another writer's and may equal the workspace's own.
@@ -46,9 +47,13 @@ def drain_continuously(
     )
 
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
-        rows = settle(workspace, rows.dropDuplicates(["staging_id"]))
-        stamps = prefilter(transaction.before.read(STREAMED_OUTCOMES), rows, ["staging_id"])
-        merge_rows(transaction, rows.join(stamps, "staging_id", "left_anti"), rules, STREAMED_OUTCOMES)
+        ids = F.col("staging_id")
+        arrived = settle(workspace, rows.dropDuplicates(["staging_id"]), least=F.min(ids), greatest=F.max(ids))
+        # Ids mostly rise, so the statistics of the files rule out nearly all earlier stamps.
+        in_range = ids.between(arrived.measures["least"], arrived.measures["greatest"])
+        stamps = transaction.before.read(STREAMED_OUTCOMES).where(in_range)
+        stamps = prefilter(stamps, arrived.rows, ["staging_id"], arrived.count)
+        merge_rows(transaction, arrived.rows.join(stamps, "staging_id", "left_anti"), rules, STREAMED_OUTCOMES)
 
     return start_stream(workspace, "drain", pending, apply, interval)
 
@@ -78,22 +83,23 @@ def sync_continuously(
     def apply(transaction: Transaction, rows: DataFrame, batch_id: str) -> None:
         origin = {"feed_name": feed_name, "batch_id": batch_id, "partition_key": "stream"}
         mapped = settle(workspace, rows.withColumns({name: F.lit(text) for name, text in origin.items()}))
-        refused, accepted = (mapped.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
-        applied = transaction.before.read(
+        refused, accepted = (mapped.rows.where(f"reason IS {test}") for test in ("NOT NULL", "NULL"))
+        transaction.claim(APPLIED_OFFSETS, [feed_name])
+        applied = transaction.before.around(APPLIED_OFFSETS, accepted, mapped.count).read(
             APPLIED_OFFSETS,
-            lambda offsets: prefilter(offsets, accepted, IDENTITY),
+            lambda offsets: prefilter(offsets, accepted, IDENTITY, mapped.count),
             feed_name=feed_name,
         )
         fresh, _ = in_parallel(
             workspace.spark,
-            lambda: materialize(_newest_unapplied(accepted, applied), "fresh").rows,
-            lambda: write_letters(transaction, refused),
+            lambda: materialize(_newest_unapplied(accepted, applied), "fresh"),
+            lambda: write_letters(transaction, refused, feed_name),
         )
-        offsets = fresh.withColumnRenamed("source_position", "last_offset")
+        offsets, labels = fresh.rows.withColumnRenamed("source_position", "last_offset"), {"feed_name": feed_name}
         in_parallel(
             workspace.spark,
-            lambda: merge_rows(transaction, fresh, STREAM_RULES),
-            lambda: transaction.upsert(APPLIED_OFFSETS, offsets),
+            lambda: merge_rows(transaction, fresh.rows, STREAM_RULES, labels=labels),
+            lambda: transaction.upsert(APPLIED_OFFSETS, offsets, labels, fresh.count),
         )
 
     mapped_changes = apply_mapping(changes, strict_mapping, offset, carry=[offset])

@@ -85,6 +85,8 @@ ORDER_ROLLUP = Table(
     key=("c_custkey",),
 )
 
+VIEWS = (CHANGE_COUNTS, CHANGED_ENTITIES, FAILURE_ALARMS, LATEST_VERSIONS, ORDER_ROLLUP)
+
 
 def count_changes(
     workspace: Workspace, log: DataFrame, minutes: int = 5, interval: str | None = None
@@ -172,7 +174,7 @@ def _maintain(
         if lookup is not None:
             static = (lookup() if callable(lookup) else lookup).selectExpr(*key, *looked_up)
             # A slice names few keys, so a large table is thinned out to those and never shuffled whole.
-            rows = rows if is_small(static) else settle(workspace, rows)
+            rows = rows if is_small(static) else settle(workspace, rows).rows
             rows = rows.join(prefilter(static, rows, key), key)
         transaction.upsert(table, rows)
 

@@ -31,9 +31,11 @@ def deliver(spark, tmp_path, monkeypatch):
     """Feeds slices to a stream, restarting it after each. The second crashes just after its commit."""
     publish = Folder.publish_text
 
-    def publish_and_crash(*arguments):
-        publish(*arguments)
-        raise OSError("crashed before Spark noted its progress")
+    def publish_and_crash(folder, name, text):
+        published = publish(folder, name, text)
+        if name.startswith("commits/"):
+            raise OSError("crashed before Spark noted its progress")
+        return published
 
     def run(table, slices, start):
         inbox = str(tmp_path / "inbox")

@@ -11,6 +11,7 @@ from entiloom.jobs.retention import compact
 from entiloom.store import workspace as workspaces
 from entiloom.store.ids import fresh_ids
 from entiloom.store.scratch import discarding_scratch, materialize, scratch_path
+from entiloom.store.snapshot import Part
 from entiloom.store.tables import Table
 from entiloom.store.workspace import ConcurrentWrite, Workspace
 from tests.support.compare import assert_rows
@@ -72,16 +73,67 @@ def test_jobs_on_different_tables_may_overlap(spark, workspace):
     assert workspace.snapshot().marks == {"slow": 1, "fast": 2}
 
 
-def test_of_two_jobs_on_one_table_the_later_commit_is_refused(spark, workspace):
+@pytest.mark.parametrize(("slow_shares", "fast_shares"), [(None, None), (["a"], None), (None, ["a"]), (["a", "b"], ["b"])])
+def test_of_two_jobs_with_one_claim_the_later_commit_is_refused(spark, workspace, slow_shares, fast_shares):
     with pytest.raises(ConcurrentWrite), workspace.transaction() as slow:
-        slow.append(NOTES, notes(spark, 0, 1, "slow"))
+        slow.claim(NOTES, slow_shares)
+        slow.upsert(NOTES, notes(spark, 0, 1, "slow"))
         with Workspace(spark, workspace.folder.path).transaction() as fast:
-            fast.append(NOTES, notes(spark, 0, 1, "fast"))
+            if fast_shares:
+                fast.claim(NOTES, fast_shares)
+            fast.upsert(NOTES, notes(spark, 0, 1, "fast"))
     assert_rows(workspace.read(NOTES), [(0, "fast")])
 
 
+def test_appends_and_upserts_of_different_shares_may_overlap(spark, workspace):
+    with workspace.transaction() as slow, Workspace(spark, workspace.folder.path).transaction() as fast:
+        for name, job in (("a", slow), ("ab", fast)):
+            job.claim(NOTES, [name])
+            first = job.reserve_ids(NOTES, 2)
+            job.upsert(NOTES, notes(spark, first, first + 2, name))
+            job.append(COPIES, notes(spark, 0, 1, name))
+    assert_rows(workspace.read(NOTES), [(1, "a"), (2, "a"), (3, "ab"), (4, "ab")])
+    assert_rows(workspace.read(COPIES), [(0, "a"), (0, "ab")])
+
+
+def test_feeds_give_out_ids_at_once_but_one_feed_not_twice(spark, workspace):
+    def write_at_once(*feeds):
+        with workspace.transaction() as slow, workspace.transaction() as fast:
+            for feed, job in zip(feeds, (slow, fast)):
+                job.append(NOTES, notes(spark, 0, 500, feed).repartition(9).withColumn("id", job.fresh_ids(NOTES, feed)))
+
+    write_at_once("one", "other")
+    with pytest.raises(ConcurrentWrite):
+        write_at_once("one", "one")
+    assert workspace.read(NOTES).count() == workspace.read(NOTES).select("id").distinct().count() == 1_500
+
+
+def test_a_rewrite_keeps_what_came_meanwhile_and_yields_to_another_rewrite(spark, workspace):
+    with workspace.transaction() as transaction:
+        transaction.append(NOTES, notes(spark, 0, 2, "old"))
+    with workspace.transaction() as slow:
+        slow.rewrite(NOTES, slow.before.read(NOTES))
+        with workspace.transaction() as fast:
+            fast.upsert(NOTES, notes(spark, 1, 3, "new"))
+    with pytest.raises(ConcurrentWrite), workspace.transaction() as slow:
+        slow.rewrite(NOTES, slow.before.read(NOTES))
+        compact(workspace, NOTES)
+    assert_rows(workspace.read(NOTES), [(0, "old"), (1, "new"), (2, "new")])
+
+
+def test_folding_keeps_folders_few_and_rewrites_each_row_rarely():
+    parts, rewritten, most = [], 0, 0
+    for number in range(4_096):
+        parts.append(Part(str(number), rows=5_000))
+        if due := workspaces._due_for_folding(parts):
+            parts[-len(due) :] = [Part("folded", rows=sum(part.rows for part in due))]
+            rewritten += parts[-1].rows
+        most = max(most, len(parts))
+    assert most <= 17 and rewritten <= 10 * 4_096 * 5_000
+
+
 def test_the_latest_upsert_wins_through_folding_and_compaction(spark, workspace, monkeypatch):
-    monkeypatch.setattr(workspaces, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(workspaces, "FOLD_PARTS", 2)
     expected = {}
     for step, (start, end) in enumerate([(0, 6), (1, 3), (2, 8), (7, 9), (2, 3), (0, 0), (8, 10)]):
         with workspace.transaction() as transaction:
