@@ -6,7 +6,7 @@ from typing import Any
 
 from entiloom.feeds.customer_mapping import SOURCE, SUBTYPE
 from entiloom.functions.numbers import LONG_MAX, LONG_MIN, NUMBER_TEXT
-from entiloom.functions.times import read_time
+from entiloom.functions.times import millis_text, read_micros
 
 _NUMBER_OR_BLANK = re.compile(rf"({NUMBER_TEXT})|\s*", re.ASCII)
 
@@ -54,4 +54,4 @@ def _number(row: dict[str, Any], field: str) -> float:
 
 
 def _time(row: dict[str, Any], field: str) -> str:
-    return read_time(row[field] or "").isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    return millis_text(read_micros(row[field] or ""))

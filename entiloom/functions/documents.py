@@ -2,9 +2,11 @@
 
 Numbers are exact at any size, key order never matters, and text that is not JSON counts as JSON
 null. SQL null stands for "no document". To read single members, prefer
-:mod:`entiloom.functions.members`, which stays in the JVM.
+:mod:`entiloom.functions.members`, which parses in the JVM.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,24 @@ def canonical(document: Column | str, member: str | None = None) -> Column:
     return F.arrow_udf(canonical_texts, "string")(document)
 
 
+def canonical_unless(is_canonical: Column | str, document: str) -> Column:
+    """As :func:`canonical`, but documents that are known to be in that form already stay in the JVM."""
+    return F.coalesce(canonical(F.when(~F.nvl(is_canonical, F.lit(False)), F.col(document))), document)
+
+
+def member_texts(document: Column | str, names: Sequence[str]) -> Column:
+    """The named top-level members as an array: a string's content, null for null, else the canonical text."""
+
+    def text_of(value: trees.Tree) -> str | None:
+        return None if value is None else trees.storable(value) if type(value) is str else trees.render(value)
+
+    def texts(documents: pa.Array) -> pa.Array:
+        objects = (tree if type(tree := trees.parse(text or "")) is dict else {} for text in values_of(documents))
+        return pa.array([[text_of(members.get(name)) for name in names] for members in objects], pa.list_(pa.string()))
+
+    return F.arrow_udf(texts, "array<string>")(document)
+
+
 def deep_merge(left: Column | str, right: Column | str) -> Column:
     """Merge ``right`` into ``left`` and give the canonical text.
 

@@ -1,31 +1,40 @@
 """Reading members of JSON text in the JVM, through Spark's VARIANT type.
 
 The readers are strict about types: the string "5" is no number and the number 5 is no string.
-Numbers are exact up to 38 digits, unless they have an exponent. Spark's parser stops at 1,000 levels
-of nesting or 1,000 digits in a number; such a document reads as having no members.
+Spark's parser gives up on deep nesting and long numbers, and rounds numbers that have an exponent.
+The rare documents with any of these first pass through Python, which respells them so that the
+readers give the exact answers.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from entiloom.functions import trees
+from entiloom.functions.arrow import values_of
+
 OBJECT = "map<string, variant>"
 ARRAY = "array<variant>"
+# Members can be read down to this level. What lies below only has to be valid JSON.
+READABLE_LEVELS = 100
+
+# The end of a number that has an exponent, or more digits than a decimal holds.
+_INEXACT_NUMBER = r"\d(?:[eE][+-]?\d++\s*+(?:[,\]}]|\z)|[\d.]{38})"
+# JSON type names by the first three letters of the Spark type that a scalar VARIANT value reports.
+_SCALAR_TYPES = {"STR": "string", "BIG": "number", "DEC": "number", "DOU": "number", "BOO": "boolean", "VOI": "null"}
+
+
+def read_json(text: Column | str, as_type: str = "variant", keep_fractions: bool = False) -> Column:
+    """Parse JSON text of any depth as ``as_type``; null if it is not JSON or not of that type.
 
-# JSON type names by the first three letters of the Spark type that a VARIANT value reports.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "OBJ": "object",
-    "ARR": "array",
-    "BOO": "boolean",
-    "VOI": "null",
-}
-
-
-def read_json(text: Column | str, as_type: str = "variant") -> Column:
-    """Parse JSON text as ``as_type``; null if it is not JSON or not of that type."""
+    A number that no decimal holds reads as the nearest double. That may be whole although the number
+    is not; with ``keep_fractions`` it reads as 0.5 then, which suits checks of type.
+    """
+    return parse_plain(readable(text, keep_fractions), as_type)
+
+
+def parse_plain(text: Column | str, as_type: str = "variant") -> Column:
+    """As :func:`read_json` without any step in Python, for text that is known to be :func:`readable`."""
     # Spark ignores whatever follows a complete value. No such tail is valid both inside an array and
     # inside an object, and the first of the two checks only skims the text.
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
@@ -33,34 +42,49 @@ def read_json(text: Column | str, as_type: str = "variant") -> Column:
     return F.try_variant_get(F.try_parse_json(bracketed), "$[0][0].root", as_type)
 
 
+def readable(text: Column | str, keep_fractions: bool = False) -> Column:
+    """The text in a spelling that Spark's parser reads right. Only texts that need one are sent to Python."""
+
+    def respell(texts: pa.Array) -> pa.Array:
+        def respelt(text: str) -> str:
+            return trees.render(trees.within_limits(trees.parse(text), READABLE_LEVELS, keep_fractions))
+
+        return pa.array([text and respelt(text) for text in values_of(texts)], pa.string())
+
+    text = F.col(text) if isinstance(text, str) else text
+    brackets = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    is_hard = (brackets > READABLE_LEVELS) | text.rlike(_INEXACT_NUMBER)
+    return F.coalesce(F.arrow_udf(respell, "string")(F.when(is_hard, text)), text)
+
+
 def member(value: Column | str, path: str, as_type: str = "variant") -> Column:
     """The member at a dotted path, null if it is absent."""
     return F.try_variant_get(value, f"$.{path}", as_type)
 
 
 def json_type(value: Column) -> Column:
-    """One of 'string', 'number', 'boolean', 'null', 'array' and 'object'."""
-    names = F.expr(f"map({', '.join(f'{k!r}, {v!r}' for k, v in _JSON_TYPES.items())})")
-    return F.try_element_at(names, F.schema_of_variant(value).substr(1, 3))
+    """One of 'string', 'number', 'boolean', 'null', 'array' and 'object'. No container is looked into."""
+    names = F.expr(f"map({', '.join(f'{k!r}, {v!r}' for k, v in _SCALAR_TYPES.items())})")
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "array")
+        .otherwise(F.try_element_at(names, F.schema_of_variant(value).substr(1, 3)))
+    )
 
 
 def as_string(value: Column) -> Column:
     """The content of a JSON string, null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(json_type(value) == "string", value.cast("string"))
 
 
 def as_strings(value: Column) -> Column:
     """A JSON array with :func:`as_string` applied to its elements, null for any other value."""
-    has_only_strings = F.schema_of_variant(value) == "ARRAY<STRING>"
-    return F.when(has_only_strings, value.cast("array<string>")).otherwise(
-        F.transform(value.try_cast(ARRAY), as_string)
-    )
+    return F.transform(value.try_cast(ARRAY), as_string)
 
 
 def is_number(value: Column) -> Column:
     """Whether the value is a JSON number."""
-    prefixes = [prefix for prefix, name in _JSON_TYPES.items() if name == "number"]
-    return F.schema_of_variant(value).substr(1, 3).isin(prefixes)
+    return json_type(value) == "number"
 
 
 def as_number(value: Column, as_type: str = "double") -> Column:
@@ -70,10 +94,11 @@ def as_number(value: Column, as_type: str = "double") -> Column:
 
 def is_whole_number(value: Column) -> Column:
     """Whether the value is a JSON number without a fraction; 3.0 and 3e2 are."""
-    spark_type = F.schema_of_variant(value)
-    double = value.try_cast("double")
-    return F.when(spark_type == "DOUBLE", double == F.rint(double)).otherwise(
-        spark_type.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))")
+    spark_type, double = F.schema_of_variant(value), value.try_cast("double")
+    return (
+        F.when(~is_number(value), False)
+        .when(spark_type == "DOUBLE", double == F.rint(double))
+        .otherwise(spark_type.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))"))
     )
 
 

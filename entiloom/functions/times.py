@@ -1,7 +1,7 @@
 """Reading and writing instants as UTC text, whatever the session's time zone is."""
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7])(?::[0-5]\d)?|18(?::00)?))"
 _TIME_TEXT = rf"{_DATE}(?:[T ]{_CLOCK}{_ZONE}?)?"
 _ZONED_DATETIME = rf"{_DATE}T{_CLOCK}(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_time(text: Column) -> Column:
@@ -37,7 +38,21 @@ def read_time(text: str) -> datetime:
     if not re.fullmatch(_TIME_TEXT, text, re.ASCII):
         raise ValueError(f"unreadable time: {text!r}")
     moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def read_micros(text: str) -> int:
+    """The microseconds since 1970 of a time text, also where its zone takes it outside years 1 to 9999."""
+    return (read_time(text) - EPOCH) // timedelta(microseconds=1)
+
+
+def millis_text(micros: int) -> str:
+    """One instant as :func:`iso_millis` writes it."""
+    # The calendar repeats every 400 years, so any year can be written by way of one that Python has.
+    cycles, rest = divmod(micros, 146_097 * MICROS_PER_DAY)
+    moment = EPOCH + timedelta(microseconds=rest)
+    year = moment.year + 400 * cycles
+    return f"{'+' if year > 9999 else ''}{year:04d}-{moment:%m-%dT%H:%M:%S}.{moment.microsecond // 1000:03d}Z"
 
 
 def is_zoned_datetime(text: Column) -> Column:
@@ -52,7 +67,7 @@ def to_instant(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return F.timestamp_micros(F.unix_date(value).cast("bigint") * MICROS_PER_DAY)
     if isinstance(data_type, TimestampNTZType):
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), value))
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_CLOCK), value))
     return value
 
 
@@ -95,4 +110,4 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def _clock_at(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_CLOCK))

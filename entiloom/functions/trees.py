@@ -9,7 +9,7 @@ value: 1.0 equals 1, while "1" and true do not.
 import json
 import re
 import sys
-from decimal import Decimal
+from decimal import ROUND_05UP, Context, Decimal
 from json.encoder import encode_basestring
 from json.scanner import py_make_scanner
 
@@ -96,6 +96,27 @@ def leaves(tree: Tree, path: str) -> list[tuple[str, Tree]]:
     return [leaf for key, value in tree.items() for leaf in leaves(value, f"{path}.{key}")]
 
 
+def within_limits(tree: Tree, levels: int, keep_fractions: bool) -> Tree:
+    """The tree with its containers below ``levels`` emptied, and its numbers fit for a decimal or a double.
+
+    A number that no decimal of 38 digits comes near becomes the nearest double or, with
+    ``keep_fractions``, 0.5 if it is not whole.
+    """
+    if type(tree) is dict:
+        return {key: within_limits(value, levels - 1, keep_fractions) for key, value in tree.items() if levels}
+    if type(tree) is list:
+        return [within_limits(item, levels - 1, keep_fractions) for item in tree if levels]
+    if type(tree) is not bytes or (b"e" not in tree and len(tree.translate(None, b"-.")) <= 38):
+        return tree
+    number = Decimal(tree.decode())
+    if -10 < number.adjusted() < 36:
+        # This rounding never leaves a last digit of 0, so a number with a fraction keeps one.
+        return _number(f"{Context(37 + min(number.adjusted(), 0), ROUND_05UP).plus(number):f}")
+    if keep_fractions and number != number.to_integral_value():
+        return b"0.5"
+    return f"{float(number):.17e}".replace("inf", "1e999").encode()
+
+
 def _equal(left: Tree, right: Tree) -> bool:
     try:
         return left == right

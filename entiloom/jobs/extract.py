@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entiloom.feeds.feed import Feed
 from entiloom.feeds.mapping import apply_mapping
+from entiloom.functions.members import readable
 from entiloom.jobs.staging import stage
 from entiloom.operators.sizing import broadcast_if_small
 from entiloom.store.tables import FAILED, MESSAGES, RECEIPTS, STAGING
@@ -40,7 +41,8 @@ def receive_messages(workspace: Workspace, deliveries: DataFrame, feed_name: str
     with workspace.transaction() as transaction:
         transaction.claim(MESSAGES)
         known = transaction.before.read(MESSAGES)
-        transaction.append(MESSAGES, deliveries.distinct().join(known, "message_id", "left_anti"))
+        new = deliveries.distinct().join(known, "message_id", "left_anti")
+        transaction.append(MESSAGES, new.withColumn("source_filter", readable("source_filter")))
     return workspace.read(MESSAGES, feed_name=feed_name)
 
 

@@ -19,7 +19,7 @@ def with_violations(rows: DataFrame, context_fields: DataFrame) -> DataFrame:
     null for a subtype without a declared schema. Each row is checked where it lies: the schema
     comes to it as one nested map per subtype, and no document is shuffled.
     """
-    per_dimension = F.map_zip_with(read_json("context", OBJECT), "rules", _check_dimension)
+    per_dimension = F.map_zip_with(read_json("context", OBJECT, keep_fractions=True), "rules", _check_dimension)
     found = F.array_distinct(F.array_compact(F.flatten(F.map_values(per_dimension))))
     violations = F.coalesce(found, F.array(_finding(F.lit(ROOT_PATH), "not_object")))
     return rows.join(broadcast_if_small(_rules(context_fields)), "subtype", "left").select(
@@ -27,6 +27,11 @@ def with_violations(rows: DataFrame, context_fields: DataFrame) -> DataFrame:
     )
 
 
+def revised(context_fields: DataFrame, changes: DataFrame) -> DataFrame:
+    """The declared schema after a revision, whose rows replace or add declarations."""
+    return context_fields.join(changes, ["subtype", "dimension", "field_name"], "left_anti").unionByName(changes)
+
+
 def _rules(context_fields: DataFrame) -> DataFrame:
     """Per subtype, a map from dimension to field name to the field's declaration."""
     rule = F.struct("field_type", "is_required", "is_nullable", "allowed_values")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entiloom.functions.members import as_number, is_number, read_json
+from entiloom.functions.members import as_number, is_number, parse_plain
 from entiloom.functions.numbers import LONG_MAX, LONG_MIN
 from entiloom.functions.times import parse_time
 
@@ -34,7 +34,7 @@ def decode_filters(messages: DataFrame, served: Collection[tuple[str, str]]) ->
     """
     members = "struct<kind: string, column: string, value: variant, start: variant, end: variant>"
     is_served = F.expr("filter.kind || ' ' || filter.column").isin(*map(" ".join, served))
-    parsed = messages.withColumn("filter", read_json("source_filter", members)).where(is_served)
+    parsed = messages.withColumn("filter", parse_plain("source_filter", members)).where(is_served)
     bounds = ["bigint(NULL) AS range_low", "bigint(NULL) AS range_high"]
     if any(kind in (RANGE, DATE) for kind, _ in served):
         points = {"first": _first_point("filter.start"), "beyond": _first_point("filter.end")}

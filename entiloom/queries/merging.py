@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.feeds.feed import MergeRules
-from entiloom.functions.documents import canonical
+from entiloom.functions.documents import canonical, canonical_unless
 from entiloom.jobs.drain import drain
 from entiloom.jobs.export import REQUEST_ROWS, export_requests
 from entiloom.jobs.promote import promote
@@ -61,7 +61,7 @@ def drain_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_entity_store(spark: SparkSession, folder: str) -> DataFrame:
     """Drain all pending incremental rows; returns the whole store afterwards."""
-    context = canonical("context").alias("context")
+    context = canonical_unless("is_canonical", "context").alias("context")
     store = _drained(spark, folder).read(ENTITIES)
     return store.select(*IDENTITY, "object_id", "source", "source_ref", context, "created_at", "updated_at")
 

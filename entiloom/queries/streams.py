@@ -1,10 +1,9 @@
 """Reading the exported tables as streams until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from entiloom.feeds.tables import CUSTOMER_CHANGES, CUSTOMERS, ORDERS
-from entiloom.functions.times import exact_text, read_time
+from entiloom.functions.times import read_time
 from entiloom.queries.exports import MONTH_START, trial_workspace
 from entiloom.store.tables import CHANGE_LOG, ENTITIES, RUNS, Table
 from entiloom.streaming import views
@@ -53,16 +52,13 @@ def stream_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_watermark_source(spark: SparkSession, folder: str, pause_at: str = MONTH_START) -> DataFrame:
     """Every customer with the poll that delivers it.
 
-    The poller runs up to ``pause_at`` and stops. It is then started again, from what it saved, at
-    a time when the poll for the table's last change is due.
+    The poller runs up to ``pause_at`` and stops. It is then started again, from what it saved, and
+    serves all remaining polls.
     """
     poller = TablePoller(CUSTOMERS, CUSTOMERS.path_in(folder))
     workspace = trial_workspace(spark, folder, now=read_time(pause_at))
     poller.start(workspace).awaitTermination()
-
-    last_change = CUSTOMERS.load(spark, folder).agg(exact_text(F.max("updated_at"))).first()[0]
-    workspace.clock = lambda: read_time(last_change or pause_at) + poller.period
-    poller.start(workspace).awaitTermination()
+    poller.start(workspace, to_the_end=True).awaitTermination()
     return workspace.read(poller.deliveries).select("c_custkey", "updated_at", "polled_at", "watermark_set")
 
 

@@ -49,7 +49,7 @@ class WatermarkColumn:
         return after & (self.value <= self._literal(until)) if until else after
 
     def _literal(self, text: str) -> Column:
-        return F.expr(str(int(text))) if self.is_number else F.lit(times.read_time(text))
+        return F.expr(str(int(text))) if self.is_number else F.timestamp_micros(F.lit(times.read_micros(text)))
 
 
 def with_bounds(messages: DataFrame, mark: WatermarkColumn | None) -> DataFrame:

@@ -1,12 +1,12 @@
 """Turning a table with a watermark column into a stream that is polled on a schedule."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entiloom.functions.times import exact_text, floor_time, shift_time
+from entiloom.functions.times import EPOCH, exact_text, floor_time, shift_time
 from entiloom.operators import sizing
 from entiloom.sources.watermarks import WatermarkColumn
 from entiloom.store.scratch import materialize
@@ -14,8 +14,6 @@ from entiloom.store.tables import Table
 from entiloom.store.workspace import Transaction, Workspace
 from entiloom.streaming.sink import start_stream
 
-_MIDNIGHT = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class TablePoller:
@@ -37,21 +35,26 @@ class TablePoller:
         stamps = {"polled_at": "timestamp", "watermark_set": "timestamp"}
         return Table(f"{self.table.name}_deliveries", {**self.table.columns, **stamps})
 
-    def start(self, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
-        """Look every ``interval`` whether polls are due, or else serve the due ones and stop."""
+    def start(self, workspace: Workspace, interval: str | None = None, to_the_end: bool = False) -> StreamingQuery:
+        """Look every ``interval`` whether polls are due, or else serve the due ones and stop.
+
+        For a table that no longer changes, ``to_the_end`` serves the polls that are still to come too.
+        """
         ticks = workspace.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         return start_stream(
-            workspace, self.deliveries.name, ticks, lambda transaction, *_: self.poll(transaction), interval
+            workspace, self.deliveries.name, ticks, lambda transaction, *_: self.poll(transaction, to_the_end), interval
         )
 
-    def poll(self, transaction: Transaction) -> int:
+    def poll(self, transaction: Transaction, to_the_end: bool = False) -> int:
         """Serve all polls that are due at once, and return the number of rows delivered."""
         mark = f"watermark:{self.deliveries.name}"
-        last_due = transaction.now - (transaction.now - _MIDNIGHT) % self.period
+        last_due = transaction.now - (transaction.now - EPOCH) % self.period
         rows = self.table.scan(transaction.before.spark, [self.path])
         watermark = WatermarkColumn.of(rows, self.column)
         span = self.period // timedelta(microseconds=1)
-        due = rows.where(watermark.changed(transaction.marks.get(mark), last_due.isoformat()))
+        due = rows.where(watermark.value.isNotNull() if to_the_end else watermark.value <= last_due)
+        if mark in transaction.marks:
+            due = due.where(watermark.value > F.lit(transaction.marks[mark]).cast("timestamp"))
         due = due.withColumn("polled_at", floor_time(shift_time(watermark.value, span - 1), span))
         polls = materialize(
             due.groupBy("polled_at").agg(F.max(watermark.value).alias("watermark_set")),

@@ -119,6 +119,12 @@ def test_members_are_read_strictly_by_type(spark):
         ("5.5", "number", None, 5.5, None),
         ("5e2", "number", None, 500.0, 500),
         ("9007199254740993", "number", None, 9007199254740992.0, 9007199254740993),
+        ("9007199254740993e0", "number", None, 9007199254740992.0, 9007199254740993),
+        ("5." + "0" * 1_500, "number", None, 5.0, 5),
+        ("5." + "0" * 1_500 + "1", "number", None, 5.0, None),
+        ("1" + "0" * 1_500, "number", None, float("inf"), None),
+        ("-25e-301", "number", None, -2.5e-300, None),
+        ("[" * 2_000 + "]" * 2_000, "array", None, None, None),
         ("true", "boolean", None, None, None),
         ("null", "null", None, None, None),
         ('["5"]', "array", None, None, None),

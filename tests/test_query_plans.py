@@ -49,9 +49,9 @@ def test_the_latest_rows_of_a_group_are_picked_before_the_shuffle(shuffling, job
         monitoring.changed_path_counts,
     ],
 )
-def test_documents_are_parsed_once_and_in_the_jvm(shuffling, job):
+def test_documents_are_parsed_once_and_only_hard_ones_leave_the_jvm(shuffling, job):
     plan = plan_of(job(shuffling, sample_folder("sf0.001")))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("parseJson") == plan.count("Python") == plan.count("respell(CASE WHEN") == 1
 
 
 @pytest.mark.parametrize(
