@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from entiloom.store.tables import DIMENSIONS, MAPPING_ERROR, REQUIRED_FIELDS
 RowMapping = Callable[[DataFrame], DataFrame]
 
 MAPPED_FIELDS = (*REQUIRED_FIELDS, "context", "failed_field", "reason")
+# ``json`` can write a decimal's own digits only as a string. This marks the quotes to take off again.
+_UNQUOTE = f"<{uuid4().hex}>"
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ def python_mapping(
         try:
             result = routine(row)
             mapped = {name: _required_text(result, name) for name in REQUIRED_FIELDS}
-            mapped["context"] = json.dumps(result["context"], allow_nan=False, default=_plain_value)
+            mapped["context"] = _json_text(result["context"])
         except Exception as error:
             return {"source_ref": source_ref, "reason": trees.storable(f"{type(error).__name__}: {error}")}
         return mapped
@@ -138,9 +141,14 @@ def _required_text(result: Mapping[str, Any], name: str) -> str:
     return trees.storable(result[name])
 
 
-def _plain_value(value: Any) -> Any:
-    if isinstance(value, Decimal):
-        return int(value) if value == value.to_integral_value() else float(value)
+def _json_text(context: Any) -> str:
+    text = json.dumps(context, allow_nan=False, default=_plain_value)
+    return text.replace(f'"{_UNQUOTE}', "").replace(f'{_UNQUOTE}"', "")
+
+
+def _plain_value(value: Any) -> str:
+    if isinstance(value, Decimal) and value.is_finite():
+        return f"{_UNQUOTE}{value}{_UNQUOTE}"
     if isinstance(value, date):
         return value.isoformat()
     raise TypeError(f"a {type(value).__name__} cannot be written as JSON")

@@ -118,6 +118,26 @@ def test_the_python_routine_gives_the_documents_of_the_column_mapping(spark, awk
     assert_rows(by_routine, tuples_of(by_columns))
 
 
+def test_a_routine_s_decimals_keep_their_digits(spark):
+    def routine(row):
+        context = {"amount": Decimal(row["value"])}
+        return {"subtype": "thing", "source": "test", "source_ref": "1", "canonical_name": "One", "context": context}
+
+    rows = column_of(spark, ["12345678901234567.89", "-1E+30", "NaN"]).coalesce(1)
+    contexts = [row["context"] for row in rows_of(apply_mapping(rows, python_mapping(routine)))]
+    assert contexts == ['{"amount": 12345678901234567.89}', '{"amount": -1E+30}', None]
+
+
+def test_both_customer_mappings_agree_at_the_ends_of_the_calendar(spark):
+    times = ["0001-01-01T00:00:00+14", "0001-01-01", "9999-12-31T23:59:59.9999-05:30", "9999-12-31 23:59:59.999999"]
+    blank = dict.fromkeys(CONNECTOR_FIELDS) | {"c_custkey": "1", "c_name": "One"}
+    rows = spark.createDataFrame([blank | {"updated_at": time} for time in times], ", ".join(map(" ".join, CONNECTOR_FIELDS.items())))
+    shown = F.get_json_object("context", "$.temporals.source_updated_at")
+    by_columns = tuples_of(apply_mapping(rows, map_customers).select(shown))
+    assert tuples_of(apply_mapping(rows, python_mapping(map_customer_row)).select(shown)) == by_columns
+    assert by_columns[0] == ("0000-12-31T10:00:00.000Z",)
+
+
 def test_whatever_a_routine_does_wrong_fails_only_its_row(spark):
     def routine(row):
         result = {"subtype": "thing", "source": "test", "source_ref": "1", "canonical_name": "One"}
