@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DateType, IntegralType
 
 from entiloom.functions import times
 from entiloom.functions.numbers import LONG_MAX, whole_quotient
@@ -179,7 +179,11 @@ class ByBalancedRange(_ByKeyRange):
 
 @dataclass(frozen=True)
 class ByDate(Partitioning):
-    """One partition per UTC day or hour that has changes; with ``look_back``, the latest only."""
+    """One partition per UTC day or hour that has changes.
+
+    With ``look_back``, a read from the beginning takes only so many of the latest. A read since a
+    watermark always takes all, as the watermark moves past whatever it leaves out.
+    """
 
     grain: str = "day"
     look_back: int | None = None
@@ -193,21 +197,34 @@ class ByDate(Partitioning):
         return (DATE,)
 
     def plan(self, rows: DataFrame, changed: Column | None = None) -> DataFrame:
-        span = GRAINS[self.grain]
-        instant = times.to_instant(F.col(self.column), rows.schema[self.column].dataType)
-        buckets = (
-            self._discovered(rows, changed)
-            .groupBy(times.floor_time(instant, span).alias("bucket_start"))
-            .agg(F.count("*").alias("estimated_rows"))
-            .dropna()
-        )
-        if self.look_back is not None:
+        kind = rows.schema[self.column].dataType
+        counts = self._discovered(rows, changed).groupBy(self._bucket(F.col(self.column), kind)).count()
+        return self._from_buckets(counts, kind, is_incremental=changed is not None)
+
+    def plan_from_spans(self, spans: DataFrame, is_incremental: bool) -> DataFrame:
+        """Plan from the least value, the greatest and the rows of groups that were formed elsewhere.
+
+        A group may be a day of another time zone, and so lie in two buckets.
+        """
+        kind, span = spans.schema[0].dataType, F.lit(GRAINS[self.grain])
+        ends = (F.unix_micros(self._bucket(F.col(name), kind)) for name in ("least", "greatest"))
+        starts = spans.toDF("least", "greatest", "rows").withColumn("start", F.explode(F.sequence(*ends, span)))
+        counts = starts.groupBy(F.timestamp_micros("start")).agg(F.sum("rows").cast("bigint"))
+        return self._from_buckets(counts, kind, is_incremental)
+
+    def _bucket(self, value: Column, kind: DataType) -> Column:
+        return times.floor_time(times.to_instant(value, kind), GRAINS[self.grain])
+
+    def _from_buckets(self, counts: DataFrame, kind: DataType, is_incremental: bool) -> DataFrame:
+        buckets = counts.toDF("bucket_start", "estimated_rows").dropna()
+        if self.look_back is not None and not is_incremental:
             buckets = buckets.orderBy(F.desc("bucket_start")).limit(self.look_back)
-        buckets = buckets.withColumn("bucket_end", times.shift_time(F.col("bucket_start"), span))
+        buckets = buckets.withColumn("bucket_end", times.shift_time(F.col("bucket_start"), GRAINS[self.grain]))
         start, end = times.exact_text(F.col("bucket_start")), times.exact_text(F.col("bucket_end"))
+        label = times.utc_date(F.col("bucket_start")).cast("string") if isinstance(kind, DateType) else start
         return buckets.withColumns(
             {
-                "partition_key": F.concat(F.lit(f"{self.column}="), start),
+                "partition_key": F.concat(F.lit(f"{self.column}="), label),
                 "source_filter": encode_filter(DATE, self.column, start=start, end=end),
             }
         )

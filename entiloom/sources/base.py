@@ -10,8 +10,8 @@ class Source(ABC):
     """Rows that can be read partition by partition, wholly or since a watermark.
 
     A *watermark* is text whose meaning is up to the source; null or empty text is no bound. A
-    *message* is a row with a ``message_id``, a ``source_filter`` from the source's plan and the
-    watermarks ``since`` (exclusive) and ``until`` (inclusive).
+    *message* is a row with a ``message_id``, the ``source_filter`` and ``estimated_rows`` from the
+    source's plan, and the watermarks ``since`` (exclusive) and ``until`` (inclusive).
     """
 
     @abstractmethod
@@ -38,6 +38,7 @@ class Source(ABC):
         messages = self.plan(since).select(
             F.col("partition_key").alias("message_id"),
             "source_filter",
+            "estimated_rows",
             F.lit(since).cast("string").alias("since"),
             F.lit(until).cast("string").alias("until"),
         )

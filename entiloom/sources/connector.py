@@ -2,9 +2,11 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +22,8 @@ class Partition:
     """A piece of a source that can be read on its own.
 
     ``source_filter`` is any JSON object that the connector understands. A large partition should
-    be listed as several pieces with the same ``key``, since each piece is read by one task.
+    be listed as several pieces with the same ``key``, since each piece is read by one task. Pieces
+    whose filters agree in a member ``place`` go to :meth:`Connector.extract_together` at once.
     """
 
     key: str
@@ -41,8 +44,12 @@ class Connector(ABC):
         """Open whatever the other duties need."""
 
     @abstractmethod
-    def list_partitions(self, since: str | None) -> Iterable[Partition]:
-        """The partitions to read; those without changes after ``since`` may be left out."""
+    def list_partitions(self, since: str | None) -> Iterable[Partition] | DataFrame:
+        """The partitions to read; those without changes after ``since`` may be left out.
+
+        If their number grows with the source, give them as a DataFrame with the columns
+        ``partition_key``, ``source_filter`` as JSON text, and ``estimated_rows``.
+        """
 
     @abstractmethod
     def extract_partition(
@@ -50,6 +57,13 @@ class Connector(ABC):
     ) -> Iterable[pa.RecordBatch]:
         """One partition's rows that changed strictly after ``since``, in batches of modest size."""
 
+    def extract_together(
+        self, source_filters: Sequence[Mapping[str, Any]], since: str | None
+    ) -> Iterable[tuple[int, pa.RecordBatch]]:
+        """The batches of the pieces in one place, each with its filter's number. Override it to read the place once."""
+        for number, source_filter in enumerate(source_filters):
+            yield from ((number, rows) for rows in self.extract_partition(source_filter, since))
+
     @abstractmethod
     def current_watermark(self) -> str | None:
         """The high-water mark that the next run gets as ``since``."""
@@ -86,7 +100,10 @@ class ConnectorSource(Source):
 
     def plan(self, since: str | None = None) -> DataFrame:
         with connected(self.connector) as connector:
-            partitions = list(connector.list_partitions(since or None))
+            partitions = connector.list_partitions(since or None)
+            if isinstance(partitions, DataFrame):
+                return partitions
+            partitions = list(partitions)
         columns = {
             "partition_key": pa.array([p.key for p in partitions], pa.string()),
             "source_filter": pa.array([json.dumps(p.source_filter) for p in partitions], pa.string()),
@@ -102,15 +119,16 @@ class ConnectorSource(Source):
         declared = to_arrow_schema(StructType.fromDDL(connector.schema))
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for messages in batches:
+            messages = (message for batch in batches for message in batch.to_pylist())
+            if first := next(messages, None):
                 with connected(connector):
-                    for message in messages.to_pylist():
-                        source_filter, since = json.loads(message["source_filter"]), message["since"]
-                        for rows in connector.extract_partition(source_filter, since or None):
-                            ids = pa.repeat(message["message_id"], len(rows))
-                            rows = rows.select(declared.names).cast(declared)
-                            yield rows.append_column("message_id", ids)
+                    for (_, since), (*own,) in groupby(chain([first], messages), itemgetter("place", "since")):
+                        filters = [json.loads(message["source_filter"]) for message in own]
+                        for number, rows in connector.extract_together(filters, since or None):
+                            ids = pa.repeat(own[number]["message_id"], len(rows))
+                            yield rows.select(declared.names).cast(declared).append_column("message_id", ids)
 
         tasks = self.max_connections or self.spark.sparkContext.defaultParallelism
-        messages = servable.select("message_id", "source_filter", "since").repartition(tasks)
-        return messages.mapInArrow(read, f"{connector.schema}, message_id string")
+        place = "nvl(get_json_object(source_filter, '$.place'), source_filter) AS place"
+        messages = servable.selectExpr("message_id", "source_filter", "since", place).repartition(tasks, "place")
+        return messages.sortWithinPartitions("place", "since").mapInArrow(read, f"{connector.schema}, message_id string")

@@ -1,18 +1,19 @@
-"""A worked example of a connector, which serves a Parquet table through PyArrow."""
+"""A worked example of a connector, which serves a Parquet table through PyArrow's dataset API."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entiloom.functions.times import exact_text, read_time
-from entiloom.sources.connector import Connector, Partition
+from entiloom.functions.times import exact_text, read_micros
+from entiloom.sources.connector import Connector
+from entiloom.sources.watermarks import WatermarkColumn
 from entiloom.store.tables import Table
 
 
@@ -20,67 +21,69 @@ from entiloom.store.tables import Table
 class ParquetConnector(Connector):
     """Offers one partition per non-null value of a text or integer ``column``.
 
-    A connector leaves discovery to the system that holds the data; for bare files Spark plays that
-    part. Each value is listed as one piece per file and stretch of ``piece_rows`` rows, so that a
-    frequent value is read by many tasks.
+    A value has a piece in each row group that holds changes of it, so a frequent value is read by
+    many tasks. The pieces of a row group are read together, which decodes it once.
     """
 
     table: Table
     path: str
     column: str
     watermark_column: str = "updated_at"
-    piece_rows: int = 4_000_000
-    _open_files: dict[str, pq.ParquetFile] | None = field(default=None, init=False, repr=False)
 
     @property
     def schema(self) -> str:
         return self.table.schema
 
     def connect(self) -> None:
-        self._open_files = {}
+        """Files need no session."""
 
     def disconnect(self) -> None:
-        for file in (self._open_files or {}).values():
-            file.close(force=True)
-        self._open_files = None
+        """Each read closes its own file."""
 
     def current_watermark(self) -> str | None:
         return self._rows().agg(exact_text(F.max(self.watermark_column))).first()[0]
 
-    def list_partitions(self, since: str | None) -> Iterator[Partition]:
-        rows = self._rows().dropna(subset=[self.column])
-        if since:
-            rows = rows.where(F.col(self.watermark_column) > read_time(since))
-        place = F.col("_metadata.row_index")
-        pieces = rows.groupBy(self.column, "_metadata.file_path", F.floor(place / self.piece_rows))
-        found = pieces.agg(F.min(place), F.max(place) + 1, F.count("*"))
-        for value, file, _, start, end, count in found.toLocalIterator():
-            source_filter = {"value": value, "file": file, "start": start, "end": end}
-            yield Partition(f"{self.column}={value}", source_filter, count)
-
-    def extract_partition(
-        self, source_filter: Mapping[str, Any], since: str | None
-    ) -> Iterator[pa.RecordBatch]:
-        wanted = pc.field(self.column) == source_filter["value"]
-        if since:
-            changed_at = pc.field(self.watermark_column).cast(pa.timestamp("us", "UTC"))
-            wanted &= changed_at > read_time(since)
-        file, group_start = self._open(source_filter["file"]), 0
-        for group in range(file.num_row_groups):
-            size = file.metadata.row_group(group).num_rows
-            start = max(source_filter["start"] - group_start, 0)
-            end = min(source_filter["end"] - group_start, size)
-            if start < end:
-                rows = file.read_row_group(group, list(self.table.columns), use_threads=False)
-                yield from rows[start:end].filter(wanted).to_batches(10_000)
-            group_start += size
-
-    def _open(self, uri: str) -> pq.ParquetFile:
-        if uri not in self._open_files:
-            system, path = pyarrow.fs.FileSystem.from_uri(uri)
-            source = system.open_input_file(path)
-            self._open_files[uri] = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-        return self._open_files[uri]
+    def list_partitions(self, since: str | None) -> DataFrame:
+        def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch["file_path"].to_pylist()):
+                for group in _fragment(file).split_by_row_group(self._changed(since)):
+                    values = group.to_table(columns=[self.column], filter=self._changed(since))[self.column]
+                    found, counts = values.drop_null().cast(pa.string()).value_counts().flatten()
+                    place = pa.repeat(f"{file}#{group.row_groups[0].id}", len(found))
+                    yield pa.record_batch([found, place, counts], names=["value", "place", "estimated_rows"])
+
+        rows = self._rows()
+        files = rows.where(WatermarkColumn.of(rows, self.watermark_column).changed(since)).select("_metadata.file_path")
+        files = files.distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        return files.mapInArrow(count_values, "value string, place string, estimated_rows bigint").select(
+            F.concat(F.lit(f"{self.column}="), "value").alias("partition_key"),
+            F.to_json(F.struct("value", "place")).alias("source_filter"),
+            "estimated_rows",
+        )
+
+    def extract_partition(self, source_filter: Mapping[str, Any], since: str | None) -> Iterator[pa.RecordBatch]:
+        return (rows for _, rows in self.extract_together([source_filter], since))
+
+    def extract_together(
+        self, source_filters: Sequence[Mapping[str, Any]], since: str | None
+    ) -> Iterator[tuple[int, pa.RecordBatch]]:
+        file, _, group = source_filters[0]["place"].rpartition("#")
+        for batch in _fragment(file, [int(group)]).to_batches(columns=list(self.table.columns), filter=self._changed(since)):
+            numbered = pa.table({"value": batch[self.column].cast(pa.string()), "row": range(len(batch))})
+            grouped = numbered.group_by("value").aggregate([("row", "list")])
+            rows_of_value = dict(zip(grouped["value"].to_pylist(), grouped["row_list"]))
+            for number, source_filter in enumerate(source_filters):
+                if source_filter["value"] in rows_of_value:
+                    yield number, batch.take(rows_of_value[source_filter["value"]].values)
+
+    def _changed(self, since: str | None) -> pc.Expression:
+        instant = pa.timestamp("us", "UTC")
+        return pc.field(self.watermark_column).cast(instant) > pa.scalar(read_micros(since), instant) if since else pc.scalar(True)
 
     def _rows(self) -> DataFrame:
         return self.table.scan(SparkSession.active(), [self.path])
+
+
+def _fragment(uri: str, row_groups: list[int] | None = None) -> ds.ParquetFileFragment:
+    system, path = FileSystem.from_uri(uri)
+    return ds.ParquetFileFormat(coerce_int96_timestamp_unit="us").make_fragment(path, system, row_groups=row_groups)

@@ -1,7 +1,7 @@
 """Partitioning, and reading tables, files, a SQL database and connectors partition by partition."""
 
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from entiloom.feeds.customers import CustomerTables
 from entiloom.feeds.sample_data import generate_tables
@@ -92,6 +93,11 @@ def test_only_values_that_pass_the_filter_and_have_changes_are_planned(accounts)
     assert keys(ByDate("changed", look_back=1)) == ["changed=2026-04-04 00:00:00+00"]
 
 
+def test_a_look_back_never_cuts_a_read_since_a_watermark(accounts):
+    source = TableSource(accounts, ByDate("changed", look_back=1), "changed")
+    assert_rows(source.scan(APRIL).select("id"), [(2,), (3,), (2**53 + 1,)])
+
+
 @pytest.mark.parametrize(("kind", "number"), [("bigint", int), ("decimal(20)", Decimal)])
 def test_a_counter_serves_as_watermark(accounts, kind, number):
     source = TableSource(accounts.withColumn("id", accounts.id.cast(kind)), ByValue("branch"), "id")
@@ -137,7 +143,11 @@ def test_csv_files_are_read_with_the_declared_schema(spark, tmp_path):
     assert_rows(replace(source, watermark_column="id").scan(since="1"), expected[1:])
 
 
-@pytest.mark.parametrize("partitioning", [ByValue("branch", keep_null=True), ByRange("id", 4)], ids=repr)
+@pytest.mark.parametrize(
+    "partitioning",
+    [ByValue("branch", keep_null=True), ByRange("id", 4), ByDate("changed"), ByDate("changed", "hour")],
+    ids=repr,
+)
 def test_a_database_gives_its_rows_back_unchanged(database, partitioning):
     source = replace(database, partitioning=partitioning)
     assert_rows(source.scan().drop("partition_key"), ACCOUNTS)
@@ -150,6 +160,37 @@ def test_the_database_tells_watermark_and_partitions(database):
     assert database.scan(database.watermark()).count() == 0
 
 
+@pytest.mark.parametrize("columns", ["*", '"name", "id"'])
+def test_a_crowded_value_is_read_by_several_tasks(spark, database, columns):
+    keys = [None, *range(100), 2**62, 2**62 + 1]
+    crowded = spark.createDataFrame([(key, 1, "x", ACCOUNTS[2][4]) for key in keys], "id long, branch int, name string, changed timestamp")
+    crowded.write.jdbc(database.url, "CROWDED", "ignore")
+    query = TEMPLATE.replace("ACCOUNTS", "CROWDED").replace("*", columns)
+    source = replace(database, query=query, table="CROWDED", split_column="id", piece_rows=30)
+    rows = source.scan()
+    assert_rows(rows.select("id", "partition_key"), [(key, "branch=1") for key in keys])
+    assert max(count for _, count in tuples_of(rows.groupBy(F.spark_partition_id()).count())) <= 31
+    assert (rows._jdf.queryExecution().analyzed().collectLeaves().size() == 1) == (columns == "*")
+
+
+@pytest.mark.parametrize("connections", [2, 25])
+def test_the_watermark_may_be_on_another_table_than_the_partitions(spark, database, connections):
+    payments = [(1, date(2026, 4, 9)), (2, date(2025, 1, 1)), (2, date(2025, 1, 2)), (3, date(2025, 1, 2)), (9, date(2025, 1, 3))]
+    spark.createDataFrame(payments, "payer long, paid date").write.jdbc(database.url, "PAYMENTS", "ignore")
+    source = replace(
+        database,
+        query='SELECT "payer", "paid" FROM PAYMENTS JOIN ACCOUNTS "a" ON "id" = "payer" WHERE {{partition_filter}} {{since}}',
+        table="PAYMENTS",
+        partitioning=ByDate("paid", look_back=1),
+        watermark_table="ACCOUNTS",
+        watermark_column="a.changed",
+        max_connections=connections,
+    )
+    assert source.watermark() == database.watermark()
+    assert_rows(source.scan(APRIL), [(*payment, f"paid={payment[1]}") for payment in payments[1:4]])
+    assert_rows(source.scan(), [(*payments[0], "paid=2026-04-09")])
+
+
 def test_text_values_are_quoted_for_the_database(database):
     source = replace(database, query=TEMPLATE.replace("ACCOUNTS", "NAMED"), table="NAMED", partitioning=ByValue("name"))
     assert_rows(source.scan().select("id"), [(1,), (2,), (4,), (2**53 + 1,)])
@@ -201,11 +242,16 @@ def test_a_connector_is_released_also_after_failures(spark, tmp_path):
     assert len(list(tmp_path.glob("connected-*"))) == len(list(tmp_path.glob("released-*"))) == 6
 
 
-def test_pieces_of_a_partition_may_straddle_row_groups(spark, awkward_folder):
-    connector = ParquetConnector(ORDERS, ORDERS.path_in(awkward_folder), "o_orderstatus", piece_rows=50)
-    source = ConnectorSource(spark, connector)
-    assert source.plan().count() > 3
+def test_a_value_is_read_in_pieces_and_each_row_group_once(spark, awkward_folder, tmp_path):
+    class Traced(ParquetConnector):
+        def extract_together(self, source_filters, since):
+            (tmp_path / uuid4().hex).touch()
+            return ParquetConnector.extract_together(self, source_filters, since)
+
+    source = ConnectorSource(spark, Traced(ORDERS, ORDERS.path_in(awkward_folder), "o_orderstatus"))
+    assert_rows(source.plan().groupBy("partition_key").count(), [(f"o_orderstatus={status}", 3) for status in "NDX"])
     assert_rows(source.scan().drop("partition_key"), tuples_of(ORDERS.load(spark, awkward_folder)))
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_generated_tables_are_sound_and_repeatable(spark):
