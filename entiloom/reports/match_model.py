@@ -1,9 +1,9 @@
 """Learning which differently named rows are one entity, to rank suggestions for merging.
 
 No one has to label anything: two names that occur with the same source key are taken as a match,
-and two that one source knows under different keys as none. A logistic regression learns from such
-pairs how much alike names and documents must be. It never sees the keys, so it carries over to
-pairs that no key connects.
+and two that one source knows only under different keys as none. A logistic regression learns from
+such pairs how much alike names and documents must be. It never sees the keys, so it carries over
+to pairs that no key connects. Labels and features draw on all records of both names.
 """
 
 from dataclasses import dataclass
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions.documents import facts
-from entiloom.functions.trigrams import jaccard, name_similarity, name_words
+from entiloom.functions.trigrams import name_similarity, name_words
 from entiloom.operators.similarity_join import similar_words
 from entiloom.operators.sizing import prefilter
-from entiloom.operators.skew import lookup_join, number_rows
+from entiloom.operators.skew import lookup_join, number_rows, salted
 from entiloom.reports.identities import name_links
 from entiloom.store.scratch import Written, materialize
 from entiloom.store.tables import IDENTITY
@@ -26,10 +26,11 @@ FEATURES = ["name_similarity", "edit_similarity", "value_overlap", "field_agreem
 # One wrong letter in a name of ordinary length leaves about this similarity.
 LOOK_ALIKE_THRESHOLD = 0.65
 HELD_OUT_SHARE = 0.2
+UNRELATED_PAIRS = 4_096
 
 _PAIR = ["subtype", "name_a", "name_b"]
-# Unrelated names show the model plain mismatches: one pair per hash bucket of a subtype and source.
-_NAMES_PER_BUCKET, _MAX_BUCKETS = 8, 4_096
+_TRAIT = ["kind", "field", "value"]
+_NAMES_PER_UNRELATED_PAIR = 8
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,9 @@ class MatchModel:
         return pairs.where("is_held_out").agg(F.avg(is_right.cast("int"))).first()[0]
 
 
-def merge_suggestions(records: DataFrame) -> DataFrame:
-    """Pairs of names that look alike or share a key, per subtype from the likeliest match down."""
-    pairs = candidate_pairs(records)
+def merge_suggestions(records: DataFrame, unrelated_pairs: int = UNRELATED_PAIRS) -> DataFrame:
+    """Pairs of related names, per subtype from the likeliest match down; see :func:`candidate_pairs`."""
+    pairs = candidate_pairs(records, unrelated_pairs)
     scored = pairs.where("looks_alike OR shares_key").select(
         *_PAIR,
         MatchModel.fit(pairs).probability().alias("match_probability"),
@@ -72,95 +73,94 @@ def merge_suggestions(records: DataFrame) -> DataFrame:
     return number_rows(scored, ["subtype"], likeliest_first, "suggestion_no")
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs worth judging or learning from, with ``FEATURES`` and, where known, a ``label``."""
+def candidate_pairs(records: DataFrame, unrelated_pairs: int = UNRELATED_PAIRS) -> DataFrame:
+    """The pairs worth judging or learning from, with ``FEATURES`` and, where known, a ``label``.
+
+    Any two names that share a key or look alike are paired, or joined by a chain of pairs: the names
+    of one key, and the spellings of one set of words, are paired with the lowest among them, so a
+    key with a million names gives a million pairs. For training alone, up to ``unrelated_pairs``
+    random pairs per subtype and source are added.
+    """
     names = records.groupBy(*IDENTITY).agg(F.min("source").alias("source"))
     names = materialize(names.withColumn("words", name_words("canonical_name")), "spellings")
-    linked = name_links(records).selectExpr("subtype", "anchor", "canonical_name", "'key'")
-    found = _look_alikes(names.rows).union(linked).union(_chance_pairs(names))
+    linked = name_links(records).selectExpr("subtype", "anchor", "canonical_name", "false")
+    found = _look_alikes(names.rows).union(linked).union(_unrelated(names, unrelated_pairs))
     ordered = found.withColumns({"name_a": F.least("x", "y"), "name_b": F.greatest("x", "y")})
-    pairs = ordered.groupBy(*_PAIR).agg(
-        F.expr("bool_or(found_by = 'name') AS looks_alike"),
-        F.expr("bool_or(found_by = 'key') AS is_linked"),
-    )
-    pairs = materialize(pairs, "pairs").rows
+    return compare_names(ordered.groupBy(*_PAIR).agg(F.bool_or("looks_alike").alias("looks_alike")), records)
+
 
+def compare_names(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``FEATURES``, ``shares_key``, ``label`` and ``is_held_out`` to distinct pairs of names that have records.
+
+    A name's traits stay rows, as one name may have any number of records. Those of the name with
+    fewer are looked up among the other's, so a crowded name costs its partners nothing.
+    """
+    pairs = materialize(pairs, "pairs").rows
     paired = pairs.selectExpr("subtype", "explode(array(name_a, name_b)) AS canonical_name").distinct()
-    relevant = prefilter(records, paired, IDENTITY)
-    described = materialize(_described(_profiles(relevant).join(paired, IDENTITY)), "described").rows
+    relevant = lookup_join(prefilter(records, paired, IDENTITY), paired, IDENTITY, "left_semi", "source_ref")
+    traits = materialize(_traits(relevant), "traits").rows
+    sizes = traits.groupBy(*IDENTITY).agg(F.expr("struct(count(1) AS traits, count_if(kind = 'content') AS contents)"))
+    sized = pairs
     for side, other in (("a", "b"), ("b", "a")):
-        profiles = described.toDF("subtype", f"name_{side}", side)
-        pairs = lookup_join(pairs, profiles, ["subtype", f"name_{side}"], "inner", f"name_{other}")
-
-    shares_key = F.expr("is_linked OR (a.source = b.source AND a.source_ref = b.source_ref)")
-    draw = F.pmod(F.xxhash64(*_PAIR), F.lit(1_000)) / 1_000
-    featured = pairs.select(
-        *_PAIR,
-        "looks_alike",
-        shares_key.alias("shares_key"),
-        F.when(shares_key, 1.0).when(F.expr("a.source = b.source"), 0.0).alias("label"),
-        (draw < HELD_OUT_SHARE).alias("is_held_out"),
-        *_features(),
+        keys = ["subtype", f"name_{side}"]
+        sized = lookup_join(sized, sizes.toDF(*keys, side), keys, "inner", f"name_{other}")
+    sized = materialize(sized, "sized-pairs")
+
+    by_size = "if(a.traits <= b.traits, array(name_a, name_b), array(name_b, name_a))"
+    probes = sized.rows.selectExpr(*_PAIR, f"{by_size}[0] AS canonical_name", f"{by_size}[1] AS partner")
+    probes, own = salted(probes, traits, IDENTITY, "partner", sized.count)
+    partners = traits.withColumnRenamed("canonical_name", "partner")
+    shared = probes.join(own, [*IDENTITY, "salt"]).join(partners, ["subtype", "partner", *_TRAIT], "left_semi")
+    counts = shared.groupBy(*_PAIR).agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("source", "key", "field", "content")),
+        F.expr("count(DISTINCT if(kind = 'fact', field, NULL)) AS agreeing"),
+    )
+    compared = sized.rows.join(counts, _PAIR, "left").fillna(0, counts.columns[len(_PAIR) :])
+    edits = "levenshtein(lower(name_a), lower(name_b)) / greatest(length(name_a), length(name_b))"
+    featured = compared.select(
+        *pairs.columns,
+        F.expr("keys > 0 AS shares_key"),
+        F.expr("CASE WHEN keys > 0 THEN 1D WHEN sources > 0 THEN 0D END AS label"),
+        (F.pmod(F.xxhash64(*_PAIR), F.lit(1_000)) / 1_000 < HELD_OUT_SHARE).alias("is_held_out"),
+        name_similarity("name_a", "name_b").alias("name_similarity"),
+        F.expr(f"1 - {edits} AS edit_similarity"),
+        F.expr("contents / greatest(a.contents + b.contents - contents, 1) AS value_overlap"),
+        F.expr("agreeing / greatest(fields, 1) AS field_agreement"),
     )
     return materialize(featured, "features").rows
 
 
-def _profiles(records: DataFrame) -> DataFrame:
-    """One record per name: the stored one, or else the longest that was staged."""
-    record = F.struct("is_stored", F.length("context"), "source", "source_ref", "context")
-    names = records.groupBy(*IDENTITY).agg(F.max(record).alias("record"))
-    return names.select(*IDENTITY, "record.source", "record.source_ref", "record.context")
-
-
 def _look_alikes(names: DataFrame) -> DataFrame:
     """Similar names. Spellings with the same words are paired only with their lowest spelling."""
     worded = names.where("words != ''").select(*IDENTITY, "words")
     lowest = worded.groupBy("subtype", "words").agg(F.min("canonical_name").alias("x"))
     lowest = materialize(lowest, "lowest-spellings").rows
     respelt = lookup_join(worded, lowest, ["subtype", "words"], "inner", "canonical_name")
-    similar = (
-        similar_words(lowest, None, LOOK_ALIKE_THRESHOLD)
-        .join(lowest.toDF("subtype", "left_words", "x"), ["subtype", "left_words"])
-        .join(lowest.toDF("subtype", "right_words", "y"), ["subtype", "right_words"])
-    )
+    similar = similar_words(lowest, None, LOOK_ALIKE_THRESHOLD)
+    for words, name, other in (("left_words", "x", "right_words"), ("right_words", "y", "left_words")):
+        similar = lookup_join(similar, lowest.toDF("subtype", words, name), ["subtype", words], "inner", other)
     both = similar.select("subtype", "x", "y").union(respelt.select("subtype", "x", "canonical_name"))
-    return both.where("x != y").withColumn("found_by", F.lit("name"))
+    return both.where("x != y").withColumn("looks_alike", F.lit(True))
 
 
-def _chance_pairs(names: Written) -> DataFrame:
-    """Pairs of unrelated names, which serve for training only."""
-    buckets = min(names.count // _NAMES_PER_BUCKET + 1, _MAX_BUCKETS)
+def _unrelated(names: Written, most: int) -> DataFrame:
+    """Pairs that show the model plain mismatches: one per hash bucket of a subtype and source."""
+    buckets = max(min(names.count // _NAMES_PER_UNRELATED_PAIR + 1, most), 1)
     bucket = F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets))
     ends = names.rows.groupBy("subtype", "source", bucket).agg(
         F.min("canonical_name").alias("x"), F.max("canonical_name").alias("y")
     )
-    return ends.where("x != y").selectExpr("subtype", "x", "y", "'chance'")
+    return ends.where(f"x != y AND {most} > 0").selectExpr("subtype", "x", "y", "false")
 
 
-def _described(names: DataFrame) -> DataFrame:
-    """Each name's source key and hashed facts, but for facts that just repeat its key or name."""
-    telling = F.filter(
-        facts("context"),
-        lambda fact: ~fact["value_text"].isin(F.col("source_ref"), F.col("canonical_name")),
-    )
-    return names.withColumn("facts", telling).selectExpr(
-        *IDENTITY,
-        """struct(source, source_ref,
-                  array_distinct(transform(facts, f -> xxhash64(f.path))) AS fields,
-                  array_distinct(transform(facts, f -> xxhash64(f.path, f.value_text))) AS pairs,
-                  array_distinct(transform(facts, f -> xxhash64(f.value_text))) AS contents)
-           AS profile""",
-    )
+def _traits(records: DataFrame) -> DataFrame:
+    """Each name's distinct sources, keys, fields, values and facts, hashed. Facts that repeat a key or name are none."""
+    telling = F.filter(facts("context"), lambda fact: ~fact["value_text"].isin(F.col("source_ref"), F.col("canonical_name")))
 
+    def trait(kind: str, value: str, field: str = "0L") -> str:
+        return f"struct('{kind}' AS kind, {field} AS field, xxhash64({value}) AS value)"
 
-def _features() -> list[Column]:
-    edits = "levenshtein(lower(name_a), lower(name_b)) / greatest(length(name_a), length(name_b))"
-    agreeing = "size(array_intersect(a.pairs, b.pairs))"
-    shared_fields = "size(array_intersect(a.fields, b.fields))"
-    values = [
-        name_similarity("name_a", "name_b"),
-        F.expr(f"1 - {edits}"),
-        jaccard(F.col("a.contents"), F.col("b.contents")),
-        F.expr(f"{agreeing} / greatest({shared_fields}, 1)"),
-    ]
-    return [value.alias(name) for name, value in zip(FEATURES, values)]
+    of_record = f"array({trait('source', 'source')}, {trait('key', 'source, source_ref')})"
+    of_fact = ", ".join([trait("field", "f.path"), trait("content", "f.value_text"), trait("fact", "f.value_text", "xxhash64(f.path)")])
+    listed = f"concat({of_record}, nvl(flatten(transform(facts, f -> array({of_fact}))), array()))"
+    return records.withColumn("facts", telling).selectExpr(*IDENTITY, f"inline({listed})").distinct()

@@ -105,3 +105,21 @@ def test_the_model_tells_respellings_from_namesakes(spark):
     assert MatchModel.fit(pairs).held_out_accuracy(pairs) > 0.95
     unkeyed = rows_of(merge_suggestions(records).where("NOT shares_key AND match_probability > 0.5"))
     assert [row["field_agreement"] for row in unkeyed] == [1.0]
+
+
+def test_all_keys_and_documents_of_a_name_count(spark):
+    def record(key, name, phone, is_stored=False):
+        return "customer", "books", key, name, json.dumps({"attributes": {"phone": phone}}), False, is_stored
+
+    # Three made-up names share one key, and the stored records of two carry other keys and phones.
+    shared = [record("k", name, "1") for name in ("Aardvark", "Brisk Orchard", "Brisk Orchards")]
+    stored = [record("x", "Brisk Orchard", "2", True), record("y", "Brisk Orchards", "3", True)]
+    crowd = [record("hot", f"{number:b} {number * 7919}", "4") for number in range(300)]
+    columns = "subtype source source_ref canonical_name context is_pending is_stored".split()
+    pairs = rows_of(candidate_pairs(spark.createDataFrame(shared + stored + crowd, columns), unrelated_pairs=0))
+
+    (look_alikes,) = (pair for pair in pairs if pair["name_a"] == "Brisk Orchard")
+    assert (look_alikes["shares_key"], look_alikes["label"], look_alikes["field_agreement"]) == (True, 1.0, 1.0)
+    assert look_alikes["value_overlap"] == 1 / 3
+    reached = model.components((pair["name_a"], pair["name_b"]) for pair in pairs)
+    assert sorted({len(names) for names in reached.values()}) == [3, 300] and len(pairs) < 900
