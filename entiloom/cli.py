@@ -90,10 +90,13 @@ def _carry_out(spark: SparkSession, options: argparse.Namespace) -> object:
         case "drain":
             return drain(workspace, batch_id=options.batch_id, rules=_rules(spark, options))
         case "reprocess":
-            attempts = reprocess(workspace, options.feed_name, map_customers, CONNECTOR_FIELDS)
-            return attempts.groupBy("reason").count()
+            attempts = reprocess(
+                workspace, options.feed_name, map_customers, CONNECTOR_FIELDS, include_superseded=options.superseded
+            )
+            return attempts.groupBy("status", "batch_id", "reason").count()
         case "restage":
-            return restage_refused(workspace, context_fields=_schema(spark, options)).groupBy("reason").count()
+            attempts = restage_refused(workspace, None, _schema(spark, options), include_superseded=options.superseded)
+            return attempts.groupBy("status", "batch_id", "reason").count()
         case "cleanup":
             return retention.clean_up(workspace, options.days, apply=options.apply)
         case "purge":
@@ -141,13 +144,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("promote", "insert the pending initial rows").add_argument("--batch-id")
     draining = command("drain", "merge the pending incremental rows")
-    draining.add_argument("--batch-id")
+    scope = draining.add_mutually_exclusive_group(required=True)
+    scope.add_argument("--batch-id", help="the batch to merge, as reprocess and restage print it")
+    scope.add_argument("--all", action="store_true", help="merge all batches, the leftovers of failed runs too")
     for merging in (run, draining):
         merging.add_argument("--effective-only", action="store_true", help="log only rows that alter something")
-    for checking in (run, draining, command("restage", "stage again the refused rows that would pass now")):
+    restage = command("restage", "stage again the refused rows that would pass now")
+    for checking in (run, draining, restage):
         checking.add_argument("--schema", help="a Parquet table of context fields that rows must fit")
     retry = command("reprocess", "map a customer feed's open dead letters again")
     retry.add_argument("--feed-name", default=FEED_NAME)
+    for retrying in (restage, retry):
+        retrying.add_argument("--superseded", action="store_true", help="also stage rows that newer data has overtaken")
 
     cleanup = command("cleanup", "count the expired staging rows")
     cleanup.add_argument("--apply", action="store_true", help="delete them too")

@@ -7,29 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.feeds.mapping import MAPPED_FIELDS, RowMapping, apply_mapping
-from entiloom.functions.documents import canonical
+from entiloom.functions.documents import canonical, member_texts
 from entiloom.functions.members import as_string, member, read_json
 from entiloom.jobs.parallel import in_parallel
-from entiloom.jobs.staging import first_empty_field
+from entiloom.jobs.staging import first_empty_field, staging_rows
 from entiloom.operators.schema_check import with_violations
-from entiloom.operators.sizing import spread
+from entiloom.operators.sizing import prefilter, spread
+from entiloom.operators.skew import lookup_join
 from entiloom.sources.table import UNREADABLE_LINE
 from entiloom.store.scratch import Written, materialize
+from entiloom.store.snapshot import Snapshot
 from entiloom.store.tables import (
     DEAD_LETTERS,
+    ENTITIES,
+    IDENTITY,
     INCREMENTAL,
     MAPPING_ERROR,
     MERGE_ERROR,
+    MERGE_ORDER,
     REQUIRED_FIELDS,
+    SKIPPED,
     STAGING,
 )
 from entiloom.store.workspace import Transaction, Workspace
 
+# What can become of a letter that is tried again.
+RESTAGED, STILL_REJECTED, SUPERSEDED = "restaged", "still_rejected", "superseded"
+
+_SOURCE_ROW = ["feed_name", "source_ref"]
+
 
 def write_letters(transaction: Transaction, refused: DataFrame, feed_name: str | None = None) -> Written:
     """Append refused rows, which have their origin, payload and reason, as open letters."""
-    rejection_id = transaction.fresh_ids(DEAD_LETTERS, feed_name)
-    stamps = {"rejection_id": rejection_id, "rejected_at": F.lit(transaction.now)}
+    stamps = {"rejection_id": transaction.fresh_ids(DEAD_LETTERS, feed_name), "rejected_at": F.lit(transaction.now)}
     return transaction.append(DEAD_LETTERS, refused.withColumns(stamps))
 
 
@@ -53,32 +63,41 @@ def quarantine(
 
 
 def reprocess(
-    workspace: Workspace, feed_name: str, mapping: RowMapping, fields: Mapping[str, str]
+    workspace: Workspace,
+    feed_name: str,
+    mapping: RowMapping,
+    fields: Mapping[str, str],
+    *,
+    include_superseded: bool = False,
 ) -> DataFrame:
     """Run a feed's open mapping failures through its current mapping.
 
     Rows that pass now are staged under one new incremental batch, and their letters are marked as
     reprocessed in the same commit. The others stay open. ``fields`` gives the names and types of
-    the source columns in a payload. Returns each letter's ``rejection_id`` with the mapped row or its
-    ``failed_field`` and ``reason``, and ``reprocessed_at``.
+    the source columns in a payload. Returns each letter's ``rejection_id`` and ``status`` with the
+    mapped row or its ``failed_field`` and ``reason``; a restaged one also has ``reprocessed_at`` and
+    the ``batch_id`` to drain.
 
-    A payload is as old as its letter. Where a later version has been loaded meanwhile, which
-    ``dead_letter_backlog`` tells, replay the feed from before the letter once the batch is drained.
+    A payload is as old as its letter. If a later version of its source row has been loaded, or its
+    entity has changed since, it is *superseded* and stays open, unless ``include_superseded`` is set.
     """
     # A line that could not be parsed has only some of its fields, and must stay refused.
     fields = {**fields, UNREADABLE_LINE: "string"}
 
     def attempt(letters: DataFrame) -> DataFrame:
-        # A member that is no string stands for its JSON text.
-        members = letters.withColumn("members", read_json("letter.source_payload", "map<string, string>"))
-        columns = (F.col("members")[name].try_cast(kind).alias(name) for name, kind in fields.items())
+        members = letters.withColumn("members", member_texts("letter.source_payload", list(fields)))
+        columns = (F.col("members")[n].try_cast(kind).alias(name) for n, (name, kind) in enumerate(fields.items()))
         return apply_mapping(members.select("letter", *columns), mapping, carry=["letter"])
 
-    return _retry(workspace, feed_name, MAPPING_ERROR, attempt)
+    return _retry(workspace, feed_name, MAPPING_ERROR, attempt, include_superseded)
 
 
 def restage_refused(
-    workspace: Workspace, feed_name: str | None = None, context_fields: DataFrame | None = None
+    workspace: Workspace,
+    feed_name: str | None = None,
+    context_fields: DataFrame | None = None,
+    *,
+    include_superseded: bool = False,
 ) -> DataFrame:
     """Stage again the rows that the store refused and would now take, as after a change of schema.
 
@@ -99,38 +118,71 @@ def restage_refused(
             "reason", F.expr("failed_field || ' is still refused'")
         )
 
-    return _retry(workspace, feed_name, MERGE_ERROR, attempt)
+    return _retry(workspace, feed_name, MERGE_ERROR, attempt, include_superseded)
 
 
 def _retry(
-    workspace: Workspace, feed_name: str | None, reason_code: str, attempt: Callable[[DataFrame], DataFrame]
+    workspace: Workspace,
+    feed_name: str | None,
+    reason_code: str,
+    attempt: Callable[[DataFrame], DataFrame],
+    include_superseded: bool,
 ) -> DataFrame:
     """Stage the open letters for which ``attempt``, given them as ``letter``, finds no ``reason``."""
     batch_id = str(uuid4())
     with workspace.transaction() as transaction:
         now = F.lit(transaction.now)
+        transaction.claim(DEAD_LETTERS, feed_name and [feed_name])
         letters = transaction.before.read(DEAD_LETTERS, feed_name=feed_name, reason_code=reason_code)
         letters = spread(letters.where("reprocessed_at IS NULL")).select(F.struct("*").alias("letter"))
-        attempts = materialize(attempt(letters).select("letter", *MAPPED_FIELDS), "reprocessed").rows
+        status = F.when(F.col("reason").isNull(), RESTAGED).otherwise(STILL_REJECTED).alias("status")
+        attempts = materialize(attempt(letters).select("letter", status, *MAPPED_FIELDS), "reprocessed")
+        if not include_superseded:
+            attempts = materialize(_with_superseded(attempts, transaction.before, feed_name), "reprocessed")
 
-        recovered = attempts.where("reason IS NULL")
-        staged = recovered.withColumns(
+        is_restaged = F.col("status") == RESTAGED
+        staged = attempts.rows.where(is_restaged).withColumns(
             {
                 "staging_id": transaction.fresh_ids(STAGING, feed_name),
                 "feed_name": F.col("letter.feed_name"),
                 "batch_id": F.lit(batch_id),
                 "partition_key": F.lit(DEAD_LETTERS.name),
                 "mode": F.lit(INCREMENTAL),
-                "planned_at": F.col("letter.rejected_at"),
-                "source_position": F.coalesce("letter.source_position", "letter.rejection_id"),
+                "planned_at": F.coalesce("letter.planned_at", "letter.rejected_at"),
+                "source_position": F.coalesce("letter.source_position", "letter.staging_id", "letter.rejection_id"),
                 "ingested_at": now,
             }
         )
-        closed = recovered.select("letter.*").withColumn("reprocessed_at", now)
+        closed = attempts.rows.where(is_restaged).select("letter.*").withColumn("reprocessed_at", now)
         in_parallel(
             workspace.spark,
             lambda: transaction.append(STAGING, staged, {"feed_name": feed_name, "batch_id": batch_id}),
             lambda: transaction.upsert(DEAD_LETTERS, closed),
         )
-    reprocessed_at = F.when(F.col("reason").isNull(), now).alias("reprocessed_at")
-    return attempts.select("letter.rejection_id", *MAPPED_FIELDS, reprocessed_at)
+    stamps = F.when(is_restaged, now).alias("reprocessed_at"), F.when(is_restaged, batch_id).alias("batch_id")
+    return attempts.rows.select("letter.rejection_id", "status", *MAPPED_FIELDS, *stamps)
+
+
+def _with_superseded(attempts: Written, snapshot: Snapshot, feed_name: str | None) -> DataFrame:
+    """Take back the restaging of rows that would overwrite something newer.
+
+    Staging tells of later versions, even within the drain that refused the row. The store still
+    knows that something changed once staging has been cleaned up.
+    """
+    rows = attempts.rows.withColumn("feed_name", F.col("letter.feed_name"))
+    loaded = staging_rows(snapshot, feed_name).where(
+        f"promoted_at IS NOT NULL AND last_error IS NULL AND NOT outcome <=> '{SKIPPED}'"
+    )
+    last_loads = prefilter(loaded, rows, _SOURCE_ROW, attempts.count).groupBy(*_SOURCE_ROW).agg(
+        F.max(F.coalesce("planned_at", "ingested_at")).alias("last_read_at"),
+        F.max(F.struct(*MERGE_ORDER)).alias("last_place"),
+    )
+    stored = snapshot.around(ENTITIES, rows, attempts.count).read(
+        ENTITIES, lambda entities: prefilter(entities, rows, IDENTITY, attempts.count)
+    )
+    for lookup, keys in (last_loads, _SOURCE_ROW), (stored.select(*IDENTITY, "updated_at"), IDENTITY):
+        rows = lookup_join(rows, lookup, keys, "left", spread_by="letter.rejection_id")
+    place = F.when(F.col("letter.staging_id").isNotNull(), F.struct(*(f"letter.{name}" for name in MERGE_ORDER)))
+    is_old = (F.greatest("last_read_at", "updated_at") > F.col("letter.rejected_at")) | (F.col("last_place") > place)
+    status = F.when((F.col("status") == RESTAGED) & is_old, SUPERSEDED).otherwise(F.col("status"))
+    return rows.withColumn("status", status).select(*attempts.rows.columns)

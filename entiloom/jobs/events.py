@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from entiloom.feeds.feed import MergeRules
 from entiloom.functions.documents import canonical
 from entiloom.functions.json_text import json_document, json_record, with_member
+from entiloom.functions.members import read_json
 from entiloom.functions.times import exact_text, parse_time
 from entiloom.jobs.dead_letters import write_letters
 from entiloom.jobs.drain import Tally, merge_rows
 from entiloom.jobs.parallel import in_parallel
 from entiloom.operators.ordered_merge import merge_objects
 from entiloom.store.scratch import discarding_scratch, materialize
-from entiloom.store.tables import DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, OUTCOMES, STAGING
+from entiloom.store.tables import DEAD_LETTERS, DIMENSIONS, IDENTITY, INCREMENTAL, MAPPING_ERROR, OUTCOMES, STAGING
 from entiloom.store.workspace import Workspace
 
 FEED_NAME = "events"
@@ -28,23 +29,23 @@ _MISSING_FIELD = """
 def sync_events(workspace: Workspace, events: DataFrame) -> Tally:
     """Bring one entity per event type and user up to date with the whole event history.
 
-    Events without a time, a user or a type become dead letters. The others are folded into one
-    staging row per identity (see :func:`fold_events`), which is then merged like any other, so the
+    Events without a time, a user or a type become dead letters, once. The others are folded into
+    one staging row per identity (see :func:`fold_events`), which is then merged like any other, so the
     change log gets one entry per entity that changed rather than one per event.
     """
     labels = {"feed_name": FEED_NAME, "batch_id": str(uuid4())}
     origin = {name: F.lit(value) for name, value in (labels | {"partition_key": "all"}).items()}
     checked = events.withColumn("failed_field", F.expr(_MISSING_FIELD))
-    refused = checked.where("failed_field IS NOT NULL").withColumns(
-        {
-            **origin,
-            "source_ref": F.col("event_id"),
-            "source_payload": json_record(*events.columns),
-            "reason_code": F.lit(MAPPING_ERROR),
-            "reason": F.expr("failed_field || ' is missing'"),
-        }
+    unmappable = checked.where("failed_field IS NOT NULL").select(
+        F.col("event_id").cast("string").alias("source_ref"),
+        json_record(*events.columns).alias("source_payload"),
+        "failed_field",
     )
     with discarding_scratch(), workspace.transaction() as transaction:
+        on_record = transaction.before.read(DEAD_LETTERS, feed_name=FEED_NAME).select(*unmappable.columns)
+        refused = unmappable.exceptAll(on_record).withColumns(
+            {**origin, "reason_code": F.lit(MAPPING_ERROR), "reason": F.expr("failed_field || ' is missing'")}
+        )
         folded = fold_events(checked.where("failed_field IS NULL")).withColumns(
             {
                 **origin,
@@ -95,7 +96,7 @@ def event_summaries(entities: DataFrame) -> DataFrame:
     members = """measures struct<merged_rows: bigint, latest_value: double>,
                  temporals struct<last_event_at: string>"""
     folded = entities.where(F.col("source") == FEED_NAME)
-    return folded.withColumn("parsed", F.from_json("context", members)).select(
+    return folded.withColumn("parsed", read_json("context", f"struct<{members}>")).select(
         *IDENTITY,
         "parsed.measures.merged_rows",
         parse_time(F.col("parsed.temporals.last_event_at")).alias("last_event_at"),

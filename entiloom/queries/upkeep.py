@@ -11,12 +11,11 @@ from entiloom.feeds.tables import CONNECTOR_FIELDS
 from entiloom.jobs import retention, run_records
 from entiloom.jobs.dead_letters import reprocess, restage_refused
 from entiloom.jobs.staging import staging_rows
+from entiloom.operators.schema_check import revised
 from entiloom.queries.exports import EXPORTED_AT, MONTH_START, trial_workspace
 from entiloom.queries.extraction import CONTEXT_SCHEMA
 from entiloom.reports.runs import latest_watermarks
-from entiloom.store.tables import CONTEXT_FIELDS, DEAD_LETTERS, RUNS, STAGING
-
-_RETRY_STATUS = "if(reason IS NULL, 'restaged', 'still_rejected') AS status"
+from entiloom.store.tables import CONTEXT_FIELD_CHANGES, CONTEXT_FIELDS, DEAD_LETTERS, ENTITIES, RUNS, STAGING
 
 
 def cleanup_staging(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
@@ -44,12 +43,12 @@ def dedupe_retried_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reprocess_dead_letters(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
-    """Map the customer feed's open dead letters again; returns what became of each."""
+    """Map the customer feed's open dead letters again, however old they are; returns what became of each."""
     workspace = trial_workspace(spark, folder, DEAD_LETTERS, now=now)
-    attempts = reprocess(workspace, FEED_NAME, map_customers, CONNECTOR_FIELDS)
+    attempts = reprocess(workspace, FEED_NAME, map_customers, CONNECTOR_FIELDS, include_superseded=True)
     return attempts.withColumn("parsed", F.from_json("context", CONTEXT_SCHEMA)).selectExpr(
         "rejection_id",
-        _RETRY_STATUS,
+        "status",
         "failed_field",
         "if(reason IS NULL, source_ref, NULL) AS source_ref",
         "if(reason IS NULL, canonical_name, NULL) AS canonical_name",
@@ -60,10 +59,11 @@ def reprocess_dead_letters(spark: SparkSession, folder: str, now: datetime = EXP
 
 
 def restage_refused_rows(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
-    """Stage again the refused rows that fit the declared schema now; returns what became of each."""
-    workspace = trial_workspace(spark, folder, DEAD_LETTERS, now=now)
-    attempts = restage_refused(workspace, context_fields=CONTEXT_FIELDS.load(spark, folder))
-    return attempts.selectExpr("rejection_id", _RETRY_STATUS, "failed_field", "reprocessed_at")
+    """Stage again the refused rows that fit the revised schema and are not superseded; returns each one's fate."""
+    workspace = trial_workspace(spark, folder, DEAD_LETTERS, STAGING, ENTITIES, now=now)
+    schema = revised(CONTEXT_FIELDS.load(spark, folder), CONTEXT_FIELD_CHANGES.load(spark, folder))
+    attempts = restage_refused(workspace, context_fields=schema)
+    return attempts.selectExpr("rejection_id", "status", "failed_field", "reprocessed_at")
 
 
 def finish_runs(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:

@@ -123,6 +123,7 @@ OUTCOMES = Table(
         "subtype": "string",
         "canonical_name": "string",
         "source_ref": "string",
+        "source_position": "bigint",
         "outcome": "string",
         "changed_paths": "array<string>",
         "context_after": "string",
@@ -153,7 +154,9 @@ DEAD_LETTERS = Table(
         "rejection_id": "bigint",
         **_ORIGIN,
         "source_ref": "string",
+        "planned_at": "timestamp",
         "source_position": "bigint",
+        "staging_id": "bigint",
         "source_payload": "string",
         "failed_field": "string",
         "reason_code": "string",
@@ -226,6 +229,8 @@ CONTEXT_FIELDS = Table(
     },
 )
 
+CONTEXT_FIELD_CHANGES = Table("context_field_changes", CONTEXT_FIELDS.columns)
+
 WORKSPACE_TABLES = {
     table.name: table
     for table in (ENTITIES, STAGING, OUTCOMES, CHANGE_LOG, DEAD_LETTERS, RUNS, MESSAGES, RECEIPTS)

@@ -51,6 +51,11 @@ CONTEXT_FIELDS = [
     ("vendor", "attributes", "a", "boolean", True, True, None),
     ("vendor", "measures", "a", "array", True, False, None),
 ]
+FIELD_CHANGES = [
+    ("customer", "measures", "a", "any", False, True, None),
+    ("customer", "attributes", "a", "string", False, False, None),
+    ("customer", "a", "a", "any", False, True, None),
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]], like: str) -> str:
@@ -77,6 +82,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "sync_runs": _runs(random),
         "context_fields": list(CONTEXT_FIELDS),
         "events": _events(random),
+        "context_field_changes": list(FIELD_CHANGES),
+        **_partners(Random(seed)),
     }
     for rows in tables.values():
         random.shuffle(rows)
@@ -276,6 +283,21 @@ def _refused_rows(random: Random) -> list[tuple]:
     ]
 
 
+def _partners(random: Random) -> dict[str, list[tuple]]:
+    pick, subtypes = random.choice, ["customer", "customer", "vendor", ""]
+    records = [
+        (record_id, pick(subtypes), pick(["guild", "guild", "bureau", ""]), pick(["", *"abcdefgh"]), pick(NAMES))
+        + (document(random),)
+        for record_id in range(-4, 400, 2)
+    ]
+    verdicts = ["same", "same", "different", "unsure", "Same"]
+    reviews = [
+        (review_id, pick(subtypes), pick(NAMES), pick(NAMES), pick(verdicts), pick([None, "r1"]), pick(MOMENTS))
+        for review_id in range(150)
+    ]
+    return {"partner_records": records, "name_reviews": reviews}
+
+
 def _runs(random: Random) -> list[tuple]:
     pick = random.choice
 

@@ -210,6 +210,7 @@ def test_a_batch_that_expired_in_part_keeps_its_other_rows_and_their_stamps(work
         run.drain(only=F.col("source_position") > 190)
     assert retention.clean_up(workspace, apply=True) == retention.Cleanup(5, 5)
     assert tuples_of(staging_rows(workspace.snapshot()).agg(F.count("*"), F.count("promoted_at"))) == [(194, 10)]
+    assert workspace.snapshot().labels(STAGING, "batch_id") == {run.batch_id}
 
 
 def test_no_number_of_expired_stamps_deletes_a_pending_row(workspace, tables):
@@ -262,8 +263,12 @@ def test_the_command_line_loads_a_generated_source(spark, tmp_path, capsys):
     cli.main(["generate", source, "--scale", "0.001"], spark)
     cli.main(["run", root, "customers", source, "--mode", "initial"], spark)
     assert "inserted=100" in capsys.readouterr().out
-    for command in ("promote", "drain", "reprocess", "restage", "cleanup", "purge", "reap", "unused"):
+    for command in ("promote", "reprocess", "restage", "cleanup", "purge", "reap", "unused"):
         cli.main([command, root], spark)
+    with pytest.raises(SystemExit):
+        cli.main(["drain", root], spark)
+    cli.main(["drain", root, "--all"], spark)
+    cli.main(["compact", root, "applied_offsets"], spark)
     cli.main(["seed", root, "2026-04-01", "tpch_order"], spark)
     cli.main(["compact", root, "entities"], spark)
     capsys.readouterr()

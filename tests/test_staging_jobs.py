@@ -82,7 +82,7 @@ def test_rows_that_broke_a_schema_reach_the_store_once_it_is_lifted(spark, awkwa
     drain(workspace, rules=MergeRules(context_fields=schema))
     assert restage_refused(workspace, context_fields=schema).where("reason IS NULL").isEmpty()
 
-    restaged = restage_refused(workspace).where("reason IS NULL").count()
+    restaged = restage_refused(workspace, include_superseded=True).where("reason IS NULL").count()
     assert restaged == workspace.read(OUTCOMES, rejected_by="schema").count() > 0
     tally = drain(workspace)
     assert (tally.created + tally.updated + tally.unchanged, tally.rejected) == (restaged, 0)
@@ -181,3 +181,4 @@ def test_folding_the_same_events_again_changes_nothing(spark, workspace, awkward
     assert workspace.read(DEAD_LETTERS).count() == unmappable.count() > 0
     assert sync_events(workspace, events) == Tally(unchanged=created)
     assert workspace.read(CHANGE_LOG).count() == created
+    assert workspace.read(DEAD_LETTERS).count() == unmappable.count()
