@@ -16,6 +16,7 @@ from entiloom.sources.table import TableSource, file_source
 from entiloom.sources.watermarks import WatermarkColumn
 
 FEED_NAME = "tpch_customer"
+ORDER_AWARE_FEED_NAME = "tpch_customer_orders"
 FILE_FEED_NAME = "customer_files"
 WAREHOUSE_FEED_NAME = "warehouse_customer"
 
@@ -142,7 +143,8 @@ def customer_feed(source_tables: CustomerTables, also_serves: Sequence[Partition
 def order_aware_feed(source_tables: CustomerTables) -> Feed:
     """The customer feed with a watermark that covers orders too, so order measures never go stale.
 
-    The price is a pass over the orders' keys and change times for each step of a run.
+    It is a feed of its own, as the plain feed's watermark may have passed changed orders. The price
+    is a pass over the orders' keys and change times for each step of a run.
     """
     last_changes = source_tables.orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
         F.max("updated_at").alias("active_at")
@@ -150,7 +152,7 @@ def order_aware_feed(source_tables: CustomerTables) -> Feed:
     customers = source_tables.customers.join(last_changes, "c_custkey", "left")
     customers = customers.withColumn("active_at", F.greatest("updated_at", "active_at"))
     source = TableSource(customers, ByValue("c_nationkey"), "active_at", source_tables.denormalise)
-    return Feed(FEED_NAME, source, map_customers, position="c_custkey")
+    return Feed(ORDER_AWARE_FEED_NAME, source, map_customers, position="c_custkey")
 
 
 def warehouse_feed(source_tables: CustomerTables) -> Feed:

@@ -1,6 +1,6 @@
 """The declared columns of the source tables behind the bundled feeds."""
 
-from entiloom.store.tables import Table
+from entiloom.store.tables import REQUIRED_FIELDS, Table
 
 REGIONS = Table("src_regions", {"r_regionkey": "bigint", "r_name": "string"})
 
@@ -68,6 +68,13 @@ WAREHOUSE_ORDERS = Table(
     "orders", {"o_custkey": "bigint", "o_totalprice": "double", "o_orderdate": "timestamp"}
 )
 
+PARTNER_RECORDS = Table(
+    "partner_records", {"record_id": "bigint", **dict.fromkeys((*REQUIRED_FIELDS, "context"), "string")}
+)
+NAME_REVIEWS = Table(
+    "name_reviews", {"review_id": "bigint", **dict.fromkeys(("subtype", "name_a", "name_b", "verdict"), "string")}
+)
+
 EVENTS = Table(
     "events",
     {

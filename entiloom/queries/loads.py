@@ -14,12 +14,13 @@ from entiloom.feeds.customers import (
 )
 from entiloom.feeds.feed import Feed, MergeRules
 from entiloom.feeds.orders import order_feed
-from entiloom.feeds.tables import EVENTS, ORDERS
-from entiloom.functions.documents import canonical
+from entiloom.feeds.partners import partner_feed, resolve_names
+from entiloom.feeds.tables import EVENTS, NAME_REVIEWS, ORDERS, PARTNER_RECORDS
+from entiloom.functions.documents import canonical_unless
 from entiloom.functions.times import parse_time
 from entiloom.jobs.events import event_summaries, sync_events
 from entiloom.jobs.extract import receive_messages, serve_messages
-from entiloom.jobs.run import run_feed, trigger
+from entiloom.jobs.run import run_feed, run_feeds, trigger
 from entiloom.plans.partitioning import ByDate
 from entiloom.queries.exports import MONTH_START, trial_workspace
 from entiloom.queries.extraction import CONTEXT_SCHEMA
@@ -42,13 +43,10 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill all customers into the exported store; returns the store, marking what is new."""
     workspace = trial_workspace(spark, folder, ENTITIES)
     run = run_feed(workspace, customer_feed(CustomerTables.load(spark, folder)), INITIAL)
-    return workspace.read(ENTITIES).select(
-        *IDENTITY,
-        "source",
-        "source_ref",
-        canonical("context").alias("context"),
-        F.col("batch_id").eqNullSafe(run.batch_id).alias("inserted"),
-    )
+    # The customer mapping writes canonical text.
+    inserted = F.col("batch_id").eqNullSafe(run.batch_id)
+    context = canonical_unless(inserted, "context").alias("context")
+    return workspace.read(ENTITIES).select(*IDENTITY, "source", "source_ref", context, inserted.alias("inserted"))
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +54,34 @@ def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     return _synced(spark, folder, customer_feed(CustomerTables.load(spark, folder)))
 
 
-def sync_with_order_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`incremental_sync`, but a changed order selects its customer too."""
-    return _synced(spark, folder, order_aware_feed(CustomerTables.load(spark, folder)))
+def sync_with_order_changes(spark: SparkSession, folder: str, since: str = MONTH_START) -> DataFrame:
+    """As :func:`incremental_sync`, but a changed order selects its customer too. This feed starts at ``since``."""
+    return _synced(spark, folder, order_aware_feed(CustomerTables.load(spark, folder)), since)
+
+
+def concurrent_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the orders while the customers are synced; returns the store, with who wrote each entity."""
+    workspace, tables = trial_workspace(spark, folder, ENTITIES, RUNS), CustomerTables.load(spark, folder)
+    _, backfill = run_feeds(workspace, (customer_feed(tables), INCREMENTAL), (order_feed(tables.orders), INITIAL))
+    inserted, entries = F.col("batch_id") == backfill.batch_id, F.expr("created_entries + updated_entries")
+    return change_history(workspace.read(ENTITIES), workspace.read(CHANGE_LOG)).select(
+        *IDENTITY, "object_id", "source", "source_ref",
+        canonical_unless(inserted | F.col("is_canonical"), "context").alias("context"),
+        F.when(entries > 0, "sync").when(inserted, "backfill").alias("written_by"),
+        entries.alias("log_entries"),
+    )
+
+
+def partner_feed_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the partners' records under the stored names that reviews confirm; returns what each one did."""
+    workspace = trial_workspace(spark, folder, ENTITIES)
+    records, reviews = PARTNER_RECORDS.load(spark, folder), NAME_REVIEWS.load(spark, folder)
+    resolved = resolve_names(records, reviews, workspace.read(ENTITIES))
+    run_feed(workspace, partner_feed(resolved, MergeRules(keep_versions=True)), INCREMENTAL)
+    outcomes = workspace.read(OUTCOMES).withColumnRenamed("source_position", "record_id")
+    return outcomes.join(resolved.select("record_id", "resolved_by"), "record_id").selectExpr(
+        "record_id", *IDENTITY, "resolved_by", "outcome", "context_after AS context"
+    )
 
 
 def replay_window(spark: SparkSession, folder: str, since: str = MONTH_START) -> DataFrame:
@@ -139,9 +162,9 @@ def event_feed_sync(spark: SparkSession, folder: str) -> DataFrame:
     return event_summaries(workspace.read(ENTITIES))
 
 
-def _synced(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def _synced(spark: SparkSession, folder: str, feed: Feed, since: str | None = None) -> DataFrame:
     workspace = trial_workspace(spark, folder, ENTITIES, RUNS)
-    run_feed(workspace, replace(feed, rules=MergeRules(keep_versions=True)), INCREMENTAL)
+    run_feed(workspace, replace(feed, rules=MergeRules(keep_versions=True)), INCREMENTAL, since=since)
     return workspace.read(OUTCOMES).selectExpr(
         "source_ref",
         "canonical_name",
