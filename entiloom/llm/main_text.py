@@ -72,10 +72,12 @@ def fit_on_blocks(labelled: Sequence[LabelledPage], training: Training = Trainin
     words = [word for block in articles for word in block.text.split()] or _FALLBACK_WORDS
     stretches = []
     for blocks, labels in chain(labelled, (random_page(words, chooser) for _ in range(training.random_pages))):
-        shown = list(map(_without_cues, blocks)) if chooser.random() < training.blind_share else blocks
+        if chooser.random() < training.blind_share:
+            blocks = list(map(_without_cues, blocks))
+            labels = _evident_labels(blocks, labels)
         for start in range(0, len(blocks), _TRAINING_BLOCKS):
             part = slice(start, start + _TRAINING_BLOCKS)
-            stretches.append((block_features(shown[part]), labels[part]))
+            stretches.append((block_features(blocks[part]), labels[part]))
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         while True:
@@ -144,3 +146,12 @@ def _path_vector(leaf: str, path: frozenset[str]) -> np.ndarray:
 def _without_cues(block: Block) -> Block:
     leaf = block.leaf if block.leaf in _TEXT_TAGS else "div"
     return block._replace(leaf=leaf, path=frozenset(["tag:div", f"tag:{leaf}"]))
+
+
+def _evident_labels(blocks: Sequence[Block], labels: np.ndarray) -> np.ndarray:
+    """The labels that can be told without cues. Prose away from links cannot, and so is kept when in doubt."""
+    linked = np.array([False, *(block.linked > 0.5 for block in blocks), False])
+    is_prose = np.array([block.leaf not in ("div", "label") or len(block.text) > 200 for block in blocks], bool)
+    is_short = np.array([len(block.text) < 40 for block in blocks], bool)
+    by_links = linked[1:-1] | (is_short & (linked[:-2] | linked[2:]))
+    return np.where((labels == 0) & is_prose & ~by_links, np.nan, labels)

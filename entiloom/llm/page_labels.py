@@ -44,6 +44,9 @@ _ARTICLE_PARTS = [
     "<figure><img><figcaption>{sentence}</figcaption></figure>",
     "<div class={name}><p class={name}>{paragraph}</p></div>",
 ]
+# Some pages are no more than a few words, all of which are their text.
+_FRAGMENT_SHARE = 0.15
+_FRAGMENTS = ["{phrase}<br>", "{sentence}<br>", "<p>{phrase}", "<p>{sentence}", "<div>{phrase}</div>", "<div>{sentence}</div>"]
 _ARTICLE_HOLDERS = [
     *["<article>{}</article>"] * 3,
     *["<main>{}</main>", "<main><article class=post>{}</article></main>", "<div role=main>{}</div>"],
@@ -71,6 +74,9 @@ def random_page(words: Sequence[str], random: Random) -> tuple[list[Block], np.n
         chosen = [kind for kind in kinds.split() if random.random() < chance]
         return [(fill.clutter(kind), False) for kind in chosen]
 
+    if random.random() < _FRAGMENT_SHARE:
+        blocks = split_blocks("".join(random.choices(_FRAGMENTS, k=random.randint(1, 3))).format_map(fill))
+        return blocks, np.ones(len(blocks), np.float32)
     article = [("<h1>{phrase}</h1>".format_map(fill), True)] if random.random() < 0.8 else []
     for part in random.choices(_ARTICLE_PARTS, k=random.choice([1, 2, 4, 8, 16])):
         article += [(part.format_map(fill), True), *clutter("advert sidebar form notice menu", 0.03)]
