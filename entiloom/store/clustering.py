@@ -54,8 +54,9 @@ def can_skip(row_count: int, bucket_bits: int) -> bool:
 
 
 def bucket_bits_for(row_count: int) -> int:
-    """The logarithm of the number of buckets that so many rows need."""
-    return min((max(row_count - 1, 0) // BUCKET_ROWS).bit_length(), MAX_BUCKET_BITS)
+    """The logarithm of the number of buckets for so many rows. Up to eight may be small, to keep several tasks busy."""
+    full, small = ((max(row_count - 1, 0) // rows).bit_length() for rows in (BUCKET_ROWS, BUCKET_ROWS // 16))
+    return min(max(full, min(small, 3)), MAX_BUCKET_BITS)
 
 
 def clustered(rows: DataFrame, key: Sequence[str], bucket_bits: int) -> DataFrame:
