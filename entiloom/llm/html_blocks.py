@@ -13,7 +13,7 @@ _INLINE = frozenset(
 )
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 # The open elements that a start tag ends, as pages may leave out their end tags.
-_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+_ENDED_BY = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for tag in group}
 _LISTS = frozenset("dl menu ol table ul".split())
 
 # The words by which tags, classes, ids and roles commonly say what an element is for.
@@ -118,7 +118,8 @@ class _Splitter(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         self._end("p")
         if any(self._open_tags[ended] for ended in _ENDED_BY.get(tag, ())):
-            nearest = next(each.tag for each in reversed(self._open) if each.tag in _LISTS or each.tag in _ENDED_BY[tag])
+            open_tags = (element.tag for element in reversed(self._open))
+            nearest = next(each for each in open_tags if each in _LISTS or each in _ENDED_BY[tag])
             if nearest not in _LISTS:
                 self._end(nearest)
 

@@ -17,10 +17,10 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # For each kind of clutter, the tags that announce it and what it typically holds.
 _CLUTTER = {
     "menu": ("nav", ["<ul>{items}</ul>", "{links}", "<h2>Menu</h2><ol>{items}</ol>"]),
-    "header": ("header", ["<h1>{link}</h1><p>{phrase}</p>", "<div>{phrase}</div>{links}", "<h1>{phrase}</h1>", "{phrase}"]),
+    "header": ("header", ["<h1>{link}</h1><p>{phrase}", "<div>{phrase}</div>{links}", "<h1>{phrase}</h1>", "{phrase}"]),
     "footer": ("footer", ["&copy; {sentence}", "<p>{sentence} All rights reserved.</p>{links}", "<p>{paragraph}</p>"]),
     "sidebar": ("aside", ["<h3>Related</h3><ul>{items}</ul>", "<h2>{phrase}</h2><p>{paragraph}</p>", "Share: {links}"]),
-    "notice": ("dialog", ["<p>We use cookies. {sentence}</p><button>Accept</button>", "{sentence} {link}", "{paragraph}"]),
+    "notice": ("dialog", ["<p>We use cookies. {sentence}<button>Accept</button>", "{sentence} {link}", "{paragraph}"]),
     "advert": ("", ["{sentence}", "<p>Advertisement</p><p>{link}</p>", "<p>{paragraph}</p>"]),
     "form": ("form", ["<label>{phrase}</label><input><button>Send</button>", "<p>Subscribe: {sentence}</p><input>"]),
     "comment": ("", ["<h3>Comments</h3>{comments}", "{comments}", "<p>{paragraph}</p><p>{sentence}</p>"]),
@@ -46,7 +46,7 @@ _ARTICLE_PARTS = [
 ]
 # Some pages are no more than a few words, all of which are their text.
 _FRAGMENT_SHARE = 0.15
-_FRAGMENTS = ["{phrase}<br>", "{sentence}<br>", "<p>{phrase}", "<p>{sentence}", "<div>{phrase}</div>", "<div>{sentence}</div>"]
+_FRAGMENTS = [frame % text for frame in ("%s<br>", "<p>%s", "<div>%s</div>") for text in ("{phrase}", "{sentence}")]
 _ARTICLE_HOLDERS = [
     *["<article>{}</article>"] * 3,
     *["<main>{}</main>", "<main><article class=post>{}</article></main>", "<div role=main>{}</div>"],

@@ -75,7 +75,9 @@ def score_quality(
     return _scored(documents, model, text_column).select(*restored(documents), "score", predicted)
 
 
-def keep_good(documents: DataFrame, model: RuleEnsemble, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: RuleEnsemble, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose score reaches ``threshold``."""
     return _scored(documents, model, text_column).where(F.col("score") >= threshold).select(restored(documents))
 

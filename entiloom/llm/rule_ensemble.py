@@ -6,7 +6,7 @@ ensembles", Annals of Applied Statistics 2008).
 """
 
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -70,7 +70,9 @@ def holds(rule: Rule, statistics: Mapping[str, np.ndarray] | Mapping[str, Column
     return reduce(operator.and_, met)
 
 
-def fit_rules(statistics: Mapping[str, np.ndarray], labels: np.ndarray, search: RuleSearch = RuleSearch()) -> RuleEnsemble:
+def fit_rules(
+    statistics: Mapping[str, np.ndarray], labels: np.ndarray, search: RuleSearch = RuleSearch()
+) -> RuleEnsemble:
     """Learn rules that predict labels of 0 and 1. With one class or none, only the smoothed odds remain."""
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     covers = {}
@@ -141,7 +143,9 @@ def _boosted_rules(
                 nodes.append((rule, depth + 1, inside & holds(rule[-1:], statistics)))
 
 
-def _best_split(values: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, min_rows: int) -> tuple[float, float]:
+def _best_split(
+    values: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, min_rows: int
+) -> tuple[float, float]:
     """The gain and the threshold of the best cut through sorted values, halfway between two of them."""
     cuts = np.flatnonzero(values[:-1] < values[1:])
     cuts = cuts[(cuts + 1 >= min_rows) & (cuts < len(values) - min_rows)]

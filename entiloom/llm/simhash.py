@@ -83,7 +83,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int, runs: int | None =
     members = materialize(grouped.withColumn("component", F.nvl("component", "fingerprint")), "group-members")
     least = members.rows.groupBy("component").agg(F.min("least_id").alias("component_id"))
     labels = _look_up(members.rows, members.count, least, "component", "fingerprint")
-    labelled = _look_up(stored.rows, stored.count, labels.select("fingerprint", "component_id"), "fingerprint", "doc_id")
+    labelled = _look_up(stored.rows, stored.count, labels, "fingerprint", "doc_id")
     return labelled.select("doc_id", "fingerprint", F.nvl("component_id", "doc_id").alias("component_id"))
 
 

@@ -99,7 +99,8 @@ def _parse(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 def _pair_up(parsed: DataFrame) -> DataFrame:
     """For each id its first call and its first result. Repeats are reduced before they are joined."""
     named = parsed.where("key.call_id IS NOT NULL")
-    calls = named.where(F.col("role") == CALL).groupBy("key").agg(F.min(F.struct("rank", "name", "needs")).alias("call"))
+    first_call = F.min(F.struct("rank", "name", "needs")).alias("call")
+    calls = named.where(F.col("role") == CALL).groupBy("key").agg(first_call)
     results = named.where(F.col("role") == RESULT).groupBy("key").agg(F.min("rank").alias("result_rank"))
     return _hash_join(calls, results, "key", "full")
 

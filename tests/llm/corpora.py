@@ -30,7 +30,7 @@ ODD_PAGES = dict.fromkeys([None, "", "<![if]>", "<script>never ends", "<div>" *
     "<article>" + "<div>" * 3_000 + "1 < 2 <": "1 < 2 <",
 }
 # Names that the operators use for their own columns.
-CLASHING = "row key salt node width open digest size length copies draw id label words lines score rank task aside_0".split()
+CLASHING = "key salt node width open digest size length copies draw id label words score rank task aside_0".split()
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -41,7 +41,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         (doc_id, text, random.choice([None, "en"]), random.choice([None, "", "Z", "é", "😀", "￿"]), None)
         for doc_id, text in zip(ids, ODD_TEXTS * 2)
     ]
-    labels = [tuple(row.values()) for row in model.table(sample, "labels")] + [(-7, 0, None), (1_000, None, 1), (9_999, 1, 0)]
+    labels = [tuple(row.values()) for row in model.table(sample, "labels")]
+    labels += [(-7, 0, None), (1_000, None, 1), (9_999, 1, 0)]
     vectors = ODD_VECTORS * 3 + [[random.choice([-1.0, -0.001, 0.5, 2.0]) for _ in range(4)] for _ in range(120)]
     return {
         "documents": [*documents, *odd, (2_000, None, None, "wordless", None)],

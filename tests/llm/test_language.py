@@ -26,7 +26,7 @@ def invented_texts(languages: int, count: int, seed: int) -> list[tuple[str, str
 
 
 def test_the_job_is_right_on_held_out_documents(spark, corpus):
-    documents, verdicts = {row["doc_id"]: row for row in model.table(corpus, "documents")}, []
+    documents, hits = {row["doc_id"]: row for row in model.table(corpus, "documents")}, []
     predictions = rows_of(queries.language_id(spark, corpus))
     assert sorted(row["doc_id"] for row in predictions) == list(documents)
     for row in predictions:
@@ -34,8 +34,8 @@ def test_the_job_is_right_on_held_out_documents(spark, corpus):
         assert row["held_out"] == (remainder(row["doc_id"], 3) == 1) and 0 <= row["score"] <= 1
         assert (row["lang_pred"] != "und") == any(map(str.isalpha, document["text"] or ""))
         if row["held_out"] and document["n_chars"]:
-            verdicts.append(row["lang_pred"] == document["lang"])
-    assert sum(verdicts) >= 0.98 * len(verdicts)
+            hits.append(row["lang_pred"] == document["lang"])
+    assert sum(hits) >= 0.98 * len(hits)
 
 
 def test_held_out_languages_and_the_partitioning_leave_no_trace(spark):
@@ -49,7 +49,8 @@ def test_held_out_languages_and_the_partitioning_leave_no_trace(spark):
 def test_codewords_correct_wrong_bits(classes):
     code, random = output_codes.codewords(classes), np.random.default_rng(0)
     wrong = (output_codes.least_distance(code) - 1) // 2
-    margins = 5 * code * random.permuted(np.tile(np.where(np.arange(code.shape[1]) < wrong, -1, 1), (classes, 1)), axis=1)
+    flips = np.tile(np.where(np.arange(code.shape[1]) < wrong, -1, 1), (classes, 1))
+    margins = 5 * code * random.permuted(flips, axis=1)
     assert wrong >= 1 and (np.abs(code.sum(axis=0)) < classes).all()
     assert output_codes.decode(code, np.ones(code.shape), margins).argmin(axis=1).tolist() == list(range(classes))
 
@@ -74,7 +75,8 @@ def test_texts_between_languages_are_flagged_and_the_end_of_a_text_counts(spark)
     learnt = fit_language_model(spark.createDataFrame(rows * 2, ["text", "lang"]))
     texts = [(1, "aaa aa"), (2, "same"), (3, None), (4, "1 2"), (5, "aa " * 2_000 + "zz " * 200_000)]
     documents = with_clashing_columns(spark.createDataFrame(texts * 2, ["doc_id", "text"]), "lang_pred", "ambiguous")
-    found = {row[0]: row[1:] for row in tuples_of(identify_language(documents, learnt, min_lead=0.5).select("doc_id", "ambiguous", "lang_pred"))}
+    identified = identify_language(documents, learnt, min_lead=0.5)
+    found = {row["doc_id"]: (row["ambiguous"], row["lang_pred"]) for row in rows_of(identified)}
     assert learnt.languages == ("a", "z") and found.pop(2)[0]
     assert found == {1: (False, "a"), 3: (False, "und"), 4: (False, "und"), 5: (False, "z")}
     assert_rows(keep_identified(documents, learnt, min_lead=0.5), tuples_of(documents.where("doc_id IN (1, 5)")))

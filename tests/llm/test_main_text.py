@@ -28,8 +28,9 @@ LAYOUTS = [
     f"""<header><h1>Daily Owl</h1><nav><ul>{LINKS}</ul></nav></header><div class="cookie-banner"><p>{REMARK}</div>
     <main><article>{STORY}<div class=ad-slot>Buy boots</div><section id=comments><h2>Replies</h2><article><p>{REMARK}
     </article></section></article><aside><p>{REMARK}</aside></main><form><label>Mail</label></form><footer>{REMARK}""",
-    f"""<body class=has-sidebar><div id=header>Daily Owl</div><div class="wrap with-sidebar"><div id=content>{STORY}</div>
-    <div class=sideBar><p>{REMARK}</div></div><div class=comment><p>{REMARK}</div><div hidden>x</div><div id=footer>Bye""",
+    f"""<body class=has-sidebar><div id=header>Daily Owl</div><div class="wrap with-sidebar">
+    <div id=content>{STORY}</div><div class=sideBar><p>{REMARK}</div></div>
+    <div class=comment><p>{REMARK}</div><div hidden>x</div><div id=footer>Bye""",
     f"<form><div role=navigation><ul>{LINKS}</ul></div><main>{STORY}</main></form>",
     f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><a href=/>Imprint</a> | <a href=/>Privacy</a></div>",
     STORY,
@@ -74,7 +75,8 @@ def test_a_very_long_page_nulls_repeated_rows_and_other_columns(spark, weights):
     pages = with_clashing_columns(spark.createDataFrame(rows, ["page_id", "html"]), "text")
     extracted = extract_main_text(pages, weights)
     assert extracted.columns == pages.columns
-    assert_rows(extracted.select("page_id", "text"), [(1, "\n".join(lines)), (None, ""), *[(2, STORY_TEXT)] * 2, (3, "")])
+    expected = [(1, "\n".join(lines)), (None, ""), (2, STORY_TEXT), (2, STORY_TEXT), (3, "")]
+    assert_rows(extracted.select("page_id", "text"), expected)
 
 
 @pytest.mark.parametrize(
@@ -92,10 +94,11 @@ def test_blocks_by_example(page, texts):
 
 def test_an_element_without_its_end_tag_does_not_hold_what_follows():
     blocks = split_blocks("<ul><li class=ad>a<li>b</ul><p class=notice><a href=/>c<p>d<nav><div>e</nav>f")
-    assert [block.text for block in blocks if not block.linked and not any("cue:" in token for token in block.path)] == [*"bdf"]
+    plain = [block for block in blocks if not block.linked and not any("cue:" in token for token in block.path)]
+    assert [block.text for block in plain] == [*"bdf"]
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![", "<!--", "<?", "&", "&#", "&#x", ";", "p", "li", "a", "svg", " x='", "9"])))
+@given(st.lists(st.sampled_from([*"< > </ <![ <!-- <? & &# &#x ; p li a svg 9".split(), " x='"])))
 def test_any_markup_is_accepted(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in split_blocks("".join(pieces)))
 

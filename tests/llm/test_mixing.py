@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from entiloom.llm import queries
-from entiloom.llm.mixing import Mix, document_sizes, pivotal_round, round_copies, source_targets, take_copies, word_count
+from entiloom.llm.mixing import (
+    Mix,
+    document_sizes,
+    pivotal_round,
+    round_copies,
+    source_targets,
+    take_copies,
+    word_count,
+)
 from tests.llm.corpora import with_clashing_columns, words_of
 from tests.support import model
 from tests.support.compare import assert_rows, rows_of, tuples_of
@@ -56,13 +64,14 @@ def test_duels_keep_the_mass_and_leave_one_undecided(items):
 
 
 def test_duels_keep_each_expectation_whatever_the_size():
-    chances, sizes, random = np.array([0.1, 0.5, 0.9, 0.3, 0.7]), np.array([0, 1, 10, 100, 1_000]), np.random.default_rng(1)
+    chances, sizes = np.array([0.1, 0.5, 0.9, 0.3, 0.7]), np.array([0, 1, 10, 100, 1_000])
+    random = np.random.default_rng(1)
     means = np.mean([pivotal_round(chances, sizes, random) for _ in range(10_000)], axis=0)
     assert means == pytest.approx(chances, abs=0.02)
 
 
 def test_a_hot_source_is_rounded_through_a_deep_tree(spark, eager_splitting):
-    sizes = spark.range(3_000).selectExpr("id AS doc_id", "if(id % 10 = 0, NULL, 'hot') AS source", "1 + id % 7 AS size")
+    sizes = spark.range(3_000).selectExpr("id doc_id", "if(id % 10 = 0, NULL, 'hot') source", "1 + id % 7 size")
     mix = Mix(share=0.7, node_documents=50, fan_in=4)
     targets = source_targets(sizes, spark.createDataFrame([("hot", 4), (None, 1)], ["source", "weight"]), mix)
     copies = round_copies(sizes, targets, mix)

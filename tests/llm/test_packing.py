@@ -48,7 +48,8 @@ def test_the_job_places_every_piece(spark, corpus):
     ]
     placed = queries.best_fit_packing(spark, corpus)
     assert_rows(placed.drop("sequence_id", "offset"), expected)
-    assert sequences_in(rows_of(placed), 2048) <= math.ceil(1.01 * sum(row[3] for row in expected) / 2048) + bool(expected)
+    filled = sum(row[3] for row in expected) / 2048
+    assert sequences_in(rows_of(placed), 2048) <= math.ceil(1.01 * filled) + bool(expected)
 
 
 def test_the_tree_wins_back_what_small_leaves_waste(spark):
@@ -80,7 +81,7 @@ def test_repeated_rows_nulls_and_other_columns_pass_through(spark):
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark):
-    documents = [(1, packed([1, 2, 3, 4, 5])), (None, packed([6, 7])), (3, packed([8])), (3, packed([8])), (4, None), (5, b"")]
+    documents = [(1, packed([1, 2, 3, 4, 5])), (None, packed([6, 7])), *[(3, packed([8]))] * 2, (4, None), (5, b"")]
     pieces = cut_pieces(with_clashing_columns(spark.createDataFrame(documents, "doc_id long, ids binary"), "piece"), 4)
     sequences = rows_of(build_sequences(pack_pieces(pieces.drop("ids"), Packing(4)), pieces))
     members = [

@@ -25,7 +25,8 @@ def test_the_pipeline_packs_whole_documents(spark, corpus):
 def test_planted_documents_go_at_their_stages_and_clean_ones_stay(spark):
     folder = sample_folder("sf0.01")
     clean = {row["doc_id"] for row in model.table(folder, "labels") if row["quality"] == 1}
-    original = max((row for row in model.table(folder, "documents") if row["doc_id"] in clean), key=lambda row: row["n_chars"])
+    candidates = [row for row in model.table(folder, "documents") if row["doc_id"] in clean]
+    original = max(candidates, key=lambda row: row["n_chars"])
     # Made-up documents: junk, a text without letters, an exact copy and a near copy.
     planted = {
         9_001: "BUY!! NOW!! " * 80,
@@ -33,9 +34,9 @@ def test_planted_documents_go_at_their_stages_and_clean_ones_stay(spark):
         9_003: original["text"],
         9_004: original["text"] + " the",
     }
-    extra = spark.createDataFrame([(doc_id, text, "en", "src0", None) for doc_id, text in planted.items()], "a long, b string, c string, d string, e long")
+    extra = [original, *(original | {"doc_id": doc_id, "text": text} for doc_id, text in planted.items())]
     documents = recipe.read_table(spark, folder, "documents")
-    docs = first = with_clashing_columns(documents.union(extra).union(documents.where(documents.doc_id == original["doc_id"])))
+    docs = first = with_clashing_columns(documents.union(spark.createDataFrame(extra, documents.schema)))
 
     survivors = [Counter(row.doc_id for row in docs.select("doc_id").collect())]
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -45,7 +46,8 @@ def test_planted_documents_go_at_their_stages_and_clean_ones_stay(spark):
     _, good, identified, distinct, mixed = survivors
 
     assert 9_001 not in good and 9_002 not in identified and len(clean - set(identified)) <= 0.01 * len(clean)
-    assert {9_003, 9_004} <= set(identified) - set(distinct) and (identified[original["doc_id"]], max(distinct.values())) == (2, 1)
+    assert {9_003, 9_004} <= set(identified) - set(distinct)
+    assert (identified[original["doc_id"]], max(distinct.values())) == (2, 1)
     assert set(mixed) < set(distinct) and set(mixed.values()) == {1, 2}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert Counter(row.doc_id for row in pieces.where("piece = 0").collect()) == mixed

@@ -23,8 +23,9 @@ def test_the_job_is_right_on_held_out_labels(spark, corpus):
     for row in scores:
         assert row["held_out"] == (remainder(row["doc_id"], 4) == 2)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
-    verdicts = [row["predicted"] == labels[row["doc_id"]] for row in scores if row["held_out"] and row["doc_id"] in labels]
-    assert sum(verdicts) >= 0.95 * len(verdicts)
+    unseen = [row for row in scores if row["held_out"] and row["doc_id"] in labels]
+    hits = [row["predicted"] == labels[row["doc_id"]] for row in unseen]
+    assert sum(hits) >= 0.95 * len(hits)
 
 
 def test_held_out_labels_and_the_partitioning_leave_no_trace(spark):
@@ -39,7 +40,8 @@ def test_statistics_by_example(spark):
     of_words = {"word_count": 5, "word_length": 17 / 5, "distinct_words": 3 / 5, "doubled_words": 2 / 5}
     of_marks = {"symbols_per_word": 1 / 5, "ornaments_per_word": 1 / 5, "stops_per_word": 2 / 5}
     of_characters = {"capitals": 2 / 17, "digits": 4 / 17, "symbols": 1 / 17}
-    assert measured == pytest.approx(of_words | of_marks | of_characters | {"line_words": 5 / 3, "distinct_lines": 2 / 3})
+    of_lines = {"line_words": 5 / 3, "distinct_lines": 2 / 3}
+    assert measured == pytest.approx(of_words | of_marks | of_characters | of_lines)
     assert absent == dict.fromkeys(STATISTICS, 0.0)
 
 
@@ -50,7 +52,8 @@ def test_few_rules_recover_a_planted_one_and_compile_to_the_same_scores(spark):
     log_odds = ensemble.intercept + sum(weight * holds(rule, statistics) for rule, weight in ensemble.weights.items())
     assert len(ensemble.weights) < 15 and ((log_odds > 0) == labels)[3_000:].mean() > 0.99
     assert [condition[:2] for condition in next(iter(ensemble.weights))] == [("a", True), ("b", False)]
-    compiled = spark.createDataFrame(pd.DataFrame(statistics)).select(ensemble.probability({name: F.col(name) for name in statistics}))
+    probability = ensemble.probability({name: F.col(name) for name in statistics})
+    compiled = spark.createDataFrame(pd.DataFrame(statistics)).select(probability)
     assert compiled.toArrow()[0].to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 

@@ -16,7 +16,7 @@ from entiloom.llm.gray_index import GrayIndex
 from entiloom.llm.simhash import fingerprint, gray_rank, group_fingerprints, keep_representatives, near_duplicates
 from tests.llm.corpora import with_clashing_columns, words_of
 from tests.support import model
-from tests.support.compare import assert_rows, tuples_of
+from tests.support.compare import assert_rows
 
 PRINTS = st.lists(st.integers(0, 255).map(lambda bits: bits << 60 & 2**64 - 1 | bits >> 4), max_size=30)
 
@@ -81,10 +81,10 @@ def test_chains_and_dense_clusters_cross_the_runs(spark, eager_splitting, runs,
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(2, "a b c d"), (1, "A b\nc  d"), (3, "twice"), (3, "twice"), (5, None), (4, ""), (None, "no id"), (None, "no id")]
-    documents = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "fingerprint", "component_id")
+    rows = [(2, "a b c d"), (1, "A b\nc  d"), *[(3, "twice")] * 2, (5, None), (4, ""), *[(None, "no id")] * 2]
+    documents = with_clashing_columns(spark.createDataFrame(rows, ["doc_id", "text"]), "fingerprint", "component_id")
     groups = near_duplicates(documents)
-    assert_rows(groups.drop("fingerprint"), [(2, 1), (1, 1), (3, 3), (3, 3), (5, 4), (4, 4), (None, None), (None, None)])
+    assert_rows(groups.drop("fingerprint"), [(2, 1), (1, 1), *[(3, 3)] * 2, (5, 4), (4, 4), *[(None, None)] * 2])
     kept = keep_representatives(documents, groups)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), [rows[1], rows[2], rows[5], rows[6]])

@@ -1,6 +1,7 @@
 """Token ids against the tokenizer, Huffman codes against a search of all codes, and files by round trip."""
 
 import zlib
+from collections import Counter
 from itertools import accumulate, product
 from random import Random
 
@@ -95,11 +96,12 @@ def test_odd_rows_survive_many_files_and_lost_tasks(spark, tmp_path, monkeypatch
     random, path = Random(1), str(tmp_path / "token files é")
     rows = [(n, packed(random.choices([0, 1, 70_000], [9, 3, 1], k=random.randrange(60)))) for n in range(-20, 80)]
     rows += [(None, packed([5])), (None, b""), (7, None), rows[50], (90, packed([1] * 2_000))]
-    documents = with_clashing_columns(spark.createDataFrame(random.sample(rows, len(rows)), "doc_id long, ids binary"), "start")
+    random.shuffle(rows)
+    documents = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, ids binary"), "start")
     manifest = rows_of(write_token_files(documents, path, block_tokens=16, shard_tokens=500))
 
     found = sorted(rows_of(read_token_files(spark, path)), key=lambda row: (row["start"], len(row["ids"])))
-    assert sorted(((row["doc_id"], row["ids"]) for row in found), key=repr) == sorted(((n, ids or b"") for n, ids in rows), key=repr)
+    assert Counter((row["doc_id"], row["ids"]) for row in found) == Counter((n, ids or b"") for n, ids in rows)
     assert [row["start"] for row in found] == [0, *accumulate(len(row["ids"]) // 4 for row in found[:-1])]
     in_order = [row["doc_id"] for row in found if row["ids"]]
     assert in_order == [None, *sorted(in_order[1:])]

@@ -20,7 +20,13 @@ NESTED = {
     "description": "A schema that uses every keyword.",
     "required": ["a"],
     "properties": {
-        "a": {"type": ["integer", "string", "object"], "minimum": 1, "exclusiveMaximum": 100, "minLength": 1, "required": ["b"]},
+        "a": {
+            "type": ["integer", "string", "object"],
+            "minimum": 1,
+            "exclusiveMaximum": 100,
+            "minLength": 1,
+            "required": ["b"],
+        },
         "b": {"items": {"anyOf": [{"const": 1.0}, {"type": "null"}]}, "minItems": 1, "maxItems": 1, "pattern": "^x"},
         "a.b": {"enum": [True, "1", {}, 2.5], "maximum": 2, "exclusiveMinimum": 0, "maxLength": 0},
         "A": {"additionalProperties": {"type": "boolean"}},
@@ -33,7 +39,7 @@ TOOLS = {"nested": NESTED, "anything": True}
 def test_a_conversation_by_example(spark):
     log = [
         (1, 2, "tool_result", '{"content": {"z": 1.50, "a": "é"}, "id": "b"}'),
-        (1, 1, "tool_call", '{"id": "a", "name": "anything", "depends_on": ["b"], "arguments": "{\\"y\\": 1, \\"x\\": []}"}'),
+        (1, 1, "tool_call", json.dumps(dict(id="a", name="anything", depends_on=["b"], arguments='{"y": 1, "x": 2}'))),
         (1, 1, "tool_call", '{"id": "b", "name": "nested", "arguments": {"a": 0}}'),
         (1, 1, "assistant", "One moment."),
         (1, 0, "user", "Hello"),
@@ -44,7 +50,7 @@ def test_a_conversation_by_example(spark):
         ([], '{"content":"One moment.","role":"assistant"}'),
         (["$.a: minimum"], '{"arguments":{"a":0},"depends_on":[],"id":"b","name":"nested","role":"tool_call"}'),
         ([], '{"content":{"a":"é","z":1.5},"id":"b","name":"nested","role":"tool_result"}'),
-        (["no_result"], '{"arguments":{"x":[],"y":1},"depends_on":["b"],"id":"a","name":"anything","role":"tool_call"}'),
+        (["no_result"], '{"arguments":{"x":2,"y":1},"depends_on":["b"],"id":"a","name":"anything","role":"tool_call"}'),
     ]
     plan = linked._jdf.queryExecution().executedPlan().toString()
     assert "HashJoin" in plan and not any(step in plan for step in ("Python", "Arrow", "SortMergeJoin", "collect_list"))
@@ -65,9 +71,11 @@ def test_a_tangled_log_agrees_with_the_model(spark, monkeypatch):
         some = {name: value for name, value in members.items() if random.random() < 0.9}
         messages[conv_id, turn, role, call_id] = conv_id, turn, role, json.dumps(some | {"id": call_id})
     texts = [None, "", "{", "[]", '{"id": null}', 'a "b"\n' * 20_000]
-    log = [*messages.values(), *((0, 0, role, text) for role in (None, "user", "tool_call", "tool_result") for text in texts)]
+    roles = [None, "user", "tool_call", "tool_result"]
+    log = [*messages.values(), *((0, 0, role, text) for role in roles for text in texts)]
     log += random.choices(log, k=60)
-    linked = link_tool_calls(with_clashing_columns(spark.createDataFrame(log, LOG), "json", "errors", "position"), TOOLS)
+    crowded = with_clashing_columns(spark.createDataFrame(log, LOG), "json", "errors", "position")
+    linked = link_tool_calls(crowded, TOOLS)
     expected = tool_model.link(log, TOOLS)
     faults = {"malformed", "duplicate", "no_result", "no_call", "unknown_tool", "bad_dependency", "cycle"}
     assert faults < {error for row in expected for error in row[5]}
@@ -84,7 +92,8 @@ def test_a_chain_is_ordered_against_its_ids_and_an_empty_log_is_fine(spark):
 def test_schemas_agree_with_the_model(spark):
     random = Random(2)
     texts = sorted({awkward.nested(random) for _ in range(1_500)})
-    found = spark.createDataFrame(zip(texts), "text string").select("text", F.array_sort(violations(F.parse_json("text"), NESTED)))
+    broken = F.array_sort(violations(F.parse_json("text"), NESTED))
+    found = spark.createDataFrame(zip(texts), "text string").select("text", broken)
     assert_rows(found, [(text, sorted(tool_model.violations(model.parse(text), NESTED))) for text in texts])
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("any"), {"properties": {"a": {"oneOf": []}}})

@@ -48,7 +48,7 @@ def test_the_approximate_job_finds_nine_in_ten(spark, corpus):
     assert_recall(found, by_id, [vec_id for vec_id in by_id if vec_id % 20 == 0], 20)
 
 
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.integers(-2, 2)), st.integers(1, 5))
+@given(arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.integers(-2, 2)), st.integers(1, 5))
 def test_partial_selection_agrees_with_a_stable_sort(scores, k):
     assert np.array_equal(best_columns(scores, k), np.sort(np.argsort(-scores, axis=1, kind="stable")[:, :k], axis=1))
 
@@ -75,7 +75,7 @@ def test_integer_scores_are_exact_beyond_doubles_and_stop_at_the_ends(spark):
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
 def test_odd_ids_ragged_vectors_and_other_columns(spark, search):
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, [5.0]), (None, [9.0]), (2, [2.0]), (3, [-1.0, -1.0, 7.0]), (4, [2.0])]
-    rows = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vector", "query_id")
+    rows = with_clashing_columns(spark.createDataFrame(rows, ["vec_id", "embedding"]), "vector", "query_id")
     assert_rows(search(rows, rows.where("vec_id = 1"), 9), [(1, 1, 2, 2.0), (1, 2, 4, 2.0), (1, 3, 3, -2.0)])
     assert search(rows.where("false"), rows, 3).isEmpty() and search(rows, rows.where("false"), 3).isEmpty()
 

@@ -35,7 +35,7 @@ def violations(value, schema, path: str = "$") -> list[str]:
         "pattern": lambda pattern: kind != "string" or re.search(pattern, value),
         "anyOf": lambda options: any(not violations(value, option) for option in options),
     }
-    found = [f"{path}: {keyword}" for keyword, holds in kept.items() if keyword in schema and not holds(schema[keyword])]
+    found = [f"{path}: {name}" for name, holds in kept.items() if name in schema and not holds(schema[name])]
     if kind == "array":
         for place, item in enumerate(value):
             found += violations(item, schema.get("items", True), f"{path}[{place}]")
@@ -67,7 +67,8 @@ def _messages(rows: list[tuple], tools: dict):
     calls, results = firsts.values()
 
     def depth(call: dict, above: tuple = ()) -> float:
-        needed = [calls[name] for name in call.get("depends_on", []) if name in calls and calls[name]["turn"] == call["turn"]]
+        known = [calls[name] for name in call.get("depends_on", []) if name in calls]
+        needed = [other for other in known if other["turn"] == call["turn"]]
         if call["id"] in above:
             return _IN_CYCLE
         return min(max([0, *(1 + depth(each, (*above, call["id"])) for each in needed)]), _IN_CYCLE)
@@ -82,14 +83,17 @@ def _messages(rows: list[tuple], tools: dict):
             is_first = firsts[role][call_id] is entry
             place = (_late_if_null(call["turn"]), depth(call)) if is_first and call else place
             shown = {"role": role, "id": call_id, "name": call and call.get("name"), "content": entry.get("content")}
-            errors = ["duplicate"] if not is_first else ["no_call"] if not call else [] if call_id in results else ["no_result"]
+            missing = ["no_call"] if not call else ["no_result"] if call_id not in results else []
+            errors = missing if is_first else ["duplicate"]
             if role == "tool_call":
-                name, arguments, needs = entry.get("name"), entry.get("arguments", {}), sorted(set(entry.get("depends_on", [])))
+                name, arguments = entry.get("name"), entry.get("arguments", {})
+                needs = sorted(set(entry.get("depends_on", [])))
                 if isinstance(arguments, str) and model.parse(arguments) is not None:
                     arguments = model.parse(arguments)
                 shown = {"role": role, "id": call_id, "name": name, "arguments": arguments, "depends_on": needs}
                 errors += violations(arguments, tools[name]) if name in tools else ["unknown_tool"]
-                if is_first and any(each not in calls or _late_if_null(calls[each]["turn"]) > place[0] for each in needs):
+                earlier = {each for each, other in calls.items() if _late_if_null(other["turn"]) <= place[0]}
+                if is_first and not earlier.issuperset(needs):
                     errors.append("bad_dependency")
                 if is_first and depth(call) == _IN_CYCLE:
                     errors.append("cycle")
