@@ -50,7 +50,8 @@ FEEDS: dict[str, Callable[[SparkSession, str], Feed]] = {
     "orders": lambda spark, folder: order_feed(ORDERS.load(spark, folder)),
 }
 
-TABLES = WORKSPACE_TABLES | {table.name: table for table in (sync.APPLIED_OFFSETS, sync.STREAMED_OUTCOMES, *views.VIEWS)}
+STREAM_TABLES = (sync.APPLIED_OFFSETS, sync.STREAMED_OUTCOMES, *views.VIEWS)
+TABLES = WORKSPACE_TABLES | {table.name: table for table in STREAM_TABLES}
 
 REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "watermarks": lambda state: runs.latest_watermarks(state.read(RUNS)),

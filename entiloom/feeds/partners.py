@@ -37,7 +37,8 @@ def resolve_names(records: DataFrame, reviews: DataFrame, entities: DataFrame) -
     reviewed = lookup_join(confirmed_aliases(reviews), names, IDENTITY, "left_semi", spread_by="alias")
     choices = materialize(itself.union(reviewed), "aliases")
     keys = ["subtype", "alias"]
-    stored = prefilter(entities.selectExpr("subtype", "canonical_name AS alias", "object_id"), choices.rows, keys, choices.count)
+    stored = entities.selectExpr("subtype", "canonical_name AS alias", "object_id")
+    stored = prefilter(stored, choices.rows, keys, choices.count)
     preference = F.struct(F.col("alias") != F.col("canonical_name"), "object_id", "alias")
     best = lookup_join(choices.rows, stored, keys, "inner", "canonical_name").groupBy(*IDENTITY).agg(
         F.min(preference)["alias"].alias("stored_name")
@@ -45,7 +46,8 @@ def resolve_names(records: DataFrame, reviews: DataFrame, entities: DataFrame) -
     resolved = lookup_join(records, materialize(best, "resolved-names").rows, IDENTITY, "left", spread_by="record_id")
     name, stored_name = F.col("canonical_name"), F.col("stored_name")
     resolved_by = F.when(stored_name == name, EXACT).when(stored_name.isNotNull(), REVIEW).otherwise(NONE)
-    return resolved.withColumns({"resolved_by": resolved_by, "canonical_name": F.coalesce(stored_name, name)}).drop("stored_name")
+    renamed = resolved.withColumns({"resolved_by": resolved_by, "canonical_name": F.coalesce(stored_name, name)})
+    return renamed.drop("stored_name")
 
 
 def partner_feed(resolved: DataFrame, rules: MergeRules = MergeRules()) -> Feed:
@@ -53,6 +55,7 @@ def partner_feed(resolved: DataFrame, rules: MergeRules = MergeRules()) -> Feed:
 
     def unaltered(rows: DataFrame) -> DataFrame:
         absent = F.lit(None).cast("string")
-        return rows.withColumns({f"mapped_{name}": F.col(name) if name in rows.columns else absent for name in MAPPED_FIELDS})
+        mapped = {name: F.col(name) if name in rows.columns else absent for name in MAPPED_FIELDS}
+        return rows.withColumns({f"mapped_{name}": value for name, value in mapped.items()})
 
     return Feed(FEED_NAME, TableSource(resolved, ByValue("source")), unaltered, position="record_id", rules=rules)

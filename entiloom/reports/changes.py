@@ -18,7 +18,8 @@ def recent_changes(log: DataFrame, count: int = 5) -> DataFrame:
 
 def load_markers(log: DataFrame, count: int = 5) -> DataFrame:
     """Each feed's latest markers of a backfill, with their metadata as columns."""
-    markers = log.where(F.col("change_type") == INITIAL_LOAD).withColumn("parsed", read_json("metadata", keep_fractions=True))
+    markers = log.where(F.col("change_type") == INITIAL_LOAD)
+    markers = markers.withColumn("parsed", read_json("metadata", keep_fractions=True))
     named = markers.withColumn("feed_name", as_string(member("parsed", "feed_name")))
     named = named.where("feed_name IS NOT NULL")
     return top_per_group(named, ["feed_name"], [F.desc("log_id")], count, "recency").select(

@@ -154,13 +154,15 @@ def _unrelated(names: Written, most: int) -> DataFrame:
 
 
 def _traits(records: DataFrame) -> DataFrame:
-    """Each name's distinct sources, keys, fields, values and facts, hashed. Facts that repeat a key or name are none."""
-    telling = F.filter(facts("context"), lambda fact: ~fact["value_text"].isin(F.col("source_ref"), F.col("canonical_name")))
+    """Each name's distinct sources, keys, fields, values and facts, hashed, but for facts that repeat a key or name."""
+    own_texts = F.col("source_ref"), F.col("canonical_name")
+    telling = F.filter(facts("context"), lambda fact: ~fact["value_text"].isin(*own_texts))
 
     def trait(kind: str, value: str, field: str = "0L") -> str:
         return f"struct('{kind}' AS kind, {field} AS field, xxhash64({value}) AS value)"
 
     of_record = f"array({trait('source', 'source')}, {trait('key', 'source, source_ref')})"
-    of_fact = ", ".join([trait("field", "f.path"), trait("content", "f.value_text"), trait("fact", "f.value_text", "xxhash64(f.path)")])
+    field_and_value = trait("fact", "f.value_text", "xxhash64(f.path)")
+    of_fact = ", ".join([trait("field", "f.path"), trait("content", "f.value_text"), field_and_value])
     listed = f"concat({of_record}, nvl(flatten(transform(facts, f -> array({of_fact}))), array()))"
     return records.withColumn("facts", telling).selectExpr(*IDENTITY, f"inline({listed})").distinct()

@@ -131,4 +131,5 @@ class ConnectorSource(Source):
         tasks = self.max_connections or self.spark.sparkContext.defaultParallelism
         place = "nvl(get_json_object(source_filter, '$.place'), source_filter) AS place"
         messages = servable.selectExpr("message_id", "source_filter", "since", place).repartition(tasks, "place")
-        return messages.sortWithinPartitions("place", "since").mapInArrow(read, f"{connector.schema}, message_id string")
+        in_order = messages.sortWithinPartitions("place", "since")
+        return in_order.mapInArrow(read, f"{connector.schema}, message_id string")

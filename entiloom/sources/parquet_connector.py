@@ -68,7 +68,8 @@ class ParquetConnector(Connector):
         self, source_filters: Sequence[Mapping[str, Any]], since: str | None
     ) -> Iterator[tuple[int, pa.RecordBatch]]:
         file, _, group = source_filters[0]["place"].rpartition("#")
-        for batch in _fragment(file, [int(group)]).to_batches(columns=list(self.table.columns), filter=self._changed(since)):
+        fragment = _fragment(file, [int(group)])
+        for batch in fragment.to_batches(columns=list(self.table.columns), filter=self._changed(since)):
             numbered = pa.table({"value": batch[self.column].cast(pa.string()), "row": range(len(batch))})
             grouped = numbered.group_by("value").aggregate([("row", "list")])
             rows_of_value = dict(zip(grouped["value"].to_pylist(), grouped["row_list"]))
@@ -78,7 +79,9 @@ class ParquetConnector(Connector):
 
     def _changed(self, since: str | None) -> pc.Expression:
         instant = pa.timestamp("us", "UTC")
-        return pc.field(self.watermark_column).cast(instant) > pa.scalar(read_micros(since), instant) if since else pc.scalar(True)
+        if not since:
+            return pc.scalar(True)
+        return pc.field(self.watermark_column).cast(instant) > pa.scalar(read_micros(since), instant)
 
     def _rows(self) -> DataFrame:
         return self.table.scan(SparkSession.active(), [self.path])

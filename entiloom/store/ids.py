@@ -24,11 +24,17 @@ class IdOffice:
     def reserve(self, table_name: str, count: int, least: int) -> int:
         """The first of ``count`` ids, from ``least`` up, that no other job gets."""
         mark = f"next:{table_name}"
-        return self._ledger.update(lambda given: given | {mark: max(given.get(mark, least), least) + count})[mark] - count
+        advanced = self._ledger.update(lambda given: given | {mark: max(given.get(mark, least), least) + count})
+        return advanced[mark] - count
 
     def lane(self, feed_name: str | None) -> int:
         """The feed's lane; writes on behalf of several feeds have one too."""
-        listed = self._ledger.update(lambda given: given | {"feeds": [*dict.fromkeys([*given.get("feeds", []), feed_name])]})
+
+        def enlist(given: dict) -> dict:
+            feeds = given.get("feeds", [])
+            return given if feed_name in feeds else given | {"feeds": [*feeds, feed_name]}
+
+        listed = self._ledger.update(enlist)
         return listed["feeds"].index(feed_name) % LANES
 
 

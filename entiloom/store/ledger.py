@@ -40,7 +40,7 @@ class Ledger:
                 if version == tried:
                     raise OSError(f"cannot publish {self._file(version + 1)} in {self._folder.path}")
                 changed, tried = change(value), version
-                if changed == value or self._folder.publish_text(self._file(version + 1), json.dumps(changed, indent=1)):
+                if changed == value or self._folder.publish_text(self._file(version + 1), json.dumps(changed)):
                     return changed
 
     def _file(self, version: int) -> str:

@@ -56,7 +56,8 @@ class Snapshot:
         rows = sieve(self._scan(table, [part for part in parts if not part.is_upsert]))
         upserts = [self._scan(table, [part]) for part in parts if part.is_upsert]
         if upserts:
-            numbered = sieve(reduce(DataFrame.union, (up.withColumn("upsert_no", F.lit(n)) for n, up in enumerate(upserts))))
+            in_order = (upsert.withColumn("upsert_no", F.lit(number)) for number, upsert in enumerate(upserts))
+            numbered = sieve(reduce(DataFrame.union, in_order))
             latest = _latest_per_key(numbered, table.key) if len(upserts) > 1 else numbered
             rows = latest.drop("upsert_no").unionByName(rows.join(numbered, list(table.key), "left_anti"))
         for column, value in wanted.items():

@@ -22,7 +22,7 @@ def made_up_tables(extra: str) -> dict[str, list[tuple]]:
     logged = f'{{"x": {extra}, "subtype": "customer", "canonical_name": "A", "changed_paths": ["a", {extra}]}}'
     marker = f'{{"x": {extra}, "feed_name": "f", "inserted_count": 9007199254740993e0, "rejected_count": 1e-400}}'
     source_row = f'{{"x": {extra}, "c_custkey": 9007199254740993e0, "c_name": "A", "updated_at": "2026-04-01"}}'
-    refused = f'{{"subtype": "customer", "source": "s", "source_ref": "9", "canonical_name": "N", "context": {context}}}'
+    refused = f'{{"subtype":"customer", "source":"s", "source_ref":"9", "canonical_name":"N", "context":{context}}}'
     selection = f'{{"x": {extra}, "kind": "range", "column": "c_custkey", "start": 9007199254740993e0, "end": 1e400}}'
     return dict.fromkeys(awkward.awkward_tables(), []) | {
         "context_fields": awkward.CONTEXT_FIELDS,
@@ -80,5 +80,6 @@ def test_polls_reach_both_ends_of_the_calendar(spark, tmp_path):
     times = [datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)]
     customers = [(key, "A", None, 0, None, Decimal(0), None, None, time) for key, time in enumerate(times)]
     folder = awkward.write_tables(tmp_path, {"src_customers": customers}, sample_folder("sf0.001"))
-    waits = streams.stream_watermark_source(spark, folder).select("c_custkey", F.unix_micros("polled_at") - F.unix_micros("updated_at"))
+    wait = F.unix_micros("polled_at") - F.unix_micros("updated_at")
+    waits = streams.stream_watermark_source(spark, folder).select("c_custkey", wait)
     assert_rows(waits, [(0, 0), (1, 1)])

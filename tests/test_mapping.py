@@ -131,7 +131,8 @@ def test_a_routine_s_decimals_keep_their_digits(spark):
 def test_both_customer_mappings_agree_at_the_ends_of_the_calendar(spark):
     times = ["0001-01-01T00:00:00+14", "0001-01-01", "9999-12-31T23:59:59.9999-05:30", "9999-12-31 23:59:59.999999"]
     blank = dict.fromkeys(CONNECTOR_FIELDS) | {"c_custkey": "1", "c_name": "One"}
-    rows = spark.createDataFrame([blank | {"updated_at": time} for time in times], ", ".join(map(" ".join, CONNECTOR_FIELDS.items())))
+    columns = ", ".join(map(" ".join, CONNECTOR_FIELDS.items()))
+    rows = spark.createDataFrame([blank | {"updated_at": time} for time in times], columns)
     shown = F.get_json_object("context", "$.temporals.source_updated_at")
     by_columns = tuples_of(apply_mapping(rows, map_customers).select(shown))
     assert tuples_of(apply_mapping(rows, python_mapping(map_customer_row)).select(shown)) == by_columns

@@ -163,7 +163,7 @@ def test_the_database_tells_watermark_and_partitions(database):
 @pytest.mark.parametrize("columns", ["*", '"name", "id"'])
 def test_a_crowded_value_is_read_by_several_tasks(spark, database, columns):
     keys = [None, *range(100), 2**62, 2**62 + 1]
-    crowded = spark.createDataFrame([(key, 1, "x", ACCOUNTS[2][4]) for key in keys], "id long, branch int, name string, changed timestamp")
+    crowded = spark.createDataFrame([(key, 1, "x", model.NOW) for key in keys], ["id", "branch", "name", "changed"])
     crowded.write.jdbc(database.url, "CROWDED", "ignore")
     query = TEMPLATE.replace("ACCOUNTS", "CROWDED").replace("*", columns)
     source = replace(database, query=query, table="CROWDED", split_column="id", piece_rows=30)
@@ -175,11 +175,13 @@ def test_a_crowded_value_is_read_by_several_tasks(spark, database, columns):
 
 @pytest.mark.parametrize("connections", [2, 25])
 def test_the_watermark_may_be_on_another_table_than_the_partitions(spark, database, connections):
-    payments = [(1, date(2026, 4, 9)), (2, date(2025, 1, 1)), (2, date(2025, 1, 2)), (3, date(2025, 1, 2)), (9, date(2025, 1, 3))]
+    days = [date(2026, 4, 9), *(date(2025, 1, day) for day in (1, 2, 2, 3))]
+    payments = list(zip([1, 2, 2, 3, 9], days))
     spark.createDataFrame(payments, "payer long, paid date").write.jdbc(database.url, "PAYMENTS", "ignore")
     source = replace(
         database,
-        query='SELECT "payer", "paid" FROM PAYMENTS JOIN ACCOUNTS "a" ON "id" = "payer" WHERE {{partition_filter}} {{since}}',
+        query="""SELECT "payer", "paid" FROM PAYMENTS JOIN ACCOUNTS "a" ON "id" = "payer"
+                 WHERE {{partition_filter}} {{since}}""",
         table="PAYMENTS",
         partitioning=ByDate("paid", look_back=1),
         watermark_table="ACCOUNTS",

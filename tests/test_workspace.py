@@ -73,7 +73,8 @@ def test_jobs_on_different_tables_may_overlap(spark, workspace):
     assert workspace.snapshot().marks == {"slow": 1, "fast": 2}
 
 
-@pytest.mark.parametrize(("slow_shares", "fast_shares"), [(None, None), (["a"], None), (None, ["a"]), (["a", "b"], ["b"])])
+@pytest.mark.parametrize("slow_shares", [None, ["a", "b"]])
+@pytest.mark.parametrize("fast_shares", [None, ["b"]])
 def test_of_two_jobs_with_one_claim_the_later_commit_is_refused(spark, workspace, slow_shares, fast_shares):
     with pytest.raises(ConcurrentWrite), workspace.transaction() as slow:
         slow.claim(NOTES, slow_shares)
@@ -100,7 +101,8 @@ def test_feeds_give_out_ids_at_once_but_one_feed_not_twice(spark, workspace):
     def write_at_once(*feeds):
         with workspace.transaction() as slow, workspace.transaction() as fast:
             for feed, job in zip(feeds, (slow, fast)):
-                job.append(NOTES, notes(spark, 0, 500, feed).repartition(9).withColumn("id", job.fresh_ids(NOTES, feed)))
+                rows = notes(spark, 0, 500, feed).repartition(9)
+                job.append(NOTES, rows.withColumn("id", job.fresh_ids(NOTES, feed)))
 
     write_at_once("one", "other")
     with pytest.raises(ConcurrentWrite):
