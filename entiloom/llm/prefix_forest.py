@@ -11,6 +11,8 @@ recall holds on any data, and clustered data is answered from a few rows.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from entiloom.llm.vectors import Search, search_shards, usable_vectors
 # The length of a hash string. The 16 bits above it hold the number of the tree.
 HASH_BITS = 48
 _HASHED_AT_ONCE = 256
-_MARKED_AT_ONCE = 2**17
+_SCORED_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,13 @@ def approximate_top_k(
     return search_shards(corpus, queries, index, k, "double", shard_rows)
 
 
+class _Best(NamedTuple):
+    """For each query, its best rows so far and their scores, the best first."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+
+
 class PrefixForest:
     """The forest over one shard. A search keeps the best ``k`` rows, and makes sure of the best ``sure``.
 
@@ -81,7 +90,7 @@ class PrefixForest:
         self._shortest = max(lengths.min() / lengths.max(), 1e-30)
         shape = vectors.shape[1], forest.trees * HASH_BITS
         self._planes = np.random.default_rng(forest.seed).standard_normal(shape, np.float32)
-        by_tree = np.ascontiguousarray(self._strings(directions).T)
+        by_tree = self._strings(directions)
         self._rows = np.argsort(by_tree, axis=1).astype(np.int32).ravel()
         by_tree.sort(axis=1)
         self._sorted = by_tree.ravel()
@@ -94,54 +103,67 @@ class PrefixForest:
             yield rows, np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
 
     def _best_rows(self, directions: np.ndarray) -> np.ndarray:
-        # Sorted strings are looked up several times faster.
-        strings = self._strings(directions).ravel()
-        order, queries = np.argsort(strings), len(directions)
-        strings, askers = strings[order], order // self._forest.trees
-        low, matched = self._descend(strings)
+        queries, by_tree = len(directions), self._strings(directions)
+        strings, askers = by_tree.ravel(), np.tile(np.arange(queries), len(by_tree))
+        low, matched = self._descend(by_tree)
         high = low.copy()
         met = np.zeros((queries, len(self._vectors)), bool)
-        best_rows, best_scores = np.zeros((queries, self._k), int), np.full((queries, self._k), -np.inf)
+        best = _Best(np.zeros((queries, self._k), int), np.full((queries, self._k), -np.inf))
         searching = np.ones(queries, bool)
         for depth in range(int(matched.max()), -1, -1):
             ascending = np.flatnonzero(searching[askers] & (matched >= depth))
-            rest = np.uint64(2 ** (HASH_BITS - depth) - 1)
-            lower = np.searchsorted(self._sorted, strings[ascending] & ~rest)
-            higher = np.searchsorted(self._sorted, strings[ascending] | rest, "right")
-            met_before = met.copy()
-            self._meet(met, askers[ascending], lower, low[ascending])
-            self._meet(met, askers[ascending], high[ascending], higher)
-            low[ascending], high[ascending] = lower, higher
-            for query in np.unique(askers[ascending]).tolist():
-                candidates = np.flatnonzero(met[query] != met_before[query])
-                self._keep_best(best_rows[query], best_scores[query], candidates, directions[query])
-            is_sure = self._chance_to_meet(best_scores[:, self._sure - 1], depth) >= self._forest.recall
-            searching &= ~(is_sure & np.isfinite(best_scores[:, -1]))
+            below = self._sharing(strings[ascending], depth, low[ascending] - 1, -1)
+            above = self._sharing(strings[ascending], depth, high[ascending], 1)
+            low[ascending] -= below
+            for starts, sizes in (low[ascending], below), (high[ascending], above):
+                for part in starmap(slice, stretches(sizes, _SCORED_AT_ONCE)):
+                    new_pairs = self._meet(met, askers[ascending[part]], starts[part], sizes[part])
+                    self._keep_best(best, directions, *new_pairs)
+            high[ascending] += above
+            is_sure = self._chance_to_meet(best.scores[:, self._sure - 1], depth) >= self._forest.recall
+            searching &= ~(is_sure & np.isfinite(best.scores[:, -1]))
             if not searching.any():
                 break
-        return best_rows
+        return best.rows
 
-    def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each string's place in its tree, and the longest prefix that it shares with a row there."""
-        places = np.searchsorted(self._sorted, strings)
+    def _descend(self, by_tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each string's place in the sorted array, and the longest prefix that it shares with a row of its tree."""
+        trees = self._sorted.reshape(len(by_tree), -1)
+        places = np.concatenate([n * len(tree) + tree.searchsorted(by_tree[n]) for n, tree in enumerate(trees)])
         # In sorted order that row is a neighbour; one from another tree shares nothing.
-        differing = (self._sorted.take([places - 1, places], mode="clip") ^ strings).min(axis=0)
+        differing = (self._sorted.take([places - 1, places], mode="clip") ^ by_tree.ravel()).min(axis=0)
         return places, np.maximum(HASH_BITS - np.frexp(differing.astype(np.float64))[1], 0)
 
-    def _meet(self, met: np.ndarray, queries: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
-        """Mark, for each query, the rows in a range of the sorted array."""
-        sizes = stops - starts
-        for part in (slice(*bounds) for bounds in stretches(sizes, _MARKED_AT_ONCE)):
-            rows = self._rows[spans(starts[part], sizes[part])]
-            met.ravel()[np.repeat(queries[part] * met.shape[1], sizes[part]) + rows] = True
-
-    def _keep_best(self, rows: np.ndarray, scores: np.ndarray, candidates: np.ndarray, direction: np.ndarray) -> None:
-        self.rows_scored += len(candidates)
-        more = np.einsum("ij,j->i", self._scaled.take(candidates, axis=0), direction)
-        if (better := more >= scores[-1]).any():
-            all_rows, all_scores = np.concatenate([rows, candidates[better]]), np.concatenate([scores, more[better]])
-            best = np.lexsort((all_rows, -all_scores))[: self._k]
-            rows[:], scores[:] = all_rows[best], all_scores[best]
+    def _sharing(self, strings: np.ndarray, depth: int, starts: np.ndarray, direction: int) -> np.ndarray:
+        """How many entries in a row from each start share ``depth`` bits with its string, by galloping search."""
+        counts, steps, active = np.zeros_like(starts), np.ones_like(starts), np.arange(len(starts))
+        while len(active):
+            probes = starts[active] + direction * (counts[active] + steps - 1)
+            shares = self._sorted.take(probes, mode="clip") ^ strings[active] < 2 ** (HASH_BITS - depth)
+            shares &= (probes >= 0) & (probes < len(self._sorted))
+            counts[active] += steps * shares
+            steps = np.where(shares, steps << 1, steps >> 1)
+            active, steps = active[steps > 0], steps[steps > 0]
+        return counts
+
+    def _meet(self, met: np.ndarray, askers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
+        """Mark the rows in ranges of the sorted array as met by their queries; give the new pairs of query and row."""
+        cells = np.repeat(askers * met.shape[1], sizes) + self._rows[spans(starts, sizes)]
+        cells = np.sort(cells[~met.take(cells)])
+        met.put(cells, True)
+        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], met.shape[1])
+
+    def _keep_best(self, best: _Best, directions: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> None:
+        self.rows_scored += len(rows)
+        scores = np.einsum("ij,ij->i", self._scaled.take(rows, axis=0), directions.take(askers, axis=0))
+        better = scores >= best.scores[askers, -1]
+        improved = np.unique(askers[better])
+        askers = np.concatenate([np.repeat(improved, self._k), askers[better]])
+        rows = np.concatenate([best.rows[improved].ravel(), rows[better]])
+        scores = np.concatenate([best.scores[improved].ravel(), scores[better]])
+        order = np.lexsort((rows, -scores, askers))
+        kept = order[np.searchsorted(askers[order], improved)[:, None] + np.arange(self._k)]
+        best.rows[improved], best.scores[improved] = rows[kept], scores[kept]
 
     def _chance_to_meet(self, scores: np.ndarray, depth: int) -> np.ndarray:
         """The least probability that a row of such a score shares ``depth`` bits with the query in some tree."""
@@ -150,13 +172,16 @@ class PrefixForest:
         return 1 - (1 - same_bit**depth) ** self._forest.trees
 
     def _strings(self, directions: np.ndarray) -> np.ndarray:
-        """One hash string per vector and tree."""
+        """For each tree, the hash string of each vector behind the tree's number."""
         trees = self._forest.trees
-        octets = np.zeros((len(directions), trees, 8), np.uint8)
+        octets = np.zeros((trees, len(directions), 8), np.uint8)
         for start in range(0, len(directions), _HASHED_AT_ONCE):
-            signs = directions[start : start + _HASHED_AT_ONCE] @ self._planes > 0
-            octets[start : start + len(signs), :, -HASH_BITS // 8 :] = np.packbits(signs).reshape(len(signs), trees, -1)
-        return octets.view(">u8")[:, :, 0] | np.arange(trees, dtype=np.uint64) << np.uint64(HASH_BITS)
+            signs = np.packbits(directions[start : start + _HASHED_AT_ONCE] @ self._planes > 0)
+            hashes = signs.reshape(-1, trees, HASH_BITS // 8).swapaxes(0, 1)
+            octets[:, start : start + _HASHED_AT_ONCE, : HASH_BITS // 8] = hashes
+        strings = octets.view("<u8")[:, :, 0]
+        strings |= np.arange(trees, dtype=np.uint64)[:, None] << np.uint64(HASH_BITS)
+        return strings
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
