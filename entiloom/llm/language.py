@@ -73,8 +73,8 @@ def fit_language_model(
     if len(counts) < 2:
         return LanguageModel(tuple(counts), code, code, weights)
     shares = F.map_from_arrays(F.lit(list(counts)), F.lit([sample_size / len(counts) / n for n in counts.values()]))
-    sample = training_sample(labelled, shares[F.col("language")], sample_size, _with_examples)
-    examples = [_unpacked(example.as_buffer()) for chunk in sample["examples"].chunks for example in chunk.flatten()]
+    sample = training_sample(labelled, shares[F.col("language")], sample_size)
+    examples = [example for text in sample["text"] for example in _with_passages(text.as_py())]
     numbers = pc.index_in(sample["language"], pa.array(list(counts))).to_numpy()
     classes = np.repeat(numbers, 1 + len(_PASSAGE_WORDS))
     unseen_margins = _train(weights, examples, code[classes])
@@ -134,24 +134,10 @@ def _prediction(documents: DataFrame, model: LanguageModel, text_column: str, mi
     return map_texts(text_column, predict, _PREDICTION)
 
 
-def _with_examples(rows: DataFrame) -> DataFrame:
-    """Replace each text by the vectors of itself and of a few passages, whose size has a fixed bound."""
-
-    def examples_of(text: str) -> list[bytes]:
-        words, random = text.split(), np.random.default_rng(len(text))
-        starts = random.integers(np.maximum(len(words) - np.array(_PASSAGE_WORDS), 0) + 1)
-        passages = [" ".join(words[start : start + length]) for start, length in zip(starts, _PASSAGE_WORDS)]
-        return [b"".join(ngram_vector(part)) for part in (text, *passages)]
-
-    def vectorise(texts: pa.Array) -> pa.Array:
-        return pa.array(map(examples_of, values_of(texts)), pa.list_(pa.binary()))
-
-    return rows.select("draw", "language", map_texts("text", vectorise, "array<binary>").alias("examples"))
-
-
-def _unpacked(example: pa.Buffer) -> Vector:
-    buckets, values = np.frombuffer(example, np.uint32).reshape(2, -1)
-    return buckets, values.view(np.float32)
+def _with_passages(text: str) -> list[str]:
+    words, random = text.split(), np.random.default_rng(len(text))
+    starts = random.integers(np.maximum(len(words) - np.array(_PASSAGE_WORDS), 0) + 1)
+    return [text, *(" ".join(words[start : start + length]) for start, length in zip(starts, _PASSAGE_WORDS))]
 
 
 def _margins(weights: np.ndarray, vector: Vector) -> np.ndarray:
@@ -159,14 +145,15 @@ def _margins(weights: np.ndarray, vector: Vector) -> np.ndarray:
     return values @ weights.take(buckets, axis=0)
 
 
-def _train(weights: np.ndarray, examples: list[Vector], targets: np.ndarray) -> np.ndarray:
+def _train(weights: np.ndarray, examples: list[str], targets: np.ndarray) -> np.ndarray:
     """Fit all bits' classifiers in place by AdaGrad; give each example's margins from before it was seen."""
     squares = np.full(len(weights), 1e-3, np.float32)
     unseen_margins = np.zeros(targets.shape)
     random = np.random.default_rng(0)
     for epoch in range(_EPOCHS):
         for number in random.permutation(len(examples)).tolist():
-            buckets, values = examples[number]
+            # A vector is several times the size of its text, so none is kept.
+            buckets, values = ngram_vector(examples[number])
             touched = weights.take(buckets, axis=0)
             margins = values @ touched
             if not epoch:
