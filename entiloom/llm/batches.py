@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark cuts batches by rows. Working memory follows bytes, so batches are cut again to about this size.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:

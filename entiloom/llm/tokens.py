@@ -5,18 +5,21 @@ Spark moves such a value in one piece, where it would handle an array element by
 """
 
 import os
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from entiloom.functions.arrow import values_of
 from entiloom.llm.batches import binary_column, byte_view, map_texts
 
-# The most words whose ids a Python worker remembers, at about 120 bytes each.
-CACHED_WORDS = 1_000_000
+# The most words whose ids a Python worker remembers, at about 40 bytes each.
+CACHED_WORDS = 500_000
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 64
 _PROBE = "The cat's HAT,  and\nthe\tMcDog... don't 12 x3 (a.b) état. Über-größe!\r\n\n end "
 
@@ -61,7 +64,7 @@ class Encoder:
         self._end_id = end_id
         self._type = np.dtype(f"<u{id_bytes}")
         self._special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN_WORDS)
         probe = pa.array([_PROBE])
         self.works_by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -84,23 +87,33 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _words(texts)
         coded = words.dictionary_encode()
-        data, offsets = byte_view(pa.array(self._look_up(values_of(coded.dictionary)), pa.binary()).take(coded.indices))
+        data, offsets = byte_view(self._look_up(coded.dictionary).take(coded.indices))
         return data, offsets[first_words]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, self._type).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self._type.itemsize).tolist()
-            for place, word, low, high in zip(places, new, bounds, bounds[1:]):
-                found[place] = self._known[word] = data[low:high]
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They move to the front of the known ones, whose end is forgotten."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        learnt = pa.record_batch([words.take(new), self._each_word(values_of(words.take(new)))], _KNOWN_WORDS)
+        unused = self._known.filter(places.is_null())[: max(CACHED_WORDS - len(words), 0)]
+        self._known = pa.concat_batches([self._known.filter(places.is_valid()), learnt, unused])
+        return self._known["ids"].take(np.argsort(np.concatenate([found, new])))
+
+    def _each_word(self, words: list[str]) -> pa.Array:
+        """Encode words a few dozen in a row, which is faster than one by one, and part the ids by their offsets."""
+        parts = [pa.array([], pa.binary())]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            if not unicodedata.is_normalized("NFC", joined := " ".join(some)):
+                # Normalising can shift the offsets.
+                parts.append(binary_column(*self._by_text(pa.array(some))))
+                continue
+            encoding = self._tokenizer.encode(joined, add_special_tokens=False)
+            word_starts = np.cumsum([0, *(len(word) + 1 for word in some)])
+            bounds = np.searchsorted([first for first, _ in encoding.offsets], word_starts)
+            parts.append(binary_column(np.array(encoding.ids, self._type), bounds * self._type.itemsize))
+        return pa.concat_arrays(parts)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
