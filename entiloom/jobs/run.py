@@ -139,6 +139,7 @@ class Run:
     tally: Tally = Tally()
     cleanup: Cleanup | None = None
     _record: DataFrame | None = field(default=None, repr=False)
+    _is_idle: bool = field(default=False, repr=False)
 
     def open(self) -> None:
         """Record the run as running."""
@@ -163,13 +164,13 @@ class Run:
                 | {"message_id": F.md5(F.concat(F.lit(self.batch_id), "partition_key", "source_filter"))}
             )
             transaction.create(STAGING, self.feed.name)
-            transaction.append(MESSAGES, messages, self._labels)
+            self._is_idle = not transaction.append(MESSAGES, messages, self._labels).count
 
     def stage(self, only: Column | None = None) -> None:
         """Stage the partitions that are not staged yet; ``only`` is a condition on messages."""
-        messages = self.workspace.read(MESSAGES, **self._labels)
-        if not messages.inputFiles():
+        if self._is_idle:
             return
+        messages = self.workspace.read(MESSAGES, **self._labels)
         messages = messages if only is None else messages.where(only)
         served = serve_messages(self.workspace, self.feed, messages, self.batch_id, self.since)
         is_first = not self.is_resumed and self.extraction == Extraction()

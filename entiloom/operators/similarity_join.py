@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions.trigrams import jaccard, trigrams
-from entiloom.operators.skew import salted
+from entiloom.operators.skew import lookup_join, salted
 from entiloom.store.scratch import materialize
 
 # From this many names on, signatures are triples, not pairs: more of them, but far fewer meetings.
@@ -46,9 +46,9 @@ def similar_words(left: DataFrame, right: DataFrame | None, threshold: float) ->
 
     shorter = ranked.rows.selectExpr("name_id AS short_id", "subtype", "words AS short", "is_left")
     longer = ranked.rows.selectExpr("name_id AS long_id", "words AS long")
+    meetings = lookup_join(materialize(meetings, "meetings").rows, shorter, ["short_id"], "inner", "long_id")
     scored = (
-        meetings.join(shorter, "short_id")
-        .join(longer, "long_id")
+        lookup_join(meetings, longer, ["long_id"], "inner", "short_id")
         .withColumns({"short_grams": trigrams("short"), "long_grams": trigrams("long")})
         .select(
             "subtype",

@@ -18,10 +18,10 @@ from entiloom.store.scratch import materialize
 
 # A key is hot from this many rows on: fewer keep a task busy for a second or two at most.
 HOT_ROWS = 25_000
-# Only the largest keys are split. Any other key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_024
+# Only the largest keys are split. Any other key holds less than a 65,536th of the rows.
+MAX_HOT_KEYS = 2**16
 # The most pieces that hot keys are cut into.
-MAX_PIECES = 8_192
+MAX_PIECES = 2**17
 
 
 @dataclass(frozen=True)

@@ -99,9 +99,9 @@ def probable_misspellings(rows: DataFrame, entities: DataFrame, threshold: float
     spellings = stored.groupBy("subtype", F.col("words").alias("right_words")).agg(
         F.min("entity").alias("entity"), F.count("*").alias("entities")
     )
+    similar = similar_words(unknown, stored, threshold)
     matches = (
-        similar_words(unknown, stored, threshold)
-        .join(spellings, ["subtype", "right_words"])
+        lookup_join(similar, spellings, ["subtype", "right_words"], "inner", "left_words")
         .groupBy("subtype", F.col("left_words").alias("words"))
         .agg(
             F.expr("min(struct(-similarity AS distance, entity)).entity AS best"),

@@ -33,6 +33,7 @@ class Table:
     ``key`` identifies a row for upserts and is never null.
     ``id_column`` is a number that no two rows may share.
     ``cluster_by`` are the columns by which rows are looked up; all versions of a row agree in them.
+    Folders that are labelled with different values of ``kept_apart`` are never folded together.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    kept_apart: str | None = None
 
     @property
     def schema(self) -> str:
@@ -95,6 +97,7 @@ ENTITIES = Table(
     key=("object_id",),
     id_column="object_id",
     cluster_by=tuple(IDENTITY),
+    kept_apart="subtype",
 )
 
 STAGING = Table(
@@ -111,6 +114,7 @@ STAGING = Table(
         "last_error": "string",
     },
     id_column="staging_id",
+    kept_apart="batch_id",
 )
 
 # The stamp on each resolved staging row. It is kept apart so that stamping rewrites no document.
@@ -132,6 +136,7 @@ OUTCOMES = Table(
         "promoted_at": "timestamp",
         "last_error": "string",
     },
+    kept_apart="batch_id",
 )
 
 CHANGE_LOG = Table(

@@ -23,6 +23,7 @@ from entiloom.jobs.promote import Promotion
 from entiloom.jobs.run import RunFailed, run_feed, trigger
 from entiloom.jobs.staging import pending_rows, staging_rows
 from entiloom.plans.partitioning import ByRange
+from entiloom.store import workspace as workspaces
 from entiloom.store.tables import CHANGE_LOG, DEAD_LETTERS, ENTITIES, INCREMENTAL, INITIAL, OUTCOMES, RUNS, STAGING
 from tests.support.compare import assert_rows, rows_of, tuples_of
 from tests.support.model import NOW
@@ -94,6 +95,15 @@ def test_a_sync_merges_exactly_what_changed_and_then_finds_nothing(workspace, ta
     assert records(workspace, "rows_inserted") == [(198,), (5,), (0,), (0,)]
 
 
+def test_the_records_of_many_runs_are_folded_and_batches_stay_apart(workspace, tables, monkeypatch):
+    monkeypatch.setattr(workspaces, "FOLD_PARTS", 2)
+    runs = [run_feed(workspace, customer_feed(tables), INITIAL) for _ in range(3)]
+    folders = {name: len(parts) for name, parts in workspace.snapshot().parts.items()}
+    assert folders == dict.fromkeys(folders, 1) | {STAGING.name: 3, OUTCOMES.name: 3}
+    again = run_feed(workspace, customer_feed(tables), INITIAL, batch_id=runs[0].batch_id)
+    assert (again.extraction, workspace.read(DEAD_LETTERS).count()) == (runs[0].extraction, 3)
+
+
 def test_too_small_a_batch_fails_before_it_touches_the_store(workspace, tables):
     with pytest.raises(RunFailed, match="199 rows"):
         run_feed(workspace, replace(customer_feed(tables), min_rows=200), INITIAL)
