@@ -15,7 +15,7 @@ from tests.support.awkward import awkward_tables, write_tables
 
 def sample_folder(name: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 to sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
