@@ -119,13 +119,16 @@ def round_copies(sizes: DataFrame, targets: DataFrame, mix: Mix = Mix()) -> Data
 def take_copies(
     documents: DataFrame, copies: DataFrame, id_column: str = "doc_id", source_column: str = "source"
 ) -> DataFrame:
-    """The mixed corpus: every row of ``documents``, unchanged, as often as :func:`round_copies` says."""
+    """The mixed corpus: every row of ``documents``, unchanged, as often as :func:`round_copies` says.
+
+    The rows are shuffled once, at every size, which also interleaves the sources. They are not sorted.
+    """
     key = F.struct(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"))
     rows = set_aside(documents, key=key, origin=F.spark_partition_id())
     wanted = copies.where("copies > 0").select(F.struct("doc_id", "source").alias("key"), "copies")
     rows, wanted = salted(rows, wanted, ["key"], "origin")
-    repeated = rows.join(wanted, ["key", "salt"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(restored(documents))
+    taken = rows.join(wanted.hint("shuffle_hash"), ["key", "salt"])
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(restored(documents))
 
 
 def pivotal_round(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
