@@ -29,6 +29,8 @@ _NGRAM_FACTORS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # Besides a whole text, training sees passages of so many words, which teach it about short texts.
 _PASSAGE_WORDS = (1, 2, 3, 5, 8, 20)
+# A longer text is counted part by part, which bounds the memory that it takes.
+_WINDOWS_AT_ONCE = 2**17
 _EPOCHS, _STEP = 3, 0.5
 _PREDICTION = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 
@@ -110,10 +112,18 @@ def keep_identified(
 def ngram_vector(text: str) -> Vector:
     """The buckets of a text's n-grams and the square roots of their shares, which make a unit vector."""
     letters = b" " + text.lower().encode().translate(_LETTERS_ONLY) + b"   "
-    windows = np.ndarray(len(letters) - 3, "<u4", letters, strides=1).astype(np.uint32)
-    hashed = (windows & _NGRAM_MASKS) * _NGRAM_FACTORS >> np.uint32(32 - BUCKET_BITS)
-    buckets, counts = np.unique(hashed, return_counts=True)
-    return buckets, np.sqrt(counts.astype(np.float32) / hashed.size)
+    windows = np.ndarray(len(letters) - 3, "<u4", letters, strides=1)
+    if len(windows) <= _WINDOWS_AT_ONCE:
+        buckets, counts = np.unique(_hashed(windows), return_counts=True)
+    else:
+        parts = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE)
+        by_bucket = sum(np.bincount(_hashed(part), minlength=2**BUCKET_BITS) for part in parts)
+        buckets, counts = np.flatnonzero(by_bucket), by_bucket[by_bucket > 0]
+    return buckets, np.sqrt(counts.astype(np.float32) / (len(windows) * len(_NGRAM_MASKS)))
+
+
+def _hashed(windows: np.ndarray) -> np.ndarray:
+    return ((windows.astype(np.uint32) & _NGRAM_MASKS) * _NGRAM_FACTORS >> np.uint32(32 - BUCKET_BITS)).ravel()
 
 
 def _prediction(documents: DataFrame, model: LanguageModel, text_column: str, min_lead: float) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from entiloom.llm import output_codes, queries, recipe
+from entiloom.llm import language, output_codes, queries, recipe
 from entiloom.llm.language import fit_language_model, identify_language, keep_identified
 from tests.llm.corpora import remainder, with_clashing_columns
 from tests.support import model
@@ -17,11 +17,11 @@ from tests.support.fixtures import sample_folder
 def invented_texts(languages: int, count: int, seed: int) -> list[tuple[str, str]]:
     """Texts of made-up languages, each with its own syllables over the same letters."""
     random, rows = Random(seed), []
-    for language in range(languages):
-        own = Random(language)
+    for number in range(languages):
+        own = Random(number)
         syllables = ["".join(own.choices("aeiouklmnprstжλ", k=3)) for _ in range(20)]
         for _ in range(count):
-            rows.append((" ".join("".join(random.choices(syllables, k=2)) for _ in range(12)), f"l{language}"))
+            rows.append((" ".join("".join(random.choices(syllables, k=2)) for _ in range(12)), f"l{number}"))
     return rows
 
 
@@ -45,6 +45,13 @@ def test_held_out_languages_and_the_partitioning_leave_no_trace(spark):
     assert first.languages == second.languages and np.array_equal(first.ngram_weights, second.ngram_weights)
 
 
+def test_counting_a_text_in_parts_changes_nothing(monkeypatch):
+    text = invented_texts(1, 1, seed=0)[0][0]
+    at_once = language.ngram_vector(text)
+    monkeypatch.setattr(language, "_WINDOWS_AT_ONCE", 7)
+    assert np.array_equal(language.ngram_vector(text), at_once)
+
+
 @pytest.mark.parametrize("classes", [4, 6, 7, 40, 300])
 def test_codewords_correct_wrong_bits(classes):
     code, random = output_codes.codewords(classes), np.random.default_rng(0)
@@ -83,7 +90,7 @@ def test_texts_between_languages_are_flagged_and_the_end_of_a_text_counts(spark)
     assert_rows(keep_identified(documents, learnt, ["z"], min_lead=0.5).select("doc_id"), [(5,), (5,)])
 
 
-@pytest.mark.parametrize(("language", "expected"), [("en", ("en", 1.0, False)), (None, ("und", 0.0, False))])
-def test_a_model_of_one_language_or_none(spark, language, expected):
-    documents = spark.createDataFrame([("words", language)], "text string, lang string")
+@pytest.mark.parametrize(("name", "expected"), [("en", ("en", 1.0, False)), (None, ("und", 0.0, False))])
+def test_a_model_of_one_language_or_none(spark, name, expected):
+    documents = spark.createDataFrame([("words", name)], "text string, lang string")
     assert_rows(identify_language(documents, fit_language_model(documents)).drop("text", "lang"), [expected])
