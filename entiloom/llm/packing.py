@@ -47,7 +47,9 @@ def cut_pieces(
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(ids_column).alias("ids"))
     piece_bytes = capacity * id_bytes
     numbers = f"IF(length(ids) > 0, sequence(0, int((length(ids) - 1) DIV {piece_bytes})), array())"
-    pieces = F.expr(f"transform({numbers}, n -> substring(ids, n * {piece_bytes} + 1, {piece_bytes}))")
+    cut = f"transform({numbers}, n -> substring(whole, n * {piece_bytes} + 1, {piece_bytes}))"
+    # Each read of a column copies its value, so the ids are bound to a variable first.
+    pieces = F.expr(f"transform(array(ids), whole -> {cut})[0]")
     return rows.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).selectExpr(
         "doc_id", "piece", f"bigint(piece) * {capacity} AS start", f"length(ids) DIV {id_bytes} AS length", "ids"
     )
