@@ -22,6 +22,10 @@ CALL, RESULT = "tool_call", "tool_result"
 # A conversation is numbered in stretches of so many turns, each in a task of its own.
 STRETCH_TURNS = 256
 
+# An escaped backslash or surrogate pair, and the start of any surrogate. One that stands alone is no character.
+_SOUND_ESCAPE = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
+
 
 def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per message: ``conv_id, position, turn, role, call_id, errors, json``.
@@ -33,8 +37,8 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     No row is dropped. ``errors`` lists what is wrong with it:
 
-    - ``malformed``: no JSON object with an id. That covers null and empty texts, repeated keys, and
-      what is too large for a variant. The message keeps its text as content.
+    - ``malformed``: no JSON object with an id. That covers null and empty texts, repeated keys, lone
+      surrogates and what is too large for a variant. The message keeps its text as content.
     - ``duplicate``: an earlier call, or result, of the conversation has this id, as repeated rows do.
     - ``no_result``, ``no_call``: the partner is missing. Such a result stays in its own turn.
     - ``unknown_tool``, or the violations of the tool's schema.
@@ -67,8 +71,9 @@ def _parse(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     def member(name: str, kind: str = "variant") -> Column:
         return F.try_variant_get("message", f"$.{name}", kind)
 
+    is_unicode = ~F.regexp_replace("text", _SOUND_ESCAPE, "").rlike(_SURROGATE_ESCAPE)
     # The generators keep Catalyst from parsing anew in every expression.
-    rows = rows.select("*", F.explode(F.array(F.try_parse_json("text"))).alias("message"))
+    rows = rows.select("*", F.explode(F.array(F.when(is_unicode, F.try_parse_json("text")))).alias("message"))
     given = F.nvl(member("arguments"), F.parse_json(F.lit("{}")))
     unpacked = F.when(F.to_json(given).startswith('"'), F.try_parse_json(member("arguments", "string")))
     rows = rows.select("*", F.explode(F.array(F.nvl(unpacked, given))).alias("arguments"))

@@ -89,6 +89,14 @@ def test_a_chain_is_ordered_against_its_ids_and_an_empty_log_is_fine(spark):
     assert link_tool_calls(log.where("false"), TOOLS).isEmpty()
 
 
+def test_json_that_a_variant_cannot_hold_is_malformed(spark):
+    sound, lone = json.dumps("😀 \\ud800"), json.dumps({chr(0xD800): 1, chr(0xD801): 2})
+    given = [sound, lone, '{"a": 1, "a": 2}', "[" * 5_000 + "]" * 5_000]
+    log = [(n, 0, "tool_call", f'{{"id": 1, "name": "nested", "arguments": {text}}}') for n, text in enumerate(given)]
+    linked = link_tool_calls(spark.createDataFrame(log, LOG), TOOLS)
+    assert_rows(linked.where("errors = array('malformed')").select("conv_id"), [(1,), (2,), (3,)])
+
+
 def test_schemas_agree_with_the_model(spark):
     random = Random(2)
     texts = sorted({awkward.nested(random) for _ in range(1_500)})
