@@ -123,6 +123,17 @@ def test_a_rewrite_keeps_what_came_meanwhile_and_yields_to_another_rewrite(spark
     assert_rows(workspace.read(NOTES), [(0, "old"), (1, "new"), (2, "new")])
 
 
+def test_folding_appends_and_upserts_at_once_keeps_the_order_of_upserts(spark, workspace, monkeypatch):
+    monkeypatch.setattr(workspaces, "FOLD_PARTS", 2)
+    with workspace.transaction() as transaction:
+        for start in (0, 1):
+            transaction.append(NOTES, notes(spark, start, start + 1, "first"))
+        for end, text in (5_000, "large"), (2, "small"), (1, "last"):
+            transaction.upsert(NOTES, notes(spark, 0, end, text))
+    assert len(workspace.snapshot().parts["notes"]) == 3
+    assert_rows(workspace.read(NOTES).where("id < 3"), [(0, "last"), (1, "small"), (2, "large")])
+
+
 def test_folding_keeps_folders_few_and_rewrites_each_row_rarely():
     parts, rewritten, most = [], 0, 0
     for number in range(4_096):
