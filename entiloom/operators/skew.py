@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +48,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
         return None
     counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("key_rows"))
     crowded = counts.where(F.col("key_rows") > HOT_ROWS)
-    largest = crowded.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).toArrow()
-    if not largest.num_rows:
-        return None
-    found = rows.sparkSession.createDataFrame(largest, counts.schema)
-    return HotKeys(F.broadcast(found), pc.sum(largest["key_rows"]).as_py())
+    largest = materialize(crowded.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS), "hot-keys", total=F.sum("key_rows"))
+    return HotKeys(F.broadcast(largest.rows), largest.measures["total"]) if largest.count else None
 
 
 def salted(
