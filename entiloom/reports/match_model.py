@@ -4,6 +4,9 @@ No one has to label anything: two names that occur with the same source key are
 and two that one source knows only under different keys as none. A logistic regression learns from
 such pairs how much alike names and documents must be. It never sees the keys, so it carries over
 to pairs that no key connects. Labels and features draw on all records of both names.
+
+Keys mislead where names have slipped against them, and say nothing of records from different
+sources. Where people have reviewed pairs of names, pass their reviews too.
 """
 
 from dataclasses import dataclass
@@ -27,6 +30,8 @@ FEATURES = ["name_similarity", "edit_similarity", "value_overlap", "field_agreem
 LOOK_ALIKE_THRESHOLD = 0.65
 HELD_OUT_SHARE = 0.2
 UNRELATED_PAIRS = 4_096
+# A pair that a person has decided counts as much as so many that keys have labelled.
+REVIEW_WEIGHT = 20.0
 
 _PAIR = ["subtype", "name_a", "name_b"]
 _TRAIT = ["kind", "field", "value"]
@@ -47,7 +52,7 @@ class MatchModel:
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
             return cls()
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-        fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(vectors)
+        fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight").fit(vectors)
         return cls(tuple(map(float, fitted.coefficients)), fitted.intercept)
 
     def probability(self) -> Column:
@@ -61,12 +66,15 @@ class MatchModel:
         return pairs.where("is_held_out").agg(F.avg(is_right.cast("int"))).first()[0]
 
 
-def merge_suggestions(records: DataFrame, unrelated_pairs: int = UNRELATED_PAIRS) -> DataFrame:
+def merge_suggestions(
+    records: DataFrame, reviews: DataFrame | None = None, unrelated_pairs: int = UNRELATED_PAIRS
+) -> DataFrame:
     """Pairs of related names, per subtype from the likeliest match down; see :func:`candidate_pairs`."""
     pairs = candidate_pairs(records, unrelated_pairs)
+    examples = pairs if reviews is None else pairs.drop("looks_alike").unionByName(reviewed_pairs(reviews, records))
     scored = pairs.where("looks_alike OR shares_key").select(
         *_PAIR,
-        MatchModel.fit(pairs).probability().alias("match_probability"),
+        MatchModel.fit(examples).probability().alias("match_probability"),
         "shares_key", "is_held_out", *FEATURES,
     )
     likeliest_first = [F.desc("match_probability"), "name_a", "name_b"]
@@ -89,8 +97,17 @@ def candidate_pairs(records: DataFrame, unrelated_pairs: int = UNRELATED_PAIRS)
     return compare_names(ordered.groupBy(*_PAIR).agg(F.bool_or("looks_alike").alias("looks_alike")), records)
 
 
+def reviewed_pairs(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs whose latest review says 'same' or 'different', with ``FEATURES`` and that as their ``label``."""
+    ordered = reviews.withColumns({"name_a": F.least("name_a", "name_b"), "name_b": F.greatest("name_a", "name_b")})
+    latest = ordered.groupBy(*_PAIR).agg(F.max_by("verdict", "review_id").alias("verdict"))
+    compared = compare_names(latest.where("verdict IN ('same', 'different') AND name_a != name_b"), records)
+    decided = {"label": F.expr("double(verdict = 'same')"), "weight": F.lit(REVIEW_WEIGHT)}
+    return compared.withColumns(decided).drop("verdict")
+
+
 def compare_names(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``FEATURES``, ``shares_key``, ``label`` and ``is_held_out`` to distinct pairs of names that have records.
+    """Add ``FEATURES``, ``shares_key``, ``label``, ``weight`` and ``is_held_out`` to distinct pairs of known names.
 
     A name's traits stay rows, as one name may have any number of records. Those of the name with
     fewer are looked up among the other's, so a crowded name costs its partners nothing.
@@ -121,6 +138,7 @@ def compare_names(pairs: DataFrame, records: DataFrame) -> DataFrame:
         *pairs.columns,
         F.expr("keys > 0 AS shares_key"),
         F.expr("CASE WHEN keys > 0 THEN 1D WHEN sources > 0 THEN 0D END AS label"),
+        F.lit(1.0).alias("weight"),
         (F.pmod(F.xxhash64(*_PAIR), F.lit(1_000)) / 1_000 < HELD_OUT_SHARE).alias("is_held_out"),
         name_similarity("name_a", "name_b").alias("name_similarity"),
         F.expr(f"1 - {edits} AS edit_similarity"),

@@ -4,10 +4,14 @@ import json
 from itertools import combinations
 from random import Random
 
+from entiloom.feeds.tables import NAME_REVIEWS
 from entiloom.queries import identities
-from entiloom.reports.match_model import MatchModel, candidate_pairs, merge_suggestions
+from entiloom.reports.identities import pooled_records
+from entiloom.reports.match_model import MatchModel, candidate_pairs, merge_suggestions, reviewed_pairs
+from entiloom.store.tables import ENTITIES, STAGING
 from tests.support import model
 from tests.support.compare import assert_rows, rows_of
+from tests.support.fixtures import sample_folder
 
 
 def stored_with_trigrams(folder):
@@ -123,3 +127,12 @@ def test_all_keys_and_documents_of_a_name_count(spark):
     assert look_alikes["value_overlap"] == 1 / 3
     reached = model.components((pair["name_a"], pair["name_b"]) for pair in pairs)
     assert sorted({len(names) for names in reached.values()}) == [3, 300] and len(pairs) < 900
+
+
+def test_reviews_bring_the_model_closer_to_what_people_decide(spark):
+    folder = sample_folder("sf0.1")
+    records = pooled_records(STAGING.load(spark, folder), ENTITIES.load(spark, folder))
+    by_keys, reviewed = candidate_pairs(records), reviewed_pairs(NAME_REVIEWS.load(spark, folder), records)
+    unaided, aided = MatchModel.fit(by_keys), MatchModel.fit(by_keys.drop("looks_alike").unionByName(reviewed))
+    assert unaided.held_out_accuracy(by_keys) > 0.9
+    assert aided.held_out_accuracy(reviewed) > unaided.held_out_accuracy(reviewed) + 0.05
