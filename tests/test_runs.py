@@ -99,7 +99,7 @@ def test_the_records_of_many_runs_are_folded_and_batches_stay_apart(workspace, t
     monkeypatch.setattr(workspaces, "FOLD_PARTS", 2)
     runs = [run_feed(workspace, customer_feed(tables), INITIAL) for _ in range(3)]
     folders = {name: len(parts) for name, parts in workspace.snapshot().parts.items()}
-    assert folders == dict.fromkeys(folders, 1) | {STAGING.name: 3, OUTCOMES.name: 3}
+    assert folders == dict.fromkeys(folders, 1) | {RUNS.name: 2, STAGING.name: 3, OUTCOMES.name: 3}
     again = run_feed(workspace, customer_feed(tables), INITIAL, batch_id=runs[0].batch_id)
     assert (again.extraction, workspace.read(DEAD_LETTERS).count()) == (runs[0].extraction, 3)
 
