@@ -6,21 +6,20 @@ A log has one row per message, ``conv_id, turn, role, text``. Two roles carry JS
     tool_result    {"id": "b", "content": ...}
 
 The calls of a turn are logged in any order and results whenever they arrive. Everything here is
-built-in DataFrame functions, and no conversation is ever gathered into one row or one task.
+built-in DataFrame functions, and no large conversation is gathered into one row or one task.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.llm.tool_schemas import Schema, violations
+from entiloom.operators.skew import number_rows
 from entiloom.store.scratch import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
-# A conversation is numbered in stretches of so many turns, each in a task of its own.
-STRETCH_TURNS = 256
 
 # An escaped backslash or surrogate pair, and the start of any surrogate. One that stands alone is no character.
 _SOUND_ESCAPE = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
@@ -45,8 +44,8 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     - ``bad_dependency``: it names a call that does not exist or comes in a later turn.
     - ``cycle``: it waits for a cycle of calls, and is put last in its turn.
 
-    Null ``conv_id`` is a conversation of its own, a null turn comes last, and ties are settled by
-    the message. Other columns are ignored, and an empty log gives an empty result.
+    Null ``conv_id`` is a conversation of its own, a null turn comes last, and ties are settled by a
+    hash of the message. Other columns are ignored, and an empty log gives an empty result.
     """
     rows = log.selectExpr("conv_id", "bigint(turn) AS turn", "string(role) AS role", "string(text) AS text")
     is_tool = F.nvl(F.col("role").isin(CALL, RESULT), F.lit(False))
@@ -60,6 +59,7 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.array().cast("array<string>").alias("errors"),
         _canonical(content=F.col("text"), role=F.col("role")).alias("json"),
         F.col("turn").alias("shown_in"),
+        F.spark_partition_id().alias("origin"),
     )
     messages = _numbered(_tool_messages(linked).unionByName(plain, allowMissingColumns=True))
     return messages.select("conv_id", "position", "turn", "role", "call_id", "errors", "json")
@@ -171,19 +171,15 @@ def _tool_messages(linked: DataFrame) -> DataFrame:
         json.alias("json"),
         F.when(is_paired, F.col("call.rank.turn")).otherwise(F.col("turn")).alias("shown_in"),
         depth.alias("depth"),
+        F.col("rank.row_id").alias("origin"),
     )
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
-    """Add ``position``: a row's number within its stretch of turns, plus the rows of earlier stretches."""
-    number = F.expr(f"shown_in DIV {STRETCH_TURNS}").alias("number")
-    messages = messages.withColumn("stretch", F.struct("conv_id", number))
-    earlier = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
-    offsets = messages.groupBy("stretch").count()
-    offsets = offsets.select("stretch", (F.sum("count").over(earlier) - F.col("count")).alias("rows_before"))
-    within = Window.partitionBy("stretch").orderBy("shown_in", "depth", "call_id", "role", "json", "errors")
-    numbered = _hash_join(messages, offsets, "stretch", "inner")
-    return numbered.withColumn("position", F.col("rows_before") + F.row_number().over(within) - 1)
+    """Add ``position``. A crowded conversation is cut into ranges, within a turn or among equal rows if need be."""
+    keyed = messages.withColumns({"conversation": F.struct("conv_id"), "digest": F.xxhash64("json")})
+    order = [F.asc_nulls_last("shown_in"), "depth", "call_id", "role", "digest", "errors", "origin"]
+    return number_rows(keyed, ["conversation"], order, "number").withColumn("position", F.col("number") - 1)
 
 
 def _canonical(**members: Column) -> Column:

@@ -6,9 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from entiloom.llm import tool_calls
 from entiloom.llm.tool_calls import link_tool_calls
 from entiloom.llm.tool_schemas import violations
+from entiloom.operators import skew
 from tests.llm import tool_model
 from tests.llm.corpora import with_clashing_columns
 from tests.support import awkward, model
@@ -56,8 +56,9 @@ def test_a_conversation_by_example(spark):
     assert "HashJoin" in plan and not any(step in plan for step in ("Python", "Arrow", "SortMergeJoin", "collect_list"))
 
 
-def test_a_tangled_log_agrees_with_the_model(spark, monkeypatch):
-    monkeypatch.setattr(tool_calls, "STRETCH_TURNS", 2)
+@pytest.mark.parametrize("hot_rows", [24, 25_000])
+def test_a_tangled_log_agrees_with_the_model(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     random, messages, ids = Random(1), {}, "abcdefghijkl"
     for _ in range(700):
         conv_id, turn = random.choice([None, *range(25)]), random.choice([None, -3, 0, 0, 0, 0, 1, 7])

@@ -98,7 +98,8 @@ def _messages(rows: list[tuple], tools: dict):
                 if is_first and depth(call) == _IN_CYCLE:
                     errors.append("cycle")
         text = model.canonical(shown)
-        yield (*place, call_id or "", role or "", text, errors), (turn, role, call_id, sorted(errors), text)
+        place += call_id or "", role or "", _signed_hash(text), errors
+        yield place, (turn, role, call_id, sorted(errors), text)
 
 
 def _signed_hash(text: str | None) -> int:
