@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from entiloom.llm.columns import restored, set_aside
 from entiloom.llm.reduction import settle_by_tree
+from entiloom.operators.skew import number_rows
 from entiloom.store.scratch import materialize
 
 # A sequence id is made of the level, the node and the number of the bin there.
@@ -65,11 +66,12 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing(), length_column:
     """
     pieces = pieces.drop("sequence_id", "offset")
     length, digest = F.nvl(F.col(length_column).cast("bigint"), F.lit(0)), F.xxhash64(F.struct("*").cast("string"))
-    stored = materialize(set_aside(pieces, length=length, digest=digest), "pieces")
+    stored = materialize(set_aside(pieces, length=length, digest=digest, row=F.monotonically_increasing_id()), "pieces")
     leaves = max(math.ceil(stored.count / packing.node_pieces), 1)
-    unplaced = stored.rows.withColumns(
+    # Equal rows are numbered, so that any number of them spreads over the leaves.
+    unplaced = number_rows(stored.rows, ["digest"], ["row"], "copy").drop("row").withColumns(
         {
-            "node": F.pmod("digest", F.lit(leaves)),
+            "node": F.pmod(F.xxhash64("digest", "copy"), F.lit(leaves)),
             "width": F.lit(leaves).cast("bigint"),
             "sequence_id": F.lit(0).cast("bigint"),
             "offset": F.lit(0).cast("bigint"),
@@ -122,17 +124,23 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pack_node(packing: Packing, rows: pa.Table, level: int, is_root: bool) -> dict[str, np.ndarray]:
     """Pack the items of a node: pieces in a leaf, the underfull bins of its children elsewhere."""
-    lengths = rows["length"].to_numpy()
+    lengths, nearly_full = rows["length"].to_numpy(), packing.min_fill * packing.capacity
     item = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)[1] if level else np.arange(len(rows))
     bin_of_item, offset_of_item = best_fit(np.bincount(item, lengths).astype(np.int64), packing.capacity)
-    bins = bin_of_item[item]
+    bins, offsets = bin_of_item[item], rows["offset"].to_numpy() + offset_of_item[item]
+    if level:
+        # Bins that found no partner are taken apart, unless their pieces then need more bins.
+        loose = (np.bincount(bins, lengths) < nearly_full)[bins]
+        new_bins, new_offsets = best_fit(lengths[loose], packing.capacity)
+        if len(np.unique(new_bins)) <= len(freed := np.unique(bins[loose])):
+            bins[loose], offsets[loose] = freed[new_bins], new_offsets
     fills = np.bincount(bins, lengths)
     emptiest_first = np.argsort(fills, kind="stable")
     allowance = 0 if is_root else packing.node_pieces // packing.fan_in
-    goes_up = fills < packing.min_fill * packing.capacity
+    goes_up = fills < nearly_full
     goes_up[emptiest_first] &= np.cumsum(np.bincount(bins)[emptiest_first]) <= allowance
     return {
         "sequence_id": level << _LEVEL_SHIFT | rows["node"][0].as_py() << _NODE_SHIFT | bins,
-        "offset": rows["offset"].to_numpy() + offset_of_item[item],
+        "offset": offsets,
         "open": goes_up[bins],
     }

@@ -107,6 +107,7 @@ def write_token_files(
     shards_uri = _shards_uri(folder)
     rows = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), F.nvl(ids_column, F.lit(b"")).alias("ids"))
     with discarding_scratch():
+        rows = rows.withColumn("row", F.monotonically_increasing_id())
         # Counting and coding both read the ids, which are costly to make.
         stored = materialize(rows, "token-ids", "zstd", size=F.sum(F.length("ids")))
         lengths = limited_lengths(count_ids(stored.rows, id_bytes), max_bits)
@@ -126,7 +127,7 @@ def write_token_files(
 
         # A fifth of each file is left free, so that an uneven range rarely needs a second one.
         parts = max(math.ceil((stored.measures["size"] or 0) / id_bytes / (0.8 * shard_tokens)), 1)
-        order = F.col("doc_id"), F.xxhash64("ids")
+        order = F.col("doc_id"), F.xxhash64("ids"), F.col("row")
         ranges = stored.rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         files = materialize(ranges.mapInArrow(write, _FILES), "token-files").rows
         return write_rows(_with_start(files), f"{folder.path}/manifest").rows

@@ -64,8 +64,9 @@ def test_the_tree_wins_back_what_small_leaves_waste(spark):
     assert_rows(pack_pieces(pieces.repartition(7), tree), tuples_of(placed))
 
 
-def test_pieces_that_never_fit_together_do_not_pile_up_at_the_root(spark):
-    placed = pack_pieces(spark.range(2_000).selectExpr("id", "6 AS length"), Packing(10, node_pieces=100, fan_in=4))
+def test_no_node_is_swamped_by_equal_rows_or_by_pieces_that_never_fit_together(spark):
+    pieces = spark.range(2_000).selectExpr("least(id, 1000) AS id", "6 AS length")
+    placed = pack_pieces(pieces, Packing(10, node_pieces=100, fan_in=4))
     nodes = placed.selectExpr("shiftright(sequence_id, 26) AS node").groupBy("node").count()
     assert sequences_in(rows_of(placed), 10) == 2_000 and max(count for _, count in tuples_of(nodes)) < 150
 
