@@ -24,7 +24,7 @@ from entiloom.llm.vectors import Search, search_shards, usable_vectors
 # The length of a hash string. The 16 bits above it hold the number of the tree.
 HASH_BITS = 48
 _HASHED_AT_ONCE = 256
-_SCORED_AT_ONCE = 2**14
+_SCORED_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -82,15 +82,13 @@ class PrefixForest:
     """
 
     def __init__(self, vectors: np.ndarray, k: int, sure: int, forest: Forest = Forest()) -> None:
-        self._vectors, self._forest = vectors, forest
+        self._vectors, self._forest = vectors.astype(np.float64), forest
         self._k, self._sure = min(k, len(vectors)), min(sure, k, len(vectors))
-        directions, lengths = _polar(vectors)
-        # Candidates are compared in single precision, with the longest vector brought to length 1.
-        self._scaled = directions * (lengths / lengths.max()).astype(np.float32)
-        self._shortest = max(lengths.min() / lengths.max(), 1e-30)
+        lengths = _lengths(self._vectors)
+        self._shortest, self._longest = lengths.min(), lengths.max()
         shape = vectors.shape[1], forest.trees * HASH_BITS
         self._planes = np.random.default_rng(forest.seed).standard_normal(shape, np.float32)
-        by_tree = self._strings(directions)
+        by_tree = self._strings(self._vectors)
         self._rows = np.argsort(by_tree, axis=1).astype(np.int32).ravel()
         by_tree.sort(axis=1)
         self._sorted = by_tree.ravel()
@@ -98,18 +96,19 @@ class PrefixForest:
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query of a block, the best rows found and their exact inner products."""
-        for query, rows in zip(queries.astype(np.float64), self._best_rows(_polar(queries)[0])):
+        queries = queries.astype(np.float64)
+        for query, rows in zip(queries, self._best_rows(queries)):
             # Summed from left to right, a score is the same on every machine.
             yield rows, np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
 
-    def _best_rows(self, directions: np.ndarray) -> np.ndarray:
-        queries, by_tree = len(directions), self._strings(directions)
-        strings, askers = by_tree.ravel(), np.tile(np.arange(queries), len(by_tree))
+    def _best_rows(self, queries: np.ndarray) -> np.ndarray:
+        count, lengths, by_tree = len(queries), _lengths(queries), self._strings(queries)
+        strings, askers = by_tree.ravel(), np.tile(np.arange(count), len(by_tree))
         low, matched = self._descend(by_tree)
         high = low.copy()
-        met = np.zeros((queries, len(self._vectors)), bool)
-        best = _Best(np.zeros((queries, self._k), int), np.full((queries, self._k), -np.inf))
-        searching = np.ones(queries, bool)
+        met = np.zeros((count, len(self._vectors)), bool)
+        best = _Best(np.zeros((count, self._k), int), np.full((count, self._k), -np.inf))
+        searching = np.ones(count, bool)
         for depth in range(int(matched.max()), -1, -1):
             ascending = np.flatnonzero(searching[askers] & (matched >= depth))
             below = self._sharing(strings[ascending], depth, low[ascending] - 1, -1)
@@ -118,9 +117,9 @@ class PrefixForest:
             for starts, sizes in (low[ascending], below), (high[ascending], above):
                 for part in starmap(slice, stretches(sizes, _SCORED_AT_ONCE)):
                     new_pairs = self._meet(met, askers[ascending[part]], starts[part], sizes[part])
-                    self._keep_best(best, directions, *new_pairs)
+                    self._keep_best(best, queries, *new_pairs)
             high[ascending] += above
-            is_sure = self._chance_to_meet(best.scores[:, self._sure - 1], depth) >= self._forest.recall
+            is_sure = self._chance_to_meet(best.scores[:, self._sure - 1] / lengths, depth) >= self._forest.recall
             searching &= ~(is_sure & np.isfinite(best.scores[:, -1]))
             if not searching.any():
                 break
@@ -139,7 +138,7 @@ class PrefixForest:
         counts, steps, active = np.zeros_like(starts), np.ones_like(starts), np.arange(len(starts))
         while len(active):
             probes = starts[active] + direction * (counts[active] + steps - 1)
-            shares = self._sorted.take(probes, mode="clip") ^ strings[active] < 2 ** (HASH_BITS - depth)
+            shares = (self._sorted.take(probes, mode="clip") ^ strings[active]) < 2 ** (HASH_BITS - depth)
             shares &= (probes >= 0) & (probes < len(self._sorted))
             counts[active] += steps * shares
             steps = np.where(shares, steps << 1, steps >> 1)
@@ -153,9 +152,9 @@ class PrefixForest:
         met.put(cells, True)
         return np.divmod(cells[np.diff(cells, prepend=-1) > 0], met.shape[1])
 
-    def _keep_best(self, best: _Best, directions: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> None:
+    def _keep_best(self, best: _Best, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> None:
         self.rows_scored += len(rows)
-        scores = np.einsum("ij,ij->i", self._scaled.take(rows, axis=0), directions.take(askers, axis=0))
+        scores = np.nan_to_num(np.einsum("ij,ij->i", self._vectors.take(rows, axis=0), queries.take(askers, axis=0)))
         better = scores >= best.scores[askers, -1]
         improved = np.unique(askers[better])
         askers = np.concatenate([np.repeat(improved, self._k), askers[better]])
@@ -166,14 +165,14 @@ class PrefixForest:
         best.rows[improved], best.scores[improved] = rows[kept], scores[kept]
 
     def _chance_to_meet(self, scores: np.ndarray, depth: int) -> np.ndarray:
-        """The least probability that a row of such a score shares ``depth`` bits with the query in some tree."""
-        cosines = np.clip(np.where(scores > 0, scores, scores / self._shortest), -1, 1)
+        """The least probability that a row shares ``depth`` bits in some tree with a unit query that scores it so."""
+        cosines = np.clip(scores / np.where(scores > 0, self._longest, self._shortest), -1, 1)
         same_bit = 1 - np.arccos(cosines) / np.pi
         return 1 - (1 - same_bit**depth) ** self._forest.trees
 
-    def _strings(self, directions: np.ndarray) -> np.ndarray:
+    def _strings(self, vectors: np.ndarray) -> np.ndarray:
         """For each tree, the hash string of each vector behind the tree's number."""
-        trees = self._forest.trees
+        trees, directions = self._forest.trees, (vectors / _lengths(vectors)[:, None]).astype(np.float32)
         octets = np.zeros((trees, len(directions), 8), np.uint8)
         for start in range(0, len(directions), _HASHED_AT_ONCE):
             signs = np.packbits(directions[start : start + _HASHED_AT_ONCE] @ self._planes > 0)
@@ -184,7 +183,6 @@ class PrefixForest:
         return strings
 
 
-def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors' directions, and their lengths as a column."""
-    lengths = np.hypot.reduce(vectors.astype(np.float64), axis=1, initial=0.0, keepdims=True)
-    return (vectors / lengths).astype(np.float32), lengths
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Unlike a sum of squares, this neither overflows nor rounds to zero."""
+    return np.hypot.reduce(vectors, axis=1, initial=0.0)

@@ -89,6 +89,15 @@ def test_recall_holds_over_many_shards_and_uneven_lengths(spark, spread):
     assert_recall(found, by_id, list(range(0, len(by_id), 20)), 20)
 
 
+@pytest.mark.parametrize("noise", [0, 1e-9])
+def test_a_crowd_of_copies_is_ranked_in_double_precision_and_by_id(spark, noise):
+    random = np.random.default_rng(0)
+    by_id = dict(enumerate((random.normal(size=8) + noise * random.normal(size=(600, 8))).tolist()))
+    rows = spark.createDataFrame(by_id.items(), "vec_id long, embedding array<double>")
+    found = approximate_top_k(rows, rows.where("vec_id < 3"), 20, shard_rows=200)
+    assert_rows(found, brute_force(by_id, [0, 1, 2], 20))
+
+
 def test_clustered_vectors_are_found_among_few_candidates():
     random = np.random.default_rng(0)
     points = np.repeat(random.normal(size=(200, 32)), 25, axis=0) + 0.2 * random.normal(size=(5_000, 32))
