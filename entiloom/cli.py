@@ -167,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = command("seed", "give a watermark to the feeds that lack one")
     seed.add_argument("watermark")
     seed.add_argument("new_feeds", nargs="*", help="feeds that have no runs yet")
-    command("compact", "rewrite a table as one folder").add_argument("table", choices=TABLES)
+    command("compact", "rewrite a table as few, well-sized files").add_argument("table", choices=TABLES)
     command("unused", "list the data folders that no table uses any more")
     command("report", "show a report").add_argument("name", choices=REPORTS)
     return parser

@@ -156,15 +156,24 @@ def remove_retried_copies(workspace: Workspace) -> DataFrame:
 
 
 def compact(workspace: Workspace, table: Table) -> int:
-    """Rewrite a table as one folder of well-sized files, upserts applied; returns its row count.
+    """Rewrite a table as well-sized files, upserts applied; returns its row count.
 
+    Batches and subtypes that have folders of their own keep one each, and all other rows share one.
     This also clusters files that were adopted, after which syncs no longer scan them.
     """
     with workspace.transaction() as transaction:
-        rows = transaction.before.read(table)
-        if table.cluster_by:
-            return transaction.rewrite(table, rows, row_count=transaction.before.versions(table).count()).count
-        return transaction.rewrite(table, rows.hint("rebalance")).count
+        before, column = transaction.before, table.kept_apart
+        values = sorted(before.labels(table, column))
+        shares = [(before.read(table, **{column: value}), {column: value}) for value in values]
+        is_left = F.col(column).isNull() | ~F.col(column).isin(values) if values else F.lit(True)
+        transaction.drop(table, before)
+        written = 0
+        for rows, labels in [*shares, (before.read(table).where(is_left), {})]:
+            if table.cluster_by:
+                written += transaction.append(table, rows, labels, rows.count()).count
+            else:
+                written += transaction.append(table, rows.hint("rebalance"), labels).count
+    return written
 
 
 def _label(snapshot: Snapshot) -> Column:
