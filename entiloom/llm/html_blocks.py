@@ -19,17 +19,21 @@ _LISTS = frozenset("dl menu ol table ul".split())
 # The words by which tags, classes, ids and roles commonly say what an element is for.
 CUES = {
     "article": "article articlebody entry post story",
-    "main": "content main maincontent",
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar",
+    "main": "content main",
+    "menu": "breadcrumb breadcrumbs menu nav navigation pager pagination toolbar",
     "header": "banner header masthead topbar",
     "footer": "colophon contentinfo copyright foot footer",
-    "sidebar": "aside complementary recommended related share sharing side sidebar social trending widget",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice notification popup",
+    "sidebar": "aside complementary popular recommended related share sharing side sidebar social trending widget",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr legal modal notice notification popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promotion sponsor sponsored",
     "form": "button form login newsletter search signup subscribe",
-    "comment": "comment commentlist comments discussion replies reply respond",
+    "comment": "comment comments discussion replies reply respond",
 }
+# Names run these together with a cue, as in "topnav" or "cookiebar".
+_PLACES = ["", *"global left main page right side site top".split()]
+_SHAPES = ["", *"area banner bar block box list section slot unit wrap wrapper".split()]
 _CUE_OF_WORD = {word: f"cue:{cue}" for cue, words in CUES.items() for word in words.split()}
+_CUE_NAME = re.compile(f"(?:{'|'.join(_PLACES)})({'|'.join(_CUE_OF_WORD)})(?:{'|'.join(_SHAPES)})")
 CONTENT_CUES = frozenset(["cue:article", "cue:main"])
 CLUTTER_CUES = frozenset([*_CUE_OF_WORD.values(), "cue:hidden"]) - CONTENT_CUES
 
@@ -140,7 +144,7 @@ def _path(above: frozenset[str], tag: str, attributes: dict[str, str | None]) ->
         return above
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attributes else ""
     words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))] if names else []
-    tokens = {_CUE_OF_WORD[word] for word in (tag, *words) if word in _CUE_OF_WORD}
+    tokens = {_CUE_OF_WORD[found[1]] for word in (tag, *words) if (found := _CUE_NAME.fullmatch(word))}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         tokens.add("cue:hidden")
     if tag == "main":

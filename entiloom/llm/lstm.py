@@ -16,6 +16,8 @@ def initial_weights(inputs: int, width: int, hidden: int, random: np.random.Gene
     shapes = {"dense": (inputs, width), "gates": (2, width + hidden, 4 * hidden), "output": (width + 2 * hidden,)}
     weights = {name: random.normal(0, 0.1, shape) for name, shape in shapes.items()}
     weights |= {"dense_bias": np.zeros(width), "gates_bias": np.zeros((2, 1, 4 * hidden)), "output_bias": np.zeros(1)}
+    # Cells start out keeping most of what they hold, so that distant context can be learnt.
+    weights["gates_bias"][:, :, hidden : 2 * hidden] = 2
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

@@ -32,7 +32,7 @@ _PATH_BUCKETS, _WORD_BUCKETS, _SHAPE_INPUTS = 64, 128, 2
 _PATH_INPUTS = len(_NAMED_TOKENS) + _PATH_BUCKETS
 _EMBEDDED_AT_ONCE = 4_096
 # Training unrolls the network over stretches of at most so many blocks.
-_TRAINING_BLOCKS = 64
+_TRAINING_BLOCKS = 160
 _FALLBACK_WORDS = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
 
 LabelledPage = tuple[list[Block], np.ndarray]
@@ -50,7 +50,7 @@ class Training:
     sample_pages: int = 256
     random_pages: int = 1_024
     blind_share: float = 0.2
-    steps: int = 400
+    steps: int = 900
     batch_pages: int = 24
     width: int = 32
     hidden: int = 16
@@ -129,7 +129,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     buckets = np.fromiter(map(zlib.crc32, chain.from_iterable(words)), np.int64, sizes.sum()) % _WORD_BUCKETS
     cells = np.repeat(np.arange(len(blocks)) * _WORD_BUCKETS, sizes) + buckets
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
-    features[:, _PATH_INPUTS:-_SHAPE_INPUTS] = counts / (sizes[:, None] + 4)
+    features[:, _PATH_INPUTS:-_SHAPE_INPUTS] = counts / (sizes[:, None] + 10)
     return features
 
 

@@ -10,7 +10,7 @@ from random import Random
 
 import numpy as np
 
-from entiloom.llm.html_blocks import CLUTTER_CUES, CUES, Block, split_blocks
+from entiloom.llm.html_blocks import CLUTTER_CUES, CONTENT_CUES, CUES, Block, split_blocks
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -26,6 +26,7 @@ _CLUTTER = {
     "comment": ("", ["<h3>Comments</h3>{comments}", "{comments}", "<p>{paragraph}</p><p>{sentence}</p>"]),
 }
 _COMMENTS = [
+    "<p>{sentence}</p><p>{paragraph}</p>",
     "<div><b>{phrase}</b><p>{paragraph}</p><a href=#>Reply</a></div>",
     "<article><h4>{phrase}</h4><div class=content><p>{sentence}</p></div></article>",
     "<ul><li>{sentence}<li>{paragraph}</ul>",
@@ -44,6 +45,8 @@ _ARTICLE_PARTS = [
     "<figure><img><figcaption>{sentence}</figcaption></figure>",
     "<div class={name}><p class={name}>{paragraph}</p></div>",
 ]
+# Some articles end in many short lines, even equal ones, and these are no menu.
+_VERSE_SHARE = 0.06
 # Some pages are no more than a few words, all of which are their text.
 _FRAGMENT_SHARE = 0.15
 _FRAGMENTS = [frame % text for frame in ("%s<br>", "<p>%s", "<div>%s</div>") for text in ("{phrase}", "{sentence}")]
@@ -70,25 +73,30 @@ def random_page(words: Sequence[str], random: Random) -> tuple[list[Block], np.n
     """The blocks and labels of a page in a random layout, whose texts are passages of ``words``."""
     fill = _Filler(words, random)
 
-    def clutter(kinds: str, chance: float) -> list[tuple[str, bool]]:
+    def clutter(kinds: str, chance: float, nameless: float = 0) -> list[tuple[str, bool]]:
         chosen = [kind for kind in kinds.split() if random.random() < chance]
-        return [(fill.clutter(kind), False) for kind in chosen]
+        return [(fill.clutter(kind, random.random() < nameless), False) for kind in chosen]
 
     if random.random() < _FRAGMENT_SHARE:
         blocks = split_blocks("".join(random.choices(_FRAGMENTS, k=random.randint(1, 3))).format_map(fill))
         return blocks, np.ones(len(blocks), np.float32)
     article = [("<h1>{phrase}</h1>".format_map(fill), True)] if random.random() < 0.8 else []
-    for part in random.choices(_ARTICLE_PARTS, k=random.choice([1, 2, 4, 8, 16])):
+    body = random.choices(_ARTICLE_PARTS, k=random.choice([1, 2, 4, 8, 16]))
+    if random.random() < _VERSE_SHARE:
+        body += [random.choice(["<p>{phrase}</p>", f"<p>{fill['name']}</p>"])] * random.randint(5, 60)
+    for part in body:
         article += [(part.format_map(fill), True), *clutter("advert sidebar form notice menu", 0.03)]
     article += clutter("sidebar footer comment", 0.15)
     holder = random.choice(_ARTICLE_HOLDERS)
     if "<article" in holder and article[0][0].startswith("<h1>") and random.random() < 0.3:
         article[:1] = [(f"<header>{article[0][0]}</header>", True), (f"<header><p>{fill['phrase']}</header>", False)]
     chance = random.choice([0, 0.3, 0.5, 0.5, 0.8])
+    # Where the markup shows the article, whatever lies outside it is clutter even without a cue.
+    nameless = random.choice([0, 0.5, 1]) if split_blocks(holder.format("text"))[0].path & CONTENT_CUES else 0
     parts = [
-        *clutter("notice header menu form advert sidebar", chance),
+        *clutter("notice header menu form advert sidebar", chance, nameless),
         *((holder.format(html), is_main) for html, is_main in article),
-        *clutter("advert comment form sidebar menu footer notice", chance),
+        *clutter("advert comment form sidebar menu footer notice", chance, nameless),
     ]
     frame = random.choice(["", "<div>", f"<div class={fill['name']}>"])
     labelled = [(block, is_main) for html, is_main in parts for block in split_blocks(frame + html)]
@@ -119,15 +127,15 @@ class _Filler:
             "name": "".join(random.choices("bcdfgklmnprstvz", k=6)),
             "link": "<a href=#>{phrase}</a>",
             "links": "{link} | " * random.randint(1, 4) + "{link}",
-            "items": "<li>{link}</li>" * random.randint(2, 6),
-            "comments": random.choice(_COMMENTS) * random.randint(1, 3),
+            "items": "<li>{link}</li>" * random.choice([2, 3, 4, 6, 20]),
+            "comments": random.choice(_COMMENTS) * random.choice([1, 1, 2, 4, 16]),
         }
         return templates[name].format_map(self)
 
-    def clutter(self, kind: str) -> str:
-        """An element of this kind, announced by its tag or by a class, or hidden."""
+    def clutter(self, kind: str, is_nameless: bool) -> str:
+        """An element of this kind: hidden, announced by its tag or class, or under a class that says nothing."""
         tag, contents = _CLUTTER[kind]
-        word = self._random.choice(CUES[kind].split())
+        tag, word = ("div", self["name"]) if is_nameless else (tag, self._random.choice(CUES[kind].split()))
         by_class = [f"div class={word}", f"section id={word}", f"div class='{self['name']} {word}-{self['name']}'"]
         opening = self._random.choice([*by_class * 2, "div hidden", *[tag] * (4 if tag else 0)])
         content = self._random.choice(contents).format_map(self)

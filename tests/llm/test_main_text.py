@@ -34,6 +34,8 @@ LAYOUTS = [
     f"<form><div role=navigation><ul>{LINKS}</ul></div><main>{STORY}</main></form>",
     f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><a href=/>Imprint</a> | <a href=/>Privacy</a></div>",
     STORY,
+    f"<div class=x1><p>{REMARK}</div><ul>{LINKS * 5}</ul><article>{STORY}</article><div>{f'<p>{REMARK}' * 30}</div>",
+    f"<div id=topnav>Daily Owl</div><div class=cookiebar><p>{REMARK}</div>{STORY}<div class=commentbox><p>{REMARK}",
 ]
 
 
@@ -63,7 +65,7 @@ def test_a_crawl_fifty_times_the_training_set(weights):
     assert np.mean([text == article_of(page) for text, page in zip(main_texts(pages, weights), pages)]) > 0.995
 
 
-@pytest.mark.parametrize("page", LAYOUTS, ids=["semantic", "classes", "form", "nameless", "bare"])
+@pytest.mark.parametrize("page", LAYOUTS, ids="semantic classes form nameless bare context compounds".split())
 def test_other_layouts(weights, page):
     assert main_texts([page], weights) == [STORY_TEXT]
 
