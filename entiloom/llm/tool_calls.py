@@ -10,13 +10,13 @@ built-in DataFrame functions, and no large conversation is gathered into one row
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.llm.tool_schemas import Schema, violations
-from entiloom.operators.skew import number_rows
+from entiloom.llm.topological import ENDLESS, dependency_depths
+from entiloom.operators.skew import number_rows, salted
 from entiloom.store.scratch import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
@@ -50,8 +50,11 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     rows = log.selectExpr("conv_id", "bigint(turn) AS turn", "string(role) AS role", "string(text) AS text")
     is_tool = F.nvl(F.col("role").isin(CALL, RESULT), F.lit(False))
     parsed = materialize(_parse(rows.where(is_tool), tools), "tool-messages").rows
-    links = materialize(_pair_up(parsed), "tool-links").rows
-    linked = _hash_join(parsed, _hash_join(links, _depths(links), "key", "left"), "key", "left")
+    named, malformed = parsed.where("key.call_id IS NOT NULL"), parsed.where("key.call_id IS NULL")
+    links = materialize(_pair_up(named), "tool-links", most_messages=F.nvl(F.max("messages"), F.lit(0)))
+    ordered = links.rows.drop("messages").join(_depths(links.rows).hint("shuffle_hash"), "key", "left")
+    linked = _hash_join(named, ordered, "key", "rank", links.measures["most_messages"])
+    linked = linked.unionByName(malformed, allowMissingColumns=True)
     plain = rows.where(~is_tool).select(
         "conv_id",
         "turn",
@@ -101,43 +104,39 @@ def _parse(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     )
 
 
-def _pair_up(parsed: DataFrame) -> DataFrame:
-    """For each id its first call and its first result. Repeats are reduced before they are joined."""
-    named = parsed.where("key.call_id IS NOT NULL")
-    first_call = F.min(F.struct("rank", "name", "needs")).alias("call")
-    calls = named.where(F.col("role") == CALL).groupBy("key").agg(first_call)
-    results = named.where(F.col("role") == RESULT).groupBy("key").agg(F.min("rank").alias("result_rank"))
-    return _hash_join(calls, results, "key", "full")
+def _pair_up(named: DataFrame) -> DataFrame:
+    """For each id its first call, its first result and its number of ``messages``. Repeats are reduced first."""
+    first_call, first_result = F.min(F.struct("rank", "name", "needs")), F.min("rank")
+    calls = named.where(F.col("role") == CALL).groupBy("key").agg(first_call.alias("call"), F.count("*").alias("calls"))
+    results = named.where(F.col("role") == RESULT).groupBy("key").agg(
+        first_result.alias("result_rank"), F.count("*").alias("results")
+    )
+    pairs = calls.join(results.hint("shuffle_hash"), "key", "full")
+    return pairs.selectExpr("key", "call", "result_rank", "nvl(calls, 0) + nvl(results, 0) AS messages")
 
 
 def _depths(links: DataFrame) -> DataFrame:
-    """For each call that has dependencies: ``depth`` within its turn, ``in_cycle`` and ``is_unmet``.
+    """For each call that has dependencies: its ``depth`` within its turn, and whether one ``is_unmet``.
 
-    Earlier turns come first anyway, so only edges within a turn count. They are peeled off layer by
-    layer as in Kahn's algorithm, for all conversations at once: each pass keeps the edges to calls
-    that still wait themselves, and what no pass removes leads to a cycle.
+    Earlier turns come first anyway, so each turn is a graph of its own.
     """
     turn = F.struct("call.rank.is_late", "call.rank.turn")
     wishes = links.select("key", turn.alias("turn"), F.explode("call.needs").alias("call_id"))
+    wishes = wishes.select("key", "turn", F.struct("key.conv_id", "call_id").alias("needed"))
     offers = links.where("call IS NOT NULL").select(F.col("key").alias("needed"), turn.alias("needed_turn"))
-    edges = _hash_join(wishes.withColumn("needed", F.struct("key.conv_id", "call_id")), offers, "needed", "left")
-    edges = edges.where("needed_turn IS NULL OR needed_turn >= turn").selectExpr(
-        "key", "needed", "NOT needed_turn <=> turn AS is_unmet"
+    edges = _hash_join(wishes, offers, "needed", "key").where("needed_turn IS NULL OR needed_turn >= turn").selectExpr(
+        "struct(key.conv_id, turn.turn) AS graph",
+        "key.call_id AS node",
+        "needed.call_id AS needed",
+        "NOT needed_turn <=> turn AS is_unmet",
     )
-    stored = materialize(edges, "tool-dependencies", met=F.count_if(~F.col("is_unmet")))
-
-    def marks(calls: DataFrame, depth: int, in_cycle: bool) -> DataFrame:
-        return calls.select("key", F.lit(depth).alias("depth"), F.lit(in_cycle).alias("in_cycle"), "is_unmet")
-
-    layers = [marks(stored.rows.where("is_unmet"), 0, False)]
-    waiting, count = stored.rows.where("NOT is_unmet"), stored.measures["met"]
-    while count:
-        blocked = waiting.select(F.col("key").alias("needed")).distinct()
-        left = materialize(_hash_join(waiting, blocked, "needed", "left_semi"), "tool-dependencies")
-        layers.append(marks(waiting, len(layers), left.count == count))
-        waiting, count = left.rows, left.count if left.count < count else 0
-    greatest = (F.max(name).alias(name) for name in ("depth", "in_cycle", "is_unmet"))
-    return reduce(DataFrame.union, layers).groupBy("key").agg(*greatest)
+    stored = materialize(edges, "tool-dependencies").rows
+    unmet = stored.where("is_unmet").drop("needed")
+    marks = dependency_depths(stored.where("NOT is_unmet")).unionByName(unmet, allowMissingColumns=True)
+    key = F.struct("graph.conv_id", F.col("node").alias("call_id")).alias("key")
+    depths = marks.groupBy(key).agg(F.max("depth").alias("depth"), F.max("is_unmet").alias("is_unmet"))
+    # Numbering the messages reads them up to four times.
+    return materialize(depths, "tool-depths").rows
 
 
 def _tool_messages(linked: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def _tool_messages(linked: DataFrame) -> DataFrame:
         "no_result": is_first & is_call & F.isnull("result_rank"),
         "no_call": is_first & F.isnull("call"),
         "bad_dependency": is_first & is_call & F.col("is_unmet"),
-        "cycle": is_first & is_call & F.col("in_cycle"),
+        "cycle": is_first & is_call & (F.col("depth") == ENDLESS),
     }
     link_errors = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
     body, role = F.col("body"), F.col("role")
@@ -160,8 +159,7 @@ def _tool_messages(linked: DataFrame) -> DataFrame:
         .when(is_call, _canonical(arguments=body, depends_on=needs, id=call_id, name=F.col("name"), role=role))
         .otherwise(_canonical(content=body, id=call_id, name=F.col("call.name"), role=role))
     )
-    last = 2**31 - 1
-    depth = F.when(~is_paired, last).when(F.col("in_cycle"), last - 1).otherwise(F.nvl("depth", F.lit(0)))
+    depth = F.when(~is_paired, ENDLESS + 1).otherwise(F.nvl("depth", F.lit(0)))
     return linked.select(
         "key.conv_id",
         "turn",
@@ -187,6 +185,10 @@ def _canonical(**members: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _hash_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:
-    """Join to a side that has each key once, so no hash table grows with a hot key. Struct keys match on nulls."""
-    return rows.join(unique.hint("shuffle_hash"), key, how)
+def _hash_join(rows: DataFrame, unique: DataFrame, key: str, spread_by: str, most_rows: int | None = None) -> DataFrame:
+    """A left join to a side that has each key once, so no hash table grows with a hot key, and such a key is salted.
+
+    Struct keys match on nulls. Knowing the ``most_rows`` that any key has may spare the search for hot ones.
+    """
+    rows, unique = salted(rows, unique, [key], spread_by, most_rows)
+    return rows.join(unique.hint("shuffle_hash"), [key, "salt"], "left").drop("salt")

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from entiloom.llm import topological
 from entiloom.llm.tool_calls import link_tool_calls
 from entiloom.llm.tool_schemas import violations
 from entiloom.operators import skew
@@ -56,9 +57,10 @@ def test_a_conversation_by_example(spark):
     assert "HashJoin" in plan and not any(step in plan for step in ("Python", "Arrow", "SortMergeJoin", "collect_list"))
 
 
-@pytest.mark.parametrize("hot_rows", [24, 25_000])
-def test_a_tangled_log_agrees_with_the_model(spark, monkeypatch, hot_rows):
+@pytest.mark.parametrize(("hot_rows", "row_edges"), [(2, 3), (24, 1_024), (25_000, 1_024)])
+def test_a_tangled_log_agrees_with_the_model(spark, monkeypatch, hot_rows, row_edges):
     monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(topological, "ROW_EDGES", row_edges)
     random, messages, ids = Random(1), {}, "abcdefghijkl"
     for _ in range(700):
         conv_id, turn = random.choice([None, *range(25)]), random.choice([None, -3, 0, 0, 0, 0, 1, 7])
