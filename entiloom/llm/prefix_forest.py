@@ -11,7 +11,6 @@ recall holds on any data, and clustered data is answered from a few rows.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +20,17 @@ from pyspark.sql import functions as F
 from entiloom.llm.batches import spans, stretches
 from entiloom.llm.vectors import Search, search_shards, usable_vectors
 
-# The length of a hash string. The 16 bits above it hold the number of the tree.
+# The length of a hash string. The 15 bits above it hold the number of the tree.
 HASH_BITS = 48
 _HASHED_AT_ONCE = 256
-_SCORED_AT_ONCE = 2**13
+_MET_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class Forest:
     """The number of ``trees``, and the probability of finding the farthest of the true neighbours.
 
-    More trees cost memory, 12 bytes per row each, and let a search stop after fewer candidates.
+    More trees cost memory, 16 to 20 bytes per row each, and let a search stop after fewer candidates.
     """
 
     trees: int = 256
@@ -78,7 +77,8 @@ class _Best(NamedTuple):
 class PrefixForest:
     """The forest over one shard. A search keeps the best ``k`` rows, and makes sure of the best ``sure``.
 
-    All trees lie in one sorted array, each string behind its tree's number.
+    All trees lie in one sorted array, each string behind its tree's number. A directory tells where
+    the short prefixes start in it, as most steps of an ascent are made among those.
     """
 
     def __init__(self, vectors: np.ndarray, k: int, sure: int, forest: Forest = Forest()) -> None:
@@ -92,6 +92,9 @@ class PrefixForest:
         self._rows = np.argsort(by_tree, axis=1).astype(np.int32).ravel()
         by_tree.sort(axis=1)
         self._sorted = by_tree.ravel()
+        self._listed_bits = len(vectors).bit_length()
+        sizes = np.bincount(self._sorted >> HASH_BITS - self._listed_bits, minlength=forest.trees << self._listed_bits)
+        self._directory = np.cumsum(np.append(0, sizes), dtype=np.int32)
         self.rows_scored = 0
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,48 +105,60 @@ class PrefixForest:
             yield rows, np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
 
     def _best_rows(self, queries: np.ndarray) -> np.ndarray:
-        count, lengths, by_tree = len(queries), _lengths(queries), self._strings(queries)
-        strings, askers = by_tree.ravel(), np.tile(np.arange(count), len(by_tree))
-        low, matched = self._descend(by_tree)
-        high = low.copy()
+        count, lengths = len(queries), _lengths(queries)
+        strings, askers = self._strings(queries).T.ravel(), np.repeat(np.arange(count), self._forest.trees)
+        low = self._places(strings)
+        high, matched = low.copy(), self._longest_match(strings, low, low)
         met = np.zeros((count, len(self._vectors)), bool)
         best = _Best(np.zeros((count, self._k), int), np.full((count, self._k), -np.inf))
         searching = np.ones(count, bool)
         for depth in range(int(matched.max()), -1, -1):
             ascending = np.flatnonzero(searching[askers] & (matched >= depth))
-            below = self._sharing(strings[ascending], depth, low[ascending] - 1, -1)
-            above = self._sharing(strings[ascending], depth, high[ascending], 1)
-            low[ascending] -= below
-            for starts, sizes in (low[ascending], below), (high[ascending], above):
-                for part in starmap(slice, stretches(sizes, _SCORED_AT_ONCE)):
-                    new_pairs = self._meet(met, askers[ascending[part]], starts[part], sizes[part])
-                    self._keep_best(best, queries, *new_pairs)
-            high[ascending] += above
+            new_low, new_high = self._sharing(strings[ascending], depth)
+            # A range grows at both its ends.
+            starts = np.column_stack([new_low, high[ascending]]).ravel()
+            sizes = np.column_stack([low[ascending], new_high]).ravel() - starts
+            grown = np.flatnonzero(sizes)
+            for first, last in stretches(sizes[grown], _MET_AT_ONCE):
+                part = grown[first:last]
+                new_pairs = self._meet(met, askers[ascending[part // 2]], starts[part], sizes[part])
+                self._keep_best(best, queries, *new_pairs)
+            low[ascending], high[ascending] = new_low, new_high
+            if depth > self._listed_bits + 1:
+                # Among long prefixes a range seldom grows, so it rests until it will.
+                matched[ascending] = self._longest_match(strings[ascending], new_low, new_high)
             is_sure = self._chance_to_meet(best.scores[:, self._sure - 1] / lengths, depth) >= self._forest.recall
             searching &= ~(is_sure & np.isfinite(best.scores[:, -1]))
             if not searching.any():
                 break
         return best.rows
 
-    def _descend(self, by_tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each string's place in the sorted array, and the longest prefix that it shares with a row of its tree."""
-        trees = self._sorted.reshape(len(by_tree), -1)
-        places = np.concatenate([n * len(tree) + tree.searchsorted(by_tree[n]) for n, tree in enumerate(trees)])
-        # In sorted order that row is a neighbour; one from another tree shares nothing.
-        differing = (self._sorted.take([places - 1, places], mode="clip") ^ by_tree.ravel()).min(axis=0)
-        return places, np.maximum(HASH_BITS - np.frexp(differing.astype(np.float64))[1], 0)
-
-    def _sharing(self, strings: np.ndarray, depth: int, starts: np.ndarray, direction: int) -> np.ndarray:
-        """How many entries in a row from each start share ``depth`` bits with its string, by galloping search."""
-        counts, steps, active = np.zeros_like(starts), np.ones_like(starts), np.arange(len(starts))
+    def _longest_match(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The longest prefix that each string shares with a row of its tree outside its range."""
+        # In sorted order that row is a neighbour of the range; one from another tree shares nothing.
+        differing = (self._sorted.take([low - 1, high], mode="clip") ^ strings).min(axis=0)
+        return np.maximum(HASH_BITS - np.frexp(differing.astype(np.float64))[1], 0)
+
+    def _sharing(self, strings: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The range of the sorted array that shares ``depth`` bits with each string."""
+        rest = (1 << HASH_BITS - depth) - 1
+        first, after = strings & ~rest, (strings | rest) + 1
+        if depth > self._listed_bits:
+            return self._places(first), self._places(after)
+        unlisted = HASH_BITS - self._listed_bits
+        return self._directory[first >> unlisted], self._directory[after >> unlisted]
+
+    def _places(self, strings: np.ndarray) -> np.ndarray:
+        """The number of entries before each string, by binary search in the range that the directory gives."""
+        listed = strings >> HASH_BITS - self._listed_bits
+        low, high = self._directory.take([listed, listed + 1], mode="clip").astype(np.int64)
+        active = np.flatnonzero(low < high)
         while len(active):
-            probes = starts[active] + direction * (counts[active] + steps - 1)
-            shares = (self._sorted.take(probes, mode="clip") ^ strings[active]) < 2 ** (HASH_BITS - depth)
-            shares &= (probes >= 0) & (probes < len(self._sorted))
-            counts[active] += steps * shares
-            steps = np.where(shares, steps << 1, steps >> 1)
-            active, steps = active[steps > 0], steps[steps > 0]
-        return counts
+            middle = (low[active] + high[active]) // 2
+            is_before = self._sorted[middle] < strings[active]
+            low[active[is_before]], high[active[~is_before]] = middle[is_before] + 1, middle[~is_before]
+            active = active[low[active] < high[active]]
+        return low
 
     def _meet(self, met: np.ndarray, askers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
         """Mark the rows in ranges of the sorted array as met by their queries; give the new pairs of query and row."""
@@ -154,7 +169,11 @@ class PrefixForest:
 
     def _keep_best(self, best: _Best, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> None:
         self.rows_scored += len(rows)
-        scores = np.nan_to_num(np.einsum("ij,ij->i", self._vectors.take(rows, axis=0), queries.take(askers, axis=0)))
+        scores, bounds = np.empty(len(rows)), askers.searchsorted(np.arange(len(queries) + 1))
+        for asker in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[asker], bounds[asker + 1])
+            np.einsum("ij,j->i", self._vectors.take(rows[own], axis=0), queries[asker], out=scores[own])
+        np.nan_to_num(scores, copy=False)
         better = scores >= best.scores[askers, -1]
         improved = np.unique(askers[better])
         askers = np.concatenate([np.repeat(improved, self._k), askers[better]])
@@ -178,8 +197,8 @@ class PrefixForest:
             signs = np.packbits(directions[start : start + _HASHED_AT_ONCE] @ self._planes > 0)
             hashes = signs.reshape(-1, trees, HASH_BITS // 8).swapaxes(0, 1)
             octets[:, start : start + _HASHED_AT_ONCE, : HASH_BITS // 8] = hashes
-        strings = octets.view("<u8")[:, :, 0]
-        strings |= np.arange(trees, dtype=np.uint64)[:, None] << np.uint64(HASH_BITS)
+        strings = octets.view("<i8")[:, :, 0]
+        strings |= np.arange(trees)[:, None] << HASH_BITS
         return strings
 
 
