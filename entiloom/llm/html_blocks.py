@@ -15,6 +15,7 @@ _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg
 # The open elements that a start tag ends, as pages may leave out their end tags.
 _ENDED_BY = {tag: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for tag in group}
 _LISTS = frozenset("dl menu ol table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The words by which tags, classes, ids and roles commonly say what an element is for.
 CUES = {
@@ -27,7 +28,7 @@ CUES = {
     "notice": "alert consent cookie cookies dialog disclaimer gdpr legal modal notice notification popup",
     "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promotion sponsor sponsored",
     "form": "button form login newsletter search signup subscribe",
-    "comment": "comment comments discussion replies reply respond",
+    "comment": "comment comments discussion disqus replies reply respond",
 }
 # Names run these together with a cue, as in "topnav" or "cookiebar".
 _PLACES = ["", *"global left main page right side site top".split()]
@@ -65,47 +66,60 @@ class _Element(NamedTuple):
     path: frozenset[str]
     depth: int
     unseen: bool
+    # The number of the outermost element around it that is marked as content and yet lies in clutter.
+    buried: int | None
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, references decoded and white space collapsed. Any text is accepted."""
-    splitter = _Splitter()
-    splitter.feed(_LONG_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<! [", html)))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+def split_blocks(html: str, is_whole_page: bool = True) -> list[Block]:
+    """The blocks of a page in order, references decoded and white space collapsed. Any text is accepted.
+
+    A form around the page, a class like "sidebar-left" or a menu without its end tag would make the
+    article look like clutter. So on a whole page, content in clutter sheds the cues from above it if
+    it has a headline and more text than the page has outside clutter.
+    """
+    html = _LONG_REFERENCE.sub(r"&#\1", _MARKED_SECTION.sub("<! [", html))
+    page = _Splitter(html)
+    if is_whole_page and page.headlined:
+        largest = max(page.headlined, key=page.buried_sizes.get)
+        if page.buried_sizes[largest] > sum(len(block.text) for block in page.blocks if not block.path & CLUTTER_CUES):
+            page = _Splitter(html, article=largest)
+    return page.blocks
 
 
 class _Splitter(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. Elements are numbered as they start, and number ``article`` inherits no cue."""
+
+    def __init__(self, html: str, article: int | None = None) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", "body", frozenset(), 0, False)]
+        self.buried_sizes = Counter()
+        self.headlined: list[int] = []
+        self._article, self._started = article, 0
+        self._open = [_Element("", "body", frozenset(), 0, False, None)]
         self._open_tags = Counter()
         self._texts: list[str] = []
         self._linked = 0
         self._holder: _Element | None = None
+        self.feed(html)
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if _parts_blocks(tag) and not self._open[-1].unseen:
-            self.end_block()
+            self._end_block()
             if tag not in _VOID:
                 self._end_implied(tag)
         if tag not in _VOID:
-            parent = self._open[-1]
-            leaf = parent.leaf if tag in _INLINE else tag
-            path = _path(parent.path, tag, dict(attrs))
-            self._open.append(_Element(tag, leaf, path, len(self._open), parent.unseen or tag in _UNSEEN))
-            self._open_tags[tag] += 1
+            self._start(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if _parts_blocks(tag) and not self._open[-1].unseen:
-            self.end_block()
+            self._end_block()
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if element.unseen:
+        if element.unseen or (element.tag in _INLINE and "cue:hidden" in element.path):
             return
         self._texts.append(data)
         if not data.isspace():
@@ -113,10 +127,31 @@ class _Splitter(HTMLParser):
             if self._holder is None or element.depth < self._holder.depth:
                 self._holder = element
 
-    def end_block(self) -> None:
+    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
+        parent, tokens = self._open[-1], _tokens(tag, attributes)
+        self._started += 1
+        if "main" in (tag, attributes.get("role")) or self._started == self._article:
+            path = _path(frozenset(), tokens - (CLUTTER_CUES - {"cue:hidden"}))
+        elif tag in HEADINGS and parent.path & CONTENT_CUES:
+            path = _path(parent.path, tokens - {"cue:header"})
+        else:
+            path = _path(parent.path, tokens)
+        buried = parent.buried
+        if buried is None and path & CLUTTER_CUES and "cue:hidden" not in path:
+            is_content = tag == "article" or (tokens & CONTENT_CUES and not tokens & CLUTTER_CUES)
+            buried = self._started if is_content else None
+        leaf = parent.leaf if tag in _INLINE else tag
+        self._open.append(_Element(tag, leaf, path, len(self._open), parent.unseen or tag in _UNSEEN, buried))
+        self._open_tags[tag] += 1
+
+    def _end_block(self) -> None:
         """Turn the text since the last block-level tag into a block, unless it is blank."""
         if self._holder and (text := " ".join("".join(self._texts).split())):
             self.blocks.append(Block(text, self._holder.leaf, self._holder.path, min(self._linked / len(text), 1.0)))
+            if (buried := self._holder.buried) is not None:
+                self.buried_sizes[buried] += len(text)
+                if self._holder.leaf == "h1":
+                    self.headlined.append(buried)
         self._texts, self._linked, self._holder = [], 0, None
 
     def _end_implied(self, tag: str) -> None:
@@ -138,18 +173,30 @@ def _parts_blocks(tag: str) -> bool:
     return tag not in _INLINE and tag not in _UNSEEN
 
 
-def _path(above: frozenset[str], tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
-    """The tokens of an element: the cues of all around it, and the names and tags of the nearest."""
+def _tokens(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """What an element says of itself: its tag, the words of its names, and the cues among them."""
     if tag in ("html", "head", "body") or (tag in _INLINE and attributes.keys() <= {"href"}):
+        return set()
+    words = _name_words(tag, attributes) if attributes else []
+    cues = {_CUE_OF_WORD[found[1]] for word in (tag, *words) if (found := _CUE_NAME.fullmatch(word))}
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    if is_hidden or (attributes.get("aria-hidden") == "true" and tag not in _INLINE):
+        cues.add("cue:hidden")
+    return cues.union([f"tag:{tag}"], (f"name:{word}" for word in words))
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """A label, or the id of a heading, names an element only in one word; in several it repeats its text."""
+    names = {name: attributes.get(name) or "" for name in ("class", "id", "role", "itemprop", "aria-label")}
+    quoting = ("aria-label", "id") if tag in HEADINGS else ("aria-label",)
+    telling = " ".join(value for name, value in names.items() if name not in quoting or value.isalpha())
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", telling))]
+
+
+def _path(above: frozenset[str], tokens: set[str]) -> frozenset[str]:
+    """The path of an element: the cues of all around it, and the names and tags of the nearest."""
+    if not tokens:
         return above
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attributes else ""
-    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))] if names else []
-    tokens = {_CUE_OF_WORD[found[1]] for word in (tag, *words) if (found := _CUE_NAME.fullmatch(word))}
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-        tokens.add("cue:hidden")
-    if tag == "main":
-        # Whatever holds the main element, such as a form around the whole page, is no clutter.
-        above = frozenset()
-    if words or len(above) > 2 * len(CUES):
+    if len(above) > 2 * len(CUES) or any(token.startswith("name:") for token in tokens):
         above = frozenset(token for token in above if token.startswith("cue:"))
-    return above.union(tokens, [f"tag:{tag}"], (f"name:{word}" for word in words))
+    return above | tokens

@@ -26,7 +26,9 @@ from entiloom.llm.sampling import training_sample
 
 # Cues and the tags that shape text have an input each. All other tokens of a path share hashed inputs.
 _TEXT_TAGS = "blockquote body dd div dt figcaption h1 h2 h3 h4 h5 h6 label li p pre td th".split()
-_NAMED_TOKENS = [*sorted(CONTENT_CUES | CLUTTER_CUES), *_TEXT_TAGS]
+_CUES = CONTENT_CUES | CLUTTER_CUES
+_BESIDE_CONTENT = "beside:content"
+_NAMED_TOKENS = [*sorted(_CUES), _BESIDE_CONTENT, *_TEXT_TAGS]
 _INPUT_OF_TOKEN = {token: number for number, token in enumerate(_NAMED_TOKENS)}
 _PATH_BUCKETS, _WORD_BUCKETS, _SHAPE_INPUTS = 64, 128, 2
 _PATH_INPUTS = len(_NAMED_TOKENS) + _PATH_BUCKETS
@@ -75,6 +77,7 @@ def fit_on_blocks(labelled: Sequence[LabelledPage], training: Training = Trainin
         if chooser.random() < training.blind_share:
             blocks = list(map(_without_cues, blocks))
             labels = _evident_labels(blocks, labels)
+        blocks = _with_side_paths(blocks)
         for start in range(0, len(blocks), _TRAINING_BLOCKS):
             part = slice(start, start + _TRAINING_BLOCKS)
             stretches.append((block_features(blocks[part]), labels[part]))
@@ -109,7 +112,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "ht
 
 def main_texts(htmls: Sequence[str], weights: Weights) -> list[str]:
     """The main text of each page. All pages pass through the network together."""
-    pages = [split_blocks(html) for html in htmls]
+    pages = [_with_side_paths(split_blocks(html)) for html in htmls]
     blocks = list(chain.from_iterable(pages))
     parts = (blocks[start : start + _EMBEDDED_AT_ONCE] for start in range(0, len(blocks) + 1, _EMBEDDED_AT_ONCE))
     embedded = np.concatenate([embed(weights, block_features(part)) for part in parts])
@@ -143,6 +146,13 @@ def _path_vector(leaf: str, path: frozenset[str]) -> np.ndarray:
     return vector
 
 
+def _with_side_paths(page: list[Block]) -> list[Block]:
+    """On a page that marks its content, note which paths lead past it without any cue. Memory of that would fade."""
+    if not any(block.path & CONTENT_CUES and not block.path & CLUTTER_CUES for block in page):
+        return page
+    return [block if block.path & _CUES else block._replace(path=block.path | {_BESIDE_CONTENT}) for block in page]
+
+
 def _without_cues(block: Block) -> Block:
     leaf = block.leaf if block.leaf in _TEXT_TAGS else "div"
     return block._replace(leaf=leaf, path=frozenset(["tag:div", f"tag:{leaf}"]))

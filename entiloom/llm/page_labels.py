@@ -10,9 +10,7 @@ from random import Random
 
 import numpy as np
 
-from entiloom.llm.html_blocks import CLUTTER_CUES, CONTENT_CUES, CUES, Block, split_blocks
-
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+from entiloom.llm.html_blocks import CLUTTER_CUES, CONTENT_CUES, CUES, HEADINGS, Block, split_blocks
 
 # For each kind of clutter, the tags that announce it and what it typically holds.
 _CLUTTER = {
@@ -31,6 +29,10 @@ _COMMENTS = [
     "<article><h4>{phrase}</h4><div class=content><p>{sentence}</p></div></article>",
     "<ul><li>{sentence}<li>{paragraph}</ul>",
 ]
+# Pointers to other articles are often marked up as articles themselves.
+_TEASER_SHARE = 0.3
+_TEASERS = [f"<article><{tag}>{{link}}</{tag}></article>" for tag in ("h2", "h3", "h4")]
+_SIDE_STORY = "<article><h1>{phrase}</h1><p>{sentence}</p></article>"
 _ARTICLE_PARTS = [
     *["<p>{paragraph}</p>"] * 6,
     *["<p>{sentence}</p>", "<p>{phrase}</p>", "<p>{sentence} {link} <em>{phrase}</em></p>", "<p>{link}</p>"],
@@ -52,6 +54,7 @@ _FRAGMENT_SHARE = 0.15
 _FRAGMENTS = [frame % text for frame in ("%s<br>", "<p>%s", "<div>%s</div>") for text in ("{phrase}", "{sentence}")]
 _ARTICLE_HOLDERS = [
     *["<article>{}</article>"] * 3,
+    "<main><article>{}</article></main>",
     *["<main>{}</main>", "<main><article class=post>{}</article></main>", "<div role=main>{}</div>"],
     *["<div id=content>{}</div>", "<div class=entry-content>{}</div>", "<section class=story>{}</section>"],
     *["<div>{}</div>", "<table><tr><td>{}</table>", "{}"],
@@ -93,20 +96,24 @@ def random_page(words: Sequence[str], random: Random) -> tuple[list[Block], np.n
     chance = random.choice([0, 0.3, 0.5, 0.5, 0.8])
     # Where the markup shows the article, whatever lies outside it is clutter even without a cue.
     nameless = random.choice([0, 0.5, 1]) if split_blocks(holder.format("text"))[0].path & CONTENT_CUES else 0
+    appendix = [(fill.teasers(), False)] if "<article" in holder and random.random() < _TEASER_SHARE else []
     parts = [
         *clutter("notice header menu form advert sidebar", chance, nameless),
         *((holder.format(html), is_main) for html, is_main in article),
+        *((holder.partition("<article")[0] + html, is_main) for html, is_main in appendix),
         *clutter("advert comment form sidebar menu footer notice", chance, nameless),
     ]
     frame = random.choice(["", "<div>", f"<div class={fill['name']}>"])
-    labelled = [(block, is_main) for html, is_main in parts for block in split_blocks(frame + html)]
+    labelled = [
+        (block, is_main) for html, is_main in parts for block in split_blocks(frame + html, is_whole_page=False)
+    ]
     return [block for block, _ in labelled], np.array([is_main for _, is_main in labelled], np.float32)
 
 
 def _clutter_cues(block: Block) -> frozenset[str]:
     """An article's own header is clutter too, except for its heading."""
     cues = block.path & CLUTTER_CUES
-    return cues - {"cue:header"} if "cue:article" in block.path and block.leaf in _HEADINGS else cues
+    return cues - {"cue:header"} if "cue:article" in block.path and block.leaf in HEADINGS else cues
 
 
 class _Filler:
@@ -132,12 +139,20 @@ class _Filler:
         }
         return templates[name].format_map(self)
 
+    def teasers(self) -> str:
+        """A heading and the linked headlines of other articles, under a class that says nothing."""
+        random = self._random
+        opening = f"<{random.choice(['div', 'section'])} class={{name}}><h2>{{phrase}}</h2>"
+        return (opening + random.choice(_TEASERS) * random.randint(1, 6)).format_map(self)
+
     def clutter(self, kind: str, is_nameless: bool) -> str:
         """An element of this kind: hidden, announced by its tag or class, or under a class that says nothing."""
         tag, contents = _CLUTTER[kind]
         tag, word = ("div", self["name"]) if is_nameless else (tag, self._random.choice(CUES[kind].split()))
         by_class = [f"div class={word}", f"section id={word}", f"div class='{self['name']} {word}-{self['name']}'"]
         opening = self._random.choice([*by_class * 2, "div hidden", *[tag] * (4 if tag else 0)])
+        if kind in ("sidebar", "advert") and not is_nameless:
+            contents = [*contents, _SIDE_STORY]
         content = self._random.choice(contents).format_map(self)
         if not content.startswith("<") and self._random.random() < 0.3:
             opening = f"{self._random.choice(['p', 'span', 'li', 'td'])} class={word}"

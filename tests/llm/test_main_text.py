@@ -37,6 +37,21 @@ LAYOUTS = [
     f"<div class=x1><p>{REMARK}</div><ul>{LINKS * 5}</ul><article>{STORY}</article><div>{f'<p>{REMARK}' * 30}</div>",
     f"<div id=topnav>Daily Owl</div><div class=cookiebar><p>{REMARK}</div>{STORY}<div class=commentbox><p>{REMARK}",
 ]
+TEASERS = "<article><h3><a href=/>Rain again</a></h3></article><article><h3><a href=/>Boots sold out</a></h3></article>"
+MISLEADING_LAYOUTS = {
+    "wrapper": f"<div class='page sidebar-left'><ul>{LINKS}</ul><article>{STORY}<aside><p>{REMARK}</aside></article>",
+    "page_form": f"<form><div id=header>Daily Owl</div><div id=content>{STORY}</div><div id=footer>Bye</div></form>",
+    "main_role": f"<form><div id=header>Daily Owl</div><div role=main>{STORY}</div><div id=footer>Bye</div></form>",
+    "open_menu": f"<nav><ul>{LINKS}</ul><article>{STORY}</article><footer>Bye</footer>",
+    "own_class": f"<article class='post comments-open'>{STORY}</article><div class=comments><p>{REMARK}</div>",
+    "long_comment": f"<article>{STORY}</article><div id=comments><article><h4>Ann</h4>{f'<p>{REMARK}' * 9}</div>",
+    "long_thread": f"<article>{STORY}</article><div>{f'<p>{REMARK}' * 500}</div>",
+    "side_story": f"<div>{STORY}</div><aside><article><h1>Rain again</h1><p>{REMARK}</article></aside>",
+    "anchors": f"<article>{STORY.replace('<h1', '<h1 id=flood-alert').replace('<h2', '<h2 class=section-header')}",
+    "hidden_words": f"<article>{STORY.replace('</h2>', '<span style=display:none>edit</span></h2>')}</article>",
+    "aria": f"<article>{STORY}<div aria-hidden=true>{REMARK}</div><div aria-label=Advertisement><p>{REMARK}</div>",
+    "teasers": f"<main><article>{STORY}</article><section class=more><h2>More stories</h2>{TEASERS}</section></main>",
+}
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +85,11 @@ def test_other_layouts(weights, page):
     assert main_texts([page], weights) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_markup_that_misleads(weights, layout):
+    assert main_texts([MISLEADING_LAYOUTS[layout]], weights) == [STORY_TEXT]
+
+
 def test_a_very_long_page_nulls_repeated_rows_and_other_columns(spark, weights):
     lines = [" ".join(Random(n).choices(FIRST.split(), k=1 + n % 9)) for n in range(10_000)]
     long_page = f"<nav><ul>{LINKS}</ul></nav><article><p>{'<p>'.join(lines)}</article><footer>Bye</footer>"
