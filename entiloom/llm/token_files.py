@@ -38,6 +38,8 @@ _FILES = "part int, file string, documents bigint, tokens bigint, bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 _DECODED_AT_ONCE = 2**21
 _PARTS_PER_GROUP = 4096
+# PyArrow's names for the file systems that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -198,7 +200,8 @@ def _with_start(files: DataFrame) -> DataFrame:
 
 
 def _shards_uri(folder: Folder) -> str:
-    return f"{folder.location.toUri().toASCIIString()}/shards"
+    scheme, _, rest = folder.location.toUri().toASCIIString().partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}/shards"
 
 
 def _publish(folder_uri: str, name: str, content: bytes) -> None:

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate, product
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +122,10 @@ def test_a_file_is_compact_readable_alone_and_notices_damage(spark, tmp_path):
     for damaged in (b"", content[:-1], content[:100] + b"!" + content[101:]):
         with pytest.raises(ValueError):
             Shard.from_bytes(damaged)
+
+
+@pytest.mark.parametrize(("scheme", "in_tasks"), [("s3a", "s3"), ("hdfs", "hdfs")])
+def test_tasks_get_the_folder_under_a_scheme_that_they_know(spark, scheme, in_tasks):
+    # A made-up address, which is never opened.
+    folder = SimpleNamespace(location=spark._jvm.org.apache.hadoop.fs.Path(f"{scheme}://example/token files"))
+    assert token_files._shards_uri(folder) == f"{in_tasks}://example/token%20files/shards"
