@@ -40,24 +40,33 @@ _NAMES_PER_UNRELATED_PAIR = 8
 
 @dataclass(frozen=True)
 class MatchModel:
-    """A logistic model over ``FEATURES``. Untrained, it goes by name similarity alone."""
+    """A logistic model over ``FEATURES``. Untrained, it goes by name similarity alone.
+
+    A null feature is no evidence either way. It counts as its ``neutral`` value, halfway between
+    its means among matches and among mismatches.
+    """
 
     weights: tuple[float, ...] = (10.0, 0.0, 0.0, 0.0)
     intercept: float = -7.0
+    neutral: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
     @classmethod
     def fit(cls, pairs: DataFrame) -> "MatchModel":
         """Learn from the labelled pairs that are not held out; that takes examples of both kinds."""
         examples = pairs.where("label IS NOT NULL AND NOT is_held_out")
-        if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
+        means = examples.groupBy("label").agg(*(F.avg(name).alias(name) for name in FEATURES))
+        kinds, *neutral = means.agg(F.count("*"), *(F.nvl(F.avg(name), F.lit(0.0)) for name in FEATURES)).first()
+        if kinds < 2:
             return cls()
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+        filled = examples.fillna(dict(zip(FEATURES, neutral)))
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled)
         fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight").fit(vectors)
-        return cls(tuple(map(float, fitted.coefficients)), fitted.intercept)
+        return cls(tuple(map(float, fitted.coefficients)), fitted.intercept, tuple(neutral))
 
     def probability(self) -> Column:
         """How likely a pair is to be one entity."""
-        terms = (F.col(name) * weight for name, weight in zip(FEATURES, self.weights))
+        values = (F.nvl(name, F.lit(neutral)) for name, neutral in zip(FEATURES, self.neutral))
+        terms = (value * weight for value, weight in zip(values, self.weights))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def held_out_accuracy(self, pairs: DataFrame) -> float | None:
@@ -110,7 +119,9 @@ def compare_names(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``FEATURES``, ``shares_key``, ``label``, ``weight`` and ``is_held_out`` to distinct pairs of known names.
 
     A name's traits stay rows, as one name may have any number of records. Those of the name with
-    fewer are looked up among the other's, so a crowded name costs its partners nothing.
+    fewer are looked up among the other's, so a crowded name costs its partners nothing. Documents
+    without a field in common, such as a patch and a record of another source, neither agree nor
+    disagree: their features are null.
     """
     pairs = materialize(pairs, "pairs").rows
     paired = pairs.selectExpr("subtype", "explode(array(name_a, name_b)) AS canonical_name").distinct()
@@ -142,8 +153,8 @@ def compare_names(pairs: DataFrame, records: DataFrame) -> DataFrame:
         (F.pmod(F.xxhash64(*_PAIR), F.lit(1_000)) / 1_000 < HELD_OUT_SHARE).alias("is_held_out"),
         name_similarity("name_a", "name_b").alias("name_similarity"),
         F.expr(f"1 - {edits} AS edit_similarity"),
-        F.expr("contents / greatest(a.contents + b.contents - contents, 1) AS value_overlap"),
-        F.expr("agreeing / greatest(fields, 1) AS field_agreement"),
+        F.expr("if(fields + contents > 0, contents / (a.contents + b.contents - contents), NULL) AS value_overlap"),
+        F.expr("try_divide(agreeing, fields) AS field_agreement"),
     )
     return materialize(featured, "features").rows
 

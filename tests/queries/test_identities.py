@@ -129,6 +129,17 @@ def test_all_keys_and_documents_of_a_name_count(spark):
     assert sorted({len(names) for names in reached.values()}) == [3, 300] and len(pairs) < 900
 
 
+def test_documents_without_a_common_field_do_not_speak_against_a_match(spark):
+    # Made-up spellings of one name: the second has no field of the first, the third contradicts it.
+    documents = {"Brisk Orchard": {"phone": "1"}, "Brisk Orchard.": {"email": "x"}, "Brisk Orchards": {"phone": "2"}}
+    rows = [("customer", name, "k", name, json.dumps(fields), False, False) for name, fields in documents.items()]
+    columns = "subtype source source_ref canonical_name context is_pending is_stored".split()
+    pairs = candidate_pairs(spark.createDataFrame(rows, columns), unrelated_pairs=0)
+    by_documents = MatchModel(weights=(0, 0, 4, 4), intercept=-4, neutral=(0, 0, 0.5, 0.5))
+    judged = pairs.select("name_b", "value_overlap", "field_agreement", by_documents.probability() >= 0.5)
+    assert_rows(judged, [("Brisk Orchard.", None, None, True), ("Brisk Orchards", 0.0, 0.0, False)])
+
+
 def test_reviews_bring_the_model_closer_to_what_people_decide(spark):
     folder = sample_folder("sf0.1")
     records = pooled_records(STAGING.load(spark, folder), ENTITIES.load(spark, folder))
